@@ -1,0 +1,17 @@
+"""All ready-made queries, each with the SQL that states its result if there is one."""
+
+import importlib
+import inspect
+
+AREAS = ("roads", "fetching", "histories", "current", "grids", "runs", "skill", "streams")
+
+QUERIES, STATED = {}, {}
+for area in AREAS:
+    module = importlib.import_module(f"routecast.queries.{area}")
+    statements = importlib.import_module(f"routecast.queries.{area}_sql")
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if takes_folder and function.__module__ == module.__name__ and not name.startswith("_"):
+            QUERIES[name] = function
+            if hasattr(statements, name.upper()):
+                STATED[name] = getattr(statements, name.upper())
