@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,6 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """``checkpoint`` several independent DataFrames side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(checkpoint, rows) for rows in tables))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark narrow, checkpointed rows for a broadcast join if their exact count allows it.
 

@@ -79,11 +79,6 @@ def utc_offset_minutes(instant: Column | str, zone: Column) -> Column:
     return (ahead / micros(MINUTE)).cast("int")
 
 
-def hhmm(wall_time: Column | str) -> Column:
-    """Hour and minute of a wall-clock time as four digits, such as ``0915``."""
-    return F.lpad((F.hour(wall_time) * 100 + F.minute(wall_time)).cast("string"), 4, "0")
-
-
 def utc_text(instant: Column | str, length: int) -> Column:
     """The leading characters of ``2026-11-01T01:00:00``: 7 give the month and 13 the hour."""
     text = F.substring(wall_clock(instant).cast("string"), 1, length)

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import functions as F
 
+from routecast.plans.grid import CONTINUOUS
 from routecast.plans.runs import distinct_runs, run_grids
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.inputs import Inputs
@@ -19,7 +20,7 @@ def backfill_runs(inputs: Inputs, store: str, settings: Settings = DEFAULTS) ->
 
     Snapshots are never rewritten. A run that saw no usable forecast gets none.
     """
-    snapshots = Table(inputs.spark, f"{store}/run_grids", BY_RUN)
+    snapshots = Table(inputs.spark, f"{store}/run_grids", BY_RUN, continuous=CONTINUOUS)
     runs = distinct_runs(inputs.build_runs)
     if n_done := len(snapshots.folders):
         runs = runs.join(snapshots.read().select("run_id").distinct(), "run_id", "left_anti")

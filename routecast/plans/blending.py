@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import checkpoint
+from routecast.cluster import checkpoint_all
 from routecast.functions.numbers import zero_noise
 from routecast.functions.wind import WIND_VECTOR, signed_angle, wind_vector
 from routecast.operators.interpolation import fill_gaps, resample
 from routecast.operators.ordering import latest_per
 from routecast.plans.grid import finish_measures, plain_sites
-from routecast.plans.timeline import horizons
 from routecast.plans.units import AIR_MEASURES, with_grid_units
 from routecast.schemas import GRID_CELL, ROUTE_CELL
 from routecast.settings import DEFAULTS, Gaps, Settings
@@ -57,10 +56,18 @@ def blended_grid(
     The feeds use different sites and times, so every distance bridges its own gaps.
     """
     vectors = {**wind_vector("wind_dir_deg"), "period_end": F.col("valid_time")}
-    points = checkpoint(blended.withColumns(vectors))
-    reach = horizons(points.where("origin <> 'met'"), routes, settings)
-    sites = plain_sites(routes, vertices)
-    cells = resample(points, sites, reach, ["route_id"], _INTERPOLATED, settings.step, Gaps.PER_SITE)
+    points, sites = checkpoint_all(
+        blended.withColumns(vectors), plain_sites(routes, vertices, settings)
+    )
+    cells = resample(
+        points,
+        sites,
+        ["route_id"],
+        _INTERPOLATED,
+        settings.step,
+        Gaps.PER_SITE,
+        sets_horizon="origin <> 'met'",
+    )
     return finish_measures(cells, _INTERPOLATED).select(*GRID_CELL, *_SCALARS, "wind_dir_deg")
 
 

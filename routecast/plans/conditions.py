@@ -65,13 +65,14 @@ def wind_on_car(
     along = Window.partitionBy("route_id").orderBy("distance_km")
     heading = initial_bearing_deg(Place(), Place("ahead.latitude", "ahead.longitude"))
     sites = (
-        padded_sites(routes, vertices)
+        padded_sites(routes, vertices, settings)
         .withColumn("ahead", F.lead(F.struct("latitude", "longitude")).over(along))
         .where("ahead IS NOT NULL")
-        .select("route_id", "distance_km", "position_km", heading.alias("heading_deg"))
+        .withColumn("heading_deg", heading)
+        .drop("ahead")
     )
     return (
-        resample_current(current, routes, sites, ["wind_speed_ms", *WIND_VECTOR], settings)
+        resample_current(current, sites, ["wind_speed_ms", *WIND_VECTOR], settings)
         .selectExpr(
             *GRID_CELL,
             "heading_deg",
@@ -87,7 +88,7 @@ def flat_panel_irradiance(
 ) -> DataFrame:
     """What a level panel receives in each grid cell, with a low and a high case from the bands."""
     return (
-        resample_current(current, routes, padded_sites(routes, vertices), IRRADIANCE, settings)
+        resample_current(current, padded_sites(routes, vertices, settings), IRRADIANCE, settings)
         .transform(with_sun_position, "valid_time")
         .withColumn("incidence", F.expr("greatest(0D, sin(radians(sun_elevation_deg)))"))
         .selectExpr(

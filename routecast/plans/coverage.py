@@ -31,8 +31,7 @@ def distance_extent(placed: DataFrame, routes: DataFrame, vertices: DataFrame) -
         )
     )
     ends = (
-        grid_sites(routes, vertices)
-        .join(routes, "route_id")
+        grid_sites(routes, vertices, "length_km")
         .groupBy("route_id")
         .agg(
             F.expr("bool_or(distance_km = 0) AS grid_has_start"),

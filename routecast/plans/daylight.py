@@ -10,8 +10,7 @@ from routecast.functions.sun import HORIZON_DEG, with_horizon_crossings
 from routecast.functions.times import DAY, date_of
 from routecast.plans.grid import weather_grid
 from routecast.plans.sites import grid_sites
-from routecast.plans.timeline import race_starts
-from routecast.schemas import IRRADIANCE
+from routecast.schemas import IRRADIANCE, ROUTES, require_columns
 from routecast.settings import DEFAULTS, Settings
 
 # A zone's clock can be more than a day away from the sun's time at a place.
@@ -70,9 +69,11 @@ def grid_with_dark_nights(
 
 def _crossings(sites: DataFrame, routes: DataFrame, n_days: int) -> DataFrame:
     """Every sunrise and sunset at the sites in and around the race's first ``n_days`` dates."""
+    calendar = ["route_id", "time_zone", "race_start"]
+    require_columns(routes, "routes", ROUTES, calendar)
     offsets = f"sequence({-_MARGIN_DAYS}, {n_days - 1 + _MARGIN_DAYS})"
     days = (
-        sites.join(race_starts(routes).drop("start_time"), "route_id")
+        sites.join(routes.select(*calendar), "route_id")
         .selectExpr("*", f"explode({offsets}) AS days_in")
         .selectExpr("* EXCEPT (days_in)", "date_add(date(race_start), days_in) AS solar_date")
     )

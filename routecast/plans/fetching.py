@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions.times import MINUTE, floor_time
 from routecast.operators.intervals import merge_intervals
-from routecast.plans.sites import sample_sites
+from routecast.plans.sites import sample_sites, with_site_names
 from routecast.schemas import RESPONSES, ROUTES, require_columns
 from routecast.sources.feeds import Feed, explode_records, record_time, with_records
 
@@ -41,13 +41,10 @@ def request_manifest(routes: DataFrame, vertices: DataFrame) -> DataFrame:
     solar = sample_sites(routes, vertices, "solar_sites").selectExpr(
         "*", f"explode(map({spans})) AS (product, span_hours)", "1 AS account_no"
     )
-    with_met = routes.where("met_accounts > 0")
-    met = (
-        sample_sites(with_met, vertices, "met_sites")
-        .join(with_met.select("route_id", "met_accounts"), "route_id")
-        .selectExpr("*", "'met' AS product", "explode(sequence(1, met_accounts)) AS account_no")
+    met = sample_sites(routes.where("met_accounts > 0"), vertices, "met_sites").selectExpr(
+        "*", "'met' AS product", "explode(sequence(1, met_accounts)) AS account_no"
     )
-    return solar.unionByName(met, allowMissingColumns=True).select(
+    return with_site_names(solar.unionByName(met, allowMissingColumns=True)).select(
         *_FETCH_JOB, "site_index", "location_name", "latitude", "longitude", "span_hours"
     )
 

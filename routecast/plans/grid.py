@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint, checkpoint_all
 from routecast.functions.numbers import names_where, zero_noise
 from routecast.functions.sun import with_sun_position
 from routecast.functions.times import as_utc, utc_offset_minutes, utc_stamp
@@ -14,14 +14,15 @@ from routecast.functions.wind import WIND_VECTOR, vector_bearing
 from routecast.operators.interpolation import resample
 from routecast.operators.reshaping import lattice_shape
 from routecast.plans.sites import grid_sites, pad_ends
-from routecast.plans.timeline import horizons, race_starts, with_race_clock
+from routecast.plans.timeline import horizons, with_race_clock, with_race_window
 from routecast.plans.units import AIR_MEASURES, with_grid_units
-from routecast.schemas import BANDS, GRID_CELL, WEATHER_GRID
+from routecast.schemas import BANDS, GRID_CELL, ROUTES, WEATHER_GRID, require_columns
 from routecast.settings import DEFAULTS, Settings
 
 SCALARS = ("dni", "dhi", *AIR_MEASURES, *BANDS)
 RESAMPLED = (*SCALARS, *WIND_VECTOR)
 PUBLISHED_MEASURES = ("dni", "dhi", *AIR_MEASURES, "wind_dir_deg", *BANDS)
+CONTINUOUS = (*PUBLISHED_MEASURES, "sun_azimuth_deg", "sun_elevation_deg")
 
 # Start date, UTC offset in hours, the newest issue of each feed and the build's clock.
 TITLE = (
@@ -30,45 +31,34 @@ TITLE = (
 )
 
 
-def plain_sites(routes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The grid's sites, each taking its values at its own distance."""
-    return grid_sites(routes, vertices).withColumn("position_km", F.col("distance_km"))
+def plain_sites(routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The grid's sites with their route's race window, each taking values at its own distance."""
+    carried = ("length_km", "time_zone", "race_start")
+    require_columns(routes, "routes", ROUTES, carried)
+    sites = with_race_window(grid_sites(routes, vertices, *carried), settings)
+    return sites.withColumn("position_km", F.col("distance_km"))
 
 
-def padded_sites(routes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The grid's sites from start to finish, with their route's local clock.
+def padded_sites(routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``plain_sites`` from start to finish: an end that no site lies on repeats the outermost one.
 
-    An end that no site lies on repeats the outermost site. Padding the sites rather than the
-    finished grid spares a pass over the grid.
+    Padding the sites rather than the finished grid spares a pass over the grid.
     """
-    padded = pad_ends(checkpoint(plain_sites(routes, vertices)), routes).drop("copied_from_km")
-    return padded.join(race_starts(routes).drop("start_time"), "route_id")
-
-
-def source_points(
-    current: DataFrame,
-    measures: Sequence[str] = RESAMPLED,
-    settings: Settings = DEFAULTS,
-    keys: Sequence[str] = ("route_id",),
-) -> DataFrame:
-    """The current solar forecast in the grid's units, stored for the passes that resample it."""
-    columns = [*keys, "distance_km", "valid_time", "period_end", *measures]
-    return checkpoint(with_grid_units(current, settings).select(*columns))
+    return pad_ends(plain_sites(routes, vertices, settings)).drop("copied_from_km", "length_km")
 
 
 def resample_current(
     current: DataFrame,
-    routes: DataFrame,
     sites: DataFrame,
     measures: Sequence[str] = RESAMPLED,
     settings: Settings = DEFAULTS,
     keys: Sequence[str] = ("route_id",),
     knots: DataFrame | None = None,
 ) -> DataFrame:
-    """Resample the current solar forecast onto ``sites``, from the race start to its horizon."""
-    points = source_points(current, measures, settings, keys)
-    reach = horizons(points, routes, settings, keys)
-    cells = resample(points, sites, reach, keys, measures, settings.step, settings.gaps, knots)
+    """Resample the current solar forecast onto ``sites``, in the grid's units."""
+    columns = [*keys, "distance_km", "valid_time", "period_end", *measures]
+    points, sites = checkpoint_all(with_grid_units(current, settings).select(*columns), sites)
+    cells = resample(points, sites, keys, measures, settings.step, settings.gaps, knots=knots)
     return finish_measures(cells, measures)
 
 
@@ -88,8 +78,8 @@ def weather_grid(
     knots: DataFrame | None = None,
 ) -> DataFrame:
     """The full grid of every route: all measures, the sun's position and the local race clock."""
-    sites = padded_sites(routes, vertices)
-    cells = resample_current(current, routes, sites, settings=settings, knots=knots)
+    sites = padded_sites(routes, vertices, settings)
+    cells = resample_current(current, sites, settings=settings, knots=knots)
     return with_race_clock(with_sun_position(cells, "valid_time")).select(*WEATHER_GRID)
 
 
@@ -148,7 +138,7 @@ def headers(shapes: DataFrame, issues: DataFrame, routes: DataFrame, clock: date
         utc_stamp(F.lit(as_utc(clock))),
     )
     return (
-        shapes.join(race_starts(routes), "route_id")
+        shapes.join(with_race_window(routes), "route_id")
         .join(by_feed, "route_id", "left")
         .withColumn("offset_minutes", utc_offset_minutes("start_time", F.col("time_zone")))
         .withColumn("title", title)

@@ -106,8 +106,9 @@ def view_grids(
     on_route = Placement(solar, vertices, settings).on_route()
     visible = on_route.join(broadcast_if_small(seen.issues), _ISSUE)
     current = newest_by_distance(visible, SOLAR, "oldest_issue", "newest_issue")
-    sites = padded_sites(routes, vertices).select("route_id", "distance_km", "position_km")
-    return resample_current(current, routes, sites, measures, settings, VIEW)
+    sites = padded_sites(routes, vertices, settings).join(seen.runs.select(*VIEW).distinct(), "route_id")
+    bare = sites.drop("latitude", "longitude", "time_zone", "race_start")
+    return resample_current(current, bare, measures, settings, VIEW)
 
 
 def run_grids(

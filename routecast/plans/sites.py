@@ -23,49 +23,60 @@ def distance_axis(routes: DataFrame, count: str = "grid_sites") -> DataFrame:
 
 
 def sample_sites(routes: DataFrame, vertices: DataFrame, count: str = "grid_sites") -> DataFrame:
-    """Named sites on the vertices nearest to each route's evenly spaced target distances.
+    """Each route's row once per site, on the vertices nearest to evenly spaced target distances.
 
     ``count`` names the column of ``routes`` that says how many. Targets that pick the same vertex
     each keep their row.
     """
-    require_columns(routes, "routes", ROUTES, ["site_prefix"])
-    targets = distance_axis(routes, count).select("route_id", "site_index", "target_km", "site_prefix")
-    candidates = _candidate_vertices(routes, vertices, count)
-    chosen = nearest_along(targets, candidates, ["route_id"], "target_km", "distance_km", "vertex_id")
+    targets, candidates = distance_axis(routes, count), _candidate_vertices(routes, vertices, count)
+    return nearest_along(targets, candidates, ["route_id"], "target_km", "distance_km", "vertex_id")
+
+
+def with_site_names(sites: DataFrame) -> DataFrame:
+    """Add ``location_name``: the route's prefix and the site's distance, as in ``AB12.0km``."""
+    require_columns(sites, "routes", ROUTES, ["site_prefix"])
     name = F.concat("site_prefix", plain_decimal(F.col("distance_km")), F.lit("km"))
-    return chosen.withColumn("location_name", name).drop("site_prefix")
+    return sites.withColumn("location_name", name)
 
 
-def grid_sites(routes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The distinct distances of each route's grid, with their coordinates."""
-    sampled = sample_sites(routes, vertices)
-    return sampled.select("route_id", "distance_km", "latitude", "longitude").distinct()
+def grid_sites(routes: DataFrame, vertices: DataFrame, *carried: str) -> DataFrame:
+    """The distinct sites of each route's grid, with the ``carried`` columns of their route."""
+    return sample_sites(routes, vertices).select(*SITE, "distance_km", *carried).distinct()
 
 
-def pad_ends(rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """Copy a route's outermost rows to 0 and to its length, where it has none there.
+def pad_ends(sites: DataFrame) -> DataFrame:
+    """Copy a route's outermost site to 0 and to ``length_km``, where it has none there.
 
-    ``copied_from_km`` tells where a copy came from and is null for the original rows.
+    ``sites`` has one row per route and distance. ``copied_from_km`` tells where a copy came from
+    and is null for the original rows.
     """
-    require_columns(routes, "routes", ROUTES, ["route_id", "length_km"])
-    extents = (
-        rows.select("route_id", "distance_km")
-        .distinct()
-        .join(routes.select("route_id", "length_km"), "route_id")
-        .groupBy("route_id", "length_km")
-        .agg(
-            F.expr("if(bool_or(distance_km = 0), NULL, min(distance_km)) AS _to_start"),
-            F.expr("if(bool_or(distance_km = length_km), NULL, max(distance_km)) AS _to_end"),
+    route = "OVER (PARTITION BY route_id)"
+    ends = ", ".join(
+        f"if(distance_km = {outermost}(distance_km) {route}"
+        f" AND NOT bool_or(distance_km = {end}) {route}, {end}, NULL)"
+        for outermost, end in (("min", "0D"), ("max", "length_km"))
+    )
+    return (
+        sites.selectExpr("*", f"array(distance_km, {ends}) AS _labels")
+        .selectExpr("*", "explode(array_compact(_labels)) AS _label")
+        .selectExpr(
+            "* EXCEPT (distance_km, _labels, _label)",
+            "_label AS distance_km",
+            "nullif(distance_km, _label) AS copied_from_km",
         )
     )
-    labels = """array_compact(array(distance_km,
-        if(distance_km = _to_start, 0D, NULL), if(distance_km = _to_end, length_km, NULL)))"""
+
+
+def pad_series(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """``pad_ends`` for checkpointed rows that are many per distance. Unknown routes are dropped."""
+    require_columns(routes, "routes", ROUTES, ["route_id", "length_km"])
+    series = ["route_id", "distance_km"]
+    sites = rows.select(*series).distinct().join(routes.select("route_id", "length_km"), "route_id")
+    labels = pad_ends(sites.withColumn("source_km", F.col("distance_km"))).drop("length_km")
     return (
-        rows.join(extents, "route_id")
-        .selectExpr(*rows.columns, f"explode({labels}) AS _label")
-        .withColumn("copied_from_km", F.nullif("distance_km", "_label"))
-        .withColumn("distance_km", F.col("_label"))
-        .drop("_label")
+        rows.withColumnRenamed("distance_km", "source_km")
+        .join(broadcast_if_small(checkpoint(labels)), ["route_id", "source_km"])
+        .drop("source_km")
     )
 
 

@@ -1,7 +1,5 @@
 """Each route's race week: its time steps, its local clock and how far forecasts reach into it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +8,28 @@ from routecast.schemas import ROUTES, require_columns
 from routecast.settings import DEFAULTS, Settings
 
 
-def race_starts(routes: DataFrame) -> DataFrame:
-    """Each route's zone and local start, and ``start_time``, the instant that they name."""
-    needed = ["route_id", "time_zone", "race_start"]
-    require_columns(routes, "routes", ROUTES, needed)
+def with_race_window(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``start_time``, the instant that a route's local start names, and ``end_time``."""
+    require_columns(routes, "routes", ROUTES, ["route_id", "time_zone", "race_start"])
     start = times.instant_of(F.col("race_start"), F.col("time_zone"))
-    return routes.select(*needed, start.alias("start_time"))
+    end = times.add_micros(start, times.micros(settings.span))
+    return routes.withColumns({"start_time": start, "end_time": end})
 
 
 def with_race_clock(rows: DataFrame) -> DataFrame:
-    """Add ``local_time``, the race ``day`` from 1 and ``time_hhmm`` for each ``valid_time``."""
-    local = rows.withColumn("local_time", times.wall_clock("valid_time", F.col("time_zone")))
-    return local.withColumns(
-        {
-            "day": F.expr("datediff(date(local_time), date(race_start)) + 1"),
-            "time_hhmm": times.hhmm("local_time"),
-        }
+    """Add the local race ``day``, from 1, and ``time_hhmm``, such as 0915, for each ``valid_time``.
+
+    This runs for every grid cell, so it counts minutes instead of calling the calendar functions.
+    """
+    local_minute = "floor(unix_seconds(from_utc_timestamp(valid_time, time_zone)) / 60)"
+    return (
+        rows.selectExpr("*", f"{local_minute} - 1440L * unix_date(date(race_start)) AS _minute")
+        .selectExpr("*", "pmod(_minute, 1440) AS _of_day")
+        .selectExpr(
+            *rows.columns,
+            "int(floor(_minute / 1440)) + 1 AS day",
+            "lpad(string(_of_day DIV 60 * 100 + mod(_of_day, 60)), 4, '0') AS time_hhmm",
+        )
     )
 
 
@@ -33,7 +37,7 @@ def time_axis(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every step of every route's race week, evenly spaced even across a clock change."""
     elapsed = F.expr(f"step_no * {times.micros(settings.step)}L")
     return (
-        race_starts(routes)
+        with_race_window(routes, settings)
         .selectExpr("*", f"explode(sequence(0, {settings.span // settings.step})) AS step_no")
         .withColumn("valid_time", times.add_micros("start_time", elapsed))
         .transform(with_race_clock)
@@ -41,7 +45,7 @@ def time_axis(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             "route_id",
             "step_no",
             "valid_time",
-            "local_time",
+            times.wall_clock("valid_time", F.col("time_zone")).alias("local_time"),
             times.utc_offset_minutes("valid_time", F.col("time_zone")).alias("utc_offset_minutes"),
             "day",
             "time_hhmm",
@@ -49,22 +53,16 @@ def time_axis(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def horizons(
-    current: DataFrame,
-    routes: DataFrame,
-    settings: Settings = DEFAULTS,
-    keys: Sequence[str] = ("route_id",),
-) -> DataFrame:
+def horizons(current: DataFrame, routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many steps of the race week the forecasts cover, so that no grid outruns its data."""
-    race_end = times.add_micros("start_time", times.micros(settings.span))
     return (
-        current.groupBy(*keys)
+        current.groupBy("route_id")
         .agg(F.max("valid_time").alias("last_valid_time"))
-        .join(race_starts(routes), "route_id")
-        .withColumn("end_time", F.least("last_valid_time", race_end))
+        .join(with_race_window(routes, settings), "route_id")
+        .withColumn("end_time", F.least("last_valid_time", "end_time"))
         .withColumn("reach", times.micros_between("start_time", "end_time"))
         .selectExpr(
-            *keys,
+            "route_id",
             "start_time",
             "last_valid_time",
             "end_time",

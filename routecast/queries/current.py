@@ -48,7 +48,7 @@ def pad_route_ends(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     values = ("latitude", "longitude", *SOLAR.measures)
     rows = checkpoint(newest(inputs).select(*ROUTE_CELL, *values))
-    return sites.pad_ends(rows, inputs.routes).select(*ROUTE_CELL, "copied_from_km", *values)
+    return sites.pad_series(rows, inputs.routes).select(*ROUTE_CELL, "copied_from_km", *values)
 
 
 def pivot_dni_matrix(spark: SparkSession, folder: str) -> DataFrame:

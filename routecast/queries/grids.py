@@ -136,4 +136,4 @@ def _resampled(
     inputs = Inputs(spark, folder)
     sites = grid.plain_sites(inputs.routes, inputs.route_vertices)
     settings = replace(DEFAULTS, gaps=gaps)
-    return grid.resample_current(newest(inputs), inputs.routes, sites, measures, settings)
+    return grid.resample_current(newest(inputs), sites, measures, settings)

@@ -38,7 +38,10 @@ def simplify_roads(spark: SparkSession, folder: str) -> DataFrame:
 def sample_route_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Place each route's evenly spaced, named grid sites on real vertices."""
     inputs = Inputs(spark, folder)
-    return sites.sample_sites(inputs.routes, inputs.route_vertices)
+    named = sites.with_site_names(sites.sample_sites(inputs.routes, inputs.route_vertices))
+    return named.select(
+        "route_id", "site_index", "target_km", "vertex_id", *roads.GEOMETRY, "location_name"
+    )
 
 
 def snap_sites_to_route(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,10 @@ class Table:
         path: str,
         partitioning: Partitioning | None = None,
         schema: Schema | None = None,
+        continuous: Iterable[str] = (),
     ) -> None:
+        """Open a table. Columns named in ``continuous`` rarely repeat and get no dictionary."""
+        self._options = {f"parquet.enable.dictionary#{name}": "false" for name in continuous}
         self.spark, self.path, self.partitioning = spark, path, partitioning
         self._storage = Storage(spark, path)
         versions = self._storage.names(f"{path}/versions")
@@ -107,6 +110,7 @@ class Table:
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table does not hold. Equal keys must share a partition."""
+        self._admit(rows)
         folders = self.folders_for(rows)
         if not folders:
             return rows
@@ -150,11 +154,11 @@ class Table:
         target = f"{self.path}/{folder}"
         layout = partitioning or self.partitioning
         if not layout:
-            rows.write.parquet(target)
+            rows.write.options(**self._options).parquet(target)
             return [folder]
         # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
         balanced = rows.withColumn(layout.name, layout.value()).hint("rebalance", layout.name)
-        balanced.write.partitionBy(layout.name).parquet(target)
+        balanced.write.options(**self._options).partitionBy(layout.name).parquet(target)
         return [f"{folder}/{name}" for name in self._storage.names(target)]
 
     def commit(

@@ -12,7 +12,7 @@ from routecast.jobs.build import check_grids
 from routecast.jobs.maintenance import BY_PERIOD_DAY
 from routecast.operators.ordering import latest_per
 from routecast.plans.current import current_on_route
-from routecast.plans.grid import weather_grid
+from routecast.plans.grid import CONTINUOUS, weather_grid
 from routecast.plans.verification import newest_entries, temperature_entries
 from routecast.schemas import ROUTE_CELL, SITE_CELL, WEATHER_GRID
 from routecast.settings import DEFAULTS, Settings
@@ -50,7 +50,7 @@ def grid_tables(spark: SparkSession, store: str) -> GridTables:
     """Open the tables of ``refresh_grids``."""
     pointer = {"route_id": "bigint", "refresh_id": "bigint"}
     return GridTables(
-        Table(spark, f"{store}/grid_snapshots", _BY_REFRESH, {**WEATHER_GRID, **pointer}),
+        Table(spark, f"{store}/grid_snapshots", _BY_REFRESH, WEATHER_GRID | pointer, CONTINUOUS),
         Table(spark, f"{store}/grid_latest", schema=pointer),
     )
 

@@ -62,4 +62,4 @@ def _fold_in(
     new = checkpoint(ledger.unseen(responses.distinct(), ["response_id"]))
     if table.batch_id < batch_id:
         table.merge(summarise(new), combine, batch_id)
-    ledger.append(new.select("response_id", "received_at"))
+    ledger.append(new)

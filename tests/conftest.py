@@ -5,6 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +36,21 @@ def small_sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), routes=[], route_vertices=[])
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(tmp_path):
     return str(tmp_path / "store")

@@ -1,11 +1,19 @@
 """Every query whose result SQL can state returns exactly that."""
 
+import importlib
+
 import pytest
 
 from routecast.queries import grids_sql
-from tests.catalogue import QUERIES, STATED
+from routecast.queries.catalogue import all_queries
 from tests.compare import assert_same_rows, duck
 
+QUERIES = all_queries()
+STATED = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 GRIDS_WITH_SUN = {
     "weather_grid": grids_sql.WEATHER_GRID_WITHOUT_SUN,
     "stream_refresh_grid": grids_sql.WEATHER_GRID_WITHOUT_SUN,
@@ -13,11 +21,6 @@ GRIDS_WITH_SUN = {
 }
 
 
-@pytest.fixture(params=["sample"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, folder, name):
     assert_same_rows(QUERIES[name](spark, folder), duck(folder, STATED[name]))
@@ -27,3 +30,8 @@ def test_query_matches_its_sql(spark, folder, name):
 def test_grid_matches_its_sql_apart_from_the_sun(spark, folder, name):
     grid = QUERIES[name](spark, folder).drop("sun_azimuth_deg", "sun_elevation_deg")
     assert_same_rows(grid, duck(folder, GRIDS_WITH_SUN[name]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty, name):
+    assert QUERIES[name](spark, empty).collect() == []
