@@ -1,7 +1,15 @@
 """Route weather on Spark: repeatedly issued point forecasts in, distance-by-time grids out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from routecast.schemas import SchemaError
+from routecast.session import session_builder
 from routecast.settings import Gaps, Settings
 from routecast.sources.inputs import Inputs
 
-__all__ = ["Gaps", "Inputs", "SchemaError", "Settings"]
+__all__ = ["Gaps", "Inputs", "SchemaError", "Settings", "session_builder"]
+
+# The few functions that run inside tasks travel with the task, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,129 +1,149 @@
 """The command line: ``python -m routecast <job> --input <folder> --store <folder>``."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from routecast.functions.times import DAY, MINUTE
 from routecast.jobs import backfill, build, cycle, ingest, maintenance, roads
 from routecast.queries.catalogue import all_queries
+from routecast.session import session_builder
 from routecast.settings import DEFAULTS, Gaps, Settings
-from routecast.sources.feeds import FEEDS, MET, SOLAR, SOLAR_LIVE
-from routecast.sources.history import History
+from routecast.sources.feeds import MET, SOLAR, SOLAR_LIVE
 from routecast.sources.inputs import Inputs
 from routecast.streaming import forecast, monitoring
 from routecast.streaming import ingest as stream_ingest
-from routecast.streaming.batches import Pace
-
-
-@dataclass(frozen=True)
-class Run:
-    """What the command line asked a job to work on."""
-
-    inputs: Inputs
-    store: str
-    fixed_clock: datetime | None
-    settings: Settings
-    pace: Pace
-
-    @property
-    def clock(self) -> datetime:
-        """The clock that was given, or else the present."""
-        return self.fixed_clock or datetime.now(timezone.utc)
-
-    @property
-    def histories(self) -> list[History]:
-        """Both feeds' histories in the store, started from the input's if need be."""
-        return [cycle.import_history(self.inputs, self.store, feed) for feed in FEEDS]
-
-
-JOBS = {
-    "cycle": lambda run: cycle.run_cycle(run.inputs, run.store, run.clock, run.settings),
-    "ingest-solar": lambda run: ingest.ingest_feed(run.inputs, run.store, SOLAR),
-    "ingest-live": lambda run: ingest.ingest_feed(run.inputs, run.store, SOLAR_LIVE),
-    "ingest-met": lambda run: ingest.ingest_feed(run.inputs, run.store, MET),
-    "current-solar": lambda run: build.build_current(run.inputs, run.store, SOLAR, run.settings),
-    "current-met": lambda run: build.build_current(run.inputs, run.store, MET, run.settings),
-    "build": lambda run: build.build_grids(run.inputs, run.store, run.clock, run.settings),
-    "publish": lambda run: build.publish_grids(run.inputs, run.store, run.clock, run.settings),
-    "backfill": lambda run: backfill.backfill_runs(run.inputs, run.store, run.settings),
-    "load-roads": lambda run: roads.load_road_files(run.inputs, run.store),
-    "replace-roads": lambda run: roads.replace_roads(run.inputs, run.store),
-    "upsert-current": lambda run: maintenance.upsert_current(run.inputs, run.store),
-    "quarantine": lambda run: maintenance.quarantine_impossible(run.inputs, run.store),
-    "summarise": lambda run: maintenance.summarise_histories(run.inputs, run.store),
-    "compact": lambda run: [maintenance.compact_history(history) for history in run.histories],
-    "expire": lambda run: [
-        maintenance.expire_superseded(history, run.clock, run.settings) for history in run.histories
-    ],
-    "stream-ingest": lambda run: stream_ingest.ingest_responses(run.inputs, run.store, run.pace),
-    "stream-dedupe-met": lambda run: stream_ingest.dedupe_met(run.inputs, run.store, run.pace),
-    "stream-current": lambda run: forecast.track_current(
-        run.inputs, run.store, run.pace, run.settings
-    ),
-    "stream-grids": lambda run: forecast.refresh_grids(
-        run.inputs, run.store, run.fixed_clock, run.pace, run.settings
-    ),
-    "stream-scores": lambda run: forecast.verify_temperatures(run.inputs, run.store, run.pace),
-    "stream-health": lambda run: monitoring.track_fetch_health(run.inputs, run.store, run.pace),
-    "stream-rate-limits": lambda run: monitoring.track_rate_limits(run.inputs, run.store, run.pace),
+from routecast.streaming.batches import CATCH_UP, Pace
+
+# A command takes the options that its function has parameters for.
+JOBS: dict[str, Callable[..., Any]] = {
+    "cycle": cycle.run_cycle,
+    "ingest": ingest.ingest_feed,
+    "import-history": ingest.import_history,
+    "import-route-history": ingest.import_route_history,
+    "current": build.build_current,
+    "build": build.build_grids,
+    "publish": build.publish_grids,
+    "backfill": backfill.backfill_runs,
+    "load-roads": roads.load_road_files,
+    "replace-roads": roads.replace_roads,
+    "upsert-current": maintenance.upsert_current,
+    "quarantine": maintenance.quarantine_impossible,
+    "summarise": maintenance.summarise_histories,
+    "compact": maintenance.compact_store,
+    "expire": maintenance.expire_store,
+    "stream-ingest": stream_ingest.ingest_responses,
+    "stream-dedupe-met": stream_ingest.dedupe_met,
+    "stream-current": forecast.track_current,
+    "stream-grids": forecast.refresh_grids,
+    "stream-scores": forecast.verify_temperatures,
+    "stream-progress": monitoring.track_fetch_progress,
+    "stream-health": monitoring.track_fetch_health,
+    "stream-rate-limits": monitoring.track_rate_limits,
 }
 
+FEEDS = {"solar": SOLAR, "live": SOLAR_LIVE, "met": MET}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, or write the result of one query as Parquet."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("routecast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"routecast {options.command}").getOrCreate()
-    if options.command == "query":
-        all_queries()[options.name](spark, options.input).write.parquet(options.output)
-        return
-    inputs = Inputs(spark, options.input, **dict(options.table))
-    settings = Settings(
-        lookback=timedelta(minutes=options.lookback_minutes),
-        tolerance_deg=options.tolerance_deg,
-        step=timedelta(minutes=options.step_minutes),
-        span=timedelta(days=options.days),
-        gaps=Gaps(options.gaps),
-    )
-    run = Run(inputs, options.store, options.clock, settings, Pace(options.every))
-    outcome = JOBS[options.command](run)
+    builder = session_builder(f"routecast {options.function.__name__}")
+    spark = builder.config(map=dict(options.conf)).getOrCreate()
+
+    outcome = options.function(**_arguments(options, spark))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
+    elif options.command == "query":
+        outcome.write.parquet(options.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    minute = timedelta(minutes=1)
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--input", help="folder that holds the input tables as <name>.parquet")
-    job.add_argument(
-        "--table",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "PATH"),
-        help="take one input table from another place",
-    )
-    job.add_argument("--store", required=True, help="folder for the job's tables and files")
-    job.add_argument("--clock", type=datetime.fromisoformat, help="ISO 8601; default: now")
-    job.add_argument("--every", help="keep a stream running, e.g. '1 minute'; default: catch up")
-    job.add_argument("--lookback-minutes", type=float, default=DEFAULTS.lookback / minute)
-    job.add_argument("--step-minutes", type=float, default=DEFAULTS.step / minute)
-    job.add_argument("--days", type=float, default=DEFAULTS.span.days)
-    job.add_argument("--tolerance-deg", type=float, default=DEFAULTS.tolerance_deg)
-    job.add_argument("--gaps", choices=[gaps.value for gaps in Gaps], default=DEFAULTS.gaps.value)
+def _arguments(options: argparse.Namespace, spark: SparkSession) -> dict[str, Any]:
+    """The arguments of the chosen function, from the options that were given."""
+    now = datetime.now(timezone.utc)
+    makers = {
+        "spark": lambda: spark,
+        "folder": lambda: options.input,
+        "inputs": lambda: Inputs(spark, options.input, **dict(options.table)),
+        "store": lambda: options.store,
+        "feed": lambda: FEEDS[options.feed],
+        "dataset": lambda: options.dataset,
+        "route_id": lambda: options.route_id,
+        "clock": lambda: options.clock or now,
+        "fixed_clock": lambda: options.clock,
+        "trained_until": lambda: options.trained_until or now,
+        "pace": lambda: Pace(options.every, options.files_per_batch),
+        "settings": lambda: Settings(
+            lookback=timedelta(minutes=options.lookback_minutes),
+            tolerance_deg=options.tolerance_deg,
+            step=timedelta(minutes=options.step_minutes),
+            span=timedelta(days=options.days),
+            gaps=Gaps(options.gaps),
+            wind_height_m=options.wind_height_m,
+            roughness_m=options.roughness_m,
+        ),
+    }
+    parameters = inspect.signature(options.function).parameters
+    return {name: make() for name, make in makers.items() if name in parameters}
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="routecast", description="Route weather jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name in JOBS:
-        commands.add_parser(name, parents=[job])
-    query = commands.add_parser("query")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument("--input", required=True, help="folder that holds the input tables")
-    query.add_argument("--output", required=True, help="new folder for the result")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in JOBS.items():
+        _add_command(commands.add_parser, name, job)
+
+    query = commands.add_parser("query", help="Write the result of a ready-made query as Parquet.")
+    names = query.add_subparsers(required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        command = _add_command(names.add_parser, name, function)
+        command.add_argument("--output", required=True, help="new folder for the result")
     return parser
+
+
+def _add_command(
+    new_parser: Callable[..., argparse.ArgumentParser], name: str, function: Callable[..., Any]
+) -> argparse.ArgumentParser:
+    """Make a command that the first line of the function's docstring describes."""
+    summary = inspect.getdoc(function).partition("\n")[0]
+    command = new_parser(name, help=summary, description=summary)
+    command.set_defaults(function=function)
+    add, takes = command.add_argument, inspect.signature(function).parameters.keys()
+    pairs = {"nargs": 2, "action": "append", "default": []}
+
+    if takes & {"inputs", "folder"}:
+        add("--input", required="folder" in takes, help="folder of the tables, as <name>.parquet")
+    if "inputs" in takes:
+        add("--table", **pairs, metavar=("NAME", "PATH"), help="take one table from elsewhere")
+    if "store" in takes:
+        add("--store", required=True, help="folder for the tables and files that jobs keep")
+    if "feed" in takes:
+        add("--feed", required=True, choices=FEEDS, help="live is solar without its forecasts")
+    if "dataset" in takes:
+        add("--dataset", required=True, help="Parquet dataset with one folder for each issue")
+        add("--route-id", required=True, type=int, help="the route that the dataset belongs to")
+    if takes & {"clock", "fixed_clock"}:
+        add("--clock", type=datetime.fromisoformat, help="ISO 8601; default: now")
+    if "trained_until" in takes:
+        add("--trained-until", type=datetime.fromisoformat, help="ISO 8601; default: now")
+    if "pace" in takes:
+        add("--every", help="keep running at this interval, e.g. '1 minute'; default: catch up")
+        add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+    if "settings" in takes:
+        add("--lookback-minutes", type=float, default=DEFAULTS.lookback / MINUTE)
+        add("--step-minutes", type=float, default=DEFAULTS.step / MINUTE)
+        add("--days", type=float, default=DEFAULTS.span / DAY)
+        add("--tolerance-deg", type=float, default=DEFAULTS.tolerance_deg)
+        add("--gaps", choices=[gaps.value for gaps in Gaps], default=DEFAULTS.gaps.value)
+        add("--wind-height-m", type=float, default=DEFAULTS.wind_height_m)
+        add("--roughness-m", type=float, default=DEFAULTS.roughness_m)
+    add("--conf", **pairs, metavar=("KEY", "VALUE"), help="a Spark setting")
+    return command

@@ -1,4 +1,4 @@
-"""Shared storage, lineage cuts and size-checked broadcasts."""
+"""Working on a cluster: shared storage, lineage cuts, size-checked broadcasts, parallel actions."""
 
 import re
 import tempfile
@@ -12,8 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.routecast.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz"}
+_BYTES_PER_FIELD = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,13 +50,25 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow, checkpointed rows for a broadcast join if their exact count allows it.
+    """Mark rows for a broadcast join if their exact size is within the session's threshold.
 
     Knowing the size beforehand spares the other side a shuffle that adaptive execution would have
     started already. Larger tables get a sort-merge join, whose hot keys adaptive execution splits.
+    The rows are counted, so they should be stored or checkpointed.
+
+    Raises:
+        TypeError: if a column has no fixed width, since the count would then not bound the size.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
+    if unbounded := [name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES]:
+        raise TypeError(f"Cannot bound the size of {', '.join(unbounded)}")
+    row_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    fits = rows.count() * row_bytes <= _broadcast_threshold(rows.sparkSession)
+    return F.broadcast(rows) if fits else rows.hint("merge")
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join ahead of the join, and broadcast it if it is small."""
+    return broadcast_if_small(checkpoint(rows))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -64,3 +76,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit in bytes, from text such as ``10485760b``, ``64MB`` or ``-1``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -10,6 +10,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 DEFAULT_PERIOD_MINUTES = 5
+_USUAL_PERIOD_MINUTES = (5, 15, 30, 60)
 
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ISO_COMPLETE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -46,8 +47,11 @@ def floor_time(instant: Column | str, width: timedelta) -> Column:
 
 def period_micros(period: Column | str) -> Column:
     """The length of an averaging period written ``PT<n>M``. Other text means five minutes."""
-    minutes = F.regexp_extract(period, r"^PT(\d{1,9})M\z", 1).try_cast("bigint")
-    return F.coalesce(minutes, F.lit(DEFAULT_PERIOD_MINUTES)) * micros(MINUTE)
+    text = F.col(period) if isinstance(period, str) else period
+    parsed = F.regexp_extract(text, r"^PT(\d{1,9})M\z", 1).try_cast("bigint")
+    # Trying the usual periods first spares nearly every row the pattern.
+    usual = [F.when(text == f"PT{minutes}M", minutes) for minutes in _USUAL_PERIOD_MINUTES]
+    return F.coalesce(*usual, parsed, F.lit(DEFAULT_PERIOD_MINUTES)) * micros(MINUTE)
 
 
 def period_centre(period_end: Column | str, period: Column | str) -> Column:
@@ -57,6 +61,7 @@ def period_centre(period_end: Column | str, period: Column | str) -> Column:
 
 def instant_of(wall_time: Column, zone: Column) -> Column:
     """The instant that a zoneless wall-clock time names in ``zone``."""
+    # A cast would pass through the session's zone, which may skip this very wall-clock time.
     seconds = (wall_time - F.expr(_WALL_EPOCH)).cast("decimal(20, 6)")
     return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
 
@@ -93,6 +98,7 @@ def utc_stamp(instant: Column | str) -> Column:
 
 def parse_iso_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time, as UTC unless it has an offset. Anything else is null."""
+    # Spark's cast needs separators and seconds, and takes a missing zone from the session.
     spelled_out = F.regexp_replace(text, _ISO_ANY, "$1-$2-$3T$4:$5:$6.$7 $8")
     with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
     with_zone = F.regexp_replace(with_seconds, " $", "Z")

@@ -2,25 +2,24 @@
 
 import logging
 
-from pyspark.sql import functions as F
-
 from routecast.plans.grid import CONTINUOUS
 from routecast.plans.runs import distinct_runs, run_grids
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.inputs import Inputs
-from routecast.sources.table import Partitioning, Table
+from routecast.sources.partitions import by_snapshot
+from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-BY_RUN = Partitioning("snapshot", lambda: F.col("run_id").cast("string"))
+_BY_RUN = by_snapshot("run_id")
 
 
 def backfill_runs(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Table:
-    """Store a snapshot of the grid for every run that has none, from the issues known at its clock.
+    """Store a grid snapshot for every run that has none, from the issues known at its clock.
 
     Snapshots are never rewritten. A run that saw no usable forecast gets none.
     """
-    snapshots = Table(inputs.spark, f"{store}/run_grids", BY_RUN, continuous=CONTINUOUS)
+    snapshots = Table(inputs.spark, f"{store}/run_grids", _BY_RUN, continuous=CONTINUOUS)
     runs = distinct_runs(inputs.build_runs)
     if n_done := len(snapshots.folders):
         runs = runs.join(snapshots.read().select("run_id").distinct(), "run_id", "left_anti")

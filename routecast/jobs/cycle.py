@@ -5,21 +5,12 @@ from functools import partial
 
 from routecast.cluster import concurrently
 from routecast.jobs.build import Grids, publish_grids
-from routecast.jobs.ingest import ingest_feed, open_store
+from routecast.jobs.ingest import import_history, ingest_feed
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.feeds import FEEDS, Feed
-from routecast.sources.history import History
 from routecast.sources.inputs import Inputs
 
 
-def import_history(inputs: Inputs, store: str, feed: Feed) -> History:
-    """Start a feed's history in ``store`` as a copy of the input's, unless it has been started."""
-    history = open_store(inputs.spark, store, feed).history
-    if not history.exists and inputs.has(feed.history):
-        history.append(inputs.read(feed.history))
-    return history
-
-
 def run_cycle(inputs: Inputs, store: str, clock: datetime, settings: Settings = DEFAULTS) -> Grids:
     """Ingest both feeds into ``store``, rebuild the grids from its histories and publish them.
 

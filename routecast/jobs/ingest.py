@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint, concurrently
-from routecast.plans.fetching import issue_records, settle_requests
-from routecast.plans.quality import sites_per_issue
-from routecast.schemas import RESPONSES, require_columns
+from routecast.plans.fetching import issue_records, settle_requests, with_issue_time
+from routecast.schemas import RESPONSES, SITE, require_columns
 from routecast.sources.feeds import Feed
-from routecast.sources.history import BY_ISSUE_DAY, History
+from routecast.sources.history import History
 from routecast.sources.inputs import Inputs
+from routecast.sources.partitions import BY_ISSUE_DAY
+from routecast.sources.single_route import read_single_route_history
 from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# What tells a request or a response that a table already holds from a new one.
+REQUEST_KEY = ("prediction_date", "request_id")
+RESPONSE_KEY = ("prediction_date", "response_id")
+
 _PROVENANCE = (
     "response_id",
     "request_id",
@@ -53,6 +58,12 @@ def open_store(spark: SparkSession, store: str, feed: Feed) -> FeedStore:
     )
 
 
+def read_bodies(answers: DataFrame, feed: Feed) -> DataFrame:
+    """Parse the bodies of successful responses once, for ``history_rows`` and the quarantine."""
+    unused = ("batch_at", "received_at", "attempt", "status", "error_text", "succeeded")
+    return checkpoint(issue_records(answers, feed).drop(*unused))
+
+
 def history_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The readable records, with the columns that the history keeps."""
     period = ["period"] if "period" in feed.schema else []
@@ -68,32 +79,63 @@ def quarantine_rows(records: DataFrame) -> DataFrame:
 def ingest_feed(inputs: Inputs, store: str, feed: Feed) -> FeedStore:
     """Append each of the feed's answered requests to its history, and account for all the others.
 
-    Every table takes its rows in one step and passes over requests that it already holds. The job
-    can therefore be repeated, or run on a landing area that keeps growing.
+    Requests that the history holds are not parsed again, so the job can be repeated, or run on a
+    landing area that keeps growing. The history therefore takes its rows last: a job that stops
+    before that finds the same requests again and completes their reports.
     """
     require_columns(inputs.responses, "responses", RESPONSES)
     tables = open_store(inputs.spark, store, feed)
-    settled = settle_requests(inputs.responses.where(F.col("product").isin(*feed.products)))
-    answers = settled.withColumn("body", F.expr("if(succeeded, body, NULL)"))
-    records = checkpoint(issue_records(answers, feed))
-    failures = records.where("NOT succeeded").select(*_PROVENANCE, "attempt", "status", "error_text")
-    unusable = quarantine_rows(records.where("succeeded"))
-    request, response = ["prediction_date", "request_id"], ["prediction_date", "response_id"]
-    concurrently(
+    responses = inputs.responses.where(F.col("product").isin(*feed.products))
+    settled = with_issue_time(settle_requests(responses))
+    failed = settled.where("NOT succeeded").select(*_PROVENANCE, "attempt", "status", "error_text")
+    answers = tables.history.unseen(settled.where("succeeded"), REQUEST_KEY)
+
+    records, _ = concurrently(
         inputs.spark,
-        lambda: tables.history.append_unseen(history_rows(records, feed), request),
-        lambda: tables.failed_requests.append_unseen(failures, response),
-        lambda: tables.quarantine.append_unseen(unusable, response),
+        lambda: read_bodies(answers, feed),
+        lambda: _report_failures(failed, tables.failed_requests, feed),
+    )
+    staged, *_ = concurrently(
+        inputs.spark,
+        lambda: tables.history.stage(history_rows(records, feed)),
+        lambda: tables.quarantine.append_unseen(quarantine_rows(records), RESPONSE_KEY),
         lambda: _log_outcome(records, feed),
     )
+    tables.history.commit(staged)
     return tables
 
 
+def import_history(inputs: Inputs, store: str, feed: Feed) -> History:
+    """Start a feed's history in ``store`` as a copy of the input's, unless it has been started."""
+    history = open_store(inputs.spark, store, feed).history
+    if not history.exists and inputs.has(feed.history):
+        history.append(inputs.history(feed))
+    return history
+
+
+def import_route_history(
+    spark: SparkSession, dataset: str, store: str, feed: Feed, route_id: int
+) -> History:
+    """Append what a single-route tool has collected to a feed's history, each file only once."""
+    history = open_store(spark, store, feed).history
+    history.append_unseen(read_single_route_history(spark, dataset, feed, route_id), REQUEST_KEY)
+    return history
+
+
+def _report_failures(failed: DataFrame, report: Table, feed: Feed) -> None:
+    staged = report.stage(report.unseen(failed, RESPONSE_KEY))
+    report.commit(staged)
+    if n_failed := report.read(staged).count():
+        log.warning("%s feed: %d requests failed; see %s", feed.name, n_failed, report.path)
+
+
 def _log_outcome(records: DataFrame, feed: Feed) -> None:
-    rows, unusable, failed = records.selectExpr(
-        "count_if(fault IS NULL)", "count_if(succeeded AND fault IS NOT NULL)", "count_if(NOT succeeded)"
-    ).first()
-    (sites,) = sites_per_issue(records.where("fault IS NULL")).agg(F.sum("n_sites")).first()
-    log.info("%s feed: %d rows from %d answering sites", feed.name, rows, sites or 0)
-    if failed or unusable:
-        log.warning("%s feed: %d failed requests, %d items quarantined", feed.name, failed, unusable)
+    n_sites, n_rows, n_faults = (
+        records.groupBy(*SITE)
+        .agg(F.count("period_end").alias("n_rows"), F.count("fault").alias("n_faults"))
+        .selectExpr("count_if(n_rows > 0)", "sum(n_rows)", "sum(n_faults)")
+        .first()
+    )
+    log.info("%s feed: %d new rows from %d sites", feed.name, n_rows or 0, n_sites)
+    if n_faults:
+        log.warning("%s feed: %d bodies or records are unreadable", feed.name, n_faults)

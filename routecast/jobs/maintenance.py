@@ -3,26 +3,26 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint, concurrently
 from routecast.functions.numbers import nan_as_null
+from routecast.jobs.ingest import open_store
 from routecast.operators.ordering import latest_per
 from routecast.plans.fetching import issue_records, settle_requests
 from routecast.plans.quality import screen_values
 from routecast.plans.sketches import daily_summaries
 from routecast.schemas import SITE_CELL, require_columns
 from routecast.settings import DEFAULTS, Settings
-from routecast.sources.feeds import SOLAR
-from routecast.sources.history import BY_ISSUE_DAY, History, recency, storing_order
+from routecast.sources.feeds import FEEDS, SOLAR
+from routecast.sources.history import History, recency, storing_order
 from routecast.sources.inputs import Inputs
-from routecast.sources.table import Table, by_day
+from routecast.sources.partitions import BY_ISSUE_DAY, BY_PERIOD_DAY
+from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-BY_PERIOD_DAY = by_day("period_day", "period_end")
-
 _ISSUED_CELL = [*SITE_CELL, "prediction_date"]
 
 
@@ -30,6 +30,20 @@ class ReconciliationError(RuntimeError):
     """A rewritten history does not account for the rows that it was made from."""
 
 
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Rewrite the stored histories of both feeds into daily partitions without duplicates."""
+    for feed in FEEDS:
+        compact_history(open_store(spark, store, feed).history)
+
+
+def expire_store(
+    spark: SparkSession, store: str, clock: datetime, settings: Settings = DEFAULTS
+) -> None:
+    """Remove old, overtaken rows from the stored histories of both feeds."""
+    for feed in FEEDS:
+        expire_superseded(open_store(spark, store, feed).history, clock, settings)
+
+
 def compact_history(history: History) -> None:
     """Rewrite a history into daily partitions with one row per issue, site and period.
 
@@ -40,7 +54,9 @@ def compact_history(history: History) -> None:
     loose = [folder for folder in history.folders if not history.is_daily(folder)]
     if not loose:
         return
-    folders = sorted({*loose, *history.folders_for(history.read(loose))})
+    folders = loose
+    if len(loose) < len(history.folders):
+        folders = sorted({*loose, *history.folders_for(history.read(loose))})
     rows = history.read(folders)
     weight = F.expr("coalesce(n_merged, 1L)" if "n_merged" in rows.columns else "1L")
     payload = [name for name in rows.columns if name not in (*_ISSUED_CELL, "n_merged")]
@@ -125,7 +141,7 @@ def upsert_current(inputs: Inputs, store: str) -> Table:
 
 
 def summarise_histories(inputs: Inputs, store: str) -> Table:
-    """Store a mergeable summary of each feed's issue days, keeping those of days no longer there."""
+    """Store a mergeable summary per feed and issue day, keeping those of days that are gone."""
     table = Table(inputs.spark, f"{store}/daily_summaries")
     summaries = daily_summaries(inputs.solar_history, inputs.met_history)
     if table.exists:

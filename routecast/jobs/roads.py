@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from routecast.cluster import concurrently
 from routecast.plans.roads import GEOMETRY, newest_roads, renumbered
 from routecast.sources.inputs import Inputs
+from routecast.sources.partitions import BY_ROUTE_BUCKET
 from routecast.sources.road_files import ParsedRoads, parse_road_files
-from routecast.sources.table import BY_ROUTE_BUCKET, Table
+from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -1,7 +1,7 @@
 """Connected components by repeated contraction."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ def with_component(
 ) -> DataFrame:
     """Add ``component`` to rows that have a ``node``: the lowest node that edges connect it to.
 
-    ``edges`` has the bigint columns ``node`` and ``other``. ``key`` optionally names a bigint column
-    of both inputs that separates independent graphs.
+    ``edges`` has the bigint columns ``node`` and ``other``. ``key`` optionally names a bigint
+    column of both inputs that separates independent graphs.
 
     Each pass cuts the sorted edges into ranges of bounded size, which splits even a hub's edges.
     Tasks merge what their range connects, and only the edges between the merged groups go on to
@@ -33,7 +33,7 @@ def with_component(
         tasks = max(least_tasks, math.ceil(n_edges / edges_per_task))
         merged = checkpoint(
             edges.repartitionByRange(tasks, "graph", "node", "other")
-            .mapInArrow(_range_merger(), "graph bigint, member bigint, root bigint")
+            .mapInArrow(_merge_range, "graph bigint, member bigint, root bigint")
             .groupBy("graph", "member")
             .agg(F.min("root").alias("root"))
         )
@@ -72,34 +72,34 @@ def _compose(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return checkpoint(_relabel(earlier, "root", later).unionByName(only_later))
 
 
-def _range_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. As a closure it travels by value, so executors need not import it."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        graph, node, other = (part.to_numpy() for part in pa.Table.from_batches(received).columns)
-        graphs, ends = np.tile(graph, 2), np.concatenate([node, other])
-        order = np.lexsort((ends, graphs))
-        graphs, ends = graphs[order], ends[order]
-        is_new = np.r_[True, (graphs[1:] != graphs[:-1]) | (ends[1:] != ends[:-1])]
-        index = np.empty_like(order)
-        index[order] = np.cumsum(is_new) - 1
-        graphs, members = graphs[is_new], ends[is_new]
-
-        root = np.arange(len(members))
-        left, right = np.split(index, 2)
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-
-        moved = members[root] != members
-        yield pa.record_batch(
-            {"graph": graphs[moved], "member": members[moved], "root": members[root[moved]]}
-        )
-
-    return merge
+def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For one range of edges, each node that they connect to a lower one, and the lowest such."""
+    received = list(batches)
+    if not received:
+        return
+    graph, node, other = (part.to_numpy() for part in pa.Table.from_batches(received).columns)
+
+    # Number the distinct nodes in ascending order, so that the lowest number is the lowest node.
+    graphs, ends = np.tile(graph, 2), np.concatenate([node, other])
+    order = np.lexsort((ends, graphs))
+    graphs, ends = graphs[order], ends[order]
+    is_new = np.r_[True, (graphs[1:] != graphs[:-1]) | (ends[1:] != ends[:-1])]
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    graphs, members = graphs[is_new], ends[is_new]
+
+    roots = members[_lowest_connected(len(members), *np.split(numbers, 2))]
+    moved = roots != members
+    yield pa.record_batch({"graph": graphs[moved], "member": members[moved], "root": roots[moved]})
+
+
+def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hook the higher end of every edge onto the lower and follow the hooks, until all agree."""
+    root = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root

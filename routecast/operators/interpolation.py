@@ -1,242 +1,34 @@
-"""Linear gap filling and bilinear resampling of many measures at once.
+"""Filling the gaps of time series linearly, with window functions."""
 
-Spark decides which points each target needs, which times are complete, and how a grid is cut into
-tiles of bounded size. Only the arithmetic inside a tile is NumPy's, because window functions take
-several times as long for it: they need four columns per measure and a sort along either axis.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
-from routecast.functions.times import micros
-from routecast.schemas import ddl
-from routecast.settings import Gaps
-
-ROWS_PER_TILE = 200_000
-
 
 def fill_gaps(
     rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Fill nulls linearly in time within each series, holding the outermost values beyond them."""
-    order = f"PARTITION BY {', '.join(keys)} ORDER BY {time}"
-    behind = f"IGNORE NULLS OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    ahead = f"IGNORE NULLS OVER ({order})"
-    now = f"unix_micros({time})"
-
-    def neighbours(name: str) -> list[str]:
-        known_at = f"if({name} IS NULL, NULL, {now})"
-        return [
-            f"last({known_at}) {behind} AS _{name}_t0",
-            f"last({name}) {behind} AS _{name}_v0",
-            f"lead({known_at}) {ahead} AS _{name}_t1",
-            f"lead({name}) {ahead} AS _{name}_v1",
-        ]
-
-    def filled(name: str) -> str:
-        t0, v0, t1, v1 = (f"_{name}_{end}" for end in ("t0", "v0", "t1", "v1"))
-        between = f"{v0} + ({v1} - {v0}) * (({now} - {t0}) / ({t1} - {t0}))"
-        return f"coalesce({name}, {between}, {v0}, {v1}) AS {name}"
-
-    bracketed = rows.selectExpr("*", *(sql for name in measures for sql in neighbours(name)))
-    return bracketed.selectExpr(*(filled(name) if name in measures else name for name in rows.columns))
-
-
-def resample(
-    points: DataFrame,
-    sites: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    step: timedelta,
-    gaps: Gaps = Gaps.DISCARD,
-    *,
-    sets_horizon: str = "true",
-    knots: DataFrame | None = None,
-    rows_per_tile: int = ROWS_PER_TILE,
-) -> DataFrame:
-    """Interpolate ``measures`` in time and distance onto every site and time step.
-
-    A grid stops at its last point in time. Elsewhere, edge values are held outside the source, and
-    a measure without any value stays null.
-
-    Args:
-        points: keys, ``distance_km``, ``valid_time``, ``period_end`` and the measures. Of points
-            at one distance and time, the later ``period_end`` counts. They are read several times,
-            so checkpoint them.
-        sites: the keys, ``position_km``, where to take values along the route, and the grid's
-            ``start_time`` and latest possible ``end_time``.
-        keys: the columns that tell one grid from another.
-        measures: up to 63 double columns.
-        step: spacing of the time axis.
-        gaps: how to treat a time at which only some source distances have a measure.
-        sets_horizon: an SQL condition for the points that count as a grid's last.
-        knots: further points (keys, ``distance_km``, ``valid_time``, some measures) that shape a
-            series between its own values but never extend it.
-        rows_per_tile: about how many points and cells one task holds at a time.
-
-    Returns:
-        The columns of ``sites`` without the two times, ``valid_time`` and the measures.
-    """
-    tile = [*keys, "_tile"]
-    present = " + ".join(f"if({name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(measures))
-    flagged = points.withColumn("_present", F.expr(present))
-    sources = flagged.groupBy(*keys, F.col("distance_km").alias("position_km")).agg(
-        F.count("*").alias("_n_points"),
-        F.bit_or("_present").alias("_present"),
-        F.expr(f"max(if({sets_horizon}, unix_micros(valid_time), NULL)) AS _last"),
-    )
-    searched = range(len(measures)) if gaps is Gaps.PER_SITE else []
-    targets = checkpoint(_tiled(sites, sources, keys, searched, micros(step), rows_per_tile))
-    members = targets.selectExpr(*tile, "explode(_brings) AS distance_km")
-
-    plan = targets.drop("_brings")
-    if gaps is Gaps.DISCARD:
-        plan = plan.unionByName(_complete_times(flagged, targets, keys), allowMissingColumns=True)
-    if knots is not None:
-        points = points.unionByName(knots, allowMissingColumns=True)
-    values = points.join(broadcast_if_small(members), [*keys, "distance_km"]).selectExpr(
-        *tile,
-        "distance_km",
-        "unix_micros(valid_time) AS _time",
-        "unix_micros(period_end) AS _precedence",
-        *measures,
-    )
-
-    carried = {name: kind for name, kind in sites.dtypes if name not in ("start_time", "end_time")}
-    layout = {**carried, "valid_time": "timestamp", **dict.fromkeys(measures, "double")}
-    interpolate = _tile_interpolator(list(carried), list(measures), micros(step))
-    return (
-        values.groupBy(*tile)
-        .cogroup(plan.toDF(*plan.columns).groupBy(*tile))
-        .applyInArrow(interpolate, ddl(layout))
-    )
-
-
-def _tiled(
-    sites: DataFrame,
-    sources: DataFrame,
-    keys: Sequence[str],
-    searched: Sequence[int],
-    step: int,
-    rows_per_tile: int,
-) -> DataFrame:
-    """Walk along each grid's distances and give every site its time axis, tile and sources.
+    """Fill nulls linearly in time within each series, holding the outermost values beyond them.
 
-    A site needs the source distance on either side of it; for the measures numbered in
-    ``searched``, the nearest that has the measure. ``_brings`` lists those that the site before it
-    in the tile did not need, so that each source reaches a tile once.
+    A series has one row per time. All measures share a single sort: the next known value comes from
+    ``lead`` rather than from a second pass in descending order.
     """
-    grid = f"PARTITION BY {', '.join(keys)} ORDER BY position_km, _n_points"
-    whole = f"OVER ({grid} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    so_far = f"OVER ({grid} ROWS UNBOUNDED PRECEDING)"
-    tests = [f"getbit(_present, {bit}) = 1" for bit in searched] or ["_n_points > 0"]
-    neighbours = ", ".join(
-        f"max({source}) {so_far}, lead({source}) IGNORE NULLS OVER ({grid})"
-        for source in (f"if({test}, position_km, NULL)" for test in tests)
-    )
-    most_cells = f"(unix_micros(end_time) - unix_micros(start_time)) DIV {step}"
-    return (
-        sites.unionByName(sources, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            "unix_micros(start_time) AS _start",
-            f"max(_last) {whole} AS _horizon",
-            f"count(_n_points) {whole} AS _n_sources",
-            f"sum(coalesce(_n_points, {most_cells})) {so_far} DIV {rows_per_tile} AS _tile",
-            f"array({neighbours}) AS _needs",
-        )
-        .where("_n_points IS NULL AND _horizon >= _start")
-        .selectExpr(
-            "*",
-            f"NOT _tile <=> lag(_tile) OVER ({grid}, _tile) AS _opens_tile",
-            f"lag(_needs) OVER ({grid}, _tile) AS _needed",
-        )
-        .selectExpr(
-            *sites.columns,
-            "_tile",
-            "_opens_tile",
-            "_n_sources",
-            "_start",
-            f"(least(_horizon, unix_micros(end_time)) - _start) DIV {step} + 1 AS _n_steps",
-            "array_compact(array_except(_needs, if(_opens_tile, array(), _needed))) AS _brings",
-        )
-    )
-
-
-def _complete_times(flagged: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each tile, the times that all its grid's sources have, and the measures they all have."""
-    tiles = targets.where("_opens_tile").select(*keys, "_tile", "_n_sources")
-    return (
-        flagged.groupBy(*keys, "distance_km", F.unix_micros("valid_time").alias("_time"))
-        .agg(F.max_by("_present", "period_end").alias("_present"))
-        .groupBy(*keys, "_time")
-        .agg(F.bit_and("_present").alias("_complete"), F.count("*").alias("_n_sources"))
-        .join(tiles, [*keys, "_n_sources"])
-    )
-
-
-def _tile_interpolator(
-    carried: list[str], measures: list[str], step: int
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task function. As a closure it travels by value, so executors need not import it."""
-    instant = pa.timestamp("us", "UTC")
-
-    def along_time(times: np.ndarray, values: np.ndarray, is_own: np.ndarray, steps: np.ndarray):
-        known = ~np.isnan(values)
-        own = np.flatnonzero(known & is_own)
-        if not len(own):
-            return None
-        known[: own[0]] = known[own[-1] + 1 :] = False
-        return np.interp(steps, times[known], values[known])
-
-    def along_distance(series: dict[float, np.ndarray], positions: np.ndarray) -> np.ndarray:
-        distances, matrix = np.array(list(series)), np.array(list(series.values()))
-        positions = positions.clip(distances[0], distances[-1])
-        low = np.searchsorted(distances, positions, "right") - 1
-        high = np.searchsorted(distances, positions, "left")
-        width = np.where(high > low, distances[high] - distances[low], 1)
-        share = (positions - distances[low]) / width
-        return matrix[low] + (matrix[high] - matrix[low]) * share[:, None]
-
-    def interpolate(points: pa.Table, plan: pa.Table) -> pa.Table:
-        sites = plan.filter(plan["_start"].is_valid())
-        start, n_steps = sites["_start"][0].as_py(), sites["_n_steps"][0].as_py()
-        steps = np.arange(n_steps) * step
-
-        order = [("distance_km", "ascending"), ("_time", "ascending"), ("_precedence", "descending")]
-        points = points.sort_by(order)
-        distance, time = points["distance_km"].to_numpy(), points["_time"].to_numpy() - start
-        is_own = points["_precedence"].is_valid().to_numpy()
-        usable = np.full(len(time), -1)
-        if "_complete" in plan.column_names:
-            found = plan["_complete"].take(pc.index_in(points["_time"], plan["_time"]))
-            usable[is_own] = found.fill_null(0).to_numpy()[is_own]
-        usable[1:][(np.diff(distance) == 0) & (np.diff(time) == 0)] = 0
-        sources, firsts = np.unique(distance, return_index=True)
-        parts = dict(zip(sources, map(slice, firsts, [*firsts[1:], None])))
-
-        cells = sites.select(carried).take(np.arange(len(sites)).repeat(n_steps))
-        # Spark sends instants labelled with the session's zone but expects them back as UTC.
-        columns = [part.cast(instant) if getattr(part.type, "tz", None) else part for part in cells]
-        columns.append(pa.array(np.tile(start + steps, len(sites)), instant))
-        for bit, name in enumerate(measures):
-            values = np.where(usable >> bit & 1, points[name].to_numpy(), np.nan)
-            series = {
-                source: stepped
-                for source, part in parts.items()
-                if (stepped := along_time(time[part], values[part], is_own[part], steps)) is not None
-            }
-            if series:
-                columns.append(along_distance(series, sites["position_km"].to_numpy()).ravel())
-            else:
-                columns.append(pa.nulls(len(cells), pa.float64()))
-        return pa.table(columns, names=[*carried, "valid_time", *measures])
-
-    return interpolate
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    now = F.unix_micros(time)
+
+    neighbours, filled = {}, {}
+    for name in measures:
+        known_at = f"if({name} IS NULL, NULL, unix_micros({time}))"
+        around = {
+            f"_{name}_since": F.last(F.expr(known_at), ignorenulls=True).over(so_far),
+            f"_{name}_before": F.last(name, ignorenulls=True).over(so_far),
+            f"_{name}_until": F.expr(f"lead({known_at}) IGNORE NULLS").over(in_order),
+            f"_{name}_after": F.expr(f"lead({name}) IGNORE NULLS").over(in_order),
+        }
+        since, before, until, after = map(F.col, around)
+        between = before + (after - before) * ((now - since) / (until - since))
+        neighbours.update(around)
+        filled[name] = F.coalesce(name, between, before, after)
+    return rows.withColumns(neighbours).withColumns(filled).select(*rows.columns)

@@ -2,19 +2,27 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.functions.geometry import Metric, Place, planar_gap_deg
+from routecast.cluster import checkpoint
+from routecast.functions.geometry import PLANAR, Metric, Place
 
-# Sides of the nested search cells, in degrees. The globe has about a thousand of the largest, and
-# each cell holds 1,024 of the next size, which bounds a probe's partners in every cell join.
-CELL_SIDES = (8.0, 8.0 / 32, 8.0 / 32**2)
+# A cell with this many points is split rather than searched. Up to this number, Spark cuts a
+# ranked group short before the shuffle, so a crowded cell never gathers in one task.
+POINTS_PER_CELL = 1000
+
+_WIDEST_CELL_DEG = 2.0
+_NARROWEST_CELL_DEG = 1e-6
+_PARTS_PER_SIDE = 32
 
 # Keeps floating-point error in a cell index or a bound from hiding a candidate.
 _MARGIN = 1.001
 
+_CELL = ("_row", "_column")
 _PROBE = Place()
 _POINT = Place("_latitude", "_longitude")
 
@@ -33,7 +41,7 @@ def nearest_along(
         allowMissingColumns=True,
     )
 
-    def closest_passed(direction: Column) -> Column:
+    def last_point_passed(direction: Column) -> Column:
         sweep = (
             Window.partitionBy(*keys)
             .orderBy(direction, F.desc_nulls_last(f"_point.{tie}"))
@@ -41,93 +49,151 @@ def nearest_along(
         )
         return F.last("_point", ignorenulls=True).over(sweep)
 
-    below, above = (
-        f"struct(abs({side}.{axis} - _at), {side}.{tie})" for side in ("_below", "_above")
-    )
+    def by_closeness(side: str) -> Column:
+        gap = F.abs(F.col(f"{side}.{axis}") - F.col("_at")).alias("gap")
+        ranked = F.struct(gap, F.col(f"{side}.{tie}"), F.col(side).alias("point"))
+        return F.when(F.col(side).isNotNull(), ranked)
+
     return (
-        merged.withColumn("_below", closest_passed(F.asc("_at")))
-        .withColumn("_above", closest_passed(F.desc("_at")))
+        merged.withColumn("_below", last_point_passed(F.asc("_at")))
+        .withColumn("_above", last_point_passed(F.desc("_at")))
+        .withColumn("_closer", F.least(by_closeness("_below"), by_closeness("_above")))
         .where("_point IS NULL AND coalesce(_below, _above) IS NOT NULL")
-        .withColumn(
-            "_point",
-            F.expr(f"if(_below IS NULL OR _above IS NOT NULL AND {above} < {below}, _above, _below)"),
-        )
-        .select(*targets.columns, "_point.*")
+        .select(*targets.columns, "_closer.point.*")
     )
 
 
 def nearest_within(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], radius: float
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    radius: float,
+    points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
     """Add to each distinct probe its key's nearest point less than ``radius`` planar degrees away.
 
-    Both sides have ``latitude`` and ``longitude``. The result has the probe's columns, ``gap`` and
-    the point's other columns, which also break ties; they are null if no point is near enough.
+    Both sides have ``latitude`` and ``longitude``. The search starts in the probe's own cell of a
+    grid as wide as the radius, and in the eight cells around it.
+
+    Returns:
+        The probe's columns, ``gap`` and the point's other columns, which also break ties. They are
+        null if no point is near enough. The result is checkpointed.
     """
     side = radius * _MARGIN
     around = (
-        _in_cells(probes, _PROBE, side)
+        probes.withColumns(_cell_of(_PROBE, side))
         .withColumn("_row", F.expr("explode(sequence(_row - 1, _row + 1))"))
         .withColumn("_column", F.expr("explode(sequence(_column - 1, _column + 1))"))
     )
-    gap = planar_gap_deg(_PROBE, _POINT)
-    return _closest_in_cells(around, probes.columns, points, keys, side, F.when(gap < radius, gap))
+    search = _Search(probes.columns, _renamed(points), keys, PLANAR, radius, points_per_cell)
+    return search.run(around, side)
 
 
 def nearest_anywhere(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], metric: Metric
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    metric: Metric,
+    points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
-    """As ``nearest_within``, but however far away the nearest point is, and by any metric.
+    """As ``nearest_within``, but however far away the nearest point is, and by any metric."""
+    search = _Search(probes.columns, _renamed(points), keys, metric, math.inf, points_per_cell)
+    whole_map = probes.withColumns(_cell_of(_PROBE, math.inf))
+    return search.run(search.narrow(whole_map, math.inf, _WIDEST_CELL_DEG), _WIDEST_CELL_DEG)
+
 
-    The search descends through ever smaller occupied cells. Every point is within half a diagonal
-    of its cell's centre, so a cell whose centre is more than one diagonal farther away than the
-    nearest centre cannot hold the answer and is not opened.
+@dataclass(frozen=True)
+class _Search:
+    """A search through square cells that are split for as long as they are crowded.
+
+    Its state is a DataFrame of candidates: one row for each probe and cell that may hold the
+    probe's nearest point. However dense the points are, a candidate meets a bounded number of them.
     """
-    candidates = probes.withColumns({"_row": F.lit(0), "_column": F.lit(0)})
-    parent_side = math.inf
-    for side in CELL_SIDES:
-        occupied = (
-            _in_cells(points, _PROBE, side)
-            .withColumnsRenamed({"_row": "_child_row", "_column": "_child_column"})
-            .transform(_in_cells, _PROBE, parent_side)
-            .select(*keys, "_row", "_column", "_child_row", "_child_column")
-            .distinct()
+
+    probe_columns: Sequence[str]
+    points: DataFrame
+    keys: Sequence[str]
+    metric: Metric
+    radius: float
+    points_per_cell: int
+
+    @property
+    def payload(self) -> list[str]:
+        """The columns that a probe takes from its nearest point."""
+        return [name for name in self.points.columns if name not in (*self.keys, *_POINT)]
+
+    def run(self, candidates: DataFrame, side: float) -> DataFrame:
+        """Settle every probe, starting from candidate cells that are ``side`` degrees wide."""
+        search, settled = self, []
+        while True:
+            compared = checkpoint(search.compare(candidates, side))
+            settled.append(compared.where("size(_crowded) = 0"))
+            unsettled = compared.where("size(_crowded) > 0")
+            if unsettled.isEmpty():
+                return reduce(DataFrame.union, settled).select(*self.probe_columns, "_match.*")
+            if search is self:
+                search = self.without_coinciding_points(unsettled)
+            crowded = unsettled.select(*self.probe_columns, "_match", F.inline("_crowded"))
+            candidates = search.narrow(crowded, side, side / _PARTS_PER_SIDE)
+            side /= _PARTS_PER_SIDE
+
+    def compare(self, candidates: DataFrame, side: float) -> DataFrame:
+        """Per probe, the best ``_match`` so far and the ``_crowded`` cells that need splitting."""
+        points = self.points.withColumns(_cell_of(_POINT, side))
+        is_crowded = F.lit(False)
+        if side > _NARROWEST_CELL_DEG:
+            points = self.first_points(points, _CELL, self.points_per_cell)
+            is_crowded = F.col("_rank") == self.points_per_cell
+
+        gap = self.metric.gap(_PROBE, _POINT)
+        match = F.when(gap < self.radius, F.struct(gap.alias("gap"), *self.payload))
+        if "_match" in candidates.columns:
+            match = F.least(match, "_match")
+        return (
+            candidates.join(points, [*self.keys, *_CELL], "left")
+            .groupBy(*self.probe_columns)
+            .agg(
+                F.min(match).alias("_match"),
+                F.collect_set(F.when(is_crowded, F.struct(*_CELL))).alias("_crowded"),
+            )
         )
-        centre = Place(f"(_child_row + 0.5D) * {side}D", f"(_child_column + 0.5D) * {side}D")
-        diagonal = side * math.sqrt(2) * metric.per_degree * _MARGIN
-        candidates = (
-            candidates.join(occupied, [*keys, "_row", "_column"], "left")
-            .withColumn("_reach", metric.gap(_PROBE, centre))
-            .withColumn("_least", F.min("_reach").over(Window.partitionBy(*keys, *_PROBE)))
-            .where(f"_least IS NULL OR _reach <= _least + {diagonal}D")
-            .selectExpr(*probes.columns, "_child_row AS _row", "_child_column AS _column")
+
+    def narrow(self, candidates: DataFrame, side: float, new_side: float) -> DataFrame:
+        """Replace candidate cells by those of their occupied parts that can hold the answer.
+
+        Every point is within half a diagonal of its cell's centre, so a part whose centre is more
+        than one diagonal farther from the probe than the nearest centre is ruled out.
+        """
+        cell = [index.alias(name) for name, index in _cell_of(_POINT, side).items()]
+        row, column = _cell_of(_POINT, new_side).values()
+        parts = self.points.select(*self.keys, *cell, row.alias("_y"), column.alias("_x"))
+        centre = Place(f"(_y + 0.5D) * {new_side}D", f"(_x + 0.5D) * {new_side}D")
+        diagonal = new_side * math.sqrt(2) * self.metric.per_degree * _MARGIN
+        per_probe = Window.partitionBy(*self.keys, *_PROBE)
+        return (
+            candidates.join(parts.distinct(), [*self.keys, *_CELL], "left")
+            .withColumn("_reach", self.metric.gap(_PROBE, centre))
+            .withColumn("_least", F.min("_reach").over(per_probe))
+            .where(F.col("_least").isNull() | (F.col("_reach") <= F.col("_least") + diagonal))
+            .withColumns({"_row": F.col("_y"), "_column": F.col("_x")})
+            .select(*candidates.columns)
         )
-        parent_side = side
-    gap = metric.gap(_PROBE, _POINT)
-    return _closest_in_cells(candidates, probes.columns, points, keys, parent_side, gap)
 
+    def without_coinciding_points(self, unsettled: DataFrame) -> "_Search":
+        """The search with one point per place, as no split separates points that coincide."""
+        needed = self.points.join(unsettled.select(*self.keys).distinct(), list(self.keys), "semi")
+        return replace(self, points=checkpoint(self.first_points(needed, _POINT, 1).drop("_rank")))
 
-def _in_cells(rows: DataFrame, place: Place, side: float) -> DataFrame:
-    row, column = (F.expr(f"floor({degrees} / double('{side}'))") for degrees in place)
-    return rows.withColumns({"_row": row, "_column": column})
+    def first_points(self, points: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+        """Each group's first ``count`` points in the order that breaks ties, with ``_rank``."""
+        in_group = Window.partitionBy(*self.keys, *group).orderBy(*self.payload)
+        ranked = points.withColumn("_rank", F.row_number().over(in_group))
+        return ranked.where(F.col("_rank") <= count)
 
 
-def _closest_in_cells(
-    candidates: DataFrame,
-    probe: Sequence[str],
-    points: DataFrame,
-    keys: Sequence[str],
-    side: float,
-    gap: Column,
-) -> DataFrame:
-    """Compare each probe with the points in its candidate cells and keep the closest."""
-    payload = [name for name in points.columns if name not in (*keys, *_PROBE)]
-    celled = _in_cells(points.withColumnsRenamed(dict(zip(_PROBE, _POINT))), _POINT, side)
-    match = F.when(F.isnotnull("gap"), F.struct("gap", *payload))
-    return (
-        candidates.join(celled, [*keys, "_row", "_column"], "left")
-        .withColumn("gap", gap)
-        .groupBy(*probe)
-        .agg(F.min(match).alias("_match"))
-        .select(*probe, "_match.*")
-    )
+def _renamed(points: DataFrame) -> DataFrame:
+    return points.withColumnsRenamed(dict(zip(_PROBE, _POINT)))
+
+
+def _cell_of(place: Place, side: float) -> dict[str, Column]:
+    return {index: F.floor(F.col(degrees) / side) for index, degrees in zip(_CELL, place)}

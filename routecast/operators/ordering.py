@@ -15,6 +15,14 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
+def one_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the identical rows that share a key.
+
+    This moves whole rows, where ``dropDuplicates`` would aggregate every column separately.
+    """
+    return latest_per(rows, keys, keys[:1])
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

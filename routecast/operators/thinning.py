@@ -34,8 +34,8 @@ class Deviation:
 def off_segment(x: str, y: str) -> Deviation:
     """Distance in the plane from the segment between the ends, as Douglas and Peucker use it."""
     dx, dy = f"(high.{x} - low.{x})", f"(high.{y} - low.{y})"
-    along = f"try_divide(({x} - low.{x}) * {dx} + ({y} - low.{y}) * {dy}, {dx} * {dx} + {dy} * {dy})"
-    share = f"least(1D, greatest(0D, {along}))"
+    along = f"({x} - low.{x}) * {dx} + ({y} - low.{y}) * {dy}"
+    share = f"least(1D, greatest(0D, try_divide({along}, {dx} * {dx} + {dy} * {dy})))"
     ex, ey = f"({x} - (low.{x} + {share} * {dx}))", f"({y} - (low.{y} + {share} * {dy}))"
 
     def arrays(point: dict, low: dict, high: dict) -> np.ndarray:
@@ -105,7 +105,7 @@ def thin(
     finished = (
         reduce(DataFrame.unionByName, small, pending)
         .groupBy(*_SPAN)
-        .applyInArrow(_span_finisher(deviation, tolerance), layout)
+        .applyInArrow(lambda span: _finish_span(span, deviation, tolerance), layout)
     )
     if settled:
         # A position at which a span was split ends one span and starts the next.
@@ -116,7 +116,7 @@ def thin(
 
 
 def _split(rows: DataFrame, deviation: Deviation, tolerance: float) -> tuple[DataFrame, DataFrame]:
-    """Halve each span at its worst position; also return the errors of spans that need no split."""
+    """Cut each span at its worst position; also return the errors of spans that need no cut."""
     point = F.struct("position", *deviation.values)
     ends = rows.groupBy(*_SPAN, "sample").agg(F.min(point).alias("low"), F.max(point).alias("high"))
     inner = f"if(position > low.position AND position < high.position, {deviation.sql}, NULL)"
@@ -137,32 +137,32 @@ def _split(rows: DataFrame, deviation: Deviation, tolerance: float) -> tuple[Dat
     return checkpoint(halves), errors.join(cuts, _SPAN, "left_anti").drop("span")
 
 
-def _span_finisher(deviation: Deviation, tolerance: float) -> Callable[[pa.Table], pa.Table]:
-    """The task function. As a closure it travels by value, so executors need not import it."""
-    names, squared = ("position", *deviation.values), deviation.arrays
-
-    def finish(span: pa.Table) -> pa.Table:
-        span = span.sort_by([("position", "ascending"), ("sample", "ascending")])
-        positions = np.unique(span["position"].to_numpy())
-        size = len(positions)
-        columns = {name: span[name].to_numpy().reshape(size, -1) for name in names}
-        errors = np.full(size, np.nan)
-
-        # All open stretches advance together: each undecided position knows its two kept ends.
-        inner = np.arange(1, size - 1)
-        low, high = np.zeros_like(inner), np.full_like(inner, size - 1)
-        while len(inner):
-            operands = ({name: columns[name][at] for name in names} for at in (inner, low, high))
-            errors[inner] = error = np.sqrt(squared(*operands).mean(axis=1))
-            _, starts, stretch = np.unique(low, return_index=True, return_inverse=True)
-            worst = np.maximum.reduceat(error, starts)[stretch]
-            cut = np.minimum.reduceat(np.where(error == worst, inner, size), starts)[stretch]
-            errors[cut[worst > tolerance]] = np.nan
-            low, high = np.where(inner > cut, cut, low), np.where(inner < cut, cut, high)
-            undecided = (worst > tolerance) & (inner != cut)
-            inner, low, high = inner[undecided], low[undecided], high[undecided]
-
-        error_column = pa.array(errors, mask=np.isnan(errors))
-        return pa.table({"line": span["line"][:size], "position": positions, "error": error_column})
-
-    return finish
+def _finish_span(span: pa.Table, deviation: Deviation, tolerance: float) -> pa.Table:
+    """Thin one span of bounded size to the end. The error of a kept position is null."""
+    span = span.sort_by([("position", "ascending"), ("sample", "ascending")])
+    positions = np.unique(span["position"].to_numpy())
+    size = len(positions)
+    columns = {
+        name: span[name].to_numpy().reshape(size, -1) for name in ("position", *deviation.values)
+    }
+    errors = np.full(size, np.nan)
+
+    def points_at(places: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: values[places] for name, values in columns.items()}
+
+    # All open stretches advance together: each undecided position knows its two kept ends.
+    inner = np.arange(1, size - 1)
+    low, high = np.zeros_like(inner), np.full_like(inner, size - 1)
+    while len(inner):
+        squared = deviation.arrays(points_at(inner), points_at(low), points_at(high))
+        errors[inner] = error = np.sqrt(squared.mean(axis=1))
+        _, starts, stretch = np.unique(low, return_index=True, return_inverse=True)
+        worst = np.maximum.reduceat(error, starts)[stretch]
+        cut = np.minimum.reduceat(np.where(error == worst, inner, size), starts)[stretch]
+        errors[cut[worst > tolerance]] = np.nan
+        low, high = np.where(inner > cut, cut, low), np.where(inner < cut, cut, high)
+        undecided = (worst > tolerance) & (inner != cut)
+        inner, low, high = inner[undecided], low[undecided], high[undecided]
+
+    error_column = pa.array(errors, mask=np.isnan(errors))
+    return pa.table({"line": span["line"][:size], "position": positions, "error": error_column})

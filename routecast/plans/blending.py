@@ -1,13 +1,12 @@
 """Both feeds together: how they differ, and one series and one grid made from the two."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import checkpoint_all
 from routecast.functions.numbers import zero_noise
 from routecast.functions.wind import WIND_VECTOR, signed_angle, wind_vector
-from routecast.operators.interpolation import fill_gaps, resample
-from routecast.operators.ordering import latest_per
+from routecast.operators.interpolation import fill_gaps
+from routecast.operators.resampling import resample
 from routecast.plans.grid import finish_measures, plain_sites
 from routecast.plans.units import AIR_MEASURES, with_grid_units
 from routecast.schemas import GRID_CELL, ROUTE_CELL
@@ -31,18 +30,33 @@ def blend(solar: DataFrame, met: DataFrame, settings: Settings = DEFAULTS) -> Da
 
     The solar value wins where both feeds have one. What neither has is interpolated in time.
     """
-    from_solar = latest_per(solar, GRID_CELL, ["period_end"]).selectExpr(
-        *GRID_CELL, "dni", "dhi", *SHARED_MEASURES, "'solar' AS in_solar"
+    series = ["route_id", "distance_km"]
+    from_solar = solar.select(*GRID_CELL, "period_end", "dni", "dhi", *SHARED_MEASURES)
+    from_met = met.selectExpr(*GRID_CELL, *_MET_COLUMNS)
+
+    def solar_value(name: str) -> Column:
+        """Only solar rows have a ``period_end``. Of two with one centre, the later counts."""
+        return F.max_by(name, "period_end")
+
+    origin = (
+        F.when(F.count("period_end") == 0, "met")
+        .when(F.count("period_end") == F.count("*"), "solar")
+        .otherwise("both")
     )
-    from_met = met.selectExpr(*GRID_CELL, *_MET_COLUMNS, "'met' AS in_met")
-    merged = from_solar.join(from_met, list(GRID_CELL), "full").selectExpr(
-        *GRID_CELL,
-        "if(in_solar <> in_met, 'both', coalesce(in_solar, in_met)) AS origin",
-        "dni",
-        "dhi",
-        *(f"coalesce({name}, met_{name}) AS {name}" for name in SHARED_MEASURES),
+    # A current series has one row per period and feed, and this one shuffle also serves the gaps.
+    merged = (
+        from_solar.unionByName(from_met, allowMissingColumns=True)
+        .repartition(*series)
+        .groupBy(*GRID_CELL)
+        .agg(
+            origin.alias("origin"),
+            *(solar_value(name).alias(name) for name in ("dni", "dhi")),
+            *(
+                F.coalesce(solar_value(name), F.max(f"met_{name}")).alias(name)
+                for name in SHARED_MEASURES
+            ),
+        )
     )
-    series = ["route_id", "distance_km"]
     filled = fill_gaps(with_grid_units(merged, settings), series, "valid_time", _INTERPOLATED)
     finished = finish_measures(filled, _INTERPOLATED)
     return finished.select(*GRID_CELL, "origin", *_SCALARS, "wind_dir_deg")
@@ -55,18 +69,15 @@ def blended_grid(
 
     The feeds use different sites and times, so every distance bridges its own gaps.
     """
-    vectors = {**wind_vector("wind_dir_deg"), "period_end": F.col("valid_time")}
-    points, sites = checkpoint_all(
-        blended.withColumns(vectors), plain_sites(routes, vertices, settings)
-    )
+    vectors = blended.withColumns(wind_vector("wind_dir_deg"))
     cells = resample(
-        points,
-        sites,
+        vectors.select(*GRID_CELL, "origin", *_INTERPOLATED),
+        plain_sites(routes, vertices, settings),
         ["route_id"],
         _INTERPOLATED,
         settings.step,
         Gaps.PER_SITE,
-        sets_horizon="origin <> 'met'",
+        sets_horizon=F.col("origin") != "met",
     )
     return finish_measures(cells, _INTERPOLATED).select(*GRID_CELL, *_SCALARS, "wind_dir_deg")
 

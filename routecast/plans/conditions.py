@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint, checkpoint_all
 from routecast.functions import times
 from routecast.functions.geometry import Place, initial_bearing_deg
 from routecast.functions.numbers import zero_noise
@@ -29,7 +29,8 @@ def daily_insolation(current: DataFrame, routes: DataFrame) -> DataFrame:
     hours = times.micros_between("valid_time", "period_end") * 2 / times.micros(times.HOUR)
     return (
         current.join(routes.select("route_id", "time_zone"), "route_id")
-        .withColumns({"local_date": times.date_of("valid_time", F.col("time_zone")), "hours": hours})
+        .withColumn("local_date", times.date_of("valid_time", F.col("time_zone")))
+        .withColumn("hours", hours)
         .groupBy("route_id", "distance_km", "local_date")
         .agg(
             F.expr("sum(dni * hours) AS direct_wh_m2"),
@@ -108,11 +109,13 @@ def overcast_regions(current: DataFrame) -> DataFrame:
     """
     cells = checkpoint(current.select(*ROUTE_CELL, "dni", "dhi"))
     dull = cells.where("dhi > 0 AND dhi > dni")
-    for axis in ("distance_km", "period_end"):
-        ranks = broadcast_if_small(checkpoint(ranked_axis(cells, ["route_id"], axis)))
-        dull = dull.join(ranks, ["route_id", axis])
+    axes = ("distance_km", "period_end")
+    rankings = checkpoint_all(*(ranked_axis(cells, ["route_id"], axis) for axis in axes))
+    for axis, ranks in zip(axes, rankings):
+        dull = dull.join(broadcast_if_small(ranks), ["route_id", axis])
     dull = dull.selectExpr(*cells.columns, "distance_km_rank AS place", "period_end_rank AS moment")
 
+    # A node's number orders spells by their start and then by their place.
     over_time = Window.partitionBy("route_id", "place").orderBy("moment")
     spells = checkpoint(
         dull.withColumn("before", F.lag("moment").over(over_time))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint, lookup_table
 from routecast.operators.ordering import ranked_axis
 from routecast.operators.thinning import ROWS_PER_TASK, off_interpolation, thin
 from routecast.plans.sites import grid_sites
@@ -14,14 +14,11 @@ IRRADIANCE_TOLERANCE_W_M2 = 50.0
 _SERIES = ["route_id", "distance_km"]
 
 
-def distance_extent(placed: DataFrame, routes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Per route, the span and widest gap of the distances in ``placed``, and the grid's reach."""
+def distance_extent(distances: DataFrame, routes: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Per route, the span and widest gap of its source ``distances``, and the grid's reach."""
     along = Window.partitionBy("route_id").orderBy("distance_km")
     sources = (
-        placed.select(*_SERIES)
-        .dropna()
-        .distinct()
-        .withColumn("gap_km", F.col("distance_km") - F.lag("distance_km").over(along))
+        distances.withColumn("gap_km", F.col("distance_km") - F.lag("distance_km").over(along))
         .groupBy("route_id")
         .agg(
             F.count("*").alias("n_distances"),
@@ -46,26 +43,63 @@ def distance_extent(placed: DataFrame, routes: DataFrame, vertices: DataFrame) -
     )
 
 
-def complete_times(current: DataFrame) -> DataFrame:
-    """Per route and measure, the times at which every source distance has a value."""
-    present = checkpoint(
-        current.groupBy(*GRID_CELL).agg(
-            *(F.expr(f"bool_or({name} IS NOT NULL) AS {name}") for name in SOLAR_MEASURES)
-        )
+def complete_times(current: DataFrame, distances: DataFrame) -> DataFrame:
+    """Per route and measure, the times at which each of the source ``distances`` has a value.
+
+    The result also has the extent of the route's source: ``min_km``, ``max_km`` and ``last_time``.
+    """
+    extents = distances.groupBy("route_id").agg(
+        F.count("*").alias("n_distances"),
+        F.min("distance_km").alias("min_km"),
+        F.max("distance_km").alias("max_km"),
     )
-    widths = present.groupBy("route_id").agg(F.count_distinct("distance_km").alias("n_distances"))
     return (
-        present.groupBy("route_id", "valid_time")
-        .agg(*(F.expr(f"count_if({name}) AS {name}") for name in SOLAR_MEASURES))
-        .join(widths, "route_id")
-        .unpivot(["route_id", "valid_time", "n_distances"], list(SOLAR_MEASURES), "measure", "n")
-        .withColumn("complete_time", F.expr("if(n = n_distances, valid_time, NULL)"))
-        .groupBy("route_id", "measure", "n_distances")
+        current.groupBy(*GRID_CELL)
+        .agg(*(F.expr(f"bool_or({name} IS NOT NULL) AS {name}") for name in SOLAR_MEASURES))
+        .groupBy("route_id", "valid_time")
+        .agg(*(F.count_if(name).alias(name) for name in SOLAR_MEASURES))
+        .join(extents, "route_id")
+        .unpivot([*extents.columns, "valid_time"], list(SOLAR_MEASURES), "measure", "n_values")
+        .withColumn("complete_time", F.expr("if(n_values = n_distances, valid_time, NULL)"))
+        .groupBy(*extents.columns, "measure")
         .agg(
             F.count("*").alias("n_times"),
             F.count("complete_time").alias("n_complete"),
             F.min("complete_time").alias("first_complete"),
             F.max("complete_time").alias("last_complete"),
+            F.max("valid_time").alias("last_time"),
+        )
+    )
+
+
+def blocking_sites(current: DataFrame, distances: DataFrame) -> DataFrame:
+    """Per source distance, the periods that it lacks direct irradiance for, and what that costs.
+
+    A grid discards a period unless every distance has a value. ``n_blocked_alone`` counts the
+    periods lost through this distance only, which dropping or refetching its site would win back.
+    """
+    ranks = lookup_table(ranked_axis(distances, ["route_id"], "distance_km"))
+    cells = checkpoint(current.select(*ROUTE_CELL, "dni").join(ranks, _SERIES))
+    # With one distance lacking, its rank is what the ranks of the others leave of their full sum.
+    full_sum = "bigint(distance_km_count) * (distance_km_count - 1) DIV 2"
+    blocker = f"{full_sum} - sum(if(dni IS NULL, 0, distance_km_rank))"
+    blocked = (
+        cells.groupBy("route_id", "period_end", "distance_km_count")
+        .agg(F.expr(f"if(count(dni) = distance_km_count - 1, {blocker}, NULL) AS distance_km_rank"))
+        .groupBy("route_id", "distance_km_rank")
+        .agg(F.count("*").alias("n_blocked"))
+    )
+    periods = blocked.groupBy("route_id").agg(F.sum("n_blocked").alias("n_periods"))
+    return (
+        cells.groupBy(*_SERIES, "distance_km_rank")
+        .agg(F.count("dni").alias("n_values"))
+        .join(periods, "route_id")
+        .join(blocked, ["route_id", "distance_km_rank"], "left")
+        .selectExpr(
+            *_SERIES,
+            "n_periods",
+            "n_periods - n_values AS n_lacking",
+            "coalesce(n_blocked, 0) AS n_blocked_alone",
         )
     )
 
@@ -92,6 +126,7 @@ def interpolation_errors(current: DataFrame) -> DataFrame:
 
 def sites_worth_fetching(
     current: DataFrame,
+    distances: DataFrame,
     tolerance: float = IRRADIANCE_TOLERANCE_W_M2,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -100,15 +135,14 @@ def sites_worth_fetching(
     Only times at which all of a route's distances have a value are compared. A route without such
     a time keeps all its distances.
     """
-    cells = checkpoint(current.select(*ROUTE_CELL, "dni"))
-    distances = checkpoint(ranked_axis(cells, ["route_id"], "distance_km"))
+    ranks = checkpoint(ranked_axis(distances, ["route_id"], "distance_km"))
     complete = (
-        cells.join(broadcast_if_small(distances), _SERIES)
+        current.join(broadcast_if_small(ranks), _SERIES)
         .withColumn("n_values", F.count("dni").over(Window.partitionBy("route_id", "period_end")))
         .where("n_values = distance_km_count")
     )
     deviation = off_interpolation("dni")
     decided = thin(complete, *_SERIES, deviation, tolerance, "period_end", rows_per_task)
-    return distances.join(decided, _SERIES, "left").selectExpr(
+    return ranks.join(decided, _SERIES, "left").selectExpr(
         *_SERIES, "coalesce(is_kept, true) AS is_kept", "error AS rmse"
     )

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.functions.times import MINUTE, floor_time
+from routecast.functions.times import MINUTE, add_micros, floor_time, micros
 from routecast.operators.intervals import merge_intervals
+from routecast.operators.ordering import latest_per, one_per
 from routecast.plans.sites import sample_sites, with_site_names
 from routecast.schemas import RESPONSES, ROUTES, require_columns
 from routecast.sources.feeds import Feed, explode_records, record_time, with_records
@@ -21,6 +22,10 @@ SOLAR_SPAN_HOURS = {"forecast": 336, "live": 168}
 HEALTH_WINDOW = timedelta(minutes=5)
 EPISODE_PAUSE = timedelta(minutes=2)
 
+# A refusal names the wait in its error text. A retry is due this much after that wait is over.
+WAIT_PATTERN = r"\b(\d{1,6}) seconds?"
+RETRY_MARGIN = timedelta(seconds=1)
+
 IS_ANSWER = f"status <=> {STATUS_OK} AND attempt <= {MAX_ATTEMPTS}"
 
 _HEALTH_KEYS = ("window_start", "product", "account_no")
@@ -32,6 +37,7 @@ _HEALTH_COUNTS = {
     "n_other": f"status NOT IN ({STATUS_OK}, {STATUS_RATE_LIMITED})",
 }
 _FETCH_JOB = ("route_id", "product", "account_no")
+FETCH_RUN = ("route_id", "product", "batch_at")
 
 
 def request_manifest(routes: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -52,36 +58,71 @@ def request_manifest(routes: DataFrame, vertices: DataFrame) -> DataFrame:
 def settle_requests(responses: DataFrame) -> DataFrame:
     """One row per request: its first success within the allowed attempts, or else its last error.
 
-    The deciding response keeps all its columns and gains ``succeeded`` and ``n_rate_limited``.
+    The deciding response keeps all its columns and gains ``succeeded``.
     """
     needed = ["request_id", "response_id", "attempt", "status"]
     require_columns(responses, "responses", RESPONSES, needed)
-    ok = f"status <=> {STATUS_OK}"
-    precedence = (
-        f"struct({ok}, if({ok}, ~attempt, attempt), if({ok}, ~response_id, response_id))"
+    counted = responses.where(F.col("attempt") <= MAX_ATTEMPTS)
+    judged = counted.withColumn("succeeded", F.col("status").eqNullSafe(STATUS_OK))
+    # Inverting the bits reverses an order, so the first success and the last error rank highest.
+    turns = [F.expr(f"if(succeeded, ~{name}, {name})") for name in ("attempt", "response_id")]
+    return latest_per(judged, ["request_id"], ["succeeded", *turns])
+
+
+def with_refusal_counts(settled: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``n_rate_limited``: how many of each request's allowed attempts were refused."""
+    refusals = (
+        responses.where(f"status = {STATUS_RATE_LIMITED} AND attempt <= {MAX_ATTEMPTS}")
+        .groupBy("request_id")
+        .agg(F.count_distinct("response_id").alias("n_rate_limited"))
+    )
+    return settled.join(refusals, "request_id", "left").fillna(0, ["n_rate_limited"])
+
+
+def retry_waits(responses: DataFrame) -> DataFrame:
+    """For each refusal, the wait that it asked for and what the fetch job did next.
+
+    ``outcome`` is ``out_of_attempts``, ``not_retried``, ``too_early`` if the next attempt had ended
+    before ``retry_due_at``, and otherwise ``waited``.
+    """
+    columns = ["response_id", "request_id", *_FETCH_JOB, "attempt", "received_at"]
+    require_columns(responses, "responses", RESPONSES, [*columns, "status", "error_text"])
+    wait = F.regexp_extract("error_text", WAIT_PATTERN, 1).try_cast("bigint").alias("wait_seconds")
+    refusals = responses.where(F.col("status") == STATUS_RATE_LIMITED).select(*columns, wait)
+    retries = responses.groupBy("request_id", (F.col("attempt") - 1).alias("attempt")).agg(
+        F.min("received_at").alias("retry_ended_at")
+    )
+    pause = F.col("wait_seconds") * micros(timedelta(seconds=1)) + micros(RETRY_MARGIN)
+    outcome = (
+        F.when(F.col("attempt") >= MAX_ATTEMPTS, "out_of_attempts")
+        .when(F.col("retry_ended_at").isNull(), "not_retried")
+        .when(F.col("retry_ended_at") < F.col("retry_due_at"), "too_early")
+        .otherwise("waited")
     )
-    refusals = f"collect_set(if(status = {STATUS_RATE_LIMITED}, response_id, NULL))"
     return (
-        responses.where(f"attempt <= {MAX_ATTEMPTS}")
-        .groupBy("request_id")
-        .agg(
-            F.expr(f"max_by(struct(*), {precedence}) AS deciding"),
-            F.expr(f"bigint(size({refusals})) AS n_rate_limited"),
-        )
-        .selectExpr("deciding.*", f"deciding.{ok} AS succeeded", "n_rate_limited")
+        refusals.distinct()
+        .join(retries, ["request_id", "attempt"], "left")
+        .withColumn("retry_due_at", add_micros("received_at", pause))
+        .withColumn("outcome", outcome)
+        .select(*columns, "wait_seconds", "retry_due_at", "retry_ended_at", "outcome")
     )
 
 
+def with_issue_time(responses: DataFrame) -> DataFrame:
+    """Add ``prediction_date``: the clock of the response's fetch run, to the minute."""
+    require_columns(responses, "responses", RESPONSES, ["batch_at"])
+    return responses.withColumn("prediction_date", floor_time("batch_at", MINUTE))
+
+
 def issue_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The records in the responses' bodies, stamped with their fetch run's clock to the minute."""
-    require_columns(responses, "responses", RESPONSES, ["batch_at", "body"])
-    stamped = responses.withColumn("prediction_date", floor_time("batch_at", MINUTE))
-    return explode_records(stamped, feed)
+    """The records in the responses' bodies, each stamped with its issue time."""
+    require_columns(responses, "responses", RESPONSES, ["body"])
+    return explode_records(with_issue_time(responses), feed)
 
 
 def unanswered_requests(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     """The requests that each fetch run owed and did not get answered, and whether it tried."""
-    batch = ["route_id", "product", "batch_at"]
+    batch = list(FETCH_RUN)
     request = ["account_no", "latitude", "longitude"]
     outcome = ["response_id", "status", "attempt"]
     require_columns(responses, "responses", RESPONSES, [*batch, *request, *outcome])
@@ -109,7 +150,7 @@ def audit_bodies(responses: DataFrame) -> DataFrame:
     require_columns(responses, "responses", RESPONSES, [*identity, "status", "body"])
     successes = responses.where(f"status = {STATUS_OK}").select(*identity, "body")
     return (
-        with_records(successes.dropDuplicates(["response_id"]))
+        with_records(one_per(successes, ["response_id"]))
         .withColumn("records", F.expr("coalesce(records, array())"))
         .withColumn("times", F.array_compact(F.transform("records", record_time)))
         .selectExpr(
@@ -124,6 +165,28 @@ def audit_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
+def run_progress(responses: DataFrame) -> DataFrame:
+    """Per fetch run, how many distinct requests it has made and had answered, in how many attempts.
+
+    Streams have no distinct counts, so each response becomes one event for everything that it is
+    evidence of, and repeated events are dropped. The plan suits a batch and a stream alike.
+    """
+    evidence = f"""map('attempt', response_id, 'request', request_id,
+        'answer', if({IS_ANSWER}, request_id, NULL))"""
+    return (
+        responses.selectExpr(*FETCH_RUN, "received_at", f"explode({evidence}) AS (event, subject)")
+        .where("subject IS NOT NULL")
+        .dropDuplicates([*FETCH_RUN, "event", "subject"])
+        .groupBy(*FETCH_RUN)
+        .agg(
+            F.expr("count_if(event = 'request') AS n_requests"),
+            F.expr("count_if(event = 'answer') AS n_answered"),
+            F.expr("count_if(event = 'attempt') AS n_attempts"),
+            F.expr("max(if(event = 'attempt', received_at, NULL)) AS last_received_at"),
+        )
+    )
+
+
 def health_counts(responses: DataFrame) -> DataFrame:
     """Count distinct responses by outcome, per window of arrival, product and account."""
     return (
@@ -146,5 +209,5 @@ def single_refusals(responses: DataFrame) -> DataFrame:
 
 
 def join_episodes(episodes: DataFrame) -> DataFrame:
-    """Join a fetch job's rate-limit episodes that no longer pause lies between."""
+    """Join each fetch job's rate-limit episodes that are at most ``EPISODE_PAUSE`` apart."""
     return merge_intervals(episodes, _FETCH_JOB, EPISODE_PAUSE, "n_refusals")

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint, checkpoint_all
+from routecast.cluster import checkpoint, lookup_table
 from routecast.functions.numbers import names_where, zero_noise
 from routecast.functions.sun import with_sun_position
-from routecast.functions.times import as_utc, utc_offset_minutes, utc_stamp
+from routecast.functions.times import as_utc, micros, micros_between, utc_offset_minutes, utc_stamp
 from routecast.functions.wind import WIND_VECTOR, vector_bearing
-from routecast.operators.interpolation import resample
+from routecast.operators.resampling import one_per_instant, resample
 from routecast.operators.reshaping import lattice_shape
 from routecast.plans.sites import grid_sites, pad_ends
 from routecast.plans.timeline import horizons, with_race_clock, with_race_window
@@ -39,7 +39,9 @@ def plain_sites(routes: DataFrame, vertices: DataFrame, settings: Settings = DEF
     return sites.withColumn("position_km", F.col("distance_km"))
 
 
-def padded_sites(routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def padded_sites(
+    routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """``plain_sites`` from start to finish: an end that no site lies on repeats the outermost one.
 
     Padding the sites rather than the finished grid spares a pass over the grid.
@@ -55,9 +57,12 @@ def resample_current(
     keys: Sequence[str] = ("route_id",),
     knots: DataFrame | None = None,
 ) -> DataFrame:
-    """Resample the current solar forecast onto ``sites``, in the grid's units."""
-    columns = [*keys, "distance_km", "valid_time", "period_end", *measures]
-    points, sites = checkpoint_all(with_grid_units(current, settings).select(*columns), sites)
+    """Resample the current solar forecast onto ``sites``, in the grid's units.
+
+    Periods of different lengths can share a centre; the one that ends later counts.
+    """
+    points = one_per_instant(with_grid_units(current, settings), keys, "period_end")
+    points = points.select(*keys, "distance_km", "valid_time", *measures)
     cells = resample(points, sites, keys, measures, settings.step, settings.gaps, knots=knots)
     return finish_measures(cells, measures)
 
@@ -83,11 +88,11 @@ def weather_grid(
     return with_race_clock(with_sun_position(cells, "valid_time")).select(*WEATHER_GRID)
 
 
-def grid_shapes(grid: DataFrame) -> DataFrame:
+def grid_shapes(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per route, the grid's dimensions, whether it is rectangular and its ``n_missing`` values."""
-    missing = " + ".join(f"int({name} IS NULL)" for name in PUBLISHED_MEASURES)
-    total = F.expr(f"sum({missing}) AS n_missing")
-    return lattice_shape(grid, ["route_id"], ["distance_km"], "valid_time", total)
+    return lattice_shape(
+        grid, ["route_id"], ["distance_km"], "valid_time", settings.step, n_missing=_n_missing()
+    )
 
 
 def planned_shapes(
@@ -99,13 +104,52 @@ def planned_shapes(
     return across.join(along.selectExpr("route_id", "n_steps AS n_times"), "route_id")
 
 
+def held_cells(
+    complete: DataFrame, routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per route and measure, how much of the grid only repeats an edge value or stays empty.
+
+    A cell is interpolated if it lies between the outermost source distances and between the first
+    and last complete time, which ``coverage.complete_times`` gives. Every other cell is held.
+    """
+    span = complete.select("route_id", "min_km", "max_km").distinct()
+    across = (
+        padded_sites(routes, vertices, settings)
+        .join(span, "route_id")
+        .groupBy("route_id", "start_time", "end_time")
+        .agg(
+            F.count("*").alias("n_sites"),
+            F.expr("count_if(position_km BETWEEN min_km AND max_km) AS n_sites_inside"),
+        )
+    )
+
+    def step_of(instant: Column | str) -> Column:
+        return micros_between("start_time", instant) / micros(settings.step)
+
+    last_step = F.floor(step_of(F.least("last_time", "end_time")))
+    first_inside = F.greatest(F.ceil(step_of("first_complete")), F.lit(0))
+    last_inside = F.least(F.floor(step_of("last_complete")), last_step)
+    n_steps_inside = F.when(F.col("n_complete") > 0, last_inside - first_inside + 1)
+    return (
+        complete.join(across, "route_id")
+        .withColumn("n_cells", F.col("n_sites") * (last_step + 1))
+        .withColumn("n_inside", F.col("n_sites_inside") * F.greatest(n_steps_inside, F.lit(0)))
+        .where("n_cells > 0")
+        .selectExpr(
+            "route_id",
+            "measure",
+            "n_cells",
+            "n_cells - n_inside AS n_held",
+            "(n_cells - n_inside) / n_cells AS held_share",
+        )
+    )
+
+
 def missing_rows(grid: DataFrame) -> DataFrame:
     """The grid rows that lack a measure, with the names and the number of those they lack."""
-    names = names_where({name: f"{name} IS NULL" for name in PUBLISHED_MEASURES})
-    return (
-        grid.select(*GRID_CELL, names.alias("missing_columns"))
-        .where("missing_columns <> ''")
-        .withColumn("n_missing", F.expr("size(split(missing_columns, ','))"))
+    is_null = {name: f"{name} IS NULL" for name in PUBLISHED_MEASURES}
+    return grid.where(" OR ".join(is_null.values())).select(
+        *GRID_CELL, names_where(is_null).alias("missing_columns"), _n_missing().alias("n_missing")
     )
 
 
@@ -113,7 +157,7 @@ def with_route_totals(missing: DataFrame) -> DataFrame:
     """Add to ``missing_rows`` the number of values that each row's whole route lacks."""
     missing = checkpoint(missing)
     totals = missing.groupBy("route_id").agg(F.sum("n_missing").alias("route_missing_cells"))
-    return missing.join(broadcast_if_small(checkpoint(totals)), "route_id")
+    return missing.join(lookup_table(totals), "route_id")
 
 
 def headers(shapes: DataFrame, issues: DataFrame, routes: DataFrame, clock: datetime) -> DataFrame:
@@ -142,5 +186,10 @@ def headers(shapes: DataFrame, issues: DataFrame, routes: DataFrame, clock: date
         .join(by_feed, "route_id", "left")
         .withColumn("offset_minutes", utc_offset_minutes("start_time", F.col("time_zone")))
         .withColumn("title", title)
-        .selectExpr("route_id", "title", "n_times AS ni", "n_sites AS nj", "solar_issue", "met_issue")
+        .withColumnsRenamed({"n_times": "ni", "n_sites": "nj"})
+        .select("route_id", "title", "ni", "nj", "solar_issue", "met_issue")
     )
+
+
+def _n_missing() -> Column:
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in PUBLISHED_MEASURES))

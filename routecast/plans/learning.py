@@ -40,7 +40,7 @@ _BAND_CLASSES = {
 
 
 def corrected_direct_sun(solar: DataFrame, trained_until: datetime) -> DataFrame:
-    """Daytime direct irradiance forecasts, scaled by a learned factor that varies with brightness."""
+    """Daytime direct sun forecasts, scaled by a learned factor that varies with brightness."""
     training, later = _daytime_forecasts(solar, trained_until)
     features = ["dni", f"dni * least(1D, dni / {CLEAR_SKY_DNI}D)"]
     correction = _least_squares(training, "label - dni", features)
@@ -55,10 +55,11 @@ def direct_sun_bands(solar: DataFrame, trained_until: datetime) -> DataFrame:
     time. A class with few rows borrows from its brightness, or else from all forecasts.
     """
     classes = {name: F.expr(sql) for name, sql in _BAND_CLASSES.items()}
-    training, later = (rows.withColumns(classes) for rows in _daytime_forecasts(solar, trained_until))
+    training, later = _daytime_forecasts(solar, trained_until)
     ratios = F.percentile_approx(F.expr("greatest(0D, label / dni)"), BAND_QUANTILES)
     fitted = (
-        training.rollup(*classes)
+        training.withColumns(classes)
+        .rollup(*classes)
         .agg(ratios.alias("ratios"), F.count("*").alias("n"), F.grouping_id().alias("pooling"))
         .where(f"n >= {MIN_ROWS_PER_BAND} OR brightness IS NULL")
         .collect()
@@ -66,9 +67,12 @@ def direct_sun_bands(solar: DataFrame, trained_until: datetime) -> DataFrame:
     factors = F.lit([1.0, 1.0])
     for fit in sorted(fitted, key=lambda row: row.pooling, reverse=True):
         tests = [f"{name} = {fit[name]}" for name in classes if fit[name] is not None]
-        factors = F.when(F.expr(" AND ".join(tests) or "true"), F.lit(fit.ratios)).otherwise(factors)
-    return later.withColumn("factors", factors).selectExpr(
-        *_FORECAST, "dni * factors[0] AS dni_low", "dni * factors[1] AS dni_high"
+        applies = F.expr(" AND ".join(tests) or "true")
+        factors = F.when(applies, F.lit(fit.ratios)).otherwise(factors)
+    return (
+        later.withColumns(classes)
+        .withColumn("factors", factors)
+        .selectExpr(*_FORECAST, "dni * factors[0] AS dni_low", "dni * factors[1] AS dni_high")
     )
 
 
@@ -121,8 +125,8 @@ def weather_regimes(current: DataFrame, n_regimes: int = 4, seed: int = 0) -> Da
         *cells.columns, "array_position(distances, array_min(distances)) AS cluster"
     )
     sunshine = clustered.groupBy("cluster").agg(F.avg("dni").alias("dni")).collect()
-    ranking = F.lit([row.cluster for row in sorted(sunshine, key=lambda row: (row.dni, row.cluster))])
-    regime = F.array_position(ranking, F.col("cluster")) - 1
+    ranking = [row.cluster for row in sorted(sunshine, key=lambda row: (row.dni, row.cluster))]
+    regime = F.array_position(F.lit(ranking), F.col("cluster")) - 1
     return clustered.select(*cells.columns, regime.cast("int").alias("regime"))
 
 

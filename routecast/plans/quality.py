@@ -10,7 +10,7 @@ from routecast.functions import times
 from routecast.functions.numbers import names_where
 from routecast.functions.sun import with_sun_position
 from routecast.functions.wind import signed_angle
-from routecast.operators.ordering import latest_per
+from routecast.operators.ordering import latest_per, one_per
 from routecast.operators.reshaping import lattice_shape
 from routecast.plans.sites import snap
 from routecast.plans.units import both_feeds
@@ -71,7 +71,7 @@ def newest_issues(
 def freshness(
     issues: DataFrame, routes: DataFrame, clock: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The age of each route's ``newest_issues``, and whether a build would have to pass them over."""
+    """The age of each route's ``newest_issues``, and whether they are too old for a build."""
     require_columns(routes, "routes", ROUTES, ["route_id"])
     feeds = F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed")
     return (
@@ -89,7 +89,9 @@ def freshness(
 def issue_shapes(solar: DataFrame, met: DataFrame) -> DataFrame:
     """Whether each stored issue has every one of its sites at every one of its times just once."""
     cells = both_feeds(solar, met, *SITE_CELL, "prediction_date")
-    return lattice_shape(cells, ["feed", *ISSUE], ["latitude", "longitude"], "period_end")
+    finest_period = times.DEFAULT_PERIOD_MINUTES * times.MINUTE
+    place = ["latitude", "longitude"]
+    return lattice_shape(cells, ["feed", *ISSUE], place, "period_end", finest_period)
 
 
 def missing_counts(history: DataFrame, feed: Feed) -> DataFrame:
@@ -134,7 +136,7 @@ def screen_values(solar: DataFrame) -> tuple[DataFrame, DataFrame]:
     identity = storing_order(solar)
     judged = solar.withColumn("faults", names_where(FAULTS))
     plausible, impossible = judged.where("faults = ''").drop("faults"), judged.where("faults <> ''")
-    return plausible.dropDuplicates(identity), impossible.dropDuplicates(identity)
+    return one_per(plausible, identity), one_per(impossible, identity)
 
 
 def sun_angle_gaps(solar: DataFrame) -> DataFrame:

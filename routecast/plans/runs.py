@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.cluster import broadcast_if_small, checkpoint
@@ -22,6 +22,7 @@ from routecast.sources.weather_files import latest_path, snapshot_path
 # A view is the set of a route's issues that a run sees. Runs that share one share all its work.
 VIEW = ["route_id", "oldest_issue", "newest_issue"]
 
+_VIEW_STRUCT = "struct(oldest_issue, newest_issue) AS view"
 _ISSUE = ["route_id", "prediction_date"]
 
 
@@ -106,9 +107,12 @@ def view_grids(
     on_route = Placement(solar, vertices, settings).on_route()
     visible = on_route.join(broadcast_if_small(seen.issues), _ISSUE)
     current = newest_by_distance(visible, SOLAR, "oldest_issue", "newest_issue")
-    sites = padded_sites(routes, vertices, settings).join(seen.runs.select(*VIEW).distinct(), "route_id")
-    bare = sites.drop("latitude", "longitude", "time_zone", "race_start")
-    return resample_current(current, bare, measures, settings, VIEW)
+    sites = (
+        padded_sites(routes, vertices, settings)
+        .select("route_id", "distance_km", "position_km", "start_time", "end_time")
+        .join(seen.runs.select(*VIEW).distinct(), "route_id")
+    )
+    return resample_current(current, sites, measures, settings, VIEW)
 
 
 def run_grids(
@@ -138,42 +142,40 @@ def grid_changes(
     """How each distinct run's grid differs from that of its route's run before."""
     require_columns(solar, SOLAR.history, SOLAR.schema, _ISSUE)
     seen = views(runs, solar, settings)
-    view = "struct(oldest_issue, newest_issue) AS view"
-    cells = checkpoint(
-        view_grids(seen, solar, routes, vertices, ("dni", "air_temp_c"), settings).selectExpr(
-            view, *GRID_CELL, "dni", "air_temp_c"
-        )
+    cells = view_grids(seen, solar, routes, vertices, ("dni", "air_temp_c"), settings)
+    steps = checkpoint(_changes_from_earlier_views(cells))
+    totals = steps.groupBy("route_id", "view").agg(
+        F.sum("n_common").alias("n_cells"),
+        F.bool_or("has_dni").alias("has_dni"),
+        F.bool_or("has_temp").alias("has_temp"),
+    )
+    sized = checkpoint(
+        runs.join(seen.runs.selectExpr("run_id", _VIEW_STRUCT), "run_id", "left")
+        .join(totals, ["route_id", "view"], "left")
+        .fillna(0, ["n_cells"])
     )
-    viewed = runs.join(seen.runs.selectExpr("run_id", view), "run_id", "left")
-    sizes = cells.groupBy("route_id", "view").agg(F.count("*").alias("n_cells"))
-    sized = checkpoint(viewed.join(sizes, ["route_id", "view"], "left").fillna(0, ["n_cells"]))
     order, carried = ["as_of", "run_id"], ["run_id", "view", "n_cells"]
-    rebuilds = checkpoint(
+    rebuilds = (
         with_previous(sized, ["route_id"], order, floor_time("as_of", DAY), carried)
         .where("previous IS NOT NULL")
         .withColumn("old_view", F.col("previous.view"))
     )
 
-    pair = ["route_id", "view", "old_view"]
-    old_cells = cells.selectExpr(
-        *GRID_CELL, "view AS old_view", "dni AS old_dni", "air_temp_c AS old_temp"
-    )
-    changes = {
-        "mean_abs_dni_change": "avg(abs(dni - old_dni))",
-        "max_abs_dni_change": "max(abs(dni - old_dni))",
-        "mean_abs_temp_change": "avg(abs(air_temp_c - old_temp))",
+    # A run that sees the same issues as the one before it rebuilds the very same grid.
+    if_unchanged = {
+        "n_common": F.col("n_cells"),
+        "mean_abs_dni_change": F.when(F.col("has_dni"), 0.0),
+        "max_abs_dni_change": F.when(F.col("has_dni"), 0.0),
+        "mean_abs_temp_change": F.when(F.col("has_temp"), 0.0),
+    }
+    is_unchanged = F.col("view") == F.col("old_view")
+    outcome = {
+        name: F.when(is_unchanged, value).otherwise(F.col(name))
+        for name, value in if_unchanged.items()
     }
-    compared = (
-        cells.join(broadcast_if_small(rebuilds.select(*pair).distinct()), ["route_id", "view"])
-        .join(old_cells.hint("merge"), [*GRID_CELL, "old_view"])
-        .groupBy(*pair)
-        .agg(
-            F.count("*").alias("n_common"),
-            *(F.expr(sql).alias(name) for name, sql in changes.items()),
-        )
-    )
     return (
-        rebuilds.join(zero_noise(compared, changes), pair, "left")
+        rebuilds.join(steps.drop("has_dni", "has_temp"), ["route_id", "view", "old_view"], "left")
+        .withColumns(outcome)
         .fillna(0, ["n_common"])
         .selectExpr(
             "run_id",
@@ -181,8 +183,7 @@ def grid_changes(
             "previous.run_id AS previous_run_id",
             "n_cells - n_common AS n_added",
             "previous.n_cells - n_common AS n_removed",
-            "n_common",
-            *changes,
+            *outcome,
         )
     )
 
@@ -195,3 +196,29 @@ def snapshot_catalog(runs: DataFrame) -> DataFrame:
     latest = latest_per(located, ["route_id", "latest_path"], ["as_of", "run_id"])
     flagged = located.join(latest.selectExpr("run_id", "true AS is_latest"), "run_id", "left")
     return flagged.fillna(False, ["is_latest"])
+
+
+def _changes_from_earlier_views(cells: DataFrame) -> DataFrame:
+    """Compare each cell with itself in the last earlier view that had it, per pair of views.
+
+    Views follow each other in the order of their runs, so one window over every cell's few versions
+    replaces a join of whole grids. Cells that no earlier view had count under a null ``old_view``.
+    """
+    over_views = Window.partitionBy(*GRID_CELL).orderBy("oldest_issue", "newest_issue")
+    changes = {
+        "mean_abs_dni_change": F.expr("avg(abs(dni - old.dni))"),
+        "max_abs_dni_change": F.expr("max(abs(dni - old.dni))"),
+        "mean_abs_temp_change": F.expr("avg(abs(air_temp_c - old.air_temp_c))"),
+    }
+    return (
+        cells.selectExpr("*", _VIEW_STRUCT)
+        .withColumn("old", F.lag(F.struct("view", "dni", "air_temp_c")).over(over_views))
+        .groupBy("route_id", "view", F.col("old.view").alias("old_view"))
+        .agg(
+            F.count("*").alias("n_common"),
+            (F.count("dni") > 0).alias("has_dni"),
+            (F.count("air_temp_c") > 0).alias("has_temp"),
+            *(change.alias(name) for name, change in changes.items()),
+        )
+        .transform(zero_noise, changes)
+    )

@@ -1,9 +1,9 @@
 """Sites: choosing them along a road, and finding where given ones lie on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint, lookup_table
 from routecast.functions.geometry import GREAT_CIRCLE, PLANAR
 from routecast.functions.numbers import plain_decimal
 from routecast.operators.nearest import nearest_along, nearest_anywhere, nearest_within
@@ -50,32 +50,32 @@ def pad_ends(sites: DataFrame) -> DataFrame:
     ``sites`` has one row per route and distance. ``copied_from_km`` tells where a copy came from
     and is null for the original rows.
     """
-    route = "OVER (PARTITION BY route_id)"
-    ends = ", ".join(
-        f"if(distance_km = {outermost}(distance_km) {route}"
-        f" AND NOT bool_or(distance_km = {end}) {route}, {end}, NULL)"
-        for outermost, end in (("min", "0D"), ("max", "length_km"))
+    route, distance = Window.partitionBy("route_id"), F.col("distance_km")
+
+    def copy_at(end: Column, outermost: Column) -> Column:
+        is_absent = ~F.bool_or(distance == end).over(route)
+        return F.when(is_absent & (distance == outermost.over(route)), end)
+
+    labels = F.array(
+        distance, copy_at(F.lit(0.0), F.min(distance)), copy_at(F.col("length_km"), F.max(distance))
     )
     return (
-        sites.selectExpr("*", f"array(distance_km, {ends}) AS _labels")
-        .selectExpr("*", "explode(array_compact(_labels)) AS _label")
-        .selectExpr(
-            "* EXCEPT (distance_km, _labels, _label)",
-            "_label AS distance_km",
-            "nullif(distance_km, _label) AS copied_from_km",
-        )
+        sites.withColumn("_label", labels)
+        .withColumn("_label", F.explode(F.array_compact("_label")))
+        .withColumn("copied_from_km", F.nullif(distance, F.col("_label")))
+        .withColumn("distance_km", F.col("_label"))
+        .drop("_label")
     )
 
 
-def pad_series(rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """``pad_ends`` for checkpointed rows that are many per distance. Unknown routes are dropped."""
+def pad_series(rows: DataFrame, distances: DataFrame, routes: DataFrame) -> DataFrame:
+    """``pad_ends`` for rows that are many at each of ``distances``. Unknown routes are dropped."""
     require_columns(routes, "routes", ROUTES, ["route_id", "length_km"])
-    series = ["route_id", "distance_km"]
-    sites = rows.select(*series).distinct().join(routes.select("route_id", "length_km"), "route_id")
+    sites = distances.join(routes.select("route_id", "length_km"), "route_id")
     labels = pad_ends(sites.withColumn("source_km", F.col("distance_km"))).drop("length_km")
     return (
         rows.withColumnRenamed("distance_km", "source_km")
-        .join(broadcast_if_small(checkpoint(labels)), ["route_id", "source_km"])
+        .join(lookup_table(labels), ["route_id", "source_km"])
         .drop("source_km")
     )
 
@@ -87,7 +87,7 @@ def distinct_sites(history: DataFrame) -> DataFrame:
 
 
 def snap(sites: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the nearest vertex's ``vertex_id``, ``distance_km`` and ``gap_deg``; null off the route."""
+    """Add the nearest vertex's ``vertex_id``, ``distance_km`` and ``gap_deg``; null off route."""
     nearest = nearest_within(sites, usable_vertices(vertices), ["route_id"], settings.tolerance_deg)
     return nearest.selectExpr(*sites.columns, "vertex_id", "distance_km", "gap AS gap_deg")
 
@@ -107,7 +107,8 @@ def snap_by_ground_distance(
     sites: DataFrame, vertices: DataFrame, tolerance_km: float = GROUND_TOLERANCE_KM
 ) -> DataFrame:
     """Add each site's nearest vertex over the ground, and whether it is close enough to count."""
-    return nearest_anywhere(sites, usable_vertices(vertices), ["route_id"], GREAT_CIRCLE).selectExpr(
+    nearest = nearest_anywhere(sites, usable_vertices(vertices), ["route_id"], GREAT_CIRCLE)
+    return nearest.selectExpr(
         *sites.columns,
         "vertex_id",
         "distance_km",
@@ -117,21 +118,29 @@ def snap_by_ground_distance(
 
 
 class Placement:
-    """Where a history's sites lie along their routes, worked out once for its distinct sites."""
+    """Where a history's sites lie along their routes.
+
+    A history has thousands of rows for each site, so the road is searched once for the distinct
+    sites, and the rows then only look their site up.
+    """
 
     def __init__(
         self, history: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
     ) -> None:
         self._history, self._vertices = history, vertices
-        self._sites = checkpoint(snap(distinct_sites(history), vertices, settings))
+        self._sites = snap(distinct_sites(history), vertices, settings)
+        self._placed = self._sites.where("vertex_id IS NOT NULL").select(*SITE, "distance_km")
 
     def on_route(self) -> DataFrame:
         """The history's rows at sites on the route, with ``distance_km``."""
-        placed = self._sites.where("vertex_id IS NOT NULL").select(*SITE, "distance_km")
-        return self._history.join(broadcast_if_small(placed), list(SITE))
+        return self._history.join(broadcast_if_small(self._placed), list(SITE))
+
+    def distances(self) -> DataFrame:
+        """Each route's distinct values of ``distance_km``, without another pass over the rows."""
+        return self._placed.select("route_id", "distance_km").distinct()
 
     def dropped_sites(self) -> DataFrame:
-        """The other sites, with the rows lost, the reason and their gap to the road."""
+        """The sites off the route, with the rows lost, the reason and their gap to the road."""
         return explain_off_route(self._sites, self._vertices)
 
 
@@ -147,18 +156,13 @@ def shared_clusters(sites: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         places.join(sites, place)
         .groupBy("component")
         .agg(
-            F.min(F.struct(*place)).alias("first"),
+            F.min("latitude").alias("cluster_latitude"),
+            F.min_by("longitude", F.struct(*place)).alias("cluster_longitude"),
             F.count_distinct(*place).alias("n_places"),
             F.count_distinct("route_id").alias("n_routes"),
         )
     )
-    return places.join(broadcast_if_small(checkpoint(clusters)), "component").selectExpr(
-        *place,
-        "first.latitude AS cluster_latitude",
-        "first.longitude AS cluster_longitude",
-        "n_places",
-        "n_routes",
-    )
+    return places.join(lookup_table(clusters), "component").drop("component")
 
 
 def _target_km(index: str, count: str) -> str:

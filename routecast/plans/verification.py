@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.functions.numbers import zero_noise
-from routecast.functions.times import HOUR, micros, micros_between
+from routecast.functions.times import DAY, HOUR, add_micros, micros, micros_between
+from routecast.operators.ordering import latest_per
 from routecast.plans.revisions import IS_FORECAST, one_row_per_issue
 from routecast.schemas import BANDS, SCALAR_MEASURES, SITE_CELL
 from routecast.sources.history import recency
@@ -82,10 +83,36 @@ def band_coverage(solar: DataFrame) -> DataFrame:
     )
 
 
+def skill_against_persistence(solar: DataFrame) -> DataFrame:
+    """Per route and lead in days, whether the direct sun forecast beats "the same as last time".
+
+    The rival guess is the estimate for the same time of day on the last day that was over when the
+    forecast was issued. ``skill`` is the share of the rival's squared error that the forecast
+    removes: 1 is perfect, and below 0 the feed is not worth fetching.
+    """
+    estimates = latest_per(solar.where(f"NOT {IS_FORECAST}"), SITE_CELL, recency(solar))
+    rivals = estimates.selectExpr(*SITE_CELL, "nanvl(dni, NULL) AS rival")
+    days_ahead = F.ceil(micros_between("prediction_date", "period_end") / micros(DAY))
+    return (
+        paired_forecasts(solar, ["dni"])
+        .withColumn("days_ahead", days_ahead)
+        .withColumn("period_end", add_micros("period_end", -F.col("days_ahead") * micros(DAY)))
+        .join(rivals, list(SITE_CELL))
+        .where("dni IS NOT NULL AND observed.dni IS NOT NULL AND rival IS NOT NULL")
+        .groupBy("route_id", "days_ahead")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.expr("sqrt(avg(pow(dni - observed.dni, 2))) AS forecast_rmse"),
+            F.expr("sqrt(avg(pow(rival - observed.dni, 2))) AS persistence_rmse"),
+        )
+        .withColumn("skill", 1 - F.pow(F.try_divide("forecast_rmse", "persistence_rmse"), 2))
+    )
+
+
 def temperature_entries(history: DataFrame, measure: str, role: str, ahead: bool) -> DataFrame:
     """A history's forecasts (``ahead``) or estimates, as entries for one ``role`` in their cell.
 
-    An entry is a struct that sorts by recency and ends in ``degrees``, so the newest is the largest.
+    An entry is a struct that sorts by recency and ends in ``degrees``: the newest is the largest.
     """
     entry = f"struct({', '.join(recency(history))}, nanvl({measure}, NULL) AS degrees)"
     kind = IS_FORECAST if ahead else f"NOT {IS_FORECAST}"

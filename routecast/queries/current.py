@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint, concurrently, new_folder
-from routecast.jobs.build import build_current
+from routecast.jobs.build import current_forecast
 from routecast.operators.reshaping import densify, pivot_to_arrays
 from routecast.plans import blending, conditions, coverage, current, learning, sites, sketches
 from routecast.schemas import ROUTE_CELL
@@ -14,9 +14,15 @@ from routecast.sources.inputs import Inputs
 _ORIGIN = ("prediction_date", "ingest_seq", "latitude", "longitude")
 
 
+def placed(inputs: Inputs, feed: Feed = SOLAR) -> tuple[DataFrame, DataFrame]:
+    """A feed's current forecast over all its issues, and the route distances that it covers."""
+    placement = sites.Placement(inputs.history(feed), inputs.route_vertices)
+    return current.newest_by_distance(placement.on_route(), feed), placement.distances()
+
+
 def newest(inputs: Inputs, feed: Feed = SOLAR) -> DataFrame:
     """A feed's current forecast over all its issues."""
-    return current.current_on_route(inputs.read(feed.history), inputs.route_vertices, feed)
+    return current.current_on_route(inputs.history(feed), inputs.route_vertices, feed)
 
 
 def newest_of_both(inputs: Inputs) -> list[DataFrame]:
@@ -26,14 +32,14 @@ def newest_of_both(inputs: Inputs) -> list[DataFrame]:
 
 def current_on_route(spark: SparkSession, folder: str) -> DataFrame:
     """The newest solar row for every distance along each route and every period."""
-    table = build_current(Inputs(spark, folder), new_folder(spark), SOLAR)
-    return table.read().select(*ROUTE_CELL, "valid_time", *_ORIGIN, *SOLAR.measures)
+    rows = current_forecast(Inputs(spark, folder), new_folder(spark), SOLAR)
+    return rows.select(*ROUTE_CELL, "valid_time", *_ORIGIN, *SOLAR.measures)
 
 
 def current_met_on_route(spark: SparkSession, folder: str) -> DataFrame:
     """The newest met row for every distance and time, with the accounts' copies absorbed."""
-    table = build_current(Inputs(spark, folder), new_folder(spark), MET)
-    return table.read().select(*ROUTE_CELL, *_ORIGIN, *MET.measures)
+    rows = current_forecast(Inputs(spark, folder), new_folder(spark), MET)
+    return rows.select(*ROUTE_CELL, *_ORIGIN, *MET.measures)
 
 
 def restore_hidden_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,15 +52,15 @@ def restore_hidden_bands(spark: SparkSession, folder: str) -> DataFrame:
 def pad_route_ends(spark: SparkSession, folder: str) -> DataFrame:
     """Extend each route's current forecast to its start and finish with the outermost series."""
     inputs = Inputs(spark, folder)
-    values = ("latitude", "longitude", *SOLAR.measures)
-    rows = checkpoint(newest(inputs).select(*ROUTE_CELL, *values))
-    return sites.pad_series(rows, inputs.routes).select(*ROUTE_CELL, "copied_from_km", *values)
+    padded = sites.pad_series(*placed(inputs), inputs.routes)
+    return padded.select(*ROUTE_CELL, "copied_from_km", "latitude", "longitude", *SOLAR.measures)
 
 
 def pivot_dni_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Reshape current direct irradiance into a time-by-distance matrix per route."""
-    cells = checkpoint(newest(Inputs(spark, folder)).select(*ROUTE_CELL, "dni"))
-    return pivot_to_arrays(cells, ["route_id"], "period_end", "distance_km", "dni").select(
+    cells, distances = placed(Inputs(spark, folder))
+    matrix = pivot_to_arrays(cells, distances, ["route_id"], "period_end", "distance_km", "dni")
+    return matrix.select(
         "route_id",
         "period_end",
         F.col("values").alias("dni_by_distance"),
@@ -76,13 +82,20 @@ def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
 def distance_extent(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each route its solar sites span, and whether its grid reaches both ends."""
     inputs = Inputs(spark, folder)
-    placed = sites.snap(sites.distinct_sites(inputs.solar_history), inputs.route_vertices)
-    return coverage.distance_extent(placed, inputs.routes, inputs.route_vertices)
+    distances = sites.Placement(inputs.solar_history, inputs.route_vertices).distances()
+    return coverage.distance_extent(distances, inputs.routes, inputs.route_vertices)
 
 
 def complete_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure, how many times survive the rule that every site must have a value."""
-    return coverage.complete_times(newest(Inputs(spark, folder)))
+    counts = ("n_distances", "n_times", "n_complete")
+    complete = coverage.complete_times(*placed(Inputs(spark, folder)))
+    return complete.select("route_id", "measure", *counts, "first_complete", "last_complete")
+
+
+def blocking_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the sites whose gaps make a route's grid discard periods that all other sites have."""
+    return coverage.blocking_sites(*placed(Inputs(spark, folder)))
 
 
 def site_interpolation_error(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +105,7 @@ def site_interpolation_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def thin_fetch_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the solar sites worth fetching: those that interpolation cannot stand in for."""
-    return coverage.sites_worth_fetching(newest(Inputs(spark, folder)))
+    return coverage.sites_worth_fetching(*placed(Inputs(spark, folder)))
 
 
 def blend_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,18 @@ SELECT route_id, measure, n_distances, count(*) AS n_times, count(*) FILTER (com
 FROM moments GROUP BY ALL
 """
 
+BLOCKING_SITES = f"""
+WITH cells AS MATERIALIZED {CURRENT},
+dense AS (
+    SELECT *, count(*) FILTER (dni IS NULL) OVER (PARTITION BY route_id, period_end) AS n_gaps
+    FROM (SELECT DISTINCT route_id, distance_km FROM cells)
+    JOIN (SELECT DISTINCT route_id, period_end FROM cells) USING (route_id)
+    LEFT JOIN cells USING ({_CELL}))
+SELECT route_id, distance_km, count(*) AS n_periods, count(*) FILTER (dni IS NULL) AS n_lacking,
+    count(*) FILTER (dni IS NULL AND n_gaps = 1) AS n_blocked_alone
+FROM dense GROUP BY ALL
+"""
+
 SITE_INTERPOLATION_ERROR = f"""
 WITH c AS (SELECT {_CELL}, dni FROM {CURRENT} WHERE dni IS NOT NULL),
 errors AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routecast.cluster import new_folder
+from routecast.cluster import lookup_table, new_folder
 from routecast.jobs.ingest import ingest_feed
 from routecast.plans import fetching
 from routecast.plans.quality import ISSUE, sites_per_issue
@@ -23,10 +23,16 @@ def request_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Settle each logged request: its first success within three attempts, or its last error."""
     deciding = ("response_id", "route_id", "product", "attempt", "status", "error_text")
-    settled = fetching.settle_requests(Inputs(spark, folder).responses.select("request_id", *deciding))
+    responses = Inputs(spark, folder).responses
+    settled = fetching.with_refusal_counts(fetching.settle_requests(responses), responses)
     return settled.select("request_id", "succeeded", *deciding, "n_rate_limited")
 
 
+def retry_wait_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the wait that each refusal asked for, and tell whether the fetch job kept to it."""
+    return fetching.retry_waits(Inputs(spark, folder).responses)
+
+
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each fetch run with the manifest and list what must be fetched again."""
     inputs = Inputs(spark, folder)
@@ -48,14 +54,15 @@ def ingest_solar_feed(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_solar_live(spark: SparkSession, folder: str) -> DataFrame:
     """Append only the live estimates, and tell how many sites answered in each issue."""
     rows = _ingested(spark, folder, SOLAR_LIVE)
-    return rows.join(sites_per_issue(rows), list(ISSUE)).selectExpr(
+    return rows.join(lookup_table(sites_per_issue(rows)), list(ISSUE)).selectExpr(
         *_RECORD, *_TIMES, "period", *_PLACE, *SOLAR_LIVE.fields, "n_sites AS sites_answered"
     )
 
 
 def ingest_met_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append every account's landed temperature, pressure and wind to a met history."""
-    return _ingested(spark, folder, MET).select(*_RECORD, "account_no", *_TIMES, *_PLACE, *MET.fields)
+    rows = _ingested(spark, folder, MET)
+    return rows.select(*_RECORD, "account_no", *_TIMES, *_PLACE, *MET.fields)
 
 
 def _ingested(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.cluster import new_folder
+from routecast.cluster import checkpoint, concurrently, new_folder
 from routecast.functions.numbers import zero_noise
 from routecast.functions.wind import WIND_VECTOR
 from routecast.jobs import build
 from routecast.jobs.cycle import run_cycle
-from routecast.plans import blending, conditions, daylight, grid, timeline
-from routecast.plans.current import current_on_route
+from routecast.plans import blending, conditions, coverage, daylight, grid, timeline
+from routecast.plans.current import current_on_route, newest_by_distance
 from routecast.plans.quality import newest_issues
+from routecast.plans.sites import Placement
 from routecast.queries import SAMPLE_CLOCK, SAMPLE_CLOCK_AFTER_FETCHING
 from routecast.queries.current import newest, newest_of_both
 from routecast.schemas import GRID_CELL
@@ -49,8 +50,28 @@ def grid_header(spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
     inputs = Inputs(spark, folder)
     routes, vertices = inputs.routes, inputs.route_vertices
     solar, met = (inputs.recent(feed, DEFAULTS.cutoff(clock)) for feed in (SOLAR, MET))
-    shapes = grid.planned_shapes(current_on_route(solar, vertices), routes, vertices)
-    return grid.headers(shapes, newest_issues(solar, met, vertices), routes, clock)
+    shapes, issues = concurrently(
+        spark,
+        lambda: grid.planned_shapes(current_on_route(solar, vertices), routes, vertices),
+        lambda: newest_issues(solar, met, vertices),
+    )
+    return grid.headers(shapes, issues, routes, clock)
+
+
+def grid_shape_report(
+    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
+) -> DataFrame:
+    """Measure each route's built grid: its dimensions, whether it is rectangular, what it lacks."""
+    return grid.grid_shapes(grid.weather_grid(*_build_inputs(spark, folder, clock)))
+
+
+def grid_held_values(spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK) -> DataFrame:
+    """Tell how much of each grid lies outside its forecasts and so only repeats an edge value."""
+    inputs = Inputs(spark, folder)
+    placement = Placement(inputs.recent(SOLAR, DEFAULTS.cutoff(clock)), inputs.route_vertices)
+    current = newest_by_distance(placement.on_route(), SOLAR)
+    complete = checkpoint(coverage.complete_times(current, placement.distances()))
+    return grid.held_cells(complete, inputs.routes, inputs.route_vertices)
 
 
 def grid_missing_rows(
@@ -103,7 +124,7 @@ def resample_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resample_per_site_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Resample with each site bridging its own gaps, so one failed site costs the others nothing."""
+    """Resample with each site bridging its own gaps, so a failed site costs the others nothing."""
     return _resampled(spark, folder, grid.SCALARS, Gaps.PER_SITE).select(*GRID_CELL, *grid.SCALARS)
 
 

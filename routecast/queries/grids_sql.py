@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries about grids. Those named ``*_WITHOUT_SUN`` leave out the sun angles."""
+"""DuckDB SQL for the queries about grids. ``*_WITHOUT_SUN`` leaves out the sun angles."""
 
 from routecast.queries.current_sql import (
     BLEND_FEEDS,
@@ -25,7 +25,7 @@ from routecast.queries.shared_sql import (
     quiet,
     utc_stamp,
 )
-from routecast.schemas import BANDS
+from routecast.schemas import BANDS, SOLAR_MEASURES
 
 SCALARS = (*BLENDED_SCALARS, *BANDS)
 
@@ -86,7 +86,7 @@ def padded_grid(rows: str, keys: str = "route_id") -> str:
     """The grid of current solar rows, with its coordinates and both ends of the route."""
     return f"""(WITH cells AS MATERIALIZED (
         SELECT *, min(distance_km) OVER route AS lowest, max(distance_km) OVER route AS highest,
-            bool_or(distance_km = 0) OVER route AS has_start,
+            distance_km AS taken_at, bool_or(distance_km = 0) OVER route AS has_start,
             bool_or(distance_km = length_km) OVER route AS has_end
         FROM {resampled(solar_points(rows, keys), (*SCALARS, *_VECTOR), keys=keys)}
         JOIN {GRID_SITES} USING (route_id, distance_km) JOIN routes USING (route_id)
@@ -103,9 +103,9 @@ def _published(rows: str) -> str:
         latitude, longitude FROM {padded_grid(rows)}"""
 
 
-WEATHER_GRID_WITHOUT_SUN = _published(
-    current(f"(SELECT * FROM {SOLAR} WHERE prediction_date > {CUTOFF})")
-)
+_RECENT = current(f"(SELECT * FROM {SOLAR} WHERE prediction_date > {CUTOFF})")
+
+WEATHER_GRID_WITHOUT_SUN = _published(_RECENT)
 
 FORECAST_CYCLE_WITHOUT_SUN = _published(
     current(
@@ -133,6 +133,39 @@ SELECT route_id,
 FROM shapes JOIN issues USING (route_id) JOIN zones USING (route_id)
 """
 
+GRID_SHAPE_REPORT = f"""
+SELECT route_id, count(*) AS n_rows, count(DISTINCT distance_km) AS n_sites,
+    count(DISTINCT valid_time) AS n_times,
+    sum({each("(@ IS NULL)::INT", _PUBLISHED, " + ")})::BIGINT AS n_missing,
+    n_sites * n_times - count(DISTINCT (distance_km, valid_time)) AS n_absent_cells,
+    n_rows - count(DISTINCT (distance_km, valid_time)) AS n_surplus_rows,
+    n_absent_cells = 0 AND n_surplus_rows = 0 AS is_rectangular
+FROM ({WEATHER_GRID_WITHOUT_SUN}) GROUP BY route_id
+"""
+
+GRID_HELD_VALUES = f"""
+WITH source AS MATERIALIZED {_RECENT},
+extents AS (
+    SELECT route_id, count(DISTINCT distance_km) AS n, min(distance_km) AS near,
+        max(distance_km) AS far FROM source GROUP BY route_id),
+moments AS (
+    SELECT route_id, measure, valid_time,
+        count(DISTINCT distance_km) FILTER (amount IS NOT NULL) AS n_values
+    FROM (SELECT *, unnest([{each("'@'", SOLAR_MEASURES)}]) AS measure,
+        unnest([{each("@", SOLAR_MEASURES)}]) AS amount FROM source) GROUP BY ALL),
+bounds AS (
+    SELECT route_id, measure, near, far, min(valid_time) FILTER (n_values = n) AS early,
+        max(valid_time) FILTER (n_values = n) AS late
+    FROM moments JOIN extents USING (route_id) GROUP BY route_id, measure, near, far),
+cells AS (
+    SELECT route_id, valid_time, taken_at FROM {padded_grid(_RECENT)})
+SELECT route_id, measure, count(*) AS n_cells,
+    n_cells - count(*) FILTER (taken_at BETWEEN near AND far AND valid_time BETWEEN early AND late)
+        AS n_held,
+    n_held / n_cells AS held_share
+FROM cells JOIN bounds USING (route_id) GROUP BY route_id, measure
+"""
+
 GRID_MISSING_ROWS = f"""
 SELECT *, (sum(n_missing) OVER (PARTITION BY route_id))::BIGINT AS route_missing_cells FROM (
     SELECT route_id, distance_km, valid_time,

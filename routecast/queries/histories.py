@@ -10,7 +10,7 @@ from routecast.cluster import concurrently, new_folder
 from routecast.functions.sun import with_sun_position
 from routecast.functions.times import date_of
 from routecast.jobs import maintenance
-from routecast.jobs.cycle import import_history
+from routecast.jobs.ingest import import_history
 from routecast.plans import quality, sketches, units
 from routecast.queries import SAMPLE_CLOCK
 from routecast.schemas import HISTORY_KEYS, SITE, SITE_CELL
@@ -115,7 +115,7 @@ def expire_superseded_rows(
     def before_and_after(feed: Feed) -> DataFrame:
         history = import_history(inputs, store, feed)
         maintenance.expire_superseded(history, clock)
-        before = inputs.read(feed.history).selectExpr(*quality.ISSUE, "false AS is_after")
+        before = inputs.history(feed).selectExpr(*quality.ISSUE, "false AS is_after")
         return before.union(history.read().selectExpr(*quality.ISSUE, "true AS is_after"))
 
     solar, met = concurrently(spark, *(partial(before_and_after, feed) for feed in FEEDS))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routecast.cluster import checkpoint, new_folder
+from routecast.cluster import new_folder
 from routecast.jobs import roads as road_jobs
 from routecast.plans import roads, sites
 from routecast.plans.units import both_feeds, per_feed
@@ -56,7 +56,7 @@ def off_route_sites(spark: SparkSession, folder: str) -> DataFrame:
     counted = per_feed(
         inputs.solar_history, inputs.met_history, lambda history, _: sites.distinct_sites(history)
     )
-    snapped = checkpoint(sites.snap(counted, inputs.route_vertices))
+    snapped = sites.snap(counted, inputs.route_vertices)
     dropped = sites.explain_off_route(snapped, inputs.route_vertices)
     return dropped.select("feed", *SITE, "reason", "nearest_vertex_id", "gap_deg", "n_rows")
 

@@ -8,6 +8,7 @@ from routecast.cluster import concurrently, new_folder
 from routecast.jobs.backfill import backfill_runs
 from routecast.plans import runs
 from routecast.plans.units import per_feed
+from routecast.schemas import BUILD_RUNS
 from routecast.sources.feeds import FEEDS, Feed
 from routecast.sources.inputs import Inputs
 
@@ -18,7 +19,7 @@ def replay_run_inputs(spark: SparkSession, folder: str) -> DataFrame:
     triggered = runs.distinct_runs(inputs.build_runs)
 
     def seen(feed: Feed) -> DataFrame:
-        return runs.run_inputs(triggered, inputs.read(feed.history), feed)
+        return runs.run_inputs(triggered, inputs.history(feed), feed)
 
     solar, met = concurrently(spark, *(partial(seen, feed) for feed in FEEDS))
     return per_feed(solar, met, lambda rows, _: rows).selectExpr("run_id", "* EXCEPT (run_id)")
@@ -39,4 +40,4 @@ def grid_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Where each run's weather file belongs, and which run is each month's latest."""
     flagged = runs.snapshot_catalog(runs.distinct_runs(Inputs(spark, folder).build_runs))
-    return flagged.select("run_id", "route_id", "as_of", "snapshot_path", "latest_path", "is_latest")
+    return flagged.select(*BUILD_RUNS, "snapshot_path", "latest_path", "is_latest")

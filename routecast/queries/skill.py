@@ -34,6 +34,11 @@ def quantile_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return verification.band_coverage(Inputs(spark, folder).solar_history)
 
 
+def skill_against_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell whether the direct sun forecast beats assuming that the last known day repeats."""
+    return verification.skill_against_persistence(Inputs(spark, folder).solar_history)
+
+
 def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate typical and worst forecast errors by lead time over all routes."""
     return sketches.error_quantiles(Inputs(spark, folder).solar_history)

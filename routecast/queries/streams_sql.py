@@ -37,6 +37,13 @@ JOIN (SELECT * FROM {SOLAR} WHERE prediction_date >= period_end {first_per(CELL,
     USING ({CELL})
 """
 
+STREAM_FETCH_PROGRESS = """
+SELECT route_id, product, batch_at, count(DISTINCT request_id) AS n_requests,
+    count(DISTINCT request_id) FILTER (status = 200 AND attempt <= 3) AS n_answered,
+    count(DISTINCT response_id) AS n_attempts, max(received_at) AS last_received_at
+FROM responses GROUP BY ALL
+"""
+
 STREAM_FETCH_HEALTH = f"""
 SELECT *, n_attempts - n_ok - n_rate_limited - n_timeouts AS n_other FROM (
     SELECT to_timestamp(epoch_us(received_at) // 300000000 * 300) AS window_start, product,

@@ -116,6 +116,9 @@ def explode_records(responses: DataFrame, feed: Feed) -> DataFrame:
     if feed.wrapper:
         measures, holder = f"`{feed.wrapper}`: struct<{measures}>", f"_record.`{feed.wrapper}`"
     layout = f"struct<period_end: string, {measures}>"
+    values = [
+        finite_or_null(f"{holder}.{field}").alias(name) for name, field in feed.fields.items()
+    ]
     return (
         with_records(responses)
         .selectExpr(
@@ -131,7 +134,7 @@ def explode_records(responses: DataFrame, feed: Feed) -> DataFrame:
             *kept,
             "record_no",
             "period_end",
-            *(finite_or_null(f"{holder}.{field}").alias(name) for name, field in feed.fields.items()),
+            *values,
             F.expr("if(period_end IS NULL, coalesce(_fault, 'bad_time'), NULL) AS fault"),
             F.expr("if(period_end IS NULL, coalesce(_body, _text), NULL) AS content"),
         )

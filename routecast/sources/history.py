@@ -10,10 +10,8 @@ from routecast.functions.numbers import nan_as_null
 from routecast.functions.times import as_utc
 from routecast.schemas import BANDS, SchemaError
 from routecast.sources.feeds import Feed
-from routecast.sources.table import Table, by_day, by_hour, partition_value
-
-BY_ISSUE_HOUR = by_hour("issue_hour", "prediction_date")
-BY_ISSUE_DAY = by_day("issue_day", "prediction_date")
+from routecast.sources.partitions import BY_ISSUE_DAY, BY_ISSUE_HOUR, partition_value
+from routecast.sources.table import Table
 
 # Imported rows have only ingest_seq and ingested rows only the others. Nulls rank lowest, so an
 # ingested row follows an imported one; "live" follows "forecast", so an estimate beats a forecast.

@@ -10,6 +10,7 @@ from routecast import schemas
 from routecast.functions.times import instant_of
 from routecast.sources.feeds import MET, Feed
 from routecast.sources.history import History, issued_after
+from routecast.sources.road_files import UPLOADS, read_road_folder
 from routecast.sources.storage import Storage
 from routecast.sources.table import Table
 
@@ -40,13 +41,43 @@ class Inputs:
             raise ValueError(f"Unknown input tables: {', '.join(unknown)}")
         self.spark, self._folder, self._locations = spark, folder, locations
 
-    routes = cached_property(lambda self: self.read("routes"))
-    route_vertices = cached_property(lambda self: self.read("route_vertices"))
-    road_files = cached_property(lambda self: self.read("road_files"))
-    responses = cached_property(lambda self: self.read("responses"))
-    solar_history = cached_property(lambda self: self.read("solar_history"))
-    met_history = cached_property(lambda self: self.read("met_history"))
-    build_runs = cached_property(lambda self: self.read("build_runs"))
+    @cached_property
+    def routes(self) -> DataFrame:
+        """Each route's length, numbers of sites, time zone and race start."""
+        return self.read("routes")
+
+    @cached_property
+    def route_vertices(self) -> DataFrame:
+        """The stored road of each route, in the order of ``vertex_id``."""
+        return self.read("route_vertices")
+
+    @cached_property
+    def road_files(self) -> DataFrame:
+        """Uploaded road files, from a table or from a folder of ``route_id=<id>/*.dat``."""
+        location = self.location("road_files")
+        if Storage(self.spark, location).has_match(f"{location}/{UPLOADS}"):
+            return read_road_folder(self.spark, location)
+        return self.read("road_files")
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        """Every landed attempt to fetch a site from a feed, with its status and body."""
+        return self.read("responses")
+
+    @cached_property
+    def solar_history(self) -> DataFrame:
+        """Every stored issue of the solar feed: forecasts and live estimates."""
+        return self.read("solar_history")
+
+    @cached_property
+    def met_history(self) -> DataFrame:
+        """Every stored issue of the met feed, once for each account that fetched it."""
+        return self.read("met_history")
+
+    @cached_property
+    def build_runs(self) -> DataFrame:
+        """The route and clock of every past grid build."""
+        return self.read("build_runs")
 
     def location(self, name: str) -> str:
         """The path of one input table."""
@@ -80,17 +111,21 @@ class Inputs:
             rows = conform(self.spark.read.parquet(location, mergeSchema=True), schema)
         return rows
 
+    def history(self, feed: Feed) -> DataFrame:
+        """Every stored issue of a feed."""
+        return self.met_history if feed.name == MET.name else self.solar_history
+
     def recent(self, feed: Feed, cutoff: datetime) -> DataFrame:
         """The issues of a feed that are newer than ``cutoff``, skipping older partitions."""
         history = History(self.spark, self.location(feed.history), feed)
         if history.exists:
             return history.read_after(cutoff)
-        rows = self.read(feed.history)
+        rows = self.history(feed)
         schemas.require_columns(rows, feed.history, feed.schema, ["prediction_date"])
         return issued_after(rows, cutoff)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """One input table as a stream of its present and future files, with the declared schema."""
+        """One input table as a stream of its present and future files, in its declared schema."""
         location, reader = self.location(name), self.spark.readStream
         table = Table(self.spark, location, schema=INPUT_SCHEMAS[name])
         if table.exists:
@@ -106,7 +141,7 @@ class Inputs:
 
 
 def conform(rows: DataFrame, schema: schemas.Schema) -> DataFrame:
-    """Adapt data from other tools: camel-case measures, narrower numbers and zoneless UTC times."""
+    """Adapt data from other tools: camel-case measures, narrower numbers, zoneless UTC times."""
     renames = {field: name for name, field in MET.fields.items() if name not in rows.columns}
     if renames.keys() & set(rows.columns):
         rows = rows.withColumnsRenamed(renames)

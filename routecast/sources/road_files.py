@@ -12,6 +12,9 @@ from routecast.schemas import ROAD_FILES, require_columns
 # The columns that a file must have, as its VARIABLES line spells them.
 COLUMN_TITLES = {"distance_km": "Distance (km)", "latitude": "Latitude", "longitude": "Longitude"}
 
+# Where uploaded files lie within a folder of uploads.
+UPLOADS = "route_id=*/*.dat"
+
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _NOT_DATA = r"^\s*(\z|#|TITLE|VARIABLES|ZONE)"
 _FILE = ["file_id", "route_id", "file_name", "uploaded_at"]
@@ -35,7 +38,7 @@ def read_road_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files uploaded to ``<folder>/route_id=<id>/`` as a road files table."""
     return (
         spark.read.format("binaryFile")
-        .load(folder)
+        .load(folder, pathGlobFilter="*.dat")
         .selectExpr(
             "xxhash64(path, modificationTime) AS file_id",
             "bigint(route_id) AS route_id",
@@ -72,6 +75,7 @@ def _lines_after_header(files: DataFrame) -> DataFrame:
         WHEN coalesce(file_text, '') = '' THEN 'no_text'
         WHEN header_no = 0 THEN 'no_variables_line'
         WHEN least({', '.join(places)}) < 0 THEN 'missing_column' END"""
+    data_lines = "if(file_fault IS NULL, slice(lines, header_no + 1, size(lines)), NULL)"
     return (
         files.selectExpr("*", r"split(file_text, r'\r?\n') AS lines")
         .selectExpr(
@@ -94,8 +98,7 @@ def _lines_after_header(files: DataFrame) -> DataFrame:
             "file_fault",
             "n_titles",
             "header_no",
-            """posexplode_outer(if(file_fault IS NULL, slice(lines, header_no + 1, size(lines)), NULL))
-            AS (after_header, line)""",
+            f"posexplode_outer({data_lines}) AS (after_header, line)",
         )
         .selectExpr("*", "header_no + after_header + 1 AS line_no")
     )

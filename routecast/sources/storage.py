@@ -24,6 +24,10 @@ class Storage:
         """Whether the path names a folder, as opposed to a file or nothing."""
         return self._files.isDirectory(self._path(path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path fits a pattern with wildcards."""
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
         if not self.is_folder(folder):

@@ -13,47 +13,15 @@ No file is ever changed or deleted. A table has one writer at a time; a second o
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.functions.times import utc_text
 from routecast.schemas import Schema, ddl, require_columns
+from routecast.sources.partitions import Partitioning, partition_value
 from routecast.sources.storage import Storage
 
 
-class Partitioning(NamedTuple):
-    """The name and value of a table's partition folders.
-
-    A folder also covers every value that starts with its own, as a day does its hours.
-    """
-
-    name: str
-    value: Callable[[], Column]
-
-
-def by_hour(name: str, instant: str) -> Partitioning:
-    """One partition for each UTC hour of a timestamp column."""
-    return Partitioning(name, lambda: utc_text(instant, len("2026-11-01T01")))
-
-
-def by_day(name: str, instant: str) -> Partitioning:
-    """One partition for each UTC date of a timestamp column."""
-    return Partitioning(name, lambda: utc_text(instant, len("2026-11-01")))
-
-
-ROUTE_BUCKETS = 16
-BY_ROUTE_BUCKET = Partitioning(
-    "route_bucket", lambda: F.expr(f"lpad(string(pmod(hash(route_id), {ROUTE_BUCKETS})), 4, '0')")
-)
-
-
-def partition_value(folder: str) -> str:
-    """The partition value in a folder's name; empty for a folder that may hold any row."""
-    return folder.rpartition("/")[2].partition("=")[2]
-
-
 class Table:
     """A table as of the moment it was opened, together with the changes made through this object.
 
@@ -104,19 +72,19 @@ class Table:
         """The folders that share a partition with ``rows``."""
         if not self.partitioning or not self.folders:
             return list(self.folders)
-        values = [value for (value,) in rows.select(self.partitioning.value()).distinct().collect()]
-        covering = {value[:length] for value in values for length in range(len(value) + 1)}
+        # One short value per partition comes back, whatever the number of rows.
+        partitions = rows.select(self.partitioning.value()).distinct().collect()
+        covering = {value[:length] for (value,) in partitions for length in range(len(value) + 1)}
         return [folder for folder in self.folders if partition_value(folder) in covering]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table does not hold. Equal keys must share a partition."""
-        self._admit(rows)
-        folders = self.folders_for(rows)
+        folders = self.folders_for(rows) if self.schema.keys() >= set(keys) else []
         if not folders:
             return rows
         stored = self.read(folders).selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
-        same = " AND ".join(f"{key} <=> _stored_{key}" for key in keys)
-        return rows.join(stored.distinct(), F.expr(same), "left_anti")
+        same = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
+        return rows.join(stored.distinct(), same, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, leaving the stored ones as they are."""
@@ -156,9 +124,7 @@ class Table:
         if not layout:
             rows.write.options(**self._options).parquet(target)
             return [folder]
-        # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
-        balanced = rows.withColumn(layout.name, layout.value()).hint("rebalance", layout.name)
-        balanced.write.options(**self._options).partitionBy(layout.name).parquet(target)
+        layout.arrange(rows).write.options(**self._options).partitionBy(layout.name).parquet(target)
         return [f"{folder}/{name}" for name in self._storage.names(target)]
 
     def commit(
@@ -189,6 +155,7 @@ class Table:
         return unused
 
     def _admit(self, rows: DataFrame) -> None:
+        """Extend the schema by the rows' new columns; known columns must keep their type."""
         known = [name for name in rows.columns if name in self.schema]
         require_columns(rows, self.path, self.schema, known)
         self.schema.update(rows.dtypes)

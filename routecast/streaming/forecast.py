@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routecast.cluster import broadcast_if_small, checkpoint
 from routecast.jobs.build import check_grids
-from routecast.jobs.maintenance import BY_PERIOD_DAY
 from routecast.operators.ordering import latest_per
 from routecast.plans.current import current_on_route
 from routecast.plans.grid import CONTINUOUS, weather_grid
@@ -17,12 +16,13 @@ from routecast.plans.verification import newest_entries, temperature_entries
 from routecast.schemas import ROUTE_CELL, SITE_CELL, WEATHER_GRID
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.feeds import MET, SOLAR
-from routecast.sources.history import issued_after, recency
+from routecast.sources.history import History, issued_after, recency
 from routecast.sources.inputs import Inputs
-from routecast.sources.table import Partitioning, Table, partition_value
+from routecast.sources.partitions import BY_PERIOD_DAY, by_snapshot, partition_value
+from routecast.sources.table import Table
 from routecast.streaming.batches import CATCH_UP, Pace, start
 
-_BY_REFRESH = Partitioning("refresh", lambda: F.col("refresh_id").cast("string"))
+_BY_REFRESH = by_snapshot("refresh_id")
 
 
 class GridTables(NamedTuple):
@@ -67,7 +67,10 @@ def track_current(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         table = current_table(inputs.spark, store)
-        _upsert_newest(table, checkpoint(rows), inputs, batch_id, settings)
+        if table.batch_id < batch_id:
+            vertices = inputs.read("route_vertices")
+            newest = checkpoint(current_on_route(rows, vertices, SOLAR, settings))
+            table.merge(newest, lambda both: latest_per(both, ROUTE_CELL, recency(both)), batch_id)
 
     return start(_solar_stream(inputs, pace), handle, store, "track_current", pace)
 
@@ -75,45 +78,42 @@ def track_current(
 def refresh_grids(
     inputs: Inputs,
     store: str,
-    clock: datetime | None = None,
+    fixed_clock: datetime | None = None,
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Rebuild the grid of each route that receives recent solar rows, from all it has received.
 
-    The lookback counts from ``clock``, or else from the time of each refresh. Every refresh keeps a
-    snapshot, and only then are its routes pointed to it.
+    The lookback counts from ``fixed_clock``, or else from the time of each refresh. Every refresh
+    keeps a snapshot, and only then are its routes pointed to it.
     """
 
+    def present_cutoff() -> datetime:
+        return settings.cutoff(fixed_clock or datetime.now(timezone.utc))
+
     def handle(rows: DataFrame, batch_id: int) -> None:
         tables = grid_tables(inputs.spark, store)
         if tables.latest.batch_id >= batch_id:
             return
-        cutoff = settings.cutoff(clock or datetime.now(timezone.utc))
-        arrived = checkpoint(issued_after(rows, cutoff))
+        cutoff = present_cutoff()
+        arrived = issued_after(rows, cutoff)
         stamp = F.lit(batch_id).cast("bigint")
         refreshed = checkpoint(arrived.select("route_id", stamp.alias("refresh_id")).distinct())
         if refreshed.isEmpty():
             return
-        received = Table(inputs.spark, f"{store}/grid_sources", BY_PERIOD_DAY)
-        _upsert_newest(received, arrived, inputs, batch_id, settings)
-
+        received = History(inputs.spark, f"{store}/grid_sources", SOLAR)
+        if received.batch_id < batch_id:
+            received.append(arrived, batch_id)
         if tables.snapshots.batch_id < batch_id:
-            wanted = broadcast_if_small(refreshed)
-            current, routes = (
-                table.join(wanted, "route_id", "left_semi")
-                for table in (issued_after(received.read(), cutoff), inputs.read("routes"))
-            )
-            grids = weather_grid(current, routes, inputs.read("route_vertices"), settings)
+            grids = _grids_of(refreshed, received.read_after(cutoff), inputs, settings)
             staged = tables.snapshots.stage(grids.withColumn("refresh_id", stamp))
-            check_grids(tables.snapshots.read(staged))
+            check_grids(tables.snapshots.read(staged), settings)
             tables.snapshots.commit(staged, batch_id=batch_id)
         tables.latest.merge(
             refreshed, lambda pointers: latest_per(pointers, ["route_id"], ["refresh_id"]), batch_id
         )
 
-    opening = settings.cutoff(clock or datetime.now(timezone.utc))
-    recent = issued_after(_solar_stream(inputs, pace), opening)
+    recent = issued_after(_solar_stream(inputs, pace), present_cutoff())
     return start(recent, handle, store, "refresh_grids", pace)
 
 
@@ -146,9 +146,12 @@ def _solar_stream(inputs: Inputs, pace: Pace) -> DataFrame:
     return rows.select(*SITE_CELL, "period", *recency(rows), *SOLAR.measures)
 
 
-def _upsert_newest(
-    table: Table, rows: DataFrame, inputs: Inputs, batch_id: int, settings: Settings
-) -> None:
-    if table.batch_id < batch_id:
-        newest = checkpoint(current_on_route(rows, inputs.read("route_vertices"), SOLAR, settings))
-        table.merge(newest, lambda both: latest_per(both, ROUTE_CELL, recency(both)), batch_id)
+def _grids_of(wanted: DataFrame, solar: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
+    """The grids of the ``wanted`` routes, with their settings and roads as they are now."""
+    route_ids = broadcast_if_small(wanted.select("route_id"))
+    solar, routes, vertices = (
+        rows.join(route_ids, "route_id", "left_semi")
+        for rows in (solar, inputs.read("routes"), inputs.read("route_vertices"))
+    )
+    current = current_on_route(solar, vertices, SOLAR, settings)
+    return weather_grid(current, routes, vertices, settings)

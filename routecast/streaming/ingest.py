@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routecast.cluster import checkpoint, concurrently
+from routecast.cluster import concurrently
 from routecast.functions.numbers import nan_as_null
-from routecast.jobs.ingest import history_rows, open_store, quarantine_rows
-from routecast.plans.fetching import IS_ANSWER, issue_records
+from routecast.jobs.ingest import (
+    RESPONSE_KEY,
+    history_rows,
+    open_store,
+    quarantine_rows,
+    read_bodies,
+)
+from routecast.operators.ordering import one_per
+from routecast.plans.fetching import IS_ANSWER
 from routecast.sources.feeds import FEEDS, MET, Feed
-from routecast.sources.history import BY_ISSUE_DAY
 from routecast.sources.inputs import Inputs
+from routecast.sources.partitions import BY_ISSUE_DAY
 from routecast.sources.table import Table
 from routecast.streaming.batches import CATCH_UP, Pace, start
 
@@ -28,11 +35,13 @@ def ingest_responses(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> Strea
 
     def ingest(responses: DataFrame, feed: Feed) -> None:
         tables = open_store(inputs.spark, store, feed)
-        own = responses.where(F.col("product").isin(*feed.products)).dropDuplicates(["response_id"])
-        records = checkpoint(issue_records(own, feed))
-        response = ["prediction_date", "response_id"]
-        tables.history.append_unseen(history_rows(records, feed), response)
-        tables.quarantine.append_unseen(quarantine_rows(records), response)
+        own = responses.where(F.col("product").isin(*feed.products))
+        records = read_bodies(one_per(own, ["response_id"]), feed)
+        concurrently(
+            inputs.spark,
+            lambda: tables.history.append_unseen(history_rows(records, feed), RESPONSE_KEY),
+            lambda: tables.quarantine.append_unseen(quarantine_rows(records), RESPONSE_KEY),
+        )
 
     def handle(responses: DataFrame, _batch_id: int) -> None:
         concurrently(inputs.spark, *(partial(ingest, responses, feed) for feed in FEEDS))

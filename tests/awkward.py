@@ -135,7 +135,7 @@ def _responses(rng, sites):
                     "received_at": at(rng.randint(0, 7)) + timedelta(microseconds=attempt // 4),
                     "attempt": attempt,
                     "status": rng.choice([200, 200, 200, 429, 429, 500, None]),
-                    "error_text": rng.choice([None, "", " busy\n"]),
+                    "error_text": rng.choice([None, "", " busy\n", "wait 90 seconds"]),
                     "body": _body(rng, product),
                 }
             )

@@ -36,8 +36,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected) -> None:
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
+    if isinstance(actual, DataFrame):
         actual = actual.toArrow()
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         # pandas shows a null double as NaN, so the two are told apart here.
         for name in set(actual.column_names) & set(expected.column_names):
             assert actual[name].null_count == expected[name].null_count, f"nulls in {name}"

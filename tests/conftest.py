@@ -3,8 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from routecast import session_builder
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -13,12 +13,15 @@ from tests.builders import write_tables
 def spark(tmp_path_factory):
     """A session in a zone that changes its clocks during the samples, which must not matter."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        # Tests run each plan once on few rows, which never repays the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

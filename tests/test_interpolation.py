@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routecast import Gaps
-from routecast.operators.interpolation import fill_gaps, resample
+from routecast.operators.interpolation import fill_gaps
+from routecast.operators.resampling import resample
 from routecast.queries import current, grids
 from tests.builders import MIDNIGHT, at, place, reading, write_tables
 from tests.compare import tuples
@@ -19,8 +20,8 @@ STEP = timedelta(minutes=15)
 def resampled(spark, points, positions, start=0, **options) -> dict:
     """Resample (km, minute, a, b) points; the result maps (km, minute) to (a, b)."""
     source = spark.createDataFrame(
-        [(1, float(km), at(minute), at(minute), *values) for km, minute, *values in points],
-        "key int, distance_km double, valid_time timestamp, period_end timestamp, a double, b double",
+        [(1, float(km), at(minute), *values) for km, minute, *values in points],
+        "key int, distance_km double, valid_time timestamp, a double, b double",
     )
     sites = spark.createDataFrame(
         [(1, float(km), at(start), at(600)) for km in positions],

@@ -72,8 +72,8 @@ def test_sites_worth_fetching(spark, folder):
 
 
 def test_sites_are_chosen_alike_when_no_span_fits_a_task(spark, small_sample):
-    newest = current.newest(Inputs(spark, small_sample))
-    chosen = coverage.sites_worth_fetching(newest, 90, rows_per_task=1)
+    newest, distances = current.placed(Inputs(spark, small_sample))
+    chosen = coverage.sites_worth_fetching(newest, distances, 90, rows_per_task=1)
     assert_same_rows(chosen, chosen_sites(small_sample, 90))
 
 

@@ -7,14 +7,13 @@ import pytest
 from routecast import Inputs
 from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs
-from routecast.jobs.cycle import import_history
-from routecast.jobs.ingest import ingest_feed
+from routecast.jobs.ingest import import_history, ingest_feed
 from routecast.plans.current import current_on_route
 from routecast.plans.sketches import history_profile
 from routecast.queries.histories_sql import UPSERT_CURRENT_FORECAST
 from routecast.sources.feeds import SOLAR
 from routecast.sources.history import History
-from routecast.sources.table import partition_value
+from routecast.sources.partitions import partition_value
 from tests.builders import CLOCK, at, reading, table, write_tables
 from tests.compare import assert_same_rows, duck, tuples
 from tests.stops import run_with_stops

@@ -51,7 +51,7 @@ def test_file_layout_and_reports(spark, tmp_path, caplog):
     )
     assert variables.startswith('VARIABLES = "Day", "Time (HHMM)", "Distance (km)", "DirectSun')
     assert zone == 'ZONE T = "1", I = 2, J = 5, K = 1, F = POINT'
-    assert first.startswith("1 0000 0.0 0.3333333333333333 nan ") and len(rest) == 9
+    assert first.startswith("1 0000 0 0.3333333333333333 nan ") and len(rest) == 9
 
     snapshot = read_weather_files(spark, published_folder(store), CLOCK)
     assert tuples(snapshot, *COLUMN_TITLES) == tuples(built.rows, *COLUMN_TITLES)

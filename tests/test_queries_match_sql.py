@@ -1,6 +1,7 @@
 """Every query whose result SQL can state returns exactly that."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,24 +15,39 @@ STATED = {
     for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-GRIDS_WITH_SUN = {
+STATED |= {
     "weather_grid": grids_sql.WEATHER_GRID_WITHOUT_SUN,
     "stream_refresh_grid": grids_sql.WEATHER_GRID_WITHOUT_SUN,
     "forecast_cycle": grids_sql.FORECAST_CYCLE_WITHOUT_SUN,
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder), duck(folder, STATED[name]))
+@pytest.fixture(scope="module")
+def folders(sample, awkward, empty):
+    return {"sample": sample, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' queries, run a few at a time because each mostly waits for Spark."""
 
+    def run(name, tables):
+        rows = QUERIES[name](spark, folders[tables])
+        return rows.drop("sun_azimuth_deg", "sun_elevation_deg").toArrow()
 
-@pytest.mark.parametrize("name", GRIDS_WITH_SUN)
-def test_grid_matches_its_sql_apart_from_the_sun(spark, folder, name):
-    grid = QUERIES[name](spark, folder).drop("sun_azimuth_deg", "sun_elevation_deg")
-    assert_same_rows(grid, duck(folder, GRIDS_WITH_SUN[name]))
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in own}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(results, folders, name, tables):
+    assert_same_rows(results[name, tables].result(), duck(folders[tables], STATED[name]))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(results, name, tables):
+    assert len(results[name, tables].result()) == 0

@@ -53,11 +53,12 @@ def test_stream_resumes_and_equals_the_batch_result(spark, awkward, tmp_path, st
 
         # Without its last mark of progress, the stream replays a batch that it has fully stored.
         (progress,) = Path(store).glob("progress/*/commits")
-        for mark in ("1", ".1.crc"):
-            (progress / mark).unlink(missing_ok=True)
+        last = max(progress.glob("[0-9]"))
+        for mark in (last, progress / f".{last.name}.crc"):
+            mark.unlink(missing_ok=True)
         versions = sorted(Path(store).glob("*/versions/*.json"))
         assert_same_rows(run().select(*expected.column_names), expected)
-        assert (progress / "1").exists() and sorted(Path(store).glob("*/versions/*.json")) == versions
+        assert last.exists() and sorted(Path(store).glob("*/versions/*.json")) == versions
 
 
 def test_a_late_refusal_joins_two_episodes(spark, tmp_path, store):

@@ -11,7 +11,8 @@ from routecast.operators.ordering import latest_per
 from routecast.plans.units import unify
 from routecast.sources.feeds import SOLAR
 from routecast.sources.history import History
-from routecast.sources.table import Table, by_day
+from routecast.sources.partitions import by_day
+from routecast.sources.table import Table
 from tests.builders import CLOCK, NAN, at, reading, table, write_tables
 from tests.compare import tuples
 
