@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint
 from routecast.functions.geometry import PLANAR, Metric, Place
 
 # A cell with this many points is split rather than searched. Up to this number, Spark cuts a
@@ -131,8 +131,8 @@ class _Search:
             unsettled = compared.where("size(_crowded) > 0")
             if unsettled.isEmpty():
                 return reduce(DataFrame.union, settled).select(*self.probe_columns, "_match.*")
-            if search is self:
-                search = self.without_coinciding_points(unsettled)
+            open_keys = broadcast_if_small(unsettled.select(*self.keys))
+            search = replace(self, points=self.points.join(open_keys, list(self.keys), "semi"))
             crowded = unsettled.select(*self.probe_columns, "_match", F.inline("_crowded"))
             candidates = search.narrow(crowded, side, side / _PARTS_PER_SIDE)
             side /= _PARTS_PER_SIDE
@@ -140,10 +140,12 @@ class _Search:
     def compare(self, candidates: DataFrame, side: float) -> DataFrame:
         """Per probe, the best ``_match`` so far and the ``_crowded`` cells that need splitting."""
         points = self.points.withColumns(_cell_of(_POINT, side))
-        is_crowded = F.lit(False)
         if side > _NARROWEST_CELL_DEG:
             points = self.first_points(points, _CELL, self.points_per_cell)
             is_crowded = F.col("_rank") == self.points_per_cell
+        else:
+            # No split separates points that coincide, and only the first of them can win.
+            points, is_crowded = self.first_points(points, _POINT, 1), F.lit(False)
 
         gap = self.metric.gap(_PROBE, _POINT)
         match = F.when(gap < self.radius, F.struct(gap.alias("gap"), *self.payload))
@@ -179,11 +181,6 @@ class _Search:
             .select(*candidates.columns)
         )
 
-    def without_coinciding_points(self, unsettled: DataFrame) -> "_Search":
-        """The search with one point per place, as no split separates points that coincide."""
-        needed = self.points.join(unsettled.select(*self.keys).distinct(), list(self.keys), "semi")
-        return replace(self, points=checkpoint(self.first_points(needed, _POINT, 1).drop("_rank")))
-
     def first_points(self, points: DataFrame, group: Sequence[str], count: int) -> DataFrame:
         """Each group's first ``count`` points in the order that breaks ties, with ``_rank``."""
         in_group = Window.partitionBy(*self.keys, *group).orderBy(*self.payload)

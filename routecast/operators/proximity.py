@@ -15,7 +15,7 @@ FEW_PLACES = 32
 # A cell this share of the radius wide has a diagonal below the radius, so its places are all
 # linked, and no link reaches past the second cell in any direction.
 _CELL_SHARE = 0.625
-_NEIGHBOURS = [(down, right) for down in range(3) for right in range(-2, 3) if (down, right) > (0, 0)]
+_NEIGHBOURS = [(y, x) for y in range(3) for x in range(-2, 3) if (y, x) > (0, 0)]
 
 # Each level splits a cell four ways along both axes; at the last, doubles have no digits left.
 _LAST_LEVEL = 20

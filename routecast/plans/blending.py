@@ -1,6 +1,6 @@
 """Both feeds together: how they differ, and one series and one grid made from the two."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.functions.numbers import zero_noise
@@ -9,7 +9,7 @@ from routecast.operators.interpolation import fill_gaps
 from routecast.operators.resampling import resample
 from routecast.plans.grid import finish_measures, plain_sites
 from routecast.plans.units import AIR_MEASURES, with_grid_units
-from routecast.schemas import GRID_CELL, ROUTE_CELL
+from routecast.schemas import GRID_CELL, MET_MEASURES, ROUTE_CELL
 from routecast.settings import DEFAULTS, Gaps, Settings
 
 # The measures that both feeds have: the solar feed's name, and the met feed's.
@@ -32,30 +32,25 @@ def blend(solar: DataFrame, met: DataFrame, settings: Settings = DEFAULTS) -> Da
     """
     series = ["route_id", "distance_km"]
     from_solar = solar.select(*GRID_CELL, "period_end", "dni", "dhi", *SHARED_MEASURES)
-    from_met = met.selectExpr(*GRID_CELL, *_MET_COLUMNS)
-
-    def solar_value(name: str) -> Column:
-        """Only solar rows have a ``period_end``. Of two with one centre, the later counts."""
-        return F.max_by(name, "period_end")
+    from_met = met.select(*GRID_CELL, F.struct("valid_time", *MET_MEASURES).alias("met"))
 
+    # Walking through each series, a met row comes just before the solar rows of its time, and of
+    # those the one that ends later comes last. The last row of each time thus knows all it needs.
+    in_order = Window.partitionBy(*series).orderBy("valid_time", F.asc_nulls_first("period_end"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     origin = (
-        F.when(F.count("period_end") == 0, "met")
-        .when(F.count("period_end") == F.count("*"), "solar")
+        F.when(F.col("period_end").isNull(), "met")
+        .when(F.col("met").isNull(), "solar")
         .otherwise("both")
     )
-    # A current series has one row per period and feed, and this one shuffle also serves the gaps.
+    either = {name: F.coalesce(name, f"met.{theirs}") for name, theirs in SHARED_MEASURES.items()}
     merged = (
         from_solar.unionByName(from_met, allowMissingColumns=True)
-        .repartition(*series)
-        .groupBy(*GRID_CELL)
-        .agg(
-            origin.alias("origin"),
-            *(solar_value(name).alias(name) for name in ("dni", "dhi")),
-            *(
-                F.coalesce(solar_value(name), F.max(f"met_{name}")).alias(name)
-                for name in SHARED_MEASURES
-            ),
-        )
+        .withColumn("met", F.last("met", ignorenulls=True).over(so_far))
+        .withColumn("next_time", F.lead("valid_time").over(in_order))
+        .where("next_time IS DISTINCT FROM valid_time")
+        .withColumn("met", F.expr("if(met.valid_time = valid_time, met, NULL)"))
+        .withColumns({"origin": origin, **either})
     )
     filled = fill_gaps(with_grid_units(merged, settings), series, "valid_time", _INTERPOLATED)
     finished = finish_measures(filled, _INTERPOLATED)

@@ -24,10 +24,11 @@ def usable_vertices(vertices: DataFrame) -> DataFrame:
 def audit_geometry(routes: DataFrame, vertices: DataFrame) -> DataFrame:
     """Per route, count unusable vertices and stalled or backward steps, and measure the road."""
     require_columns(routes, "routes", ROUTES, ["route_id", "length_km"])
+    previous = Place("previous.latitude", "previous.longitude")
     steps = (
         with_previous(usable_vertices(vertices), ["route_id"], ["vertex_id"], _stretch(), GEOMETRY)
         .withColumn("change_km", F.expr("distance_km - previous.distance_km"))
-        .withColumn("km", great_circle_km(Place("previous.latitude", "previous.longitude"), Place()))
+        .withColumn("km", great_circle_km(previous, Place()))
         .groupBy("route_id")
         .agg(
             F.count("*").alias("n_usable"),

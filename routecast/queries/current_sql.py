@@ -43,7 +43,8 @@ FROM c WHERE distance_km = list_max(distances) AND NOT list_contains(distances,
 """
 
 _LATTICE = f"""(SELECT DISTINCT route_id, distance_km FROM c)
-    JOIN (SELECT DISTINCT route_id, period_end FROM c) USING (route_id) LEFT JOIN c USING ({_CELL})"""
+    JOIN (SELECT DISTINCT route_id, period_end FROM c) USING (route_id)
+    LEFT JOIN c USING ({_CELL})"""
 
 PIVOT_DNI_MATRIX = f"""
 WITH c AS {CURRENT}
@@ -61,7 +62,8 @@ FROM {_LATTICE}
 
 DISTANCE_EXTENT = f"""
 WITH sources AS (
-    SELECT *, distance_km - lag(distance_km) OVER (PARTITION BY route_id ORDER BY distance_km) AS gap
+    SELECT *,
+        distance_km - lag(distance_km) OVER (PARTITION BY route_id ORDER BY distance_km) AS gap
     FROM (SELECT DISTINCT route_id, distance_km FROM {CURRENT})),
 sites AS (SELECT route_id, list(distance_km) AS distances FROM {GRID_SITES} GROUP BY route_id)
 SELECT route_id, count(distance_km) AS n_distances, min(distance_km) AS min_km,
@@ -81,7 +83,8 @@ moments AS (
     SELECT route_id, measure, n_distances, valid_time,
         count(DISTINCT distance_km) FILTER (amount IS NOT NULL) = n_distances AS complete
     FROM cells GROUP BY route_id, measure, n_distances, valid_time)
-SELECT route_id, measure, n_distances, count(*) AS n_times, count(*) FILTER (complete) AS n_complete,
+SELECT route_id, measure, n_distances, count(*) AS n_times,
+    count(*) FILTER (complete) AS n_complete,
     min(valid_time) FILTER (complete) AS first_complete,
     max(valid_time) FILTER (complete) AS last_complete
 FROM moments GROUP BY ALL
@@ -103,12 +106,14 @@ SITE_INTERPOLATION_ERROR = f"""
 WITH c AS (SELECT {_CELL}, dni FROM {CURRENT} WHERE dni IS NOT NULL),
 errors AS (
     SELECT c.route_id, c.distance_km, a.dni - c.dni
-        + (b.dni - a.dni) * (c.distance_km - a.distance_km) / (b.distance_km - a.distance_km) AS miss
+        + (b.dni - a.dni) * (c.distance_km - a.distance_km) / (b.distance_km - a.distance_km)
+        AS miss
     FROM c
     ASOF JOIN c a
         ON a.route_id = c.route_id AND a.period_end = c.period_end AND a.distance_km < c.distance_km
     ASOF JOIN c b
-        ON b.route_id = c.route_id AND b.period_end = c.period_end AND b.distance_km > c.distance_km)
+        ON b.route_id = c.route_id AND b.period_end = c.period_end
+            AND b.distance_km > c.distance_km)
 SELECT route_id, distance_km, count(*) AS n_times, avg(abs(miss)) AS mae,
     sqrt(avg(miss * miss)) AS rmse, max(abs(miss)) AS max_abs_error
 FROM errors GROUP BY ALL
@@ -136,7 +141,8 @@ def wide_form(rows: str, keys: str, measures: tuple[str, ...]) -> str:
 def interpolated(wanted: str, known: str, keys: str, axis: str) -> str:
     """The wanted rows with an ``amount`` interpolated along ``axis`` between the known ones."""
     ends = ", ".join(
-        f"last_value({value} IGNORE NULLS) OVER (PARTITION BY {keys} ORDER BY {axis} {way}, is_wanted"
+        f"last_value({value} IGNORE NULLS) OVER (PARTITION BY {keys}"
+        f" ORDER BY {axis} {way}, is_wanted"
         f" ROWS UNBOUNDED PRECEDING) AS {name}{end}"
         for end, way in enumerate(("ASC", "DESC"))
         for name, value in (("x", f"if(is_wanted, NULL, {axis})"), ("y", "amount"))
@@ -155,7 +161,8 @@ WITH merged AS (
     SELECT route_id, distance_km, valid_time, dni, dhi,
         CASE WHEN m.ingest_seq IS NULL THEN 'solar' WHEN s.ingest_seq IS NULL THEN 'met'
             ELSE 'both' END AS origin,
-        coalesce(air_temp, temperature) AS air_temp, {each("coalesce(s.@, m.@) AS @", MET_MEASURES[1:])}
+        coalesce(air_temp, temperature) AS air_temp,
+        {each("coalesce(s.@, m.@) AS @", MET_MEASURES[1:])}
     FROM (SELECT * FROM {CURRENT}
         {first_per("route_id, distance_km, valid_time", "period_end DESC")}) s
     FULL JOIN (SELECT *, period_end AS valid_time FROM {CURRENT_MET}) m
@@ -192,7 +199,8 @@ JOIN routes USING (route_id) GROUP BY ALL
 
 HOURLY_SITE_WEATHER = f"""
 SELECT * EXCLUDE (east, north), {bearing("east", "north")} AS wind_direction FROM (
-    SELECT route_id, distance_km, to_timestamp(floor(epoch(valid_time) / 3600) * 3600) AS hour_start,
+    SELECT route_id, distance_km,
+        to_timestamp(floor(epoch(valid_time) / 3600) * 3600) AS hour_start,
         count(*) AS n_rows, {each(quiet("avg(@)") + " AS @", SCALAR_MEASURES)},
         sum(sin(radians(wind_direction))) AS east, sum(cos(radians(wind_direction))) AS north
     FROM {CURRENT} GROUP BY route_id, distance_km, hour_start)

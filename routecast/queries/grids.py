@@ -33,9 +33,9 @@ def publish_weather_files(
     spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
 ) -> DataFrame:
     """Build the grids, publish them as text files and read the latest files back."""
-    store = new_folder(spark)
-    build.publish_grids(Inputs(spark, folder), store, clock)
-    return read_weather_files(spark, build.published_folder(store), clock)
+    inputs, store = Inputs(spark, folder), new_folder(spark)
+    build.publish_grids(inputs, store, clock)
+    return read_weather_files(inputs.routes, build.published_folder(store), clock)
 
 
 def forecast_cycle(

@@ -183,7 +183,8 @@ WITH legs AS (
     WINDOW road AS (PARTITION BY route_id, valid_time ORDER BY distance_km)),
 headed AS (
     SELECT *, CASE WHEN here <> there OR turn <> 0 THEN fmod(360 + degrees(atan2(
-            sin(turn) * cos(there), cos(here) * sin(there) - sin(here) * cos(there) * cos(turn))), 360)
+            sin(turn) * cos(there),
+            cos(here) * sin(there) - sin(here) * cos(there) * cos(turn))), 360)
         END AS heading_deg, radians(wind_dir_deg - heading_deg) AS angle
     FROM legs WHERE there IS NOT NULL)
 SELECT route_id, distance_km, valid_time, heading_deg,

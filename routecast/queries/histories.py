@@ -130,6 +130,6 @@ def expire_superseded_rows(
 
 
 def approx_history_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each issue day's distinct sites and cells, and their growth, from stored sketches."""
+    """Estimate distinct sites and cells per issue day, and their growth, from stored sketches."""
     summaries = maintenance.summarise_histories(Inputs(spark, folder), new_folder(spark))
     return sketches.history_profile(summaries.read())

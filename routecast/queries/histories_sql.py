@@ -74,7 +74,8 @@ SERIES_GAPS = f"""
 SELECT {SITE}, prediction_date, gap_after, period_end AS gap_before,
     (ceil(periods) - 1)::BIGINT AS n_absent_periods
 FROM (SELECT *,
-        lag(period_end) OVER (PARTITION BY {SITE}, prediction_date ORDER BY period_end) AS gap_after,
+        lag(period_end) OVER (PARTITION BY {SITE}, prediction_date ORDER BY period_end)
+            AS gap_after,
         (epoch(period_end) - epoch(gap_after)) / ({PERIOD_SECONDS}) AS periods
     FROM (SELECT * FROM solar_history {first_per(f"{CELL}, prediction_date", "ingest_seq DESC")}))
 WHERE periods > 1

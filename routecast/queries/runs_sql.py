@@ -26,7 +26,8 @@ FROM {padded_grid(current(_SEEN, _RUN), _RUN)}
 GRID_CHANGES_BETWEEN_RUNS = f"""
 WITH grids AS MATERIALIZED ({BACKFILL_RUN_GRIDS}),
 pairs AS (
-    SELECT {_RUN}, lag(run_id) OVER (PARTITION BY route_id ORDER BY as_of, run_id) AS previous_run_id
+    SELECT {_RUN},
+        lag(run_id) OVER (PARTITION BY route_id ORDER BY as_of, run_id) AS previous_run_id
     FROM {_RUNS} QUALIFY previous_run_id IS NOT NULL),
 compared AS (
     SELECT run_id, a.route_id IS NOT NULL AS in_new, b.route_id IS NOT NULL AS in_old,
@@ -44,6 +45,8 @@ FROM pairs LEFT JOIN compared USING (run_id) GROUP BY {_RUN}, previous_run_id
 SNAPSHOT_CATALOG = f"""
 SELECT {_RUN}, as_of, stem || {utc_stamp("as_of")} || '.dat' AS snapshot_path,
     stem || 'latest.dat' AS latest_path,
-    row_number() OVER (PARTITION BY route_id, stem ORDER BY as_of DESC, run_id DESC) = 1 AS is_latest
-FROM (SELECT *, strftime(timezone('UTC', as_of), 'weather_files%Y-%m/Weather-') AS stem FROM {_RUNS})
+    row_number() OVER (PARTITION BY route_id, stem ORDER BY as_of DESC, run_id DESC) = 1
+        AS is_latest
+FROM (SELECT *, strftime(timezone('UTC', as_of), 'weather_files%Y-%m/Weather-') AS stem
+    FROM {_RUNS})
 """

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from routecast.functions.times import utc_text
 
-ROUTE_BUCKETS = 16
-
 
 class Partitioning(NamedTuple):
     """The layout of a table's partition folders.
@@ -50,6 +48,14 @@ def by_day(name: str, instant: str, shares: int = 1) -> Partitioning:
     return Partitioning(name, lambda: utc_text(instant, len("2026-11-01")), shares)
 
 
+def by_route(buckets: int) -> Partitioning:
+    """A fixed number of partitions, each with whole routes."""
+    digits = f"%0{len(str(buckets))}d"
+    return Partitioning(
+        "route_bucket", lambda: F.format_string(digits, F.pmod(F.hash("route_id"), F.lit(buckets)))
+    )
+
+
 def by_snapshot(identifier: str) -> Partitioning:
     """One partition for each build, whose grids are written by the tasks that compute them."""
     return Partitioning("snapshot", lambda: F.col(identifier).cast("string"), arrives_grouped=True)
@@ -63,6 +69,4 @@ def partition_value(folder: str) -> str:
 BY_ISSUE_HOUR = by_hour("issue_hour", "prediction_date")
 BY_ISSUE_DAY = by_day("issue_day", "prediction_date", shares=32)
 BY_PERIOD_DAY = by_day("period_day", "period_end", shares=4)
-BY_ROUTE_BUCKET = Partitioning(
-    "route_bucket", lambda: F.format_string("%04d", F.pmod(F.hash("route_id"), F.lit(ROUTE_BUCKETS)))
-)
+BY_ROUTE_BUCKET = by_route(buckets=16)

@@ -1,7 +1,7 @@
 """An independent, finer sun position to test against.
 
-It follows Reda and Andreas, "Solar position algorithm for solar radiation applications" (2004), with
-the largest periodic terms only, and agrees with their worked example to 0.001 degrees.
+It follows Reda and Andreas, "Solar position algorithm for solar radiation applications" (2004),
+with the largest periodic terms only, and agrees with their worked example to 0.001 degrees.
 """
 
 import numpy as np
@@ -45,7 +45,8 @@ def true_position(instants, latitude, longitude):
     )
     node, twice = np.radians(125.04452 - 19341.36261 * age), 2 * earth
     nutation = np.radians((-17.2 * np.sin(node) - 1.32 * np.sin(twice)) / 3600)
-    tilt = np.radians((84381.448 - 468.093 * age + 9.2 * np.cos(node) + 0.57 * np.cos(twice)) / 3600)
+    nodding = 9.2 * np.cos(node) + 0.57 * np.cos(twice)
+    tilt = np.radians((84381.448 - 468.093 * age + nodding) / 3600)
     sun = earth + np.pi + nutation - np.radians(20.4898 / 3600)
     x, y, z = np.cos(sun), np.sin(sun) * np.cos(tilt), np.sin(sun) * np.sin(tilt)
     turn = np.radians(280.46061837 + 360.98564736629 * day + np.asarray(longitude))

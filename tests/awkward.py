@@ -152,7 +152,8 @@ def _body(rng, product):
         stamp = f"2026-11-01T{hour:02}:00:00" + rng.choice(["Z", "", ".0000000Z", "-01:00", "?"])
         records.append({"period_end": stamp, **({"values": values} if feed.wrapper else values)})
     whole = body(*records)
-    damaged = [None, " \n", whole[:-9], whole + "}", "[1]", '{"records": 3}', body(1, None, *records)]
+    damaged = [None, " \n", whole[:-9], whole + "}", "[1]", '{"records": 3}']
+    damaged.append(body(1, None, *records))
     return rng.choice([whole] * 12 + [json.dumps(json.loads(whole), indent=1)] + damaged)
 
 
@@ -171,7 +172,6 @@ def _road_files(rng, roads):
         lines = [f" {v['latitude']}\t{v['distance_km']}  {v['longitude']}" for v in roads[route]]
         text = ["TITLE", "1 2 3", headers[len(files) % 5], "ZONE", *rng.sample(lines + noise, 40)]
         ending = rng.choice(["\n", "\r\n"])
-        files.append(
-            {"route_id": route, "file_text": ending.join(text), "uploaded_at": at(rng.randint(0, 1))}
-        )
+        uploaded = at(rng.randint(0, 1))
+        files.append({"route_id": route, "file_text": ending.join(text), "uploaded_at": uploaded})
     return files

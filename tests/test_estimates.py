@@ -51,19 +51,22 @@ def test_history_profile_is_close_to_exact_counts(spark, folder):
     for profile in found.itertuples():
         to_date = rows[(rows.feed == profile.feed) & (rows.issue_day <= profile.issue_day)]
         day = to_date[to_date.issue_day == profile.issue_day]
-        exact = [day.groupby(cell[:3]).ngroups, day.groupby(cell).ngroups, to_date.groupby(cell).ngroups]
+        groupings = day.groupby(cell[:3]), day.groupby(cell), to_date.groupby(cell)
+        exact = [grouping.ngroups for grouping in groupings]
         assert profile.n_rows == len(day)
         assert list(profile[-3:]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_measure_percentiles_have_the_right_rank(spark, folder):
     cells = frame(duck(folder, CURRENT_ON_ROUTE))
-    groups = cells.melt("route_id", SCALAR_MEASURES).dropna().groupby(["route_id", "variable"]).value
-    found = frame(current.approx_measure_percentiles(spark, folder)).set_index(["route_id", "measure"])
+    keys = ["route_id", "measure"]
+    groups = cells.melt("route_id", SCALAR_MEASURES, "measure").dropna().groupby(keys).value
+    found = frame(current.approx_measure_percentiles(spark, folder)).set_index(keys)
     assert len(found) == groups.ngroups
     for key, values in groups:
         row = found.loc[key]
-        assert [row.n_values, row.min_value, row.max_value] == list(values.agg(["size", "min", "max"]))
+        exact = [len(values), values.min(), values.max()]
+        assert [row.n_values, row.min_value, row.max_value] == exact
         assert_quantiles(values, row, (10, 50, 90), 0.01)
 
 
@@ -88,7 +91,8 @@ def test_bands_are_calibrated_and_sharp(spark, sample):
     rows = labelled(skill.learned_dni_bands(spark, sample), sample, LATER_FORECASTS)
 
     def pinball(guess, quantile):
-        return np.maximum(quantile * (rows.seen - guess), (quantile - 1) * (rows.seen - guess)).sum()
+        miss = rows.seen - guess
+        return np.maximum(quantile * miss, (quantile - 1) * miss).sum()
 
     assert rows.dni_low.between(0, rows.dni_high).all()
     assert 0.65 <= rows.seen.between(rows.dni_low, rows.dni_high).mean() <= 0.92

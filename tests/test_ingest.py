@@ -19,9 +19,10 @@ def record(dni, **others):
 
 
 # The error texts and broken bodies in this module are made up for the tests.
+PARTLY_READABLE = body(record(1), record(2, period_end="soon"), record(3))
 ATTEMPTS = [
     {"request_id": 1, "attempt": 1, "status": 429},
-    {"request_id": 1, "attempt": 2, "body": body(record(1), record(2, period_end="soon"), record(3))},
+    {"request_id": 1, "attempt": 2, "body": PARTLY_READABLE},
     {"request_id": 1, "attempt": 3, "body": body(record(99))},
     {"request_id": 2, "attempt": 2, "status": 500, "error_text": "earlier"},
     {"request_id": 2, "attempt": 3, "status": None, "error_text": "last"},
@@ -89,7 +90,8 @@ def test_a_bad_measure_spoils_nothing_else(spark):
     text = body(*({"values": value, "period_end": STAMP} for value in values))
     rows = issue_records(table(spark, "responses", [{"body": text}]), MET)
     assert tuples(rows, "record_no", "period_end", "temperature", "wind_speed") == [
-        (number, at(60), None, 2 if number < len(oddities) else None) for number in range(len(values))
+        (number, at(60), None, 2 if number < len(oddities) else None)
+        for number in range(len(values))
     ]
 
 
@@ -103,7 +105,8 @@ def test_road_files_and_lines_that_give_nothing_are_reported(spark, tmp_path, st
     ]
     folder = write_tables(tmp_path / "input", road_files=[{"file_text": text} for text in texts])
     tables = run_with_stops(lambda: load_road_files(Inputs(spark, folder), store))
-    assert tuples(tables.vertices.read(), "line_no", "vertex_no", "distance_km") == [(4, 0, 0), (9, 1, 3)]
+    vertices = tuples(tables.vertices.read(), "line_no", "vertex_no", "distance_km")
+    assert vertices == [(4, 0, 0), (9, 1, 3)]
     assert tuples(tables.rejected_files.read(), "file_id", "reason") == [
         (2, "no_text"),
         (3, "no_variables_line"),
@@ -129,7 +132,8 @@ def test_an_older_upload_applied_later_changes_nothing(spark, tmp_path, store):
     apply(30, "unreadable")
     roads = apply(20, "1 0 0\n2 0 0")
     stored = Inputs(spark, route_vertices=roads.path).route_vertices
-    assert tuples(stored, "route_id", "vertex_id", "distance_km") == [(1, 0, 1), (1, 1, 2), (2, 0, 7)]
+    vertices = tuples(stored, "route_id", "vertex_id", "distance_km")
+    assert vertices == [(1, 0, 1), (1, 1, 2), (2, 0, 7)]
 
 
 def test_road_files_can_come_from_a_folder(spark, tmp_path):

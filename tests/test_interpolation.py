@@ -110,7 +110,8 @@ def test_tiles_do_not_change_the_result(spark, gaps, rows_per_tile):
 def test_gaps_are_filled_per_series_and_measure(spark):
     rows = [(1, 0, None), (1, 10, 1.0), (1, 20, None), (1, 50, 5.0), (1, 60, None), (2, 0, None)]
     series = spark.createDataFrame(
-        [(key, at(minute), value) for key, minute, value in rows], "key int, time timestamp, a double"
+        [(key, at(minute), value) for key, minute, value in rows],
+        "key int, time timestamp, a double",
     )
     filled = tuples(fill_gaps(series, ["key"], "time", ["a"]))
     assert [value for *_, value in filled] == [1, 1, 2, 5, 5, None]
@@ -134,7 +135,8 @@ def test_wind_turns_the_short_way(spark, tmp_path):
 def test_solar_values_win_a_blend_and_met_values_fill_it(spark, tmp_path):
     solar = [reading(10, 0, air_temp=10, dni=100), reading(10, 60, air_temp=20, dni=200)]
     met = [{**place(10), "period_end": at(t), "temperature": c} for t, c in ((0, 99), (30, 16))]
-    blended = current.blend_feeds(spark, write_tables(tmp_path, solar_history=solar, met_history=met))
+    folder = write_tables(tmp_path, solar_history=solar, met_history=met)
+    blended = current.blend_feeds(spark, folder)
     assert tuples(blended, "valid_time", "origin", "air_temp_c", "dni") == [
         (at(0), "both", 10, 100),
         (at(30), "met", 16, 150),

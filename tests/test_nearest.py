@@ -61,7 +61,7 @@ def scattered():
         everywhere = rng.uniform([-90, -180], [90, 180], (count // 10, 2))
         centres = ([89.5, 0], [-10, 179.9], [-10, -179.9], [0, 0])
         spreads = ([0.1, 60], 0.03, 0.03, 0.01)
-        crowds = (rng.normal(centre, spread, (count, 2)) for centre, spread in zip(centres, spreads))
+        crowds = (rng.normal(*crowd, (count, 2)) for crowd in zip(centres, spreads))
         return np.concatenate([everywhere, *crowds])
 
     points = draw(700)

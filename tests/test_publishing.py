@@ -47,13 +47,14 @@ def test_file_layout_and_reports(spark, tmp_path, caplog):
     title, variables, zone, first, *rest = text.splitlines()
     assert title == (
         'TITLE = "Forecast starting at 2026-11-01 localised to UTC+0.0, solar forecast from '
-        '2026-11-01T00:00:00.000000Z, met forecast from none, generate at 2026-11-01T01:00:00.000000Z"'
+        "2026-11-01T00:00:00.000000Z, met forecast from none, "
+        'generate at 2026-11-01T01:00:00.000000Z"'
     )
     assert variables.startswith('VARIABLES = "Day", "Time (HHMM)", "Distance (km)", "DirectSun')
     assert zone == 'ZONE T = "1", I = 2, J = 5, K = 1, F = POINT'
     assert first.startswith("1 0000 0 0.3333333333333333 nan ") and len(rest) == 9
 
-    snapshot = read_weather_files(spark, published_folder(store), CLOCK)
+    snapshot = read_weather_files(inputs.routes, published_folder(store), CLOCK, latest=False)
     assert tuples(snapshot, *COLUMN_TITLES) == tuples(built.rows, *COLUMN_TITLES)
     assert tuples(Table(spark, f"{store}/solar_dropped_sites").read(), "gap_deg") == [(9,)]
     assert tuples(Table(spark, f"{store}/grid_missing_rows").read(), "n_missing") == [(9,)] * 10
@@ -71,7 +72,8 @@ def test_latest_follows_the_newest_clock_of_its_month(spark, tmp_path, store):
     files = {name.partition("weather_files")[2]: text for name, text in published(store).items()}
     assert len(files) == 6
     for month, newest in (("2026-10", "2026-10-31T23:59"), ("2026-11", "2026-11-01T00:30")):
-        assert files[f"{month}/Weather-latest.dat"] == files[f"{month}/Weather-{newest}:00.000000Z.dat"]
+        snapshot = files[f"{month}/Weather-{newest}:00.000000Z.dat"]
+        assert files[f"{month}/Weather-latest.dat"] == snapshot
 
 
 def test_cycle_survives_a_stop_at_every_stage(spark, awkward, store):

@@ -19,9 +19,8 @@ from tests.compare import assert_same_rows, duck, frame
 
 
 def test_published_example(spark):
-    example = pd.DataFrame(
-        {"time": [pd.Timestamp("2003-10-17 19:30:30Z")], "latitude": 39.742476, "longitude": -105.1786}
-    )
+    moment = pd.Timestamp("2003-10-17 19:30:30Z")
+    example = pd.DataFrame({"time": [moment], "latitude": 39.742476, "longitude": -105.1786})
     azimuth, elevation = almanac.true_position(example.time, example.latitude, example.longitude)
     published = [194.34024 - 360, 90 - 50.11162]
     finer = [azimuth[0], almanac.refracted(elevation, 820, 11)[0]]
@@ -102,8 +101,9 @@ def test_sunrise_and_sunset_match_a_minute_by_minute_scan(spark, tmp_path):
     ]
     routes, vertices = [], []
     for route, (latitude, longitude, zone, month) in enumerate(places):
-        routes.append({"route_id": route, "time_zone": zone, "race_start": datetime(2026, month, 1, 9)})
-        vertices.append({**road(0, route_id=route)[0], "latitude": latitude, "longitude": longitude})
+        start, site = datetime(2026, month, 1, 9), {"latitude": latitude, "longitude": longitude}
+        routes.append({"route_id": route, "time_zone": zone, "race_start": start})
+        vertices.append({**road(0, route_id=route)[0], **site})
     folder = write_tables(tmp_path, routes=routes, route_vertices=vertices)
     found = frame(grids.sunrise_sunset(spark, folder))
     assert sorted(found.day) == sorted(list(range(1, 8)) * len(places))
