@@ -38,6 +38,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "summarise": maintenance.summarise_histories,
     "compact": maintenance.compact_store,
     "expire": maintenance.expire_store,
+    "list-unused": maintenance.list_unused,
     "stream-ingest": stream_ingest.ingest_responses,
     "stream-dedupe-met": stream_ingest.dedupe_met,
     "stream-current": forecast.track_current,
@@ -113,10 +114,11 @@ def _add_command(
     new_parser: Callable[..., argparse.ArgumentParser], name: str, function: Callable[..., Any]
 ) -> argparse.ArgumentParser:
     """Make a command that the first line of the function's docstring describes."""
-    summary = inspect.getdoc(function).partition("\n")[0]
+    summary = (inspect.getdoc(function) or "").partition("\n")[0]
     command = new_parser(name, help=summary, description=summary)
     command.set_defaults(function=function)
-    add, takes = command.add_argument, inspect.signature(function).parameters.keys()
+    parameters = inspect.signature(function).parameters
+    add, takes = command.add_argument, parameters.keys()
     pairs = {"nargs": 2, "action": "append", "default": []}
 
     if takes & {"inputs", "folder"}:
@@ -124,7 +126,8 @@ def _add_command(
     if "inputs" in takes:
         add("--table", **pairs, metavar=("NAME", "PATH"), help="take one table from elsewhere")
     if "store" in takes:
-        add("--store", required=True, help="folder for the tables and files that jobs keep")
+        needed = parameters["store"].default is not None
+        add("--store", required=needed, help="folder for the tables and files that jobs keep")
     if "feed" in takes:
         add("--feed", required=True, choices=FEEDS, help="live is solar without its forecasts")
     if "dataset" in takes:

@@ -19,6 +19,7 @@ from routecast.sources.feeds import FEEDS, SOLAR
 from routecast.sources.history import History, recency, storing_order
 from routecast.sources.inputs import Inputs
 from routecast.sources.partitions import BY_ISSUE_DAY, BY_PERIOD_DAY
+from routecast.sources.storage import Storage
 from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,15 @@ def expire_store(
         expire_superseded(open_store(spark, store, feed).history, clock, settings)
 
 
+def list_unused(spark: SparkSession, store: str) -> list[str]:
+    """Name the replaced or abandoned folders of a store, which may go while no job is running."""
+    tables = (Table(spark, f"{store}/{name}") for name in Storage(spark, store).names(store))
+    unused = [folder for table in tables for folder in table.unused_folders()]
+    for folder in unused:
+        log.info("Unused: %s", folder)
+    return unused
+
+
 def compact_history(history: History) -> None:
     """Rewrite a history into daily partitions with one row per issue, site and period.
 

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint, lookup_table
 
-ROWS_PER_TASK = 200_000
+# About 40 MB of points. Each distributed cut costs a pass, so spans should not be cut needlessly.
+ROWS_PER_TASK = 1_000_000
 
 _SPAN = ["line", "span"]
 
@@ -81,22 +82,16 @@ def thin(
     Returns:
         ``key``, ``position``, ``is_kept`` and ``error``, which is null for kept positions.
     """
-    pending = checkpoint(
-        rows.selectExpr(
-            f"{key} AS line",
-            f"{position} * 0 AS span",
-            f"{position} AS position",
-            f"{sample or 0} AS sample",
-            *deviation.values,
-        )
-    )
+    columns = {"line": key, "span": f"{position} * 0", "position": position}
+    if sample:
+        columns["sample"] = sample
+    renamed = (f"{source} AS {name}" for name, source in columns.items())
+    pending = checkpoint(rows.selectExpr(*renamed, *deviation.values))
     types = dict(pending.dtypes)
     layout = f"line {types['line']}, position {types['position']}, error double"
+
     small, settled = [], []
-    while True:
-        large = checkpoint(pending.groupBy(*_SPAN).count().where(f"count > {rows_per_task}"))
-        if large.isEmpty():
-            break
+    while not (large := _large_spans(pending, rows_per_task)).isEmpty():
         large = broadcast_if_small(large)
         small.append(pending.join(large, _SPAN, "left_anti"))
         pending, within = _split(pending.join(large, _SPAN, "left_semi"), deviation, tolerance)
@@ -115,31 +110,44 @@ def thin(
     )
 
 
+def _large_spans(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    return checkpoint(rows.groupBy(*_SPAN).count().where(F.col("count") > rows_per_task))
+
+
 def _split(rows: DataFrame, deviation: Deviation, tolerance: float) -> tuple[DataFrame, DataFrame]:
     """Cut each span at its worst position; also return the errors of spans that need no cut."""
-    point = F.struct("position", *deviation.values)
-    ends = rows.groupBy(*_SPAN, "sample").agg(F.min(point).alias("low"), F.max(point).alias("high"))
-    inner = f"if(position > low.position AND position < high.position, {deviation.sql}, NULL)"
-    errors = checkpoint(
-        rows.join(ends, [*_SPAN, "sample"])
-        .groupBy(*_SPAN, "position")
-        .agg(F.sqrt(F.avg(F.expr(inner))).alias("error"))
+    errors = _errors(rows, deviation)
+    is_too_far = F.col("error") > tolerance
+    worst = F.min_by("position", F.when(is_too_far, F.struct(-F.col("error"), "position")))
+    cuts = lookup_table(
+        errors.groupBy(*_SPAN)
+        .agg(worst.alias("cut"), F.min("position").alias("start"))
+        .where("cut IS NOT NULL")
     )
-    worst = F.expr(f"min(if(error > {tolerance}D, struct(-error, position), NULL)).position AS cut")
-    cuts = errors.groupBy(*_SPAN).agg(worst, F.min("position").alias("start"))
-    cuts = broadcast_if_small(checkpoint(cuts.where("cut IS NOT NULL")))
-    sides = "CASE WHEN position < cut THEN array(start) WHEN position > cut THEN array(cut)"
-    halves = (
-        rows.join(cuts, _SPAN)
-        .withColumn("span", F.expr(f"explode({sides} ELSE array(start, cut) END)"))
-        .drop("start", "cut")
-    )
-    return checkpoint(halves), errors.join(cuts, _SPAN, "left_anti").drop("span")
+    # A span is named after its first position, and the cut belongs to both of the new spans.
+    new_spans = F.expr("array(if(position <= cut, start, NULL), if(position >= cut, cut, NULL))")
+    halves = rows.join(cuts, _SPAN).withColumn("span", F.explode(F.array_compact(new_spans)))
+    uncut = errors.join(cuts, _SPAN, "left_anti").drop("span")
+    return checkpoint(halves.drop("start", "cut")), uncut
+
+
+def _errors(rows: DataFrame, deviation: Deviation) -> DataFrame:
+    """Every position's ``error`` against the ends of its span; null for the ends themselves."""
+    has_samples = "sample" in rows.columns
+    series = [*_SPAN, "sample"] if has_samples else _SPAN
+    point = F.struct("position", *deviation.values)
+    ends = rows.groupBy(*series).agg(F.min(point).alias("low"), F.max(point).alias("high"))
+    is_inner = F.expr("position > low.position AND position < high.position")
+    squares = rows.join(ends, series).withColumn("square", F.when(is_inner, F.expr(deviation.sql)))
+    if has_samples:
+        squares = squares.groupBy(*_SPAN, "position").agg(F.avg("square").alias("square"))
+    return squares.select(*_SPAN, "position", F.sqrt("square").alias("error"))
 
 
 def _finish_span(span: pa.Table, deviation: Deviation, tolerance: float) -> pa.Table:
     """Thin one span of bounded size to the end. The error of a kept position is null."""
-    span = span.sort_by([("position", "ascending"), ("sample", "ascending")])
+    order = [name for name in ("position", "sample") if name in span.column_names]
+    span = span.sort_by([(name, "ascending") for name in order])
     positions = np.unique(span["position"].to_numpy())
     size = len(positions)
     columns = {
@@ -156,7 +164,8 @@ def _finish_span(span: pa.Table, deviation: Deviation, tolerance: float) -> pa.T
     while len(inner):
         squared = deviation.arrays(points_at(inner), points_at(low), points_at(high))
         errors[inner] = error = np.sqrt(squared.mean(axis=1))
-        _, starts, stretch = np.unique(low, return_index=True, return_inverse=True)
+        opens_stretch = np.diff(low, prepend=-1) > 0
+        starts, stretch = np.flatnonzero(opens_stretch), np.cumsum(opens_stretch) - 1
         worst = np.maximum.reduceat(error, starts)[stretch]
         cut = np.minimum.reduceat(np.where(error == worst, inner, size), starts)[stretch]
         errors[cut[worst > tolerance]] = np.nan

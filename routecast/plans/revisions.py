@@ -13,6 +13,8 @@ from routecast.sources.history import storing_order
 
 IS_FORECAST = "period_end > prediction_date"
 
+_ENSEMBLE_STATISTICS = ("mean", "median", "min", "max", "stddev")
+
 
 def one_row_per_issue(solar: DataFrame, measures: Sequence[str]) -> DataFrame:
     """What each issue last stored for each site and period, with NaN as null.
@@ -28,14 +30,23 @@ def one_row_per_issue(solar: DataFrame, measures: Sequence[str]) -> DataFrame:
 def versions(solar: DataFrame) -> DataFrame:
     """For each cell, the spans of issue time during which one irradiance was believed."""
     belief = F.struct("dni", "dhi")
-    in_order = Window.partitionBy(*SITE_CELL).orderBy("version_no")
+    whole_cell = _by_issue().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    over_issues = {
+        "is_change": ~belief.eqNullSafe(F.lag(belief).over(_by_issue())),
+        "issue_no": F.row_number().over(_by_issue()),
+        "end_no": F.count("*").over(whole_cell) + 1,
+    }
+    over_changes = {
+        "version_no": F.row_number().over(_by_issue()),
+        "known_from": F.col("prediction_date"),
+        "known_to": F.lead("prediction_date").over(_by_issue()),
+        "n_issues": F.coalesce(F.lead("issue_no").over(_by_issue()), "end_no") - F.col("issue_no"),
+    }
     return (
         one_row_per_issue(solar, ["dni", "dhi"])
-        .withColumn("is_change", ~belief.eqNullSafe(F.lag(belief).over(_by_issue())))
-        .withColumn("version_no", F.count_if("is_change").over(_by_issue()).cast("int"))
-        .groupBy(*SITE_CELL, "version_no", "dni", "dhi")
-        .agg(F.min("prediction_date").alias("known_from"), F.count("*").alias("n_issues"))
-        .withColumn("known_to", F.lead("known_from").over(in_order))
+        .withColumns(over_issues)
+        .where("is_change")
+        .withColumns(over_changes)
         .select(*SITE_CELL, "version_no", "known_from", "known_to", "dni", "dhi", "n_issues")
     )
 
@@ -58,18 +69,28 @@ def revisions(solar: DataFrame) -> DataFrame:
 
 
 def lagged_ensemble(solar: DataFrame) -> DataFrame:
-    """The consensus and spread of all direct irradiance forecasts made for each cell."""
+    """The consensus and spread of all direct irradiance forecasts made for each cell.
+
+    The median is read off the sorted members; the ``median`` aggregate would hold them in memory.
+    """
+    by_value = Window.partitionBy(*SITE_CELL).orderBy("dni")
+    members = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_members = F.count("*").over(members)
+    upper = F.when(n_members % 2 == 0, F.lead("dni").over(by_value)).otherwise(F.col("dni"))
     return (
         _direct_forecasts(solar)
-        .groupBy(*SITE_CELL)
-        .agg(
-            F.count("*").alias("n_members"),
-            F.avg("dni").alias("dni_mean"),
-            F.median("dni").alias("dni_median"),
-            F.min("dni").alias("dni_min"),
-            F.max("dni").alias("dni_max"),
-            F.stddev_samp("dni").alias("dni_stddev"),
+        .select(
+            *SITE_CELL,
+            F.row_number().over(by_value).alias("rank"),
+            n_members.alias("n_members"),
+            ((F.col("dni") + upper) / 2).alias("dni_median"),
+            F.avg("dni").over(members).alias("dni_mean"),
+            F.min("dni").over(members).alias("dni_min"),
+            F.max("dni").over(members).alias("dni_max"),
+            F.stddev_samp("dni").over(members).alias("dni_stddev"),
         )
+        .where("rank = (n_members + 1) DIV 2")
+        .select(*SITE_CELL, "n_members", *(f"dni_{name}" for name in _ENSEMBLE_STATISTICS))
     )
 
 

@@ -1,7 +1,9 @@
 """Ready-made queries: each takes a session and a folder of input tables and returns a DataFrame.
 
-Queries that run a job give it a new store in the shared folder and return what it stored. Those
-that depend on the time take a ``clock``, which defaults to the present of the sample data set.
+Queries that run a job return what it stored. They take a ``store``, by default a new one in the
+shared folder; given the same store again, they resume where they stopped. Those that depend on the
+time take a ``clock``, which defaults to the present of the sample data set.
+
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL for the tests.
 """
 

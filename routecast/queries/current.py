@@ -30,15 +30,15 @@ def newest_of_both(inputs: Inputs) -> list[DataFrame]:
     return concurrently(inputs.spark, lambda: newest(inputs), lambda: newest(inputs, MET))
 
 
-def current_on_route(spark: SparkSession, folder: str) -> DataFrame:
+def current_on_route(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The newest solar row for every distance along each route and every period."""
-    rows = current_forecast(Inputs(spark, folder), new_folder(spark), SOLAR)
+    rows = current_forecast(Inputs(spark, folder), store or new_folder(spark), SOLAR)
     return rows.select(*ROUTE_CELL, "valid_time", *_ORIGIN, *SOLAR.measures)
 
 
-def current_met_on_route(spark: SparkSession, folder: str) -> DataFrame:
+def current_met_on_route(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The newest met row for every distance and time, with the accounts' copies absorbed."""
-    rows = current_forecast(Inputs(spark, folder), new_folder(spark), MET)
+    rows = current_forecast(Inputs(spark, folder), store or new_folder(spark), MET)
     return rows.select(*ROUTE_CELL, *_ORIGIN, *MET.measures)
 
 

@@ -45,25 +45,25 @@ def response_body_audit(spark: SparkSession, folder: str) -> DataFrame:
     return fetching.audit_bodies(Inputs(spark, folder).responses)
 
 
-def ingest_solar_feed(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_solar_feed(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Append the landed forecasts and live estimates to a solar history."""
-    rows = _ingested(spark, folder, SOLAR)
+    rows = _ingested(spark, folder, store or new_folder(spark), SOLAR)
     return rows.select(*_RECORD, "product", *_TIMES, "period", *_PLACE, *SOLAR.fields)
 
 
-def ingest_solar_live(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_solar_live(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Append only the live estimates, and tell how many sites answered in each issue."""
-    rows = _ingested(spark, folder, SOLAR_LIVE)
+    rows = _ingested(spark, folder, store or new_folder(spark), SOLAR_LIVE)
     return rows.join(lookup_table(sites_per_issue(rows)), list(ISSUE)).selectExpr(
         *_RECORD, *_TIMES, "period", *_PLACE, *SOLAR_LIVE.fields, "n_sites AS sites_answered"
     )
 
 
-def ingest_met_feed(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_met_feed(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Append every account's landed temperature, pressure and wind to a met history."""
-    rows = _ingested(spark, folder, MET)
+    rows = _ingested(spark, folder, store or new_folder(spark), MET)
     return rows.select(*_RECORD, "account_no", *_TIMES, *_PLACE, *MET.fields)
 
 
-def _ingested(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    return ingest_feed(Inputs(spark, folder), new_folder(spark), feed).history.read()
+def _ingested(spark: SparkSession, folder: str, store: str, feed: Feed) -> DataFrame:
+    return ingest_feed(Inputs(spark, folder), store, feed).history.read()

@@ -24,25 +24,30 @@ from routecast.sources.inputs import Inputs
 from routecast.sources.weather_files import read_weather_files
 
 
-def weather_grid(spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK) -> DataFrame:
+def weather_grid(
+    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK, store: str | None = None
+) -> DataFrame:
     """Build and check every route's weather grid from the last two hours of solar issues."""
-    return build.build_grids(Inputs(spark, folder), new_folder(spark), clock).rows
+    return build.build_grids(Inputs(spark, folder), store or new_folder(spark), clock).rows
 
 
 def publish_weather_files(
-    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
+    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK, store: str | None = None
 ) -> DataFrame:
     """Build the grids, publish them as text files and read the latest files back."""
-    inputs, store = Inputs(spark, folder), new_folder(spark)
+    inputs, store = Inputs(spark, folder), store or new_folder(spark)
     build.publish_grids(inputs, store, clock)
     return read_weather_files(inputs.routes, build.published_folder(store), clock)
 
 
 def forecast_cycle(
-    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK_AFTER_FETCHING
+    spark: SparkSession,
+    folder: str,
+    clock: datetime = SAMPLE_CLOCK_AFTER_FETCHING,
+    store: str | None = None,
 ) -> DataFrame:
     """Ingest both feeds on top of the stored histories, then rebuild and publish the grids."""
-    return run_cycle(Inputs(spark, folder), new_folder(spark), clock).rows
+    return run_cycle(Inputs(spark, folder), store or new_folder(spark), clock).rows
 
 
 def grid_header(spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK) -> DataFrame:

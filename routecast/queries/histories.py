@@ -10,22 +10,22 @@ from routecast.cluster import concurrently, new_folder
 from routecast.functions.sun import with_sun_position
 from routecast.functions.times import date_of
 from routecast.jobs import maintenance
-from routecast.jobs.ingest import import_history
+from routecast.jobs.ingest import import_history, open_store
 from routecast.plans import quality, sketches, units
 from routecast.queries import SAMPLE_CLOCK
 from routecast.schemas import HISTORY_KEYS, SITE, SITE_CELL
 from routecast.settings import DEFAULTS
 from routecast.sources.feeds import FEEDS, SOLAR, Feed
-from routecast.sources.history import History
 from routecast.sources.inputs import Inputs
 
 
 def scan_recent_history(
-    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
+    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK, store: str | None = None
 ) -> DataFrame:
     """Store the solar history by issue time in its two schemas, and read back the lookback."""
-    history = History(spark, new_folder(spark), SOLAR)
-    history.append_by_kind(Inputs(spark, folder).solar_history)
+    history = open_store(spark, store or new_folder(spark), SOLAR).history
+    if not history.exists:
+        history.append_by_kind(Inputs(spark, folder).solar_history)
     return history.read_after(DEFAULTS.cutoff(clock)).select(*HISTORY_KEYS, *SOLAR.measures)
 
 
@@ -76,22 +76,28 @@ def feed_sun_angle_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sun_angle_gaps(Inputs(spark, folder).solar_history)
 
 
-def quarantine_impossible_values(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_impossible_values(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Split off the solar rows with physically impossible values, and list them."""
-    _, quarantine = maintenance.quarantine_impossible(Inputs(spark, folder), new_folder(spark))
+    store = store or new_folder(spark)
+    _, quarantine = maintenance.quarantine_impossible(Inputs(spark, folder), store)
     return quarantine.read().select(*HISTORY_KEYS, "faults")
 
 
-def upsert_current_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_current_forecast(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Merge landed solar responses into a stored table of the newest value per site and period."""
-    table = maintenance.upsert_current(Inputs(spark, folder), new_folder(spark))
+    table = maintenance.upsert_current(Inputs(spark, folder), store or new_folder(spark))
     return table.read().select(*SITE_CELL, "prediction_date", *SOLAR.measures, "outcome")
 
 
-def compact_history(spark: SparkSession, folder: str) -> DataFrame:
+def compact_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rewrite the solar history into daily partitions without duplicates."""
-    history = History(spark, new_folder(spark), SOLAR)
-    history.adopt(Inputs(spark, folder).location(SOLAR.history))
+    history = open_store(spark, store or new_folder(spark), SOLAR).history
+    if not history.exists:
+        history.adopt(Inputs(spark, folder).location(SOLAR.history))
     maintenance.compact_history(history)
     return history.read().select(
         *SITE,
@@ -107,10 +113,10 @@ def compact_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_superseded_rows(
-    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
+    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK, store: str | None = None
 ) -> DataFrame:
     """Expire old, overtaken rows from copies of both histories, and count the loss per issue."""
-    inputs, store = Inputs(spark, folder), new_folder(spark)
+    inputs, store = Inputs(spark, folder), store or new_folder(spark)
 
     def before_and_after(feed: Feed) -> DataFrame:
         history = import_history(inputs, store, feed)
@@ -129,7 +135,7 @@ def expire_superseded_rows(
     )
 
 
-def approx_history_profile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_history_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Estimate distinct sites and cells per issue day, and their growth, from stored sketches."""
-    summaries = maintenance.summarise_histories(Inputs(spark, folder), new_folder(spark))
+    summaries = maintenance.summarise_histories(Inputs(spark, folder), store or new_folder(spark))
     return sketches.history_profile(summaries.read())

@@ -10,15 +10,15 @@ from routecast.schemas import SITE
 from routecast.sources.inputs import Inputs
 
 
-def load_road_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_road_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load uploaded road files into a table of ordered vertices."""
-    loaded = road_jobs.load_road_files(Inputs(spark, folder), new_folder(spark)).vertices
+    loaded = road_jobs.load_road_files(Inputs(spark, folder), store or new_folder(spark)).vertices
     return loaded.read().select("file_id", "route_id", "line_no", "vertex_no", *roads.GEOMETRY)
 
 
-def replace_route_roads(spark: SparkSession, folder: str) -> DataFrame:
+def replace_route_roads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The stored roads after each route's newest readable file has replaced its old one."""
-    stored = road_jobs.replace_roads(Inputs(spark, folder), new_folder(spark)).vertices
+    stored = road_jobs.replace_roads(Inputs(spark, folder), store or new_folder(spark)).vertices
     return stored.read().selectExpr(
         "route_id", "int(vertex_id) AS vertex_no", "file_id", *roads.GEOMETRY
     )

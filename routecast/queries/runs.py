@@ -25,9 +25,9 @@ def replay_run_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return per_feed(solar, met, lambda rows, _: rows).selectExpr("run_id", "* EXCEPT (run_id)")
 
 
-def backfill_run_grids(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_run_grids(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rebuild and store the grid of every past run from the issues known at its clock."""
-    return backfill_runs(Inputs(spark, folder), new_folder(spark)).read()
+    return backfill_runs(Inputs(spark, folder), store or new_folder(spark)).read()
 
 
 def grid_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:

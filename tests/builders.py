@@ -1,6 +1,7 @@
 """Small made-up tables for the tests. A row names only the columns that matter to its test."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -97,3 +98,14 @@ def write_tables(folder: Path, **tables) -> str:
     for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(name, contents.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+@contextmanager
+def setting(spark, name: str, value: str):
+    """A Spark setting that holds for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -1,12 +1,19 @@
 """Ingesting responses and road files: what is kept, what is reported, and restarts."""
 
+import logging
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from routecast import Inputs
-from routecast.jobs.ingest import ingest_feed
+from routecast.jobs.ingest import import_route_history, ingest_feed
 from routecast.jobs.roads import load_road_files, replace_roads
+from routecast.plans.current import current_on_route
 from routecast.plans.fetching import audit_bodies, issue_records
 from routecast.sources.feeds import MET, SOLAR, SOLAR_LIVE
-from routecast.sources.road_files import parse_road_files, read_road_folder
-from tests.builders import at, body, road, table, write_tables
+from routecast.sources.road_files import parse_road_files
+from tests.builders import at, body, place, road, table, write_tables
 from tests.compare import tuples
 from tests.stops import run_with_stops
 
@@ -47,6 +54,37 @@ def test_ingest_accounts_for_every_request_across_stops_and_repeats(spark, tmp_p
     assert bad_json == (3, "bad_json", "<html>")
 
 
+def test_a_growing_landing_area_is_parsed_only_where_it_is_new(spark, tmp_path, store, caplog):
+    caplog.set_level(logging.INFO, "routecast")
+    for n_landed in (3, len(ATTEMPTS)):
+        folder = write_tables(tmp_path / str(n_landed), responses=ATTEMPTS[:n_landed])
+        history = ingest_feed(Inputs(spark, folder), store, SOLAR).history
+    assert history.read().count() == 3
+    assert [message for message in caplog.messages if "new rows" in message] == [
+        "solar feed: 2 new rows from 1 sites",
+        "solar feed: 1 new rows from 1 sites",
+    ]
+    assert "1 requests failed" in caplog.text
+
+
+def test_a_single_route_history_is_imported_once_and_ready_for_builds(spark, tmp_path, store):
+    def issue(folder, **measures):
+        rows = [{**place(10), "period_end": at(60).replace(tzinfo=None), "period": "PT5M"}] * 2
+        columns = pa.Table.from_pylist(rows).to_pydict() | measures
+        (tmp_path / "dataset" / folder).mkdir(parents=True)
+        pq.write_table(pa.table(columns), tmp_path / "dataset" / folder / "part.parquet")
+
+    issue(f"prediction_date={quote('2026-11-01 00:00:00')}", dni=[1.0, 2.0], dni10=[0.5, 0.5])
+    issue("prediction_date=2026-11-01 00:30:00", dni=[3.0, 4.0], windSpeed=[5.0, 6.0])
+    for route_id in (1, 1, 2):
+        history = import_route_history(spark, str(tmp_path / "dataset"), store, SOLAR, route_id)
+    assert history.read().count() == 8
+    current = current_on_route(history.read(), table(spark, "route_vertices", road()))
+    assert tuples(current, "valid_time", "prediction_date", "dni", "dni10", "wind_speed") == [
+        (at(57.5), at(30), 4, None, 6)
+    ]
+
+
 def test_live_rows_are_stored_without_bands_and_left_untouched_later(spark, tmp_path, store):
     inputs = Inputs(spark, write_tables(tmp_path / "input", responses=ATTEMPTS))
     (live_file,) = ingest_feed(inputs, store, SOLAR_LIVE).history.read().inputFiles()
@@ -139,5 +177,5 @@ def test_an_older_upload_applied_later_changes_nothing(spark, tmp_path, store):
 def test_road_files_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "route_id=12").mkdir()
     (tmp_path / "route_id=12" / "road.dat").write_text(HEADER + "0.5 1 2\n")
-    vertices = parse_road_files(read_road_folder(spark, str(tmp_path))).vertices
+    vertices = parse_road_files(Inputs(spark, road_files=str(tmp_path)).road_files).vertices
     assert tuples(vertices, "route_id", "file_name", "distance_km") == [(12, "road.dat", 0.5)]

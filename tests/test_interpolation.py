@@ -57,6 +57,18 @@ def test_sites_can_bridge_their_own_gaps(spark):
     assert cells[40, 0] == (300, 1)
 
 
+def test_sites_without_a_common_time_give_an_empty_grid_of_full_size(spark):
+    cells = resampled(spark, [(10, 0, 1.0, 1.0), (30, 30, 2.0, 2.0)], [20])
+    assert cells == {(20, minute): (None, None) for minute in (0, 15, 30)}
+
+
+def test_a_value_that_a_longer_period_overrides_does_not_hide_the_next_site(spark, tmp_path):
+    overriding = {**place(10), "period_end": at(30), "period": "PT60M"}
+    solar = [reading(10, 0, dni=99), overriding, reading(30, 0, dni=7)]
+    folder = write_tables(tmp_path, routes=[{"grid_sites": 1}], solar_history=solar)
+    assert tuples(grids.resample_per_site_gaps(spark, folder), "distance_km", "dni") == [(0, 7)]
+
+
 def test_forecasts_that_end_before_the_start_give_no_grid(spark):
     assert resampled(spark, RAGGED, [20], start=61) == {}
 

@@ -80,19 +80,29 @@ def on_unit_sphere(coordinates):
     return np.c_[ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)]
 
 
+@pytest.mark.parametrize("points_per_cell", [8, 1000])
 @pytest.mark.parametrize("metric, embed", [(PLANAR, np.asarray), (GREAT_CIRCLE, on_unit_sphere)])
-def test_nearest_point_anywhere_matches_brute_force(spark, scattered, metric, embed):
+def test_nearest_anywhere_matches_brute_force(spark, scattered, metric, embed, points_per_cell):
     probes, points = scattered
     gaps = np.linalg.norm(embed(probes)[:, None] - embed(points), axis=2)
     sides = as_frame(spark, probes, "probe"), as_frame(spark, points, "point")
-    found = nearest_anywhere(*sides, ["key"], metric)
+    found = nearest_anywhere(*sides, ["key"], metric, points_per_cell)
     assert tuples(found, "probe", "point") == list(enumerate(gaps.argmin(axis=1)))
 
 
-def test_nearest_point_within_a_radius_matches_brute_force(spark, scattered):
+@pytest.mark.parametrize("points_per_cell", [8, 1000])
+def test_nearest_within_a_radius_matches_brute_force(spark, scattered, points_per_cell):
     probes, points = scattered
     gaps = np.linalg.norm(probes[:, None] - points, axis=2)
     sides = as_frame(spark, probes, "probe"), as_frame(spark, points, "point")
-    assert tuples(nearest_within(*sides, ["key"], 0.1), "probe", "point") == [
+    assert tuples(nearest_within(*sides, ["key"], 0.1, points_per_cell), "probe", "point") == [
         (probe, row.argmin() if row.min() < 0.1 else None) for probe, row in enumerate(gaps)
     ]
+
+
+def test_first_of_a_heap_of_coinciding_points_wins(spark):
+    points = np.array([[0.0, 0.03], *[[0.01, 0.01]] * 50])
+    probes = np.array([[0.01, 0.011], [0.0, 0.029], [0.01, 0.15]])
+    sides = as_frame(spark, probes, "probe"), as_frame(spark, points, "point")
+    found = nearest_within(*sides, ["key"], 0.1, points_per_cell=5)
+    assert tuples(found, "probe", "point") == [(0, 1), (1, 0), (2, None)]

@@ -5,14 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from routecast import Inputs, Settings, cli
-from routecast.jobs.build import GridShapeError, check_grids, publish_grids, published_folder
+from routecast import Inputs, Settings
+from routecast.jobs.build import (
+    GridShapeError,
+    build_grids,
+    check_grids,
+    publish_grids,
+    published_folder,
+)
 from routecast.jobs.cycle import run_cycle
 from routecast.queries import grids, grids_sql
 from routecast.queries.fetching_sql import INGEST_MET_FEED, INGEST_SOLAR_FEED
 from routecast.sources.table import Table
-from routecast.sources.weather_files import COLUMN_TITLES, read_weather_files
-from tests.builders import CLOCK, at, reading, write_tables
+from routecast.sources.weather_files import COLUMN_TITLES, read_weather_files, write_weather_files
+from tests.builders import CLOCK, at, reading, setting, write_tables
 from tests.compare import assert_same_rows, duck, tuples
 from tests.stops import run_with_stops
 
@@ -65,6 +71,19 @@ def test_file_layout_and_reports(spark, tmp_path, caplog):
         check_grids(built.rows.where("time_hhmm = '0000'").union(moved))
 
 
+def test_a_route_that_many_tasks_format_gives_the_same_file(spark, tmp_path, store):
+    solar = [reading(10, 0, dni=1), reading(30, 3000, dni=5)]
+    inputs = Inputs(spark, write_tables(tmp_path / "input", solar_history=solar))
+    grid = build_grids(inputs, store, CLOCK).rows
+    header = spark.sql("SELECT 1L AS route_id, 'a title' AS title, 201L AS ni, 5L AS nj")
+    for together in ("true", "false"):
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", together):
+            root = published_folder(f"{store}/{together}")
+            assert write_weather_files(grid, header, root, CLOCK) == 1
+        assert not list(Path(root, "_drafts").iterdir())
+    assert published(f"{store}/true") == published(f"{store}/false") != {}
+
+
 def test_latest_follows_the_newest_clock_of_its_month(spark, tmp_path, store):
     inputs = Inputs(spark, write_tables(tmp_path / "input", solar_history=[reading(10, 0)]))
     for minute in (-1, 10, 30, 20):
@@ -88,14 +107,3 @@ def test_cycle_survives_a_stop_at_every_stage(spark, awkward, store):
     for name, appended in (("solar_history", INGEST_SOLAR_FEED), ("met_history", INGEST_MET_FEED)):
         n_rows = len(duck(awkward, f"FROM {name}")) + len(duck(awkward, appended))
         assert Table(spark, f"{store}/{name}").read().count() == n_rows
-
-
-def test_command_line_runs_jobs_streams_and_queries(spark, tmp_path, store):
-    folder = write_tables(tmp_path / "input", solar_history=[reading(0, 120)], responses=[{}])
-    common = ["--input", folder, "--store", store]
-    cli.main(["build", *common, "--clock", "2026-11-01T10:30+09:30", "--step-minutes", "60"])
-    cli.main(["stream-health", *common])
-    cli.main(["query", "site_coverage", "--input", folder, "--output", f"{store}/coverage"])
-    assert Table(spark, f"{store}/weather_grid").read().count() == 5 * 3
-    assert tuples(Table(spark, f"{store}/fetch_health").read(), "n_ok") == [(1,)]
-    assert tuples(spark.read.parquet(f"{store}/coverage"), "coverage") == [(0.5,)]

@@ -2,7 +2,6 @@
 
 import shutil
 from pathlib import Path
-from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -41,24 +40,23 @@ def test_stream_resumes_and_equals_the_batch_result(spark, awkward, tmp_path, st
             land(landing / f"{source}.parquet", rows.filter((start <= draw) & (draw < stop)))
 
     def run():
-        return getattr(streams, name)(spark, str(landing))
-
-    with patch.object(streams, "new_folder", lambda _: store):
-        land_share(0, 0.6)
-        run()
-        land_share(0.4, 1)
-        run_with_stops(run)
-        expected = duck(awkward, STATED[name])
-        assert_same_rows(run().select(*expected.column_names), expected)
-
-        # Without its last mark of progress, the stream replays a batch that it has fully stored.
-        (progress,) = Path(store).glob("progress/*/commits")
-        last = max(progress.glob("[0-9]"))
-        for mark in (last, progress / f".{last.name}.crc"):
-            mark.unlink(missing_ok=True)
-        versions = sorted(Path(store).glob("*/versions/*.json"))
-        assert_same_rows(run().select(*expected.column_names), expected)
-        assert last.exists() and sorted(Path(store).glob("*/versions/*.json")) == versions
+        return getattr(streams, name)(spark, str(landing), store=store)
+
+    land_share(0, 0.6)
+    run()
+    land_share(0.4, 1)
+    run_with_stops(run)
+    expected = duck(awkward, STATED[name])
+    assert_same_rows(run().select(*expected.column_names), expected)
+
+    # Without its last mark of progress, the stream replays a batch that it has fully stored.
+    (progress,) = Path(store).glob("progress/*/commits")
+    last = max(progress.glob("[0-9]"))
+    for mark in (last, progress / f".{last.name}.crc"):
+        mark.unlink(missing_ok=True)
+    versions = sorted(Path(store).glob("*/versions/*.json"))
+    assert_same_rows(run().select(*expected.column_names), expected)
+    assert last.exists() and sorted(Path(store).glob("*/versions/*.json")) == versions
 
 
 def test_a_late_refusal_joins_two_episodes(spark, tmp_path, store):
@@ -111,3 +109,21 @@ def test_one_stream_can_feed_the_next(spark, tmp_path, store):
     ingest.ingest_responses(inputs, store, Pace(files_per_batch=1)).awaitTermination()
     forecast.track_current(inputs, store, Pace(files_per_batch=1)).awaitTermination()
     assert tuples(forecast.current_table(spark, store).read(), "product", "dni") == [("live", 0)]
+
+
+def test_a_fetch_run_is_closed_once_much_later_runs_have_begun(spark, tmp_path, store):
+    inputs = Inputs(spark, responses=str(tmp_path / "landing"))
+
+    def progress_after(*rows):
+        land(tmp_path / "landing", arrow_table("responses", rows))
+        monitoring.track_fetch_progress(inputs, store, closed_after="1 hour").awaitTermination()
+        table = monitoring.progress_table(spark, store)
+        return tuples(table.read(), "batch_at", "n_requests", "n_answered", "n_attempts")
+
+    refused = {"response_id": 1, "request_id": 1, "status": 429}
+    retry = {"response_id": 2, "request_id": 1, "attempt": 2}
+    later_run = {"response_id": 3, "request_id": 3, "batch_at": at(120)}
+    assert progress_after(refused) == [(at(0), 1, 0, 1)]
+    both_runs = progress_after(refused, retry, later_run)
+    assert both_runs == [(at(0), 1, 1, 2), (at(120), 1, 1, 1)]
+    assert progress_after({"response_id": 4, "request_id": 4}) == both_runs
