@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from routecast.cluster import checkpoint
 from routecast.functions.sun import HORIZON_DEG, with_horizon_crossings
 from routecast.functions.times import DAY, date_of
+from routecast.plans.current import newest_by_distance
 from routecast.plans.grid import weather_grid
-from routecast.plans.sites import grid_sites
+from routecast.plans.sites import Placement, grid_sites
 from routecast.schemas import IRRADIANCE, ROUTES, require_columns
 from routecast.settings import DEFAULTS, Settings
+from routecast.sources.feeds import SOLAR
 
 # A zone's clock can be more than a day away from the sun's time at a place.
 _MARGIN_DAYS = 2
@@ -40,18 +42,19 @@ def sunrise_and_sunset(
 
 
 def grid_with_dark_nights(
-    current: DataFrame, routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
+    solar: DataFrame, routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The weather grid, with irradiance that starts at sunrise and ends at sunset.
+    """The weather grid of solar issues, with irradiance that starts at sunrise and ends at sunset.
 
     Plain interpolation spreads the first bright value back to the last dark one, up to an hour
     before the sun is up. Here every source site gets a row without light at each sunrise and sunset
     first. Light that a neighbouring site or a held edge value still brings to a cell whose own sun
     is down is then removed. Rows, other measures and missing values are those of the plain grid.
     """
-    current = checkpoint(current)
+    placement = Placement(solar, vertices, settings)
+    current = newest_by_distance(placement.on_route(), SOLAR)
     sources = (
-        current.groupBy("route_id", "distance_km")
+        placement.placed_sites.groupBy("route_id", "distance_km")
         .agg(F.min(F.struct("latitude", "longitude")).alias("place"))
         .select("route_id", "distance_km", "place.*")
     )

@@ -165,25 +165,32 @@ def audit_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_progress(responses: DataFrame) -> DataFrame:
-    """Per fetch run, how many distinct requests it has made and had answered, in how many attempts.
+def request_states(responses: DataFrame) -> DataFrame:
+    """Each response as all that is known of its request, to be combined by ``furthest_states``."""
+    return responses.selectExpr(
+        *FETCH_RUN,
+        "request_id",
+        f"{IS_ANSWER} AS is_answered",
+        "attempt AS last_attempt",
+        "received_at AS last_received_at",
+    )
 
-    Streams have no distinct counts, so each response becomes one event for everything that it is
-    evidence of, and repeated events are dropped. The plan suits a batch and a stream alike.
-    """
-    evidence = f"""map('attempt', response_id, 'request', request_id,
-        'answer', if({IS_ANSWER}, request_id, NULL))"""
-    return (
-        responses.selectExpr(*FETCH_RUN, "received_at", f"explode({evidence}) AS (event, subject)")
-        .where("subject IS NOT NULL")
-        .dropDuplicates([*FETCH_RUN, "event", "subject"])
-        .groupBy(*FETCH_RUN)
-        .agg(
-            F.expr("count_if(event = 'request') AS n_requests"),
-            F.expr("count_if(event = 'answer') AS n_answered"),
-            F.expr("count_if(event = 'attempt') AS n_attempts"),
-            F.expr("max(if(event = 'attempt', received_at, NULL)) AS last_received_at"),
-        )
+
+def furthest_states(states: DataFrame) -> DataFrame:
+    """How far each request has come. Only maxima are kept, so repeated responses change nothing."""
+    return states.groupBy(*FETCH_RUN, "request_id").agg(
+        *(F.max(name).alias(name) for name in ("is_answered", "last_attempt", "last_received_at"))
+    )
+
+
+def run_progress(requests: DataFrame) -> DataFrame:
+    """Per fetch run, how many of its ``furthest_states`` are answered, given up or still open."""
+    has_attempts_left = F.col("last_attempt") < MAX_ATTEMPTS
+    return requests.groupBy(*FETCH_RUN).agg(
+        F.count_if("is_answered").alias("n_answered"),
+        F.count_if(~F.col("is_answered") & ~has_attempts_left).alias("n_given_up"),
+        F.count_if(~F.col("is_answered") & has_attempts_left).alias("n_open"),
+        F.max("last_received_at").alias("last_received_at"),
     )
 
 

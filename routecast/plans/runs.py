@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.cluster import broadcast_if_small, checkpoint, concurrently
 from routecast.functions.numbers import zero_noise
 from routecast.functions.times import DAY, add_micros, floor_time, micros
 from routecast.operators.intervals import interval_join
@@ -96,15 +96,20 @@ def run_inputs(
 
 
 def view_grids(
-    seen: Views,
+    runs: DataFrame,
     solar: DataFrame,
     routes: DataFrame,
     vertices: DataFrame,
     measures: tuple[str, ...] = RESAMPLED,
     settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """The grid of every view, all built in one pass with the view as part of the key."""
-    on_route = Placement(solar, vertices, settings).on_route()
+) -> tuple[Views, DataFrame]:
+    """The runs' views, and their grids, all built in one pass with the view as part of the key."""
+    require_columns(solar, SOLAR.history, SOLAR.schema, _ISSUE)
+    seen, on_route = concurrently(
+        solar.sparkSession,
+        lambda: views(runs, solar, settings),
+        lambda: Placement(solar, vertices, settings).on_route(),
+    )
     visible = on_route.join(broadcast_if_small(seen.issues), _ISSUE)
     current = newest_by_distance(visible, SOLAR, "oldest_issue", "newest_issue")
     sites = (
@@ -112,7 +117,7 @@ def view_grids(
         .select("route_id", "distance_km", "position_km", "start_time", "end_time")
         .join(seen.runs.select(*VIEW).distinct(), "route_id")
     )
-    return resample_current(current, sites, measures, settings, VIEW)
+    return seen, resample_current(current, sites, measures, settings, VIEW)
 
 
 def run_grids(
@@ -123,13 +128,9 @@ def run_grids(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The measures of the grid that each distinct run would have built at its clock."""
-    require_columns(solar, SOLAR.history, SOLAR.schema, _ISSUE)
-    seen = views(runs, solar, settings)
-    return (
-        view_grids(seen, solar, routes, vertices, settings=settings)
-        .join(broadcast_if_small(seen.runs), VIEW)
-        .select("run_id", *GRID_CELL, *SCALARS, "wind_dir_deg")
-    )
+    seen, cells = view_grids(runs, solar, routes, vertices, settings=settings)
+    per_run = cells.join(broadcast_if_small(seen.runs), VIEW)
+    return per_run.select("run_id", *GRID_CELL, *SCALARS, "wind_dir_deg")
 
 
 def grid_changes(
@@ -140,9 +141,7 @@ def grid_changes(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How each distinct run's grid differs from that of its route's run before."""
-    require_columns(solar, SOLAR.history, SOLAR.schema, _ISSUE)
-    seen = views(runs, solar, settings)
-    cells = view_grids(seen, solar, routes, vertices, ("dni", "air_temp_c"), settings)
+    seen, cells = view_grids(runs, solar, routes, vertices, ("dni", "air_temp_c"), settings)
     steps = checkpoint(_changes_from_earlier_views(cells))
     totals = steps.groupBy("route_id", "view").agg(
         F.sum("n_common").alias("n_cells"),

@@ -122,6 +122,9 @@ class Placement:
 
     A history has thousands of rows for each site, so the road is searched once for the distinct
     sites, and the rows then only look their site up.
+
+    Attributes:
+        placed_sites: the sites on the route, with their ``distance_km``.
     """
 
     def __init__(
@@ -129,15 +132,15 @@ class Placement:
     ) -> None:
         self._history, self._vertices = history, vertices
         self._sites = snap(distinct_sites(history), vertices, settings)
-        self._placed = self._sites.where("vertex_id IS NOT NULL").select(*SITE, "distance_km")
+        self.placed_sites = self._sites.where("vertex_id IS NOT NULL").select(*SITE, "distance_km")
 
     def on_route(self) -> DataFrame:
         """The history's rows at sites on the route, with ``distance_km``."""
-        return self._history.join(broadcast_if_small(self._placed), list(SITE))
+        return self._history.join(broadcast_if_small(self.placed_sites), list(SITE))
 
     def distances(self) -> DataFrame:
         """Each route's distinct values of ``distance_km``, without another pass over the rows."""
-        return self._placed.select("route_id", "distance_km").distinct()
+        return self.placed_sites.select("route_id", "distance_km").distinct()
 
     def dropped_sites(self) -> DataFrame:
         """The sites off the route, with the rows lost, the reason and their gap to the road."""

@@ -91,7 +91,9 @@ def grid_with_sunrise_rows(
     spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK
 ) -> DataFrame:
     """The weather grid with sunrise and sunset inserted first, so that its nights are dark."""
-    return daylight.grid_with_dark_nights(*_build_inputs(spark, folder, clock))
+    inputs = Inputs(spark, folder)
+    recent = inputs.recent(SOLAR, DEFAULTS.cutoff(clock))
+    return daylight.grid_with_dark_nights(recent, inputs.routes, inputs.route_vertices)
 
 
 def route_headwind(spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK) -> DataFrame:

@@ -38,10 +38,13 @@ JOIN (SELECT * FROM {SOLAR} WHERE prediction_date >= period_end {first_per(CELL,
 """
 
 STREAM_FETCH_PROGRESS = """
-SELECT route_id, product, batch_at, count(DISTINCT request_id) AS n_requests,
-    count(DISTINCT request_id) FILTER (status = 200 AND attempt <= 3) AS n_answered,
-    count(DISTINCT response_id) AS n_attempts, max(received_at) AS last_received_at
-FROM responses GROUP BY ALL
+SELECT route_id, product, batch_at, count(*) FILTER (n_answers > 0) AS n_answered,
+    count(*) FILTER (n_answers = 0 AND tries >= 3) AS n_given_up,
+    count(*) - n_answered - n_given_up AS n_open, max(heard_at) AS last_received_at
+FROM (SELECT route_id, product, batch_at, request_id, max(attempt) AS tries,
+        count(*) FILTER (status = 200 AND attempt <= 3) AS n_answers, max(received_at) AS heard_at
+    FROM responses GROUP BY ALL)
+GROUP BY route_id, product, batch_at
 """
 
 STREAM_FETCH_HEALTH = f"""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.cluster import broadcast_if_small, checkpoint
+from routecast.functions.numbers import nan_as_null
 from routecast.jobs.build import check_grids
 from routecast.operators.ordering import latest_per
 from routecast.plans.current import current_on_route
 from routecast.plans.grid import CONTINUOUS, weather_grid
+from routecast.plans.sites import Placement
+from routecast.plans.units import with_valid_time
 from routecast.plans.verification import newest_entries, temperature_entries
 from routecast.schemas import ROUTE_CELL, SITE_CELL, WEATHER_GRID
 from routecast.settings import DEFAULTS, Settings
@@ -68,9 +71,9 @@ def track_current(
     def handle(rows: DataFrame, batch_id: int) -> None:
         table = current_table(inputs.spark, store)
         if table.batch_id < batch_id:
-            vertices = inputs.read("route_vertices")
-            newest = checkpoint(current_on_route(rows, vertices, SOLAR, settings))
-            table.merge(newest, lambda both: latest_per(both, ROUTE_CELL, recency(both)), batch_id)
+            on_route = Placement(rows, inputs.read("route_vertices"), settings).on_route()
+            changes = with_valid_time(nan_as_null(on_route, SOLAR.measures), SOLAR)
+            table.merge(changes, lambda both: latest_per(both, ROUTE_CELL, recency(both)), batch_id)
 
     return start(_solar_stream(inputs, pace), handle, store, "track_current", pace)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from routecast.cluster import checkpoint
-from routecast.operators.ordering import latest_per
 from routecast.plans import fetching
 from routecast.sources.inputs import Inputs
 from routecast.sources.partitions import BY_ROUTE_BUCKET, by_day, by_hour
@@ -20,30 +19,27 @@ Plan = Callable[[DataFrame], DataFrame]
 
 
 def progress_table(spark: SparkSession, store: str) -> Table:
-    """The table that ``track_fetch_progress`` keeps."""
-    return Table(spark, f"{store}/fetch_progress", by_day("batch_day", "batch_at"))
+    """The table that ``track_fetch_progress`` keeps, with one row per request."""
+    return Table(spark, f"{store}/fetch_progress", by_hour("batch_hour", "batch_at"))
 
 
 def track_fetch_progress(
     inputs: Inputs, store: str, pace: Pace = CATCH_UP, closed_after: str = "1 day"
 ) -> StreamingQuery:
-    """Follow how many requests each fetch run has made and had answered while it is under way.
+    """Follow how far every request has come while its fetch run is under way.
 
     A run is closed, and its state released, once a run has begun ``closed_after`` later. Responses
     that land after that are still ingested, but no longer change the run's progress.
     """
 
-    def furthest(versions: DataFrame) -> DataFrame:
-        return latest_per(versions, fetching.FETCH_RUN, ["n_attempts"])
-
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Spark saves the state only when the whole micro-batch is read, even in a replay.
         changed, table = checkpoint(changed), progress_table(inputs.spark, store)
         if table.batch_id < batch_id:
-            table.merge(changed, furthest, batch_id)
+            table.merge(changed, fetching.furthest_states, batch_id)
 
-    attempts = inputs.stream("responses", pace.files_per_batch).drop("body", "error_text")
-    progress = fetching.run_progress(attempts.withWatermark("batch_at", closed_after))
+    states = fetching.request_states(inputs.stream("responses", pace.files_per_batch))
+    progress = fetching.furthest_states(states.withWatermark("batch_at", closed_after))
     return start(progress, handle, store, "fetch_progress", pace)
 
 

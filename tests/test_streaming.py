@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from routecast import Inputs
+from routecast.plans.fetching import run_progress
 from routecast.queries import streams, streams_sql
 from routecast.queries.grids_sql import WEATHER_GRID_WITHOUT_SUN
 from routecast.streaming import forecast, ingest, monitoring
@@ -117,13 +118,13 @@ def test_a_fetch_run_is_closed_once_much_later_runs_have_begun(spark, tmp_path,
     def progress_after(*rows):
         land(tmp_path / "landing", arrow_table("responses", rows))
         monitoring.track_fetch_progress(inputs, store, closed_after="1 hour").awaitTermination()
-        table = monitoring.progress_table(spark, store)
-        return tuples(table.read(), "batch_at", "n_requests", "n_answered", "n_attempts")
+        progress = run_progress(monitoring.progress_table(spark, store).read())
+        return tuples(progress, "batch_at", "n_answered", "n_given_up", "n_open")
 
     refused = {"response_id": 1, "request_id": 1, "status": 429}
     retry = {"response_id": 2, "request_id": 1, "attempt": 2}
     later_run = {"response_id": 3, "request_id": 3, "batch_at": at(120)}
-    assert progress_after(refused) == [(at(0), 1, 0, 1)]
+    assert progress_after(refused) == [(at(0), 0, 0, 1)]
     both_runs = progress_after(refused, retry, later_run)
-    assert both_runs == [(at(0), 1, 1, 2), (at(120), 1, 1, 1)]
+    assert both_runs == [(at(0), 1, 0, 0), (at(120), 1, 0, 0)]
     assert progress_after({"response_id": 4, "request_id": 4}) == both_runs
