@@ -51,6 +51,15 @@ JOBS: dict[str, Callable[..., Any]] = {
 
 FEEDS = {"solar": SOLAR, "live": SOLAR_LIVE, "met": MET}
 
+_NUMERIC_SETTINGS = {
+    "--lookback-minutes": (DEFAULTS.lookback / MINUTE, "age of the oldest issue that counts"),
+    "--step-minutes": (DEFAULTS.step / MINUTE, "spacing of the grid's times"),
+    "--days": (DEFAULTS.span / DAY, "how far the grid reaches from the race start"),
+    "--tolerance-deg": (DEFAULTS.tolerance_deg, "gap at which a site is off its route"),
+    "--wind-height-m": (DEFAULTS.wind_height_m, "height at which the grid states wind speed"),
+    "--roughness-m": (DEFAULTS.roughness_m, "roughness length of the ground"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, or write the result of one query as Parquet."""
@@ -114,7 +123,7 @@ def _add_command(
     new_parser: Callable[..., argparse.ArgumentParser], name: str, function: Callable[..., Any]
 ) -> argparse.ArgumentParser:
     """Make a command that the first line of the function's docstring describes."""
-    summary = (inspect.getdoc(function) or "").partition("\n")[0]
+    summary = (inspect.getdoc(function) or "").partition("\n")[0].replace("``", "")
     command = new_parser(name, help=summary, description=summary)
     command.set_defaults(function=function)
     parameters = inspect.signature(function).parameters
@@ -141,12 +150,8 @@ def _add_command(
         add("--every", help="keep running at this interval, e.g. '1 minute'; default: catch up")
         add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
     if "settings" in takes:
-        add("--lookback-minutes", type=float, default=DEFAULTS.lookback / MINUTE)
-        add("--step-minutes", type=float, default=DEFAULTS.step / MINUTE)
-        add("--days", type=float, default=DEFAULTS.span / DAY)
-        add("--tolerance-deg", type=float, default=DEFAULTS.tolerance_deg)
+        for option, (default, meaning) in _NUMERIC_SETTINGS.items():
+            add(option, type=float, default=default, metavar="N", help=f"{meaning} ({default:g})")
         add("--gaps", choices=[gaps.value for gaps in Gaps], default=DEFAULTS.gaps.value)
-        add("--wind-height-m", type=float, default=DEFAULTS.wind_height_m)
-        add("--roughness-m", type=float, default=DEFAULTS.roughness_m)
     add("--conf", **pairs, metavar=("KEY", "VALUE"), help="a Spark setting")
     return command

@@ -49,12 +49,8 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(checkpoint, rows) for rows in tables))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for a broadcast join if their exact size is within the session's threshold.
-
-    Knowing the size beforehand spares the other side a shuffle that adaptive execution would have
-    started already. Larger tables get a sort-merge join, whose hot keys adaptive execution splits.
-    The rows are counted, so they should be stored or checkpointed.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the exact size of stored or checkpointed rows is within the session's threshold.
 
     Raises:
         TypeError: if a column has no fixed width, since the count would then not bound the size.
@@ -62,8 +58,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     if unbounded := [name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES]:
         raise TypeError(f"Cannot bound the size of {', '.join(unbounded)}")
     row_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
-    fits = rows.count() * row_bytes <= _broadcast_threshold(rows.sparkSession)
-    return F.broadcast(rows) if fits else rows.hint("merge")
+    return rows.count() * row_bytes <= _broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored or checkpointed rows for a broadcast join if ``fits_broadcast`` allows it.
+
+    Knowing the size beforehand spares the other side a shuffle that adaptive execution would have
+    started already. Larger tables get a sort-merge join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

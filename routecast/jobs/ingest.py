@@ -40,7 +40,7 @@ class FeedStore(NamedTuple):
 
     Attributes:
         history: one row per readable record, partitioned by issue time.
-        failed_requests: each request that ran out of attempts, with its last error.
+        failed_requests: each request that had no answer when it was ingested, with its last error.
         quarantine: unusable bodies and records without a readable time, with their text.
     """
 

@@ -19,7 +19,7 @@ from routecast.functions.times import micros, micros_between
 from routecast.schemas import ddl
 from routecast.settings import Gaps
 
-ROWS_PER_TILE = 200_000
+ROWS_PER_TILE = 100_000
 
 _INSTANT = pa.timestamp("us", "UTC")
 

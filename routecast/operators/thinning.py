@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.cluster import broadcast_if_small, checkpoint, lookup_table
+from routecast.operators.joins import splittable_join
 
 # About 40 MB of points. Each distributed cut costs a pass, so spans should not be cut needlessly.
 ROWS_PER_TASK = 1_000_000
@@ -138,7 +139,8 @@ def _errors(rows: DataFrame, deviation: Deviation) -> DataFrame:
     point = F.struct("position", *deviation.values)
     ends = rows.groupBy(*series).agg(F.min(point).alias("low"), F.max(point).alias("high"))
     is_inner = F.expr("position > low.position AND position < high.position")
-    squares = rows.join(ends, series).withColumn("square", F.when(is_inner, F.expr(deviation.sql)))
+    square = F.when(is_inner, F.expr(deviation.sql))
+    squares = splittable_join(rows, ends, series).withColumn("square", square)
     if has_samples:
         squares = squares.groupBy(*_SPAN, "position").agg(F.avg("square").alias("square"))
     return squares.select(*_SPAN, "position", F.sqrt("square").alias("error"))

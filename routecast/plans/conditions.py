@@ -10,6 +10,7 @@ from routecast.functions.numbers import zero_noise
 from routecast.functions.sun import with_sun_position
 from routecast.functions.wind import WIND_VECTOR, vector_bearing, wind_vector
 from routecast.operators.components import with_component
+from routecast.operators.joins import splittable_join
 from routecast.operators.ordering import ranked_axis
 from routecast.plans.grid import padded_sites, resample_current
 from routecast.schemas import (
@@ -28,7 +29,7 @@ def daily_insolation(current: DataFrame, routes: DataFrame) -> DataFrame:
     require_columns(routes, "routes", ROUTES, ["route_id", "time_zone"])
     hours = times.micros_between("valid_time", "period_end") * 2 / times.micros(times.HOUR)
     return (
-        current.join(routes.select("route_id", "time_zone"), "route_id")
+        splittable_join(current, routes.select("route_id", "time_zone"), ["route_id"])
         .withColumn("local_date", times.date_of("valid_time", F.col("time_zone")))
         .withColumn("hours", hours)
         .groupBy("route_id", "distance_km", "local_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routecast.functions.times import MINUTE, add_micros, floor_time, micros
 from routecast.operators.intervals import merge_intervals
+from routecast.operators.joins import repeat_for
 from routecast.operators.ordering import latest_per, one_per
 from routecast.plans.sites import sample_sites, with_site_names
 from routecast.schemas import RESPONSES, ROUTES, require_columns
@@ -132,7 +133,7 @@ def unanswered_requests(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     owed = manifest.select("route_id", "product", *request).distinct()
     return (
-        owed.join(responses.select(*batch).distinct(), ["route_id", "product"])
+        repeat_for(owed, responses.select(*batch), ["route_id", "product"])
         .join(logged, [*batch, *request], "left")
         .where("is_answered IS NOT TRUE")
         .selectExpr(

@@ -9,6 +9,7 @@ from routecast.cluster import broadcast_if_small, checkpoint, concurrently
 from routecast.functions.numbers import zero_noise
 from routecast.functions.times import DAY, add_micros, floor_time, micros
 from routecast.operators.intervals import interval_join
+from routecast.operators.joins import repeat_for
 from routecast.operators.ordering import latest_per, with_previous
 from routecast.plans.current import newest_by_distance
 from routecast.plans.grid import RESAMPLED, SCALARS, padded_sites, resample_current
@@ -115,7 +116,7 @@ def view_grids(
     sites = (
         padded_sites(routes, vertices, settings)
         .select("route_id", "distance_km", "position_km", "start_time", "end_time")
-        .join(seen.runs.select(*VIEW).distinct(), "route_id")
+        .transform(repeat_for, seen.runs.select(*VIEW), ["route_id"])
     )
     return seen, resample_current(current, sites, measures, settings, VIEW)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.cluster import broadcast_if_small, checkpoint, lookup_table
+from routecast.cluster import checkpoint, lookup_table
 from routecast.functions.geometry import GREAT_CIRCLE, PLANAR
 from routecast.functions.numbers import plain_decimal
+from routecast.operators.joins import counted_join, splittable_join
 from routecast.operators.nearest import nearest_along, nearest_anywhere, nearest_within
 from routecast.operators.proximity import with_cluster
 from routecast.plans.roads import usable_vertices
@@ -124,7 +125,7 @@ class Placement:
     sites, and the rows then only look their site up.
 
     Attributes:
-        placed_sites: the sites on the route, with their ``distance_km``.
+        placed_sites: the sites on the route, with their ``n_rows`` and ``distance_km``.
     """
 
     def __init__(
@@ -132,11 +133,11 @@ class Placement:
     ) -> None:
         self._history, self._vertices = history, vertices
         self._sites = snap(distinct_sites(history), vertices, settings)
-        self.placed_sites = self._sites.where("vertex_id IS NOT NULL").select(*SITE, "distance_km")
+        self.placed_sites = self._sites.where("vertex_id IS NOT NULL").drop("vertex_id", "gap_deg")
 
     def on_route(self) -> DataFrame:
         """The history's rows at sites on the route, with ``distance_km``."""
-        return self._history.join(broadcast_if_small(self.placed_sites), list(SITE))
+        return counted_join(self._history, self.placed_sites, SITE, "n_rows")
 
     def distances(self) -> DataFrame:
         """Each route's distinct values of ``distance_km``, without another pass over the rows."""
@@ -182,7 +183,7 @@ def _candidate_vertices(routes: DataFrame, vertices: DataFrame, count: str) -> D
     vertex = "struct(vertex_id, distance_km, latitude, longitude)"
     return (
         usable_vertices(vertices)
-        .join(routes.select("route_id", "length_km", count), "route_id")
+        .transform(splittable_join, routes.select("route_id", "length_km", count), ["route_id"])
         .withColumn("closest", F.expr(closest))
         .groupBy("route_id", "closest", F.expr(f"distance_km < {_target_km('closest', count)}"))
         .agg(

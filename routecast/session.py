@@ -5,10 +5,14 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     # Spark drops a checkpoint once nothing refers to it; a stream would otherwise pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Splitting a hot key is worth another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 has no statistics, so filters on time could skip nothing in stored tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Forecasts compress to about ten bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # A response body or road file can have a megabyte, and the default batch holds 4,096 of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A build generates more classes than the default cache holds. With room for them all, later
     # micro-batches and queries reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -42,14 +42,15 @@ class History(Table):
         super().__init__(spark, path, BY_ISSUE_HOUR, feed.schema)
         self.feed = feed
 
+    def folders_until(self, cutoff: datetime) -> set[str]:
+        """The folders that can hold no issue newer than ``cutoff``."""
+        moment = as_utc(cutoff).isoformat()
+        values = {folder: partition_value(folder) for folder in self.folders}
+        return {folder for folder, value in values.items() if value < moment[: len(value)]}
+
     def read_after(self, cutoff: datetime) -> DataFrame:
         """The issues newer than ``cutoff``, with NaN as null. Older partitions are not opened."""
-        moment = as_utc(cutoff).isoformat()
-        recent = [
-            folder
-            for folder, value in zip(self.folders, map(partition_value, self.folders))
-            if value >= moment[: len(value)]
-        ]
+        recent = sorted(set(self.folders) - self.folders_until(cutoff))
         return nan_as_null(issued_after(self.read(recent), cutoff), self.feed.fields)
 
     @staticmethod

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routecast.cluster import broadcast_if_small, checkpoint
 from routecast.functions.numbers import nan_as_null
 from routecast.jobs.build import check_grids
+from routecast.operators.joins import splittable_join
 from routecast.operators.ordering import latest_per
 from routecast.plans.current import current_on_route
 from routecast.plans.grid import CONTINUOUS, weather_grid
@@ -106,7 +107,7 @@ def refresh_grids(
             return
         received = History(inputs.spark, f"{store}/grid_sources", SOLAR)
         if received.batch_id < batch_id:
-            received.append(arrived, batch_id)
+            received.commit(received.stage(arrived), received.folders_until(cutoff), batch_id)
         if tables.snapshots.batch_id < batch_id:
             grids = _grids_of(refreshed, received.read_after(cutoff), inputs, settings)
             staged = tables.snapshots.stage(grids.withColumn("refresh_id", stamp))
@@ -153,7 +154,7 @@ def _grids_of(wanted: DataFrame, solar: DataFrame, inputs: Inputs, settings: Set
     """The grids of the ``wanted`` routes, with their settings and roads as they are now."""
     route_ids = broadcast_if_small(wanted.select("route_id"))
     solar, routes, vertices = (
-        rows.join(route_ids, "route_id", "left_semi")
+        splittable_join(rows, route_ids, ["route_id"])
         for rows in (solar, inputs.read("routes"), inputs.read("route_vertices"))
     )
     current = current_on_route(solar, vertices, SOLAR, settings)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from routecast.operators.intervals import interval_join, merge_intervals
+from routecast.operators.joins import repeat_for, splittable_join
 from routecast.operators.ordering import latest_per, with_position, with_previous
 from routecast.operators.reshaping import densify, lattice_shape, pivot_to_arrays
 from tests.builders import at
@@ -34,6 +35,14 @@ def test_neighbours_and_positions_reach_across_blocks(spark):
     ]
 
 
+def test_joins_for_hot_keys_give_what_plain_joins_give(spark):
+    items = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, a string")
+    occasions = spark.range(40).selectExpr("int(id % 2) AS key", "id DIV 4 AS occasion")
+    plain = items.join(occasions.distinct(), "key")
+    assert tuples(repeat_for(items, occasions, ["key"], salts=3)) == tuples(plain) != []
+    assert tuples(splittable_join(items, occasions.distinct(), ["key"])) == tuples(plain)
+
+
 def test_intervals_meet_exactly_the_events_inside_them(spark):
     minutes, spans = range(-20, 40, 3), [(-20, -20), (-11, 10), (2, 3), (0, 100)]
     events = spark.createDataFrame([(1, at(when)) for when in minutes], "key int, time timestamp")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from routecast import Inputs
 from routecast.cluster import broadcast_if_small, checkpoint, new_folder, shared_folder
+from routecast.operators.joins import counted_join
 from routecast.operators.resampling import resample
 from routecast.plans import revisions
+from routecast.plans.conditions import daily_insolation
 from routecast.plans.fetching import settle_requests
 from routecast.queries import current, grids, grids_sql, histories
 from routecast.settings import DEFAULTS
@@ -69,6 +71,37 @@ def test_current_forecast_shuffles_once_and_only_the_newest_rows(spark, small_sa
     assert "air_temp" not in explained and "Python" not in explained
 
 
+@pytest.mark.parametrize("n_copies", [0, 8000])
+def test_copies_of_one_row_stay_spread_through_a_shuffled_join(spark, n_copies):
+    rows = spark.range(-n_copies, 4000, numPartitions=12).selectExpr("greatest(id, 0L) AS key")
+    details = checkpoint(rows.groupBy("key").count().where("key <> 5").selectExpr("*", "-key AS a"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        joined = counted_join(rows, details, ["key"], "count").where("a = -key")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_copies + 3999 and max(sizes) <= 1000
+
+
+def test_a_hot_route_is_split_when_the_routes_cannot_be_broadcast(spark, plan):
+    cells = spark.range(20_000).selectExpr(
+        "if(id % 3 = 0, id % 50, 1L) AS route_id",
+        *(f"double(id) AS {name}" for name in ("distance_km", "dni", "dhi")),
+        *(f"timestamp_seconds(id) AS {name}" for name in ("valid_time", "period_end")),
+    )
+    routes = table(spark, "routes", [{"route_id": number} for number in range(50)])
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        totals = daily_insolation(cells.repartition(4), routes)
+        assert len(totals.collect()) == 20_000
+        assert "skew=true" in plan(totals)
+
+
 def test_lookback_reaches_the_scan(spark, small_sample, plan):
     recent = Inputs(spark, small_sample).recent(SOLAR, DEFAULTS.cutoff(CLOCK))
     assert re.search(r"PushedFilters: .*GreaterThan\(prediction_date", plan(recent))
