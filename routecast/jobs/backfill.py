@@ -2,28 +2,43 @@
 
 import logging
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from routecast.plans.grid import CONTINUOUS
 from routecast.plans.runs import distinct_runs, run_grids
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.inputs import Inputs
-from routecast.sources.partitions import by_snapshot
+from routecast.sources.partitions import by_hash
 from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_BY_RUN = by_snapshot("run_id")
+# Each snapshot is a stretch of its own within sorted files. A folder for every run would mean
+# millions of small files, which take several times as long to write as their grids to compute.
+_BY_RUN = by_hash("run_bucket", "run_id", buckets=32)
+
+
+def snapshot_table(spark: SparkSession, store: str) -> Table:
+    """The snapshots of all runs, each under its ``run_id``."""
+    return Table(spark, f"{store}/run_grids", _BY_RUN, continuous=CONTINUOUS)
 
 
 def backfill_runs(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Table:
     """Store a grid snapshot for every run that has none, from the issues known at its clock.
 
-    Snapshots are never rewritten. A run that saw no usable forecast gets none.
+    A snapshot appears whole and is never rewritten. A run that saw no usable forecast gets none.
     """
-    snapshots = Table(inputs.spark, f"{store}/run_grids", _BY_RUN, continuous=CONTINUOUS)
-    runs = distinct_runs(inputs.build_runs)
-    if n_done := len(snapshots.folders):
-        runs = runs.join(snapshots.read().select("run_id").distinct(), "run_id", "left_anti")
+    snapshots = snapshot_table(inputs.spark, store)
+    missing = snapshots.unseen(distinct_runs(inputs.build_runs), ["run_id"])
     solar, vertices = inputs.solar_history, inputs.route_vertices
-    snapshots.append(run_grids(runs, solar, inputs.routes, vertices, settings))
-    log.info("Added %d snapshots to %s", len(snapshots.folders) - n_done, snapshots.path)
+    snapshots.append(run_grids(missing, solar, inputs.routes, vertices, settings))
+    log.info("The snapshots in %s are up to date", snapshots.path)
     return snapshots
+
+
+def read_snapshot(spark: SparkSession, store: str, run_id: int) -> DataFrame:
+    """The stored grid of one run. Only the files of its bucket are opened."""
+    snapshots = snapshot_table(spark, store)
+    run = spark.range(run_id, run_id + 1).toDF("run_id")
+    return snapshots.read(snapshots.folders_for(run)).where(F.col("run_id") == run_id)

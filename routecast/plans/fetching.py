@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.functions.times import MINUTE, add_micros, floor_time, micros
+from routecast.functions.times import MINUTE, add_micros, floor_time, micros, parse_iso_instant
 from routecast.operators.intervals import merge_intervals
 from routecast.operators.joins import repeat_for
 from routecast.operators.ordering import latest_per, one_per
 from routecast.plans.sites import sample_sites, with_site_names
 from routecast.schemas import RESPONSES, ROUTES, require_columns
-from routecast.sources.feeds import Feed, explode_records, record_time, with_records
+from routecast.sources.feeds import Feed, explode_records, with_records
 
 MAX_ATTEMPTS = 3
 STATUS_OK = 200
@@ -151,9 +151,9 @@ def audit_bodies(responses: DataFrame) -> DataFrame:
     require_columns(responses, "responses", RESPONSES, [*identity, "status", "body"])
     successes = responses.where(f"status = {STATUS_OK}").select(*identity, "body")
     return (
-        with_records(one_per(successes, ["response_id"]))
+        with_records(one_per(successes, ["response_id"]), "period_end: string")
         .withColumn("records", F.expr("coalesce(records, array())"))
-        .withColumn("times", F.array_compact(F.transform("records", record_time)))
+        .withColumn("times", F.array_compact(F.transform("records.period_end", parse_iso_instant)))
         .selectExpr(
             *identity,
             "verdict",

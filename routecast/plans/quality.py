@@ -134,9 +134,9 @@ def screen_values(solar: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the distinct rows into plausible ones, and impossible ones with their ``faults``."""
     require_columns(solar, SOLAR.history, SOLAR.schema, SOLAR.measures)
     identity = storing_order(solar)
-    judged = solar.withColumn("faults", names_where(FAULTS))
-    plausible, impossible = judged.where("faults = ''").drop("faults"), judged.where("faults <> ''")
-    return one_per(plausible, identity), one_per(impossible, identity)
+    has_fault = F.expr(" OR ".join(FAULTS.values())).eqNullSafe(True)
+    impossible = one_per(solar.where(has_fault), identity).withColumn("faults", names_where(FAULTS))
+    return one_per(solar.where(~has_fault), identity), impossible
 
 
 def sun_angle_gaps(solar: DataFrame) -> DataFrame:

@@ -76,71 +76,72 @@ FEEDS = (SOLAR, MET)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_records(responses: DataFrame) -> DataFrame:
-    """Add ``records``, the JSON text of each record in ``body``, and a ``verdict`` on the body.
+def with_records(responses: DataFrame, fields: str) -> DataFrame:
+    """Add the ``records`` in ``body``, with the declared ``fields``, and a ``verdict`` on the body.
 
-    The verdict is ``no_body``, ``bad_json``, ``no_records`` or ``ok``. Spark stops reading after
-    the first JSON value, so the body is parsed inside an array with a marker behind it: the marker
-    turns up in second place only if the body is one whole value with nothing after it.
+    The verdict is ``no_body``, ``bad_json``, ``no_records`` or ``ok``. A field of the wrong type is
+    null and spoils nothing else.
     """
-    parts = _parse_marked('{"_end": true}', "struct<records: array<string>, _end: boolean>")
-    is_json = F.slice(_parse_marked('"_end"', "string"), 2, 2) == F.array(F.lit("_end"))
+
+    def records_as(element: str) -> Column:
+        return F.from_json("body", f"records array<{element}>", _STRICT_JSON)["records"]
+
+    # An entry that is no object defeats the single pass. Its body is then read entry by entry.
+    record = f"struct<{fields}>"
+    records = F.coalesce(
+        records_as(record),
+        F.transform(records_as("string"), lambda text: F.from_json(text, record, _STRICT_JSON)),
+    )
     verdict = (
-        F.when(F.expr("array_size(records) > 0"), "ok")
-        .when(F.expr(r"body IS NULL OR body NOT RLIKE r'(?U)\S'"), "no_body")
-        .when(is_json, "no_records")
+        F.when(F.array_size("records") > 0, "ok")
+        .when(F.col("body").isNull() | ~F.col("body").rlike(r"(?U)\S"), "no_body")
+        .when(_is_one_value("string", '"_end"', F.lit("_end")), "no_records")
         .otherwise("bad_json")
     )
-    whole = "array_size(_parts) = 2 AND get(_parts, 1)._end"
-    return (
-        responses.withColumn("_parts", parts)
-        .selectExpr(*responses.columns, f"if({whole}, _parts[0].records, NULL) AS records")
-        .withColumn("verdict", verdict)
-    )
-
-
-def record_time(record: Column) -> Column:
-    """The ``period_end`` in a record's JSON text; null if it is absent or unreadable."""
-    return parse_iso_instant(F.from_json(record, "period_end string", _STRICT_JSON)["period_end"])
+    is_object = _is_one_value("struct<_end: int>", '{"_end": 1}', F.struct(F.lit(1).alias("_end")))
+    parsed = responses.withColumn("records", F.when(is_object, records))
+    return parsed.withColumn("verdict", verdict)
 
 
 def explode_records(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per record, with ``record_no``, ``period_end`` and the measures' stored names.
 
     A measure that is absent or not a number is null. An unusable body gives a single row, which
-    like a record without a readable time has a ``fault`` and the offending text in ``content``.
+    like a record without a readable time has a ``fault`` and the offending JSON in ``content``.
     """
     kept = [name for name in responses.columns if name != "body"]
     measures = ", ".join(f"{field}: double" for field in feed.fields.values())
     holder = "_record"
     if feed.wrapper:
         measures, holder = f"`{feed.wrapper}`: struct<{measures}>", f"_record.`{feed.wrapper}`"
-    layout = f"struct<period_end: string, {measures}>"
     values = [
         finite_or_null(f"{holder}.{field}").alias(name) for name, field in feed.fields.items()
     ]
+    is_unusable = F.col("period_end").isNull()
     return (
-        with_records(responses)
-        .selectExpr(
-            *kept,
-            "nullif(verdict, 'ok') AS _fault",
-            "if(verdict = 'ok', NULL, body) AS _body",
-            "records",
-        )
-        .selectExpr("*", "posexplode_outer(records) AS (record_no, _text)")
-        .withColumn("_record", F.from_json("_text", layout, _STRICT_JSON))
+        with_records(responses, f"period_end: string, {measures}")
+        .withColumn("_fault", F.nullif("verdict", F.lit("ok")))
+        .selectExpr(*kept, "_fault", "if(_fault IS NULL, NULL, body) AS _body", "records")
+        .select("*", F.posexplode_outer("records").alias("record_no", "_record"))
         .withColumn("period_end", parse_iso_instant(F.col("_record.period_end")))
         .select(
             *kept,
             "record_no",
             "period_end",
             *values,
-            F.expr("if(period_end IS NULL, coalesce(_fault, 'bad_time'), NULL) AS fault"),
-            F.expr("if(period_end IS NULL, coalesce(_body, _text), NULL) AS content"),
+            F.when(is_unusable, F.coalesce("_fault", F.lit("bad_time"))).alias("fault"),
+            F.when(is_unusable, F.coalesce("_body", F.to_json("_record"))).alias("content"),
         )
     )
 
 
-def _parse_marked(marker: str, element: str) -> Column:
-    marked = F.concat(F.lit('{"parts": ['), "body", F.lit(f", {marker}]}}"))
-    return F.from_json(marked, f"parts array<{element}>", _STRICT_JSON)["parts"]
+def _is_one_value(kind: str, marker_text: str, marker: Column) -> Column:
+    """Whether all of ``body`` is one valid JSON value that can be read as ``kind``.
+
+    Spark ignores text behind the first value, and reads on after some errors in declared fields.
+    So the body is skimmed on its own, in an array with a marker behind it: the marker turns up in
+    second and last place only if nothing was amiss before it.
+    """
+    marked = F.concat(F.lit('{"parts": ['), "body", F.lit(f", {marker_text}]}}"))
+    parts = F.from_json(marked, f"parts array<{kind}>", _STRICT_JSON)["parts"]
+    return F.slice(parts, 2, 2) == F.array(marker)

@@ -10,7 +10,7 @@ from routecast.functions.numbers import nan_as_null
 from routecast.functions.times import as_utc
 from routecast.schemas import BANDS, SchemaError
 from routecast.sources.feeds import Feed
-from routecast.sources.partitions import BY_ISSUE_DAY, BY_ISSUE_HOUR, partition_value
+from routecast.sources.partitions import BY_ISSUE_DAY, BY_ISSUE_HOUR, HOUR_DIGITS, partition_value
 from routecast.sources.table import Table
 
 # Imported rows have only ingest_seq and ingested rows only the others. Nulls rank lowest, so an
@@ -44,7 +44,7 @@ class History(Table):
 
     def folders_until(self, cutoff: datetime) -> set[str]:
         """The folders that can hold no issue newer than ``cutoff``."""
-        moment = as_utc(cutoff).isoformat()
+        moment = as_utc(cutoff).strftime(HOUR_DIGITS)
         values = {folder: partition_value(folder) for folder in self.folders}
         return {folder for folder, value in values.items() if value < moment[: len(value)]}
 

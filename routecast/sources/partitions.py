@@ -6,7 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.functions.times import utc_text
+from routecast.functions.times import date_of
+
+# How an hourly partition's value reads. A day's value is the start of those of its hours.
+HOUR_DIGITS = "%Y%m%d%H"
 
 
 class Partitioning(NamedTuple):
@@ -14,17 +17,18 @@ class Partitioning(NamedTuple):
 
     Attributes:
         name: what the folders are called, as in ``<name>=<value>``.
-        value: makes the expression for a row's value, which is text. A folder also covers every
-            value that starts with its own, as a day does its hours.
+        value: makes the expression for a row's value, a whole number. A folder also covers every
+            value whose digits start with its own, as a day does its hours.
         shares: into how many groups of routes a partition is dealt for writing, so that a few large
             partitions still occupy many tasks.
-        arrives_grouped: whether each partition's rows come from few tasks anyway, so that they need
-            no shuffle before they are written.
+        order: the columns that files are sorted by, so that a filter on them skips most rows.
+        arrives_grouped: whether the rows are well distributed as they are and need no shuffle.
     """
 
     name: str
     value: Callable[[], Column]
     shares: int = 1
+    order: tuple[str, ...] = ()
     arrives_grouped: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -35,38 +39,43 @@ class Partitioning(NamedTuple):
         share = F.pmod(F.xxhash64("route_id"), F.lit(self.shares)) if self.shares > 1 else F.lit(0)
         # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
         balanced = labelled.withColumn("_share", share).hint("rebalance", self.name, "_share")
-        return balanced.drop("_share")
+        return balanced.drop("_share").sortWithinPartitions(self.name, *self.order)
 
 
-def by_hour(name: str, instant: str) -> Partitioning:
-    """One partition for each UTC hour of a timestamp column."""
-    return Partitioning(name, lambda: utc_text(instant, len("2026-11-01T01")))
+def by_hour(name: str, instant: str, shares: int = 1) -> Partitioning:
+    """One partition for each UTC hour of a timestamp column, such as 2026110109."""
 
+    def digits() -> Column:
+        hour = F.pmod(F.floor(F.unix_seconds(instant) / 3600), F.lit(24))
+        return _day_digits(instant) * 100 + hour
 
-def by_day(name: str, instant: str, shares: int = 1) -> Partitioning:
-    """One partition for each UTC date of a timestamp column."""
-    return Partitioning(name, lambda: utc_text(instant, len("2026-11-01")), shares)
+    return Partitioning(name, digits, shares)
 
 
-def by_route(buckets: int) -> Partitioning:
-    """A fixed number of partitions, each with whole routes."""
-    digits = f"%0{len(str(buckets))}d"
-    return Partitioning(
-        "route_bucket", lambda: F.format_string(digits, F.pmod(F.hash("route_id"), F.lit(buckets)))
-    )
+def by_day(name: str, instant: str, shares: int = 1) -> Partitioning:
+    """One partition for each UTC date of a timestamp column, such as 20261101."""
+    return Partitioning(name, lambda: _day_digits(instant), shares)
 
 
-def by_snapshot(identifier: str) -> Partitioning:
-    """One partition for each build, whose grids are written by the tasks that compute them."""
-    return Partitioning("snapshot", lambda: F.col(identifier).cast("string"), arrives_grouped=True)
+def by_hash(name: str, key: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, each with all rows of its keys and sorted by them."""
+    # Counting from a power of ten gives every bucket as many digits, so that none covers another.
+    first = 10 ** len(str(buckets))
+    return Partitioning(name, lambda: F.pmod(F.xxhash64(key), F.lit(buckets)) + first, order=(key,))
 
 
 def partition_value(folder: str) -> str:
-    """The partition value in a folder's name; empty for a folder that may hold any row."""
+    """The digits in a folder's name; none for a folder that may hold any row."""
     return folder.rpartition("/")[2].partition("=")[2]
 
 
-BY_ISSUE_HOUR = by_hour("issue_hour", "prediction_date")
+def _day_digits(instant: str) -> Column:
+    """A date as a number, which is far cheaper to make and to sort than text."""
+    date = date_of(instant)
+    return (F.year(date).cast("bigint") * 100 + F.month(date)) * 100 + F.day(date)
+
+
+BY_ISSUE_HOUR = by_hour("issue_hour", "prediction_date", shares=4)
 BY_ISSUE_DAY = by_day("issue_day", "prediction_date", shares=32)
 BY_PERIOD_DAY = by_day("period_day", "period_end", shares=4)
-BY_ROUTE_BUCKET = by_route(buckets=16)
+BY_ROUTE_BUCKET = by_hash("route_bucket", "route_id", buckets=16)

@@ -74,7 +74,8 @@ class Table:
             return list(self.folders)
         # One short value per partition comes back, whatever the number of rows.
         partitions = rows.select(self.partitioning.value()).distinct().collect()
-        covering = {value[:length] for (value,) in partitions for length in range(len(value) + 1)}
+        values = [str(value) for (value,) in partitions]
+        covering = {value[:length] for value in values for length in range(len(value) + 1)}
         return [folder for folder in self.folders if partition_value(folder) in covering]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,11 +22,11 @@ from routecast.settings import DEFAULTS, Settings
 from routecast.sources.feeds import MET, SOLAR
 from routecast.sources.history import History, issued_after, recency
 from routecast.sources.inputs import Inputs
-from routecast.sources.partitions import BY_PERIOD_DAY, by_snapshot, partition_value
+from routecast.sources.partitions import BY_PERIOD_DAY, Partitioning, partition_value
 from routecast.sources.table import Table
 from routecast.streaming.batches import CATCH_UP, Pace, start
 
-_BY_REFRESH = by_snapshot("refresh_id")
+_BY_REFRESH = Partitioning("snapshot", lambda: F.col("refresh_id"), arrives_grouped=True)
 
 
 class GridTables(NamedTuple):

@@ -56,4 +56,4 @@ def test_a_history_is_imported_compacted_and_expired(spark, tmp_path, store):
     assert tuples(history.read(), "dni", "n_merged") == [(3, 2)]
     # Expiry left nothing of the older day, so it also wrote a folder without any partition.
     unused = sorted(map(partition_value, maintenance.list_unused(spark, store)))
-    assert unused == ["", "2026-10-31", "2026-10-31T19", "2026-11-01T00"]
+    assert unused == ["", "20261031", "2026103119", "2026110100"]

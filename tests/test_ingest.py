@@ -1,6 +1,9 @@
 """Ingesting responses and road files: what is kept, what is reported, and restarts."""
 
+import json
 import logging
+import random
+from contextlib import suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -122,6 +125,28 @@ def test_only_wholly_valid_json_counts(spark):
     assert dict(zip(verdicts, found)) == verdicts
 
 
+def test_randomly_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    rng = random.Random(9)
+    whole = body(record(1.5, note="a b"), record("n/a", more={"a": [1]}), record(None), record(4))
+    texts = []
+    for _ in range(3000):
+        start = rng.randrange(len(whole))
+        insertion = rng.choice(["", "", *'{}[],:"\\ 0-.ex\n', "null", "[1],", "7,"])
+        texts.append(whole[:start] + insertion + whole[start + rng.choice([0, 1, 1, 2, 9]) :])
+
+    expected = []
+    for number, text in enumerate(texts, 1):
+        with suppress(ValueError, LookupError, TypeError):
+            entries = json.loads(text)["records"] + []
+            values = [entry.get("dni") if isinstance(entry, dict) else None for entry in entries]
+            expected += [
+                (number, place, value if type(value) in (int, float) else None)
+                for place, value in enumerate(values)
+            ]
+    rows = issue_records(table(spark, "responses", [{"body": text} for text in texts]), SOLAR)
+    assert tuples(rows.dropna(subset="record_no"), "response_id", "record_no", "dni") == expected
+
+
 def test_a_bad_measure_spoils_nothing_else(spark):
     oddities = ["n/a", "", "NaN", True, [1], {"a": [2]}, None]
     values = [{"temperature": odd, "windSpeed": 2} for odd in oddities] + ["gone", [1]]

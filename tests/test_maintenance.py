@@ -6,7 +6,7 @@ import pytest
 
 from routecast import Inputs
 from routecast.jobs import maintenance
-from routecast.jobs.backfill import backfill_runs
+from routecast.jobs.backfill import backfill_runs, read_snapshot
 from routecast.jobs.ingest import import_history, ingest_feed
 from routecast.plans.current import current_on_route
 from routecast.plans.sketches import history_profile
@@ -69,7 +69,7 @@ def test_expiry_rewrites_only_partitions_with_overtaken_rows(spark, store):
     maintenance.expire_superseded(history, CLOCK)
     assert tuples(history.read(), "prediction_date") == [(at(t),) for t in (-900, -59, 0, 200)]
     replaced = sorted(map(partition_value, before - set(history.folders)))
-    assert replaced == ["2026-10-31T19", "2026-10-31T23"]
+    assert replaced == ["2026103119", "2026103123"]
     version = history.version
     maintenance.expire_superseded(history, CLOCK)
     assert history.version == version
@@ -111,3 +111,5 @@ def test_backfill_adds_only_the_missing_runs(spark, tmp_path, store):
     assert first in snapshots.folders and len(snapshots.folders) == 3
     sizes = snapshots.read().groupBy("run_id", "dni").count()
     assert tuples(sizes) == [(1, 0, 5), (2, 100, 5), (4, 100, 5)]
+    second = read_snapshot(spark, store, 2)
+    assert tuples(second, "run_id", "dni") == [(2, 100)] * 5 and len(second.inputFiles()) == 1
