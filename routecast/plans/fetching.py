@@ -64,10 +64,10 @@ def settle_requests(responses: DataFrame) -> DataFrame:
     needed = ["request_id", "response_id", "attempt", "status"]
     require_columns(responses, "responses", RESPONSES, needed)
     counted = responses.where(F.col("attempt") <= MAX_ATTEMPTS)
-    judged = counted.withColumn("succeeded", F.col("status").eqNullSafe(STATUS_OK))
+    marked = counted.withColumn("succeeded", F.col("status").eqNullSafe(STATUS_OK))
     # Inverting the bits reverses an order, so the first success and the last error rank highest.
     turns = [F.expr(f"if(succeeded, ~{name}, {name})") for name in ("attempt", "response_id")]
-    return latest_per(judged, ["request_id"], ["succeeded", *turns])
+    return latest_per(marked, ["request_id"], ["succeeded", *turns])
 
 
 def with_refusal_counts(settled: DataFrame, responses: DataFrame) -> DataFrame:

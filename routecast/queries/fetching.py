@@ -41,7 +41,7 @@ def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_body_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the body of every successful response and count its bad records."""
+    """Classify the body of every successful response and count its bad records."""
     return fetching.audit_bodies(Inputs(spark, folder).responses)
 
 
