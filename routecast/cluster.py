@@ -49,25 +49,29 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(checkpoint, rows) for rows in tables))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, worth_bytes: int = 0) -> bool:
     """Whether the exact size of stored or checkpointed rows is within the session's threshold.
 
+    ``worth_bytes`` raises the threshold for a join whose other side is very costly to shuffle,
+    unless the session has switched broadcasts off.
+
     Raises:
         TypeError: if a column has no fixed width, since the count would then not bound the size.
     """
     if unbounded := [name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES]:
         raise TypeError(f"Cannot bound the size of {', '.join(unbounded)}")
     row_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
-    return rows.count() * row_bytes <= _broadcast_threshold(rows.sparkSession)
+    threshold = _broadcast_threshold(rows.sparkSession)
+    return threshold >= 0 and rows.count() * row_bytes <= max(threshold, worth_bytes)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, worth_bytes: int = 0) -> DataFrame:
     """Mark stored or checkpointed rows for a broadcast join if ``fits_broadcast`` allows it.
 
     Knowing the size beforehand spares the other side a shuffle that adaptive execution would have
     started already. Larger tables get a sort-merge join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows, worth_bytes) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -88,12 +88,12 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers[order] = np.cumsum(is_new) - 1
     graphs, members = graphs[is_new], ends[is_new]
 
-    roots = members[_lowest_connected(len(members), *np.split(numbers, 2))]
+    roots = members[lowest_connected(len(members), *np.split(numbers, 2))]
     moved = roots != members
     yield pa.record_batch({"graph": graphs[moved], "member": members[moved], "root": roots[moved]})
 
 
-def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hook the higher end of every edge onto the lower and follow the hooks, until all agree."""
     root = np.arange(n_nodes)
     while len(left):

@@ -32,14 +32,16 @@ def counted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], count
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(shuffled, keys))
 
 
-def splittable_join(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+def splittable_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add each key's one row of ``details`` to its many rows, ahead of a grouping by that key.
 
     Adaptive execution splits a hot key only if nothing afterwards relies on the join's
     partitioning. Joining on a hash of the key as well ensures that nothing does.
     """
     left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, details))
-    return left.join(right, ["_hash", *keys]).drop("_hash")
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def repeat_for(
