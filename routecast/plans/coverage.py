@@ -7,7 +7,7 @@ from routecast.cluster import broadcast_if_small, checkpoint, lookup_table
 from routecast.operators.ordering import ranked_axis
 from routecast.operators.thinning import ROWS_PER_TASK, off_interpolation, thin
 from routecast.plans.sites import grid_sites
-from routecast.schemas import GRID_CELL, ROUTE_CELL, SOLAR_MEASURES
+from routecast.schemas import GRID_CELL, SOLAR_MEASURES
 
 IRRADIANCE_TOLERANCE_W_M2 = 50.0
 
@@ -73,32 +73,37 @@ def complete_times(current: DataFrame, distances: DataFrame) -> DataFrame:
 
 
 def blocking_sites(current: DataFrame, distances: DataFrame) -> DataFrame:
-    """Per source distance, the periods that it lacks direct irradiance for, and what that costs.
+    """Per source distance and measure, the times that it lacks a value for, and what that costs.
 
-    A grid discards a period unless every distance has a value. ``n_blocked_alone`` counts the
-    periods lost through this distance only, which dropping or refetching its site would win back.
+    A grid discards a measure at a time unless every distance has it. ``n_blocked_alone`` counts the
+    times lost through this distance only, which dropping or refetching its site would win back.
     """
     ranks = lookup_table(ranked_axis(distances, ["route_id"], "distance_km"))
-    cells = checkpoint(current.select(*ROUTE_CELL, "dni").join(ranks, _SERIES))
+    has_value = (F.expr(f"bool_or({name} IS NOT NULL) AS {name}") for name in SOLAR_MEASURES)
+    cells = checkpoint(current.groupBy(*GRID_CELL).agg(*has_value).join(ranks, _SERIES)).unpivot(
+        [*ranks.columns, "valid_time"], list(SOLAR_MEASURES), "measure", "has_value"
+    )
     # With one distance lacking, its rank is what the ranks of the others leave of their full sum.
     full_sum = "bigint(distance_km_count) * (distance_km_count - 1) DIV 2"
-    blocker = f"{full_sum} - sum(if(dni IS NULL, 0, distance_km_rank))"
+    blocker = f"{full_sum} - sum(if(has_value, distance_km_rank, 0))"
+    lacks_one = "count_if(has_value) = distance_km_count - 1"
     blocked = (
-        cells.groupBy("route_id", "period_end", "distance_km_count")
-        .agg(F.expr(f"if(count(dni) = distance_km_count - 1, {blocker}, NULL) AS distance_km_rank"))
-        .groupBy("route_id", "distance_km_rank")
+        cells.groupBy("route_id", "measure", "valid_time", "distance_km_count")
+        .agg(F.expr(f"if({lacks_one}, {blocker}, NULL) AS distance_km_rank"))
+        .groupBy("route_id", "measure", "distance_km_rank")
         .agg(F.count("*").alias("n_blocked"))
     )
-    periods = blocked.groupBy("route_id").agg(F.sum("n_blocked").alias("n_periods"))
+    times = blocked.groupBy("route_id", "measure").agg(F.sum("n_blocked").alias("n_times"))
     return (
-        cells.groupBy(*_SERIES, "distance_km_rank")
-        .agg(F.count("dni").alias("n_values"))
-        .join(periods, "route_id")
-        .join(blocked, ["route_id", "distance_km_rank"], "left")
+        cells.groupBy(*_SERIES, "distance_km_rank", "measure")
+        .agg(F.count_if("has_value").alias("n_values"))
+        .join(times, ["route_id", "measure"])
+        .join(blocked, ["route_id", "measure", "distance_km_rank"], "left")
         .selectExpr(
             *_SERIES,
-            "n_periods",
-            "n_periods - n_values AS n_lacking",
+            "measure",
+            "n_times",
+            "n_times - n_values AS n_lacking",
             "coalesce(n_blocked, 0) AS n_blocked_alone",
         )
     )

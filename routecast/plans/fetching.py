@@ -24,7 +24,7 @@ HEALTH_WINDOW = timedelta(minutes=5)
 EPISODE_PAUSE = timedelta(minutes=2)
 
 # A refusal names the wait in its error text. A retry is due this much after that wait is over.
-WAIT_PATTERN = r"\b(\d{1,6}) seconds?"
+WAIT_PATTERN = r"(?<![\d.])(\d{1,6}(?:\.\d+)?) seconds?"
 RETRY_MARGIN = timedelta(seconds=1)
 
 IS_ANSWER = f"status <=> {STATUS_OK} AND attempt <= {MAX_ATTEMPTS}"
@@ -83,20 +83,22 @@ def with_refusal_counts(settled: DataFrame, responses: DataFrame) -> DataFrame:
 def retry_waits(responses: DataFrame) -> DataFrame:
     """For each refusal, the wait that it asked for and what the fetch job did next.
 
-    ``outcome`` is ``out_of_attempts``, ``not_retried``, ``too_early`` if the next attempt had ended
-    before ``retry_due_at``, and otherwise ``waited``.
+    ``outcome`` is ``out_of_attempts``, ``not_retried``, ``unknown_wait`` if the refusal names no
+    wait, ``too_early`` if the next attempt had ended before ``retry_due_at``, and else ``waited``.
     """
     columns = ["response_id", "request_id", *_FETCH_JOB, "attempt", "received_at"]
     require_columns(responses, "responses", RESPONSES, [*columns, "status", "error_text"])
-    wait = F.regexp_extract("error_text", WAIT_PATTERN, 1).try_cast("bigint").alias("wait_seconds")
+    wait = F.regexp_extract("error_text", WAIT_PATTERN, 1).try_cast("double").alias("wait_seconds")
     refusals = responses.where(F.col("status") == STATUS_RATE_LIMITED).select(*columns, wait)
     retries = responses.groupBy("request_id", (F.col("attempt") - 1).alias("attempt")).agg(
         F.min("received_at").alias("retry_ended_at")
     )
-    pause = F.col("wait_seconds") * micros(timedelta(seconds=1)) + micros(RETRY_MARGIN)
+    wait_micros = F.round(F.col("wait_seconds") * micros(timedelta(seconds=1))).cast("bigint")
+    pause = wait_micros + micros(RETRY_MARGIN)
     outcome = (
         F.when(F.col("attempt") >= MAX_ATTEMPTS, "out_of_attempts")
         .when(F.col("retry_ended_at").isNull(), "not_retried")
+        .when(F.col("wait_seconds").isNull(), "unknown_wait")
         .when(F.col("retry_ended_at") < F.col("retry_due_at"), "too_early")
         .otherwise("waited")
     )

@@ -84,7 +84,11 @@ def weather_grid(
 ) -> DataFrame:
     """The full grid of every route: all measures, the sun's position and the local race clock."""
     sites = padded_sites(routes, vertices, settings)
-    cells = resample_current(current, sites, settings=settings, knots=knots)
+    return as_weather_grid(resample_current(current, sites, settings=settings, knots=knots))
+
+
+def as_weather_grid(cells: DataFrame) -> DataFrame:
+    """Complete cells resampled onto ``padded_sites`` with the sun's position and the race clock."""
     return with_race_clock(with_sun_position(cells, "valid_time")).select(*WEATHER_GRID)
 
 
@@ -110,7 +114,8 @@ def held_cells(
     """Per route and measure, how much of the grid only repeats an edge value or stays empty.
 
     A cell is interpolated if it lies between the outermost source distances and between the first
-    and last complete time, which ``coverage.complete_times`` gives. Every other cell is held.
+    and last complete time, which ``coverage.complete_times`` gives. Every other cell is held,
+    unless the measure has no complete time at all: then there is no value to hold and it is empty.
     """
     span = complete.select("route_id", "min_km", "max_km").distinct()
     across = (
@@ -134,13 +139,15 @@ def held_cells(
         complete.join(across, "route_id")
         .withColumn("n_cells", F.col("n_sites") * (last_step + 1))
         .withColumn("n_inside", F.col("n_sites_inside") * F.greatest(n_steps_inside, F.lit(0)))
+        .withColumn("n_empty", F.expr("if(n_complete = 0, n_cells, 0)"))
         .where("n_cells > 0")
         .selectExpr(
             "route_id",
             "measure",
             "n_cells",
-            "n_cells - n_inside AS n_held",
-            "(n_cells - n_inside) / n_cells AS held_share",
+            "n_empty",
+            "n_cells - n_empty - n_inside AS n_held",
+            "(n_cells - n_empty - n_inside) / n_cells AS held_share",
         )
     )
 

@@ -26,7 +26,9 @@ from routecast.schemas import ROUTE_CELL, SITE_CELL
 
 CLEAR_SKY_DNI = 1000.0
 BAND_QUANTILES = (0.1, 0.9)
-MIN_ROWS_PER_BAND = 300
+
+# A class with this many rows trusts its own bands as much as those of the class above it.
+PRIOR_ROWS = 100
 
 REGIME_MEASURES = ("dni", "dhi", "air_temp", "wind_speed")
 
@@ -48,11 +50,14 @@ def corrected_direct_sun(solar: DataFrame, trained_until: datetime) -> DataFrame
     return later.select(*_FORECAST, corrected.alias("corrected_dni"))
 
 
-def direct_sun_bands(solar: DataFrame, trained_until: datetime) -> DataFrame:
+def direct_sun_bands(
+    solar: DataFrame, trained_until: datetime, prior_rows: float = PRIOR_ROWS
+) -> DataFrame:
     """Daytime direct irradiance forecasts with 10 and 90 percent bands learned from past errors.
 
     The bands are quantiles of estimate over forecast among forecasts of like brightness and lead
-    time. A class with few rows borrows from its brightness, or else from all forecasts.
+    time. Each class is drawn towards its brightness, and that towards all forecasts, as if by
+    ``prior_rows`` further rows.
     """
     classes = {name: F.expr(sql) for name, sql in _BAND_CLASSES.items()}
     training, later = _daytime_forecasts(solar, trained_until)
@@ -61,14 +66,15 @@ def direct_sun_bands(solar: DataFrame, trained_until: datetime) -> DataFrame:
         training.withColumns(classes)
         .rollup(*classes)
         .agg(ratios.alias("ratios"), F.count("*").alias("n"), F.grouping_id().alias("pooling"))
-        .where(f"n >= {MIN_ROWS_PER_BAND} OR brightness IS NULL")
         .collect()
     )
-    factors = F.lit([1.0, 1.0])
+    factors, blended = F.lit([1.0, 1.0]), {}
     for fit in sorted(fitted, key=lambda row: row.pooling, reverse=True):
-        tests = [f"{name} = {fit[name]}" for name in classes if fit[name] is not None]
+        tests = tuple(f"{name} = {fit[name]}" for name in classes if fit[name] is not None)
+        own, trust = np.array(fit.ratios), fit.n / (fit.n + prior_rows)
+        blended[tests] = trust * own + (1 - trust) * blended.get(tests[:-1], own)
         applies = F.expr(" AND ".join(tests) or "true")
-        factors = F.when(applies, F.lit(fit.ratios)).otherwise(factors)
+        factors = F.when(applies, F.lit(blended[tests].tolist())).otherwise(factors)
     return (
         later.withColumns(classes)
         .withColumn("factors", factors)

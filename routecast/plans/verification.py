@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from routecast.functions.numbers import zero_noise
 from routecast.functions.times import DAY, HOUR, add_micros, micros, micros_between
-from routecast.operators.ordering import latest_per
 from routecast.plans.revisions import IS_FORECAST, one_row_per_issue
 from routecast.schemas import BANDS, SCALAR_MEASURES, SITE_CELL
 from routecast.sources.history import recency
@@ -87,17 +86,20 @@ def skill_against_persistence(solar: DataFrame) -> DataFrame:
     """Per route and lead in days, whether the direct sun forecast beats "the same as last time".
 
     The rival guess is the estimate for the same time of day on the last day that was over when the
-    forecast was issued. ``skill`` is the share of the rival's squared error that the forecast
-    removes: 1 is perfect, and below 0 the feed is not worth fetching.
+    forecast was issued, as it was known then. ``skill`` is the share of the rival's squared error
+    that the forecast removes: 1 is perfect, and below 0 the feed is not worth fetching.
     """
-    estimates = latest_per(solar.where(f"NOT {IS_FORECAST}"), SITE_CELL, recency(solar))
-    rivals = estimates.selectExpr(*SITE_CELL, "nanvl(dni, NULL) AS rival")
+    estimates = one_row_per_issue(solar.where(f"NOT {IS_FORECAST}"), ["dni"])
+    rivals = estimates.selectExpr(*SITE_CELL, "prediction_date", "struct(dni) AS estimate")
     days_ahead = F.ceil(micros_between("prediction_date", "period_end") / micros(DAY))
+    # The frame reaches to the forecast's own issue time, estimates of that issue included.
+    known = Window.partitionBy(*SITE_CELL).orderBy("prediction_date")
     return (
         paired_forecasts(solar, ["dni"])
         .withColumn("days_ahead", days_ahead)
         .withColumn("period_end", add_micros("period_end", -F.col("days_ahead") * micros(DAY)))
-        .join(rivals, list(SITE_CELL))
+        .unionByName(rivals, allowMissingColumns=True)
+        .withColumn("rival", F.last("estimate", ignorenulls=True).over(known).dni)
         .where("dni IS NOT NULL AND observed.dni IS NOT NULL AND rival IS NOT NULL")
         .groupBy("route_id", "days_ahead")
         .agg(

@@ -14,7 +14,7 @@ from routecast.queries.shared_sql import (
     on_route,
     quiet,
 )
-from routecast.schemas import BANDS, MET_MEASURES, SCALAR_MEASURES, SOLAR_MEASURES
+from routecast.schemas import BANDS, IRRADIANCE, MET_MEASURES, SCALAR_MEASURES, SOLAR_MEASURES
 
 _CELL = "route_id, distance_km, period_end"
 _ORIGIN = "prediction_date, ingest_seq, latitude, longitude"
@@ -91,14 +91,19 @@ FROM moments GROUP BY ALL
 """
 
 BLOCKING_SITES = f"""
-WITH cells AS MATERIALIZED {CURRENT},
+WITH cells AS MATERIALIZED (
+    SELECT route_id, distance_km, valid_time, measure, max(amount) AS amount
+    FROM (SELECT *, unnest([{each("'@'", SOLAR_MEASURES)}]) AS measure,
+        unnest([{MEASURES}]) AS amount FROM {CURRENT}) GROUP BY ALL),
 dense AS (
-    SELECT *, count(*) FILTER (dni IS NULL) OVER (PARTITION BY route_id, period_end) AS n_gaps
+    SELECT *,
+        count(*) FILTER (amount IS NULL) OVER (PARTITION BY route_id, measure, valid_time) AS n_gaps
     FROM (SELECT DISTINCT route_id, distance_km FROM cells)
-    JOIN (SELECT DISTINCT route_id, period_end FROM cells) USING (route_id)
-    LEFT JOIN cells USING ({_CELL}))
-SELECT route_id, distance_km, count(*) AS n_periods, count(*) FILTER (dni IS NULL) AS n_lacking,
-    count(*) FILTER (dni IS NULL AND n_gaps = 1) AS n_blocked_alone
+    JOIN (SELECT DISTINCT route_id, measure, valid_time FROM cells) USING (route_id)
+    LEFT JOIN cells USING (route_id, distance_km, measure, valid_time))
+SELECT route_id, distance_km, measure, count(*) AS n_times,
+    count(*) FILTER (amount IS NULL) AS n_lacking,
+    count(*) FILTER (amount IS NULL AND n_gaps = 1) AS n_blocked_alone
 FROM dense GROUP BY ALL
 """
 
@@ -154,28 +159,32 @@ def interpolated(wanted: str, known: str, keys: str, axis: str) -> str:
         WHERE is_wanted)"""
 
 
-_BLENDED = (*BLENDED_SCALARS, "east", "north")
-
-BLEND_FEEDS = f"""
+def blended(solar: str, met: str, scalars: tuple[str, ...]) -> str:
+    """One gap-free series per distance from the current rows of both feeds."""
+    measures = (*scalars, "east", "north")
+    return f"""
 WITH merged AS (
-    SELECT route_id, distance_km, valid_time, dni, dhi,
+    SELECT route_id, distance_km, valid_time, {each("@", IRRADIANCE)},
         CASE WHEN m.ingest_seq IS NULL THEN 'solar' WHEN s.ingest_seq IS NULL THEN 'met'
             ELSE 'both' END AS origin,
         coalesce(air_temp, temperature) AS air_temp,
         {each("coalesce(s.@, m.@) AS @", MET_MEASURES[1:])}
-    FROM (SELECT * FROM {CURRENT}
+    FROM (SELECT * FROM {solar}
         {first_per("route_id, distance_km, valid_time", "period_end DESC")}) s
-    FULL JOIN (SELECT *, period_end AS valid_time FROM {CURRENT_MET}) m
+    FULL JOIN (SELECT *, period_end AS valid_time FROM {met}) m
         USING (route_id, distance_km, valid_time)),
-cells AS {long_form(f"(SELECT *, {IN_GRID_UNITS} FROM merged)", "route_id, origin", _BLENDED)},
+cells AS {long_form(f"(SELECT *, {IN_GRID_UNITS} FROM merged)", "route_id, origin", measures)},
 wanted AS (SELECT * EXCLUDE (amount) FROM cells),
 known AS (SELECT * FROM cells WHERE amount IS NOT NULL),
 filled AS {interpolated("wanted", "known", "route_id, distance_km, measure", "t")}
-SELECT route_id, distance_km, valid_time, origin, {each(quiet("@") + " AS @", BLENDED_SCALARS)},
+SELECT route_id, distance_km, valid_time, origin, {each(quiet("@") + " AS @", scalars)},
     {bearing("east", "north")} AS wind_dir_deg
-FROM {wide_form("filled", "route_id, origin", _BLENDED)}
+FROM {wide_form("filled", "route_id, origin", measures)}
 """
 
+
+BLEND_FEEDS = blended(CURRENT, CURRENT_MET, BLENDED_SCALARS)
+
 FEED_DISAGREEMENT = f"""
 SELECT route_id, measure, count(*) AS n_pairs, {quiet("avg(diff)")} AS mean_diff,
     avg(abs(diff)) AS mean_abs_diff, max(abs(diff)) AS max_abs_diff

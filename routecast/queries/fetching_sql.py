@@ -30,11 +30,11 @@ FROM (SELECT * FROM successes UNION ALL SELECT * FROM failures) d
 
 RETRY_WAIT_AUDIT = r"""
 SELECT *, CASE WHEN attempt >= 3 THEN 'out_of_attempts'
-    WHEN retry_ended_at IS NULL THEN 'not_retried'
+    WHEN retry_ended_at IS NULL THEN 'not_retried' WHEN wait_seconds IS NULL THEN 'unknown_wait'
     WHEN retry_ended_at < retry_due_at THEN 'too_early' ELSE 'waited' END AS outcome
 FROM (
     SELECT DISTINCT response_id, request_id, route_id, product, account_no, attempt, received_at,
-        try_cast(regexp_extract(error_text, '(\d+) second', 1) AS BIGINT) AS wait_seconds,
+        try_cast(regexp_extract(error_text, '([\d.]+) second', 1) AS DOUBLE) AS wait_seconds,
         received_at + to_seconds(wait_seconds + 1) AS retry_due_at,
         (SELECT min(n.received_at) FROM responses n
             WHERE n.request_id = r.request_id AND n.attempt = r.attempt + 1) AS retry_ended_at

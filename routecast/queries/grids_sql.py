@@ -4,6 +4,7 @@ from routecast.queries.current_sql import (
     BLEND_FEEDS,
     BLENDED_SCALARS,
     IN_GRID_UNITS,
+    blended,
     interpolated,
     long_form,
     wide_form,
@@ -15,10 +16,12 @@ from routecast.queries.shared_sql import (
     CURRENT,
     CUTOFF,
     GRID_SITES,
+    MET,
     SOLAR,
     STARTS,
     bearing,
     current,
+    current_met,
     each,
     first_per,
     on_route,
@@ -84,11 +87,15 @@ def solar_points(rows: str, keys: str = "route_id") -> str:
 
 def padded_grid(rows: str, keys: str = "route_id") -> str:
     """The grid of current solar rows, with its coordinates and both ends of the route."""
+    return _padded(resampled(solar_points(rows, keys), (*SCALARS, *_VECTOR), keys=keys))
+
+
+def _padded(cells: str) -> str:
     return f"""(WITH cells AS MATERIALIZED (
         SELECT *, min(distance_km) OVER route AS lowest, max(distance_km) OVER route AS highest,
             distance_km AS taken_at, bool_or(distance_km = 0) OVER route AS has_start,
             bool_or(distance_km = length_km) OVER route AS has_end
-        FROM {resampled(solar_points(rows, keys), (*SCALARS, *_VECTOR), keys=keys)}
+        FROM {cells}
         JOIN {GRID_SITES} USING (route_id, distance_km) JOIN routes USING (route_id)
         WINDOW route AS (PARTITION BY route_id))
     SELECT * FROM cells
@@ -98,24 +105,31 @@ def padded_grid(rows: str, keys: str = "route_id") -> str:
     WHERE cells.distance_km = highest AND NOT has_end)"""
 
 
-def _published(rows: str) -> str:
+def _published(cells: str) -> str:
     return f"""SELECT route_id, valid_time, {_RACE_CLOCK}, distance_km, {each("@", _PUBLISHED)},
-        latitude, longitude FROM {padded_grid(rows)}"""
+        latitude, longitude FROM {cells}"""
+
+
+def file_lines(grid: str) -> str:
+    """A grid's rows as the numbered lines of the latest weather files."""
+    return f"""SELECT route_id, 'weather_files2026-11/Weather-latest.dat' AS path,
+        3 + row_number() OVER (PARTITION BY route_id ORDER BY distance_km, valid_time) AS line_no,
+        * EXCLUDE (route_id, valid_time) FROM ({grid})"""
 
 
 _RECENT = current(f"(SELECT * FROM {SOLAR} WHERE prediction_date > {CUTOFF})")
 
-WEATHER_GRID_WITHOUT_SUN = _published(_RECENT)
+WEATHER_GRID_WITHOUT_SUN = _published(padded_grid(_RECENT))
 
-FORECAST_CYCLE_WITHOUT_SUN = _published(
-    current(
-        f"""(SELECT * FROM (SELECT * FROM {SOLAR} UNION ALL BY NAME ({INGEST_SOLAR_FEED}))
-        WHERE prediction_date > TIMESTAMPTZ '2026-11-01 00:45:00+00')""",
-        order="""prediction_date DESC, request_id IS NULL, product = 'live' DESC, request_id DESC,
-        record_no DESC, ingest_seq DESC""",
-    )
+_AFTER_FETCHING = current(
+    f"""(SELECT * FROM (SELECT * FROM {SOLAR} UNION ALL BY NAME ({INGEST_SOLAR_FEED}))
+    WHERE prediction_date > TIMESTAMPTZ '2026-11-01 00:45:00+00')""",
+    order="""prediction_date DESC, request_id IS NULL, product = 'live' DESC, request_id DESC,
+    record_no DESC, ingest_seq DESC""",
 )
 
+FORECAST_CYCLE_WITHOUT_SUN = _published(padded_grid(_AFTER_FETCHING))
+
 GRID_HEADER = f"""
 WITH shapes AS (
     SELECT route_id, count(DISTINCT valid_time) AS ni, count(DISTINCT distance_km) AS nj
@@ -159,8 +173,8 @@ bounds AS (
     FROM moments JOIN extents USING (route_id) GROUP BY route_id, measure, near, far),
 cells AS (
     SELECT route_id, valid_time, taken_at FROM {padded_grid(_RECENT)})
-SELECT route_id, measure, count(*) AS n_cells,
-    n_cells - count(*) FILTER (taken_at BETWEEN near AND far AND valid_time BETWEEN early AND late)
+SELECT route_id, measure, count(*) AS n_cells, count(*) FILTER (early IS NULL) AS n_empty,
+    count(early) FILTER (taken_at NOT BETWEEN near AND far OR valid_time NOT BETWEEN early AND late)
         AS n_held,
     n_held / n_cells AS held_share
 FROM cells JOIN bounds USING (route_id) GROUP BY route_id, measure
@@ -217,10 +231,19 @@ SELECT route_id, distance_km, valid_time, wind_dir_deg,
 FROM {resampled(solar_points(CURRENT), _VECTOR)}
 """
 
-_BLENDED_POINTS = f"""(SELECT *, sin(radians(wind_dir_deg)) AS east,
-    cos(radians(wind_dir_deg)) AS north FROM ({BLEND_FEEDS}))"""
+
+def _from_blend(series: str, scalars: tuple[str, ...]) -> str:
+    points = f"""(SELECT *, sin(radians(wind_dir_deg)) AS east, cos(radians(wind_dir_deg)) AS north
+        FROM ({series}))"""
+    return resampled(points, (*scalars, *_VECTOR), False, sets_horizon="origin <> 'met'")
+
 
 BLENDED_WEATHER_GRID = f"""
-SELECT * EXCLUDE (east, north) FROM
-{resampled(_BLENDED_POINTS, (*BLENDED_SCALARS, *_VECTOR), False, sets_horizon="origin <> 'met'")}
+SELECT * EXCLUDE (east, north) FROM {_from_blend(BLEND_FEEDS, BLENDED_SCALARS)}
 """
+
+_RECENT_MET = current_met(f"(SELECT * FROM {MET} WHERE prediction_date > {CUTOFF})")
+
+FULL_BLENDED_GRID_WITHOUT_SUN = _published(
+    _padded(_from_blend(blended(_RECENT, _RECENT_MET, SCALARS), SCALARS))
+)

@@ -95,7 +95,12 @@ def sampled(count: str) -> str:
         {first_per("t.route_id, t.site_index", "abs(distance_km - target_km), vertex_id")})"""
 
 
+def current_met(rows: str) -> str:
+    """The newest met row per distance and time."""
+    return f"""(SELECT * FROM {on_route(rows)}
+        {first_per("route_id, distance_km, period_end", NEWEST_FIRST)})"""
+
+
 CURRENT = current(SOLAR)
-CURRENT_MET = f"""(SELECT * FROM {on_route(MET)}
-    {first_per("route_id, distance_km, period_end", NEWEST_FIRST)})"""
+CURRENT_MET = current_met(MET)
 GRID_SITES = f"(SELECT DISTINCT {SITE}, distance_km FROM {sampled('grid_sites')})"

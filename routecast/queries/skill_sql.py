@@ -65,10 +65,13 @@ SELECT p.route_id, days_ahead, count(*) AS n_pairs,
     sqrt(avg((guess - seen) ** 2)) AS forecast_rmse,
     sqrt(avg((r.dni - seen) ** 2)) AS persistence_rmse,
     1 - (forecast_rmse / nullif(persistence_rmse, 0)) ** 2 AS skill
-FROM (SELECT {CELL}, f.dni AS guess, e.dni AS seen,
+FROM (SELECT {CELL}, f.prediction_date AS issued, f.dni AS guess, e.dni AS seen,
         ceil((epoch(period_end) - epoch(f.prediction_date)) / 86400)::BIGINT AS days_ahead
     FROM {FORECASTS} f JOIN {ESTIMATES} e USING ({CELL})) p
-JOIN {ESTIMATES} r ON (p.route_id, p.latitude, p.longitude) = (r.route_id, r.latitude, r.longitude)
+JOIN (SELECT *, lead(prediction_date) OVER {_BY_ISSUE} AS replaced_at
+    FROM {_ISSUES} WHERE period_end <= prediction_date) r
+ON (p.route_id, p.latitude, p.longitude) = (r.route_id, r.latitude, r.longitude)
     AND epoch(r.period_end) = epoch(p.period_end) - 86400 * days_ahead
+    AND r.prediction_date <= issued AND coalesce(issued < replaced_at, true)
 WHERE guess + seen + r.dni IS NOT NULL GROUP BY p.route_id, days_ahead
 """
