@@ -79,16 +79,18 @@ def resample(
     targets = checkpoint(_plan_tiles(sites, sources, keys, patchy, step, rows_per_tile))
 
     tile = [*keys, "_tile"]
-    members = targets.select(*tile, "_n_sources", F.explode("_new_sources").alias("distance_km"))
+    last_step = F.col("_start") + (F.col("_n_steps") - 1) * micros(step)
+    members = targets.withColumn("_end", last_step).select(
+        *tile, "_n_sources", "_start", "_end", F.explode("_new_sources").alias("distance_km")
+    )
     points = points.withColumn("_is_knot", F.lit(False))
     if knots is not None:
         points = points.unionByName(knots.withColumn("_is_knot", F.lit(True)), True)
     values = points.join(broadcast_if_small(members), [*keys, "distance_km"])
     if gaps is Gaps.DISCARD:
         values = values.where("_is_knot OR _n_at_time = _n_sources")
-    values = values.select(
-        *tile, "distance_km", F.unix_micros("valid_time").alias("_time"), "_is_knot", *measures
-    )
+    values = values.withColumn("_time", F.unix_micros("valid_time"))
+    values = _near_time_axis(values, [*tile, "distance_km", "_is_knot"], measures)
 
     carried = {name: kind for name, kind in sites.dtypes if name not in ("start_time", "end_time")}
     layout = {**carried, "valid_time": "timestamp", **dict.fromkeys(measures, "double")}
@@ -124,6 +126,28 @@ def _blank_unshared_values(
     return counted.withColumns(shared).drop("_shared")
 
 
+def _near_time_axis(values: DataFrame, series: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The points from ``_start`` to ``_end``, and each measure's nearest value on either side.
+
+    No other point affects the grid, so a tile does not grow with the length of the history.
+    """
+    is_inside = F.expr("_time BETWEEN _start AND _end")
+    nearest = []
+    for name in measures:
+        gap = f"if({name} IS NULL, NULL, abs(_time - _start))"
+        nearest.append(f"struct(min_by(_time, {gap}) AS _time, min_by({name}, {gap}) AS value)")
+    own_value = (f"if(pos = {place}, col.value, NULL)" for place in range(len(measures)))
+    edges = (
+        values.where(~is_inside)
+        .groupBy(*series, F.expr("_time < _start"))
+        .agg(F.expr(f"array({', '.join(nearest)}) AS nearest"))
+        .select(*series, F.posexplode("nearest"))
+        .selectExpr(*series, "col._time", *own_value)
+        .where("_time IS NOT NULL")
+    )
+    return values.where(is_inside).select(*series, "_time", *measures).union(edges)
+
+
 def _source_series(
     points: DataFrame, keys: Sequence[str], patchy: Sequence[str], sets_horizon: Column | None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Resampling: hand-worked cases, and properties that hold however a grid is cut into tiles."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routecast import Gaps
+from routecast.operators import resampling
 from routecast.operators.interpolation import fill_gaps
 from routecast.operators.resampling import resample
 from routecast.queries import current, grids
@@ -154,3 +156,24 @@ def test_solar_values_win_a_blend_and_met_values_fill_it(spark, tmp_path):
         (at(30), "met", 16, 150),
         (at(60), "solar", 20, 200),
     ]
+
+
+@pytest.mark.parametrize("gaps", Gaps)
+def test_a_year_of_old_periods_does_not_enlarge_a_tile(spark, gaps):
+    interpolate = resampling._interpolate_tile
+
+    def with_few_points(points, *others):
+        if len(points) > 6:
+            raise OverflowError(f"{len(points)} points in a tile")
+        return interpolate(points, *others)
+
+    # The last value of b before the grid is 300 days old.
+    old = [
+        (km, -day * 1440, float(day), None if day < 300 else 0.0)
+        for km in (0, 10)
+        for day in range(1, 366)
+    ]
+    recent = [(km, 30, 1471.0, 432_030.0) for km in (0, 10)]
+    with patch.object(resampling, "_interpolate_tile", with_few_points):
+        cells = resampled(spark, old + recent, [5], gaps=gaps)
+    assert cells[5, 0] == pytest.approx((1441, 432_000)) and len(cells) == 3
