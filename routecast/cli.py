@@ -17,7 +17,7 @@ from routecast.session import session_builder
 from routecast.settings import DEFAULTS, Gaps, Settings
 from routecast.sources.feeds import MET, SOLAR, SOLAR_LIVE
 from routecast.sources.inputs import Inputs
-from routecast.streaming import forecast, monitoring
+from routecast.streaming import forecast, monitoring, refresh
 from routecast.streaming import ingest as stream_ingest
 from routecast.streaming.batches import CATCH_UP, Pace
 
@@ -27,22 +27,25 @@ JOBS: dict[str, Callable[..., Any]] = {
     "ingest": ingest.ingest_feed,
     "import-history": ingest.import_history,
     "import-route-history": ingest.import_route_history,
+    "import-archive": ingest.import_archive,
     "current": build.build_current,
     "build": build.build_grids,
     "publish": build.publish_grids,
+    "publish-blended": build.publish_blended_grids,
     "backfill": backfill.backfill_runs,
     "load-roads": roads.load_road_files,
     "replace-roads": roads.replace_roads,
     "upsert-current": maintenance.upsert_current,
     "quarantine": maintenance.quarantine_impossible,
     "summarise": maintenance.summarise_histories,
+    "maintain": maintenance.maintain_histories,
     "compact": maintenance.compact_store,
     "expire": maintenance.expire_store,
     "list-unused": maintenance.list_unused,
     "stream-ingest": stream_ingest.ingest_responses,
     "stream-dedupe-met": stream_ingest.dedupe_met,
     "stream-current": forecast.track_current,
-    "stream-grids": forecast.refresh_grids,
+    "stream-grids": refresh.refresh_grids,
     "stream-scores": forecast.verify_temperatures,
     "stream-progress": monitoring.track_fetch_progress,
     "stream-health": monitoring.track_fetch_health,
@@ -99,6 +102,8 @@ def _arguments(options: argparse.Namespace, spark: SparkSession) -> dict[str, An
             gaps=Gaps(options.gaps),
             wind_height_m=options.wind_height_m,
             roughness_m=options.roughness_m,
+            colons=not options.no_colons,
+            storage_options=options.storage_options,
         ),
     }
     parameters = inspect.signature(options.function).parameters
@@ -153,5 +158,7 @@ def _add_command(
         for option, (default, meaning) in _NUMERIC_SETTINGS.items():
             add(option, type=float, default=default, metavar="N", help=f"{meaning} ({default:g})")
         add("--gaps", choices=[gaps.value for gaps in Gaps], default=DEFAULTS.gaps.value)
+        add("--no-colons", action="store_true", help="name weather files without colons, for HDFS")
+        add("--storage-options", default="", help="URI query for Arrow's access to weather files")
     add("--conf", **pairs, metavar=("KEY", "VALUE"), help="a Spark setting")
     return command

@@ -1,19 +1,27 @@
 """Rebuilding the grids of past runs."""
 
 import logging
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routecast.cluster import checkpoint
 from routecast.plans.grid import CONTINUOUS
-from routecast.plans.runs import distinct_runs, run_grids
+from routecast.plans.runs import RUN_GRID, distinct_runs, run_grids
 from routecast.settings import DEFAULTS, Settings
+from routecast.sources.feeds import SOLAR
+from routecast.sources.incremental import Ledger
 from routecast.sources.inputs import Inputs
 from routecast.sources.partitions import by_hash
 from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+SLICE = timedelta(days=2)
+
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
+
 # Each snapshot is a stretch of its own within sorted files. A folder for every run would mean
 # millions of small files, which take several times as long to write as their grids to compute.
 _BY_RUN = by_hash("run_bucket", "run_id", buckets=32)
@@ -21,19 +29,29 @@ _BY_RUN = by_hash("run_bucket", "run_id", buckets=32)
 
 def snapshot_table(spark: SparkSession, store: str) -> Table:
     """The snapshots of all runs, each under its ``run_id``."""
-    return Table(spark, f"{store}/run_grids", _BY_RUN, continuous=CONTINUOUS)
+    return Table(spark, f"{store}/run_grids", _BY_RUN, RUN_GRID, CONTINUOUS)
 
 
-def backfill_runs(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Table:
+def backfill_runs(
+    inputs: Inputs, store: str, settings: Settings = DEFAULTS, slice_length: timedelta = SLICE
+) -> Table:
     """Store a grid snapshot for every run that has none, from the issues known at its clock.
 
-    A snapshot appears whole and is never rewritten. A run that saw no usable forecast gets none.
+    Runs are taken in slices of their clocks. Each slice reads only the issues that it can see and
+    is committed on its own, so a stop costs one slice at most. A snapshot appears whole and is
+    never rewritten. A run that saw no usable forecast gets none, and is not tried again.
     """
     snapshots = snapshot_table(inputs.spark, store)
-    missing = snapshots.unseen(distinct_runs(inputs.build_runs), ["run_id"])
-    solar, vertices = inputs.solar_history, inputs.route_vertices
-    snapshots.append(run_grids(missing, solar, inputs.routes, vertices, settings))
-    log.info("The snapshots in %s are up to date", snapshots.path)
+    finished = Ledger(snapshots, "finished", {"run_id": "bigint"})
+    missing = checkpoint(finished.unseen(distinct_runs(inputs.build_runs), ["run_id"]))
+    while (earliest := missing.agg(F.unix_micros(F.min("as_of"))).first()[0]) is not None:
+        start = _EPOCH + timedelta(microseconds=earliest)
+        end = F.lit(start + slice_length)
+        runs, missing = missing.where(F.col("as_of") < end), missing.where(F.col("as_of") >= end)
+        solar = inputs.recent(SOLAR, settings.cutoff(start)).where(F.col("prediction_date") < end)
+        finished.enter(runs)
+        snapshots.append(run_grids(runs, solar, inputs.routes, inputs.route_vertices, settings))
+        log.info("The snapshots in %s reach %s", snapshots.path, start + slice_length)
     return snapshots
 
 

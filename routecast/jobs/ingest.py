@@ -6,14 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.cluster import checkpoint, concurrently
-from routecast.plans.fetching import issue_records, settle_requests, with_issue_time
-from routecast.schemas import RESPONSES, SITE, require_columns
+from routecast.cluster import broadcast_if_small, checkpoint, concurrently
+from routecast.operators.intervals import spanned_by
+from routecast.operators.ordering import one_per
+from routecast.plans.fetching import IS_ANSWER, issue_records, settle_requests, with_issue_time
+from routecast.schemas import ARCHIVE_ROW, RESPONSES, SITE, require_columns
 from routecast.sources.feeds import Feed
 from routecast.sources.history import History
+from routecast.sources.incremental import Ledger
 from routecast.sources.inputs import Inputs
-from routecast.sources.partitions import BY_ISSUE_DAY
-from routecast.sources.single_route import read_single_route_history
+from routecast.sources.partitions import BY_ISSUE_DAY, by_day
+from routecast.sources.single_route import place_archived_rows, read_single_route_history
 from routecast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -22,6 +25,8 @@ log = logging.getLogger(__name__)
 REQUEST_KEY = ("prediction_date", "request_id")
 RESPONSE_KEY = ("prediction_date", "response_id")
 
+_ANSWER = {"prediction_date": "timestamp", "request_id": "bigint", "response_id": "bigint"}
+
 _PROVENANCE = (
     "response_id",
     "request_id",
@@ -58,6 +63,32 @@ def open_store(spark: SparkSession, store: str, feed: Feed) -> FeedStore:
     )
 
 
+def answer_ledger(table: Table) -> Ledger:
+    """The successful responses that a table has taken in."""
+    return Ledger(table, "answers", _ANSWER, by_day("issue_day", "prediction_date"))
+
+
+def new_answers(responses: DataFrame, ledger: Ledger) -> DataFrame:
+    """The deciding response of each answered request that is not in the ledger.
+
+    Requests are settled without their bodies. Only the new answers' bodies are then fetched, from
+    the fetch runs that they belong to, so a body that is done with is neither shuffled nor parsed.
+    """
+    answers = responses.where(IS_ANSWER)
+    if not ledger.folders:
+        return settle_requests(answers)
+    settled = with_issue_time(settle_requests(answers.drop("body")))
+    new = checkpoint(ledger.unseen(settled, REQUEST_KEY).select("response_id", "batch_at"))
+    runs = answers.where(spanned_by(new, "batch_at"))
+    wanted = runs.join(broadcast_if_small(new.select("response_id")), "response_id", "left_semi")
+    return one_per(wanted, ["response_id"])
+
+
+def enter_answers(records: DataFrame, ledger: Ledger) -> None:
+    """Enter the responses that some ``issue_records`` came from, usable or not."""
+    ledger.enter(records.where("coalesce(record_no, 0) = 0"))
+
+
 def read_bodies(answers: DataFrame, feed: Feed) -> DataFrame:
     """Parse the bodies of successful responses once, for ``history_rows`` and the quarantine."""
     unused = ("batch_at", "received_at", "attempt", "status", "error_text", "succeeded")
@@ -79,26 +110,27 @@ def quarantine_rows(records: DataFrame) -> DataFrame:
 def ingest_feed(inputs: Inputs, store: str, feed: Feed) -> FeedStore:
     """Append each of the feed's answered requests to its history, and account for all the others.
 
-    Requests that the history holds are not parsed again, so the job can be repeated, or run on a
-    landing area that keeps growing. The history therefore takes its rows last: a job that stops
-    before that finds the same requests again and completes their reports.
+    Requests in the history's ledger are never ingested again, even after their rows were compacted
+    or expired, so the job can be repeated on a landing area that keeps growing. The history and its
+    ledger change last and in one step: a job that stops before that finds the same requests again.
     """
     require_columns(inputs.responses, "responses", RESPONSES)
     tables = open_store(inputs.spark, store, feed)
+    ledger = answer_ledger(tables.history)
     responses = inputs.responses.where(F.col("product").isin(*feed.products))
     settled = with_issue_time(settle_requests(responses))
     failed = settled.where("NOT succeeded").select(*_PROVENANCE, "attempt", "status", "error_text")
-    answers = tables.history.unseen(settled.where("succeeded"), REQUEST_KEY)
 
     records, _ = concurrently(
         inputs.spark,
-        lambda: read_bodies(answers, feed),
+        lambda: read_bodies(new_answers(responses, ledger), feed),
         lambda: _report_failures(failed, tables.failed_requests, feed),
     )
     staged, *_ = concurrently(
         inputs.spark,
         lambda: tables.history.stage(history_rows(records, feed)),
         lambda: tables.quarantine.append_unseen(quarantine_rows(records), RESPONSE_KEY),
+        lambda: enter_answers(records, ledger),
         lambda: _log_outcome(records, feed),
     )
     tables.history.commit(staged)
@@ -118,7 +150,41 @@ def import_route_history(
 ) -> History:
     """Append what a single-route tool has collected to a feed's history, each file only once."""
     history = open_store(spark, store, feed).history
-    history.append_unseen(read_single_route_history(spark, dataset, feed, route_id), REQUEST_KEY)
+    ledger = Ledger(history, "imported_files", {key: _ANSWER[key] for key in REQUEST_KEY})
+    rows = ledger.unseen(read_single_route_history(spark, dataset, feed, route_id), REQUEST_KEY)
+    if staged := history.stage(rows):
+        ledger.enter(history.read(staged).select(*REQUEST_KEY).distinct())
+    history.commit(staged)
+    return history
+
+
+def import_archive(inputs: Inputs, store: str, feed: Feed) -> History:
+    """Append the archived histories of many single routes to a feed's history, each row once.
+
+    The rows keep their ``file_id`` and ``row_id``, and in that order get an ``ingest_seq`` above
+    all stored ones. Rejected rows go to ``<feed>_archive_quarantine`` with their reason, and are
+    tried again by the next import.
+    """
+    history = import_history(inputs, store, feed)
+    ledger = Ledger(history, "imported_rows", ARCHIVE_ROW)
+    quarantine = Table(inputs.spark, f"{store}/{feed.archive}_quarantine")
+    placed = place_archived_rows(inputs.read(feed.archive), inputs.read("archive_files"), feed)
+
+    def stage_accepted() -> list[str]:
+        (highest,) = history.read().agg(F.max("ingest_seq")).first()
+        new = ledger.unseen(placed.where("reason IS NULL"), list(ARCHIVE_ROW)).sort(*ARCHIVE_ROW)
+        number = (highest or 0) + 1 + F.monotonically_increasing_id()
+        numbered = new.withColumn("ingest_seq", number)
+        return history.stage(checkpoint(numbered.select(*feed.schema, *ARCHIVE_ROW)))
+
+    staged, _ = concurrently(
+        inputs.spark,
+        stage_accepted,
+        lambda: quarantine.append_unseen(placed.where("reason IS NOT NULL"), list(ARCHIVE_ROW)),
+    )
+    if staged:
+        ledger.enter(history.read(staged))
+    history.commit(staged)
     return history
 
 

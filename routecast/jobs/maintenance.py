@@ -2,21 +2,23 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint, concurrently
 from routecast.functions.numbers import nan_as_null
-from routecast.jobs.ingest import open_store
+from routecast.jobs import ingest
 from routecast.operators.ordering import latest_per
-from routecast.plans.fetching import issue_records, settle_requests
+from routecast.plans.fetching import issue_records
 from routecast.plans.quality import screen_values
-from routecast.plans.sketches import daily_summaries
-from routecast.schemas import SITE_CELL, require_columns
+from routecast.plans.sketches import combine_summaries, daily_summaries, series_sizes
+from routecast.schemas import HISTORY_KEYS, SITE, SITE_CELL, require_columns
 from routecast.settings import DEFAULTS, Settings
-from routecast.sources.feeds import FEEDS, SOLAR
+from routecast.sources.feeds import FEEDS, SOLAR, Feed
 from routecast.sources.history import History, recency, storing_order
+from routecast.sources.incremental import Ledger
 from routecast.sources.inputs import Inputs
 from routecast.sources.partitions import BY_ISSUE_DAY, BY_PERIOD_DAY
 from routecast.sources.storage import Storage
@@ -25,16 +27,35 @@ from routecast.sources.table import Table
 log = logging.getLogger(__name__)
 
 _ISSUED_CELL = [*SITE_CELL, "prediction_date"]
+_SERIES = {"feed": "string"} | {name: HISTORY_KEYS[name] for name in (*SITE, "prediction_date")}
 
 
 class ReconciliationError(RuntimeError):
     """A rewritten history does not account for the rows that it was made from."""
 
 
+def maintain_histories(
+    inputs: Inputs, store: str, clock: datetime, settings: Settings = DEFAULTS
+) -> list[History]:
+    """Ingest the new responses of both feeds, then compact and expire their histories.
+
+    Removed rows never come back, so the job can run again and again, also after a stop.
+    """
+
+    def maintain(feed: Feed) -> History:
+        ingest.import_history(inputs, store, feed)
+        history = ingest.ingest_feed(inputs, store, feed).history
+        compact_history(history)
+        expire_superseded(history, clock, settings)
+        return history
+
+    return concurrently(inputs.spark, *(partial(maintain, feed) for feed in FEEDS))
+
+
 def compact_store(spark: SparkSession, store: str) -> None:
     """Rewrite the stored histories of both feeds into daily partitions without duplicates."""
     for feed in FEEDS:
-        compact_history(open_store(spark, store, feed).history)
+        compact_history(ingest.open_store(spark, store, feed).history)
 
 
 def expire_store(
@@ -42,7 +63,7 @@ def expire_store(
 ) -> None:
     """Remove old, overtaken rows from the stored histories of both feeds."""
     for feed in FEEDS:
-        expire_superseded(open_store(spark, store, feed).history, clock, settings)
+        expire_superseded(ingest.open_store(spark, store, feed).history, clock, settings)
 
 
 def list_unused(spark: SparkSession, store: str) -> list[str]:
@@ -128,9 +149,10 @@ def upsert_current(inputs: Inputs, store: str) -> Table:
 
     The table starts from the solar history. Each row keeps its place in the order of issues, so a
     late old issue overwrites nothing and a repeated merge changes nothing. ``outcome`` compares a
-    row with the start: ``kept``, ``updated`` or ``inserted``.
+    row with the start: ``kept``, ``updated`` or ``inserted``. Each request is parsed only once.
     """
     table = Table(inputs.spark, f"{store}/solar_by_site", BY_PERIOD_DAY)
+    ledger = ingest.answer_ledger(table)
 
     def start_table() -> None:
         if not table.exists:
@@ -141,24 +163,34 @@ def upsert_current(inputs: Inputs, store: str) -> Table:
 
     def read_changes() -> DataFrame:
         responses = inputs.responses.where(F.col("product").isin(*SOLAR.products))
-        records = issue_records(settle_requests(responses).where("succeeded"), SOLAR)
+        records = issue_records(ingest.new_answers(responses, ledger), SOLAR)
         columns = [*SITE_CELL, *recency(records), *SOLAR.measures, "'inserted' AS outcome"]
-        return checkpoint(records.selectExpr(*columns)).where("period_end IS NOT NULL")
+        return checkpoint(records.selectExpr(*columns))
 
     changes, _ = concurrently(inputs.spark, read_changes, start_table)
-    table.merge(changes, _newest_with_outcome)
+    ingest.enter_answers(changes, ledger)
+    table.merge(changes.where("period_end IS NOT NULL"), _newest_with_outcome)
     return table
 
 
 def summarise_histories(inputs: Inputs, store: str) -> Table:
-    """Store a mergeable summary per feed and issue day, keeping those of days that are gone."""
+    """Merge the histories into a stored summary per feed and issue day.
+
+    The input may repeat what was summarised before, or hold only the rest of a day. Sketches are
+    unmoved by repeats, and a ledger knows how many rows of each site and issue have been counted.
+    """
     table = Table(inputs.spark, f"{store}/daily_summaries")
-    summaries = daily_summaries(inputs.solar_history, inputs.met_history)
-    if table.exists:
-        summaries = checkpoint(summaries)
-        earlier = table.read().join(summaries, ["feed", "issue_day"], "left_anti")
-        summaries = summaries.unionByName(earlier)
-    table.replace(summaries)
+    ledger = Ledger(table, "counted", _SERIES | {"n_rows": "bigint"}, BY_ISSUE_DAY)
+    solar, met = inputs.solar_history, inputs.met_history
+    sizes = series_sizes(solar, met)
+    counted = ledger.read(ledger.folders_for(sizes)).groupBy(*_SERIES)
+    uncounted = checkpoint(
+        sizes.join(counted.agg(F.sum("n_rows").alias("n_counted")), list(_SERIES), "left")
+        .withColumn("n_rows", F.expr("n_rows - coalesce(n_counted, 0)"))
+        .where("n_rows > 0")
+    )
+    ledger.enter(uncounted)
+    table.merge(daily_summaries(solar, met, uncounted), combine_summaries)
     return table
 
 

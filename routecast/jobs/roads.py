@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from routecast.cluster import concurrently
+from routecast.cluster import concurrently, lookup_table
 from routecast.plans.roads import GEOMETRY, newest_roads, renumbered
 from routecast.sources.inputs import Inputs
 from routecast.sources.partitions import BY_ROUTE_BUCKET
@@ -24,14 +24,22 @@ class RoadTables(NamedTuple):
 
 
 def load_road_files(inputs: Inputs, store: str) -> RoadTables:
-    """Store the vertices of every road file that has not been loaded yet."""
-    parsed = parse_road_files(inputs.road_files)
+    """Store the vertices of every road file that has not been loaded yet.
+
+    Loaded files are not parsed again, so the vertices are committed only after the reports.
+    """
     loaded = Table(inputs.spark, f"{store}/road_file_vertices")
-    _, reports = concurrently(
+    files = inputs.road_files
+    if loaded.exists:
+        known = lookup_table(loaded.read().select("file_id").distinct())
+        files = files.join(known, "file_id", "left_anti")
+    parsed = parse_road_files(files)
+    staged, reports = concurrently(
         inputs.spark,
-        lambda: loaded.append_unseen(parsed.vertices, ["file_id"]),
+        lambda: loaded.stage(parsed.vertices),
         lambda: _report_faults(parsed, inputs, store),
     )
+    loaded.commit(staged)
     return RoadTables(loaded, *reports)
 
 

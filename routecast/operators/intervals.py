@@ -3,12 +3,18 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.functions.times import floor_time, micros, micros_between
 
 
+def spanned_by(rows: DataFrame, time: str) -> Column:
+    """A condition, which scans can use, that ``time`` is within its range in ``rows``."""
+    bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in bounds))
+
+
 def interval_join(
     intervals: DataFrame,
     events: DataFrame,

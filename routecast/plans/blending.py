@@ -1,5 +1,7 @@
 """Both feeds together: how they differ, and one series and one grid made from the two."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,15 @@ from routecast.functions.numbers import zero_noise
 from routecast.functions.wind import WIND_VECTOR, signed_angle, wind_vector
 from routecast.operators.interpolation import fill_gaps
 from routecast.operators.resampling import resample
-from routecast.plans.grid import finish_measures, plain_sites
+from routecast.plans.grid import (
+    RESAMPLED,
+    as_weather_grid,
+    finish_measures,
+    padded_sites,
+    plain_sites,
+)
 from routecast.plans.units import AIR_MEASURES, with_grid_units
-from routecast.schemas import GRID_CELL, MET_MEASURES, ROUTE_CELL
+from routecast.schemas import BANDS, GRID_CELL, MET_MEASURES, ROUTE_CELL
 from routecast.settings import DEFAULTS, Gaps, Settings
 
 # The measures that both feeds have: the solar feed's name, and the met feed's.
@@ -25,13 +33,16 @@ _INTERPOLATED = (*_SCALARS, *WIND_VECTOR)
 _MET_COLUMNS = [f"{theirs} AS met_{name}" for name, theirs in SHARED_MEASURES.items()]
 
 
-def blend(solar: DataFrame, met: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def blend(
+    solar: DataFrame, met: DataFrame, settings: Settings = DEFAULTS, bands: Sequence[str] = ()
+) -> DataFrame:
     """Merge the current forecasts of both feeds into one gap-free series per route distance.
 
     The solar value wins where both feeds have one. What neither has is interpolated in time.
+    The named ``bands`` are carried along like the irradiance.
     """
     series = ["route_id", "distance_km"]
-    from_solar = solar.select(*GRID_CELL, "period_end", "dni", "dhi", *SHARED_MEASURES)
+    from_solar = solar.select(*GRID_CELL, "period_end", "dni", "dhi", *bands, *SHARED_MEASURES)
     from_met = met.select(*GRID_CELL, F.struct("valid_time", *MET_MEASURES).alias("met"))
 
     # Walking through each series, a met row comes just before the solar rows of its time, and of
@@ -52,29 +63,30 @@ def blend(solar: DataFrame, met: DataFrame, settings: Settings = DEFAULTS) -> Da
         .withColumn("met", F.expr("if(met.valid_time = valid_time, met, NULL)"))
         .withColumns({"origin": origin, **either})
     )
-    filled = fill_gaps(with_grid_units(merged, settings), series, "valid_time", _INTERPOLATED)
-    finished = finish_measures(filled, _INTERPOLATED)
-    return finished.select(*GRID_CELL, "origin", *_SCALARS, "wind_dir_deg")
+    measures = (*_INTERPOLATED, *bands)
+    filled = fill_gaps(with_grid_units(merged, settings), series, "valid_time", measures)
+    finished = finish_measures(filled, measures)
+    return finished.select(*GRID_CELL, "origin", *_SCALARS, "wind_dir_deg", *bands)
 
 
 def blended_grid(
     blended: DataFrame, routes: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Resample blended series onto the grid, as far as the solar feed reaches.
+    """Resample blended series onto the grid, as far as the solar feed reaches."""
+    cells = _resample(blended, plain_sites(routes, vertices, settings), _INTERPOLATED, settings)
+    return cells.select(*GRID_CELL, *_SCALARS, "wind_dir_deg")
 
-    The feeds use different sites and times, so every distance bridges its own gaps.
-    """
-    vectors = blended.withColumns(wind_vector("wind_dir_deg"))
-    cells = resample(
-        vectors.select(*GRID_CELL, "origin", *_INTERPOLATED),
-        plain_sites(routes, vertices, settings),
-        ["route_id"],
-        _INTERPOLATED,
-        settings.step,
-        Gaps.PER_SITE,
-        sets_horizon=F.col("origin") != "met",
-    )
-    return finish_measures(cells, _INTERPOLATED).select(*GRID_CELL, *_SCALARS, "wind_dir_deg")
+
+def full_blended_grid(
+    solar: DataFrame,
+    met: DataFrame,
+    routes: DataFrame,
+    vertices: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The rows and columns of ``weather_grid``, with values from both feeds' current forecasts."""
+    blended, sites = blend(solar, met, settings, BANDS), padded_sites(routes, vertices, settings)
+    return as_weather_grid(_resample(blended, sites, RESAMPLED, settings))
 
 
 def disagreement(solar: DataFrame, met: DataFrame) -> DataFrame:
@@ -95,3 +107,15 @@ def disagreement(solar: DataFrame, met: DataFrame) -> DataFrame:
         )
         .transform(zero_noise, ["mean_diff"])
     )
+
+
+def _resample(
+    blended: DataFrame, sites: DataFrame, measures: Sequence[str], settings: Settings
+) -> DataFrame:
+    """The feeds use different sites and times, so every distance bridges its own gaps."""
+    vectors = blended.withColumns(wind_vector("wind_dir_deg"))
+    points, is_solar = vectors.select(*GRID_CELL, "origin", *measures), F.col("origin") != "met"
+    cells = resample(
+        points, sites, ["route_id"], measures, settings.step, Gaps.PER_SITE, sets_horizon=is_solar
+    )
+    return finish_measures(cells, measures)

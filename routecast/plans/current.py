@@ -13,6 +13,12 @@ from routecast.sources.feeds import SOLAR, Feed
 from routecast.sources.history import recency
 
 
+def build_columns(history: DataFrame, feed: Feed) -> list[str]:
+    """The columns of a history that the current forecast is made from."""
+    period = ["period"] if "period" in feed.schema else []
+    return [*SITE_CELL, *period, *recency(history), *feed.measures]
+
+
 def newest_by_distance(on_route: DataFrame, feed: Feed, *extra_keys: str) -> DataFrame:
     """Of rows that have a ``distance_km``, keep each cell's newest, with its ``valid_time``.
 

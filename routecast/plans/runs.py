@@ -14,7 +14,7 @@ from routecast.operators.ordering import latest_per, with_previous
 from routecast.plans.current import newest_by_distance
 from routecast.plans.grid import RESAMPLED, SCALARS, padded_sites, resample_current
 from routecast.plans.sites import Placement
-from routecast.schemas import BUILD_RUNS, GRID_CELL, SITE, SITE_CELL, require_columns
+from routecast.schemas import BUILD_RUNS, GRID_CELL, SITE, SITE_CELL, WEATHER_GRID, require_columns
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.feeds import SOLAR, Feed
 from routecast.sources.history import storing_order
@@ -23,6 +23,9 @@ from routecast.sources.weather_files import latest_path, snapshot_path
 # A view is the set of a route's issues that a run sees. Runs that share one share all its work.
 VIEW = ["route_id", "oldest_issue", "newest_issue"]
 
+RUN_GRID = {"run_id": "bigint"}
+RUN_GRID |= {name: WEATHER_GRID[name] for name in (*GRID_CELL, *SCALARS, "wind_dir_deg")}
+
 _VIEW_STRUCT = "struct(oldest_issue, newest_issue) AS view"
 _ISSUE = ["route_id", "prediction_date"]
 
@@ -131,7 +134,7 @@ def run_grids(
     """The measures of the grid that each distinct run would have built at its clock."""
     seen, cells = view_grids(runs, solar, routes, vertices, settings=settings)
     per_run = cells.join(broadcast_if_small(seen.runs), VIEW)
-    return per_run.select("run_id", *GRID_CELL, *SCALARS, "wind_dir_deg")
+    return per_run.select(*RUN_GRID)
 
 
 def grid_changes(

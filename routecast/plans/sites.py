@@ -81,10 +81,10 @@ def pad_series(rows: DataFrame, distances: DataFrame, routes: DataFrame) -> Data
     )
 
 
-def distinct_sites(history: DataFrame) -> DataFrame:
-    """The sites that a history has rows for, and how many (``n_rows``)."""
+def distinct_sites(history: DataFrame, *aggregates: Column) -> DataFrame:
+    """The sites that a history has rows for, how many (``n_rows``) and any further aggregates."""
     require_columns(history, "history", HISTORY_KEYS, SITE)
-    return history.groupBy(*SITE).agg(F.count("*").alias("n_rows"))
+    return history.groupBy(*SITE).agg(F.count("*").alias("n_rows"), *aggregates)
 
 
 def snap(sites: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -132,7 +132,10 @@ class Placement:
         self, history: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
     ) -> None:
         self._history, self._vertices = history, vertices
-        self._sites = snap(distinct_sites(history), vertices, settings)
+        require_columns(history, "history", HISTORY_KEYS, ["prediction_date"])
+        newest = F.max("prediction_date").alias("newest_issue")
+        self._issued = snap(distinct_sites(history, newest), vertices, settings)
+        self._sites = self._issued.drop("newest_issue")
         self.placed_sites = self._sites.where("vertex_id IS NOT NULL").drop("vertex_id", "gap_deg")
 
     def on_route(self) -> DataFrame:
@@ -143,6 +146,11 @@ class Placement:
         """Each route's distinct values of ``distance_km``, without another pass over the rows."""
         return self.placed_sites.select("route_id", "distance_km").distinct()
 
+    def newest_issues(self) -> DataFrame:
+        """Each route's ``newest_issue`` at a site on the route, without another pass either."""
+        on_route = self._issued.where("vertex_id IS NOT NULL")
+        return on_route.groupBy("route_id").agg(F.max("newest_issue").alias("newest_issue"))
+
     def dropped_sites(self) -> DataFrame:
         """The sites off the route, with the rows lost, the reason and their gap to the road."""
         return explain_off_route(self._sites, self._vertices)

@@ -17,19 +17,37 @@ REGISTER_BITS = 14
 RANK_ACCURACY = 2000
 
 
-def daily_summaries(solar: DataFrame, met: DataFrame) -> DataFrame:
-    """Per feed and day of issue, the row count and sketches of the distinct sites and cells."""
+def series_sizes(solar: DataFrame, met: DataFrame) -> DataFrame:
+    """``n_rows`` per feed, site and issue: the pieces in which a history grows."""
+    series = both_feeds(solar, met, *SITE, "prediction_date")
+    return series.groupBy(series.columns).agg(F.count("*").alias("n_rows"))
+
+
+def daily_summaries(solar: DataFrame, met: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per feed and day of issue, sketches of the distinct sites and cells, and the ``sizes``.
+
+    Sketches and sizes are on rows of their own until ``combine_summaries`` joins them.
+    """
+    day = ["feed", date_of("prediction_date").alias("issue_day")]
     return (
         both_feeds(solar, met, *SITE_CELL, "prediction_date")
-        .groupBy("feed", date_of("prediction_date").alias("issue_day"))
+        .groupBy(day)
         .agg(
-            F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64(*SITE), REGISTER_BITS).alias("sites"),
             F.hll_sketch_agg(F.xxhash64(*SITE_CELL), REGISTER_BITS).alias("cells"),
         )
+        .unionByName(sizes.select(*day, "n_rows"), allowMissingColumns=True)
     )
 
 
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per feed and day from any number of partial ones."""
+    sketches = (F.hll_union_agg(name).alias(name) for name in ("sites", "cells"))
+    day = ["feed", "issue_day"]
+    counts = summaries.groupBy(day).agg(F.sum("n_rows").alias("n_rows"))
+    return counts.join(summaries.where("cells IS NOT NULL").groupBy(day).agg(*sketches), day)
+
+
 def history_profile(summaries: DataFrame) -> DataFrame:
     """Read each day's distinct counts, and the running count of cells, off ``daily_summaries``."""
     to_date = F.hll_union_agg("cells").over(Window.partitionBy("feed").orderBy("issue_day"))

@@ -39,15 +39,17 @@ def with_grid_units(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def stack_feeds(solar: DataFrame, met: DataFrame) -> DataFrame:
+    """Rows about both feeds in one table, behind a ``feed`` column."""
+    first = solar.selectExpr(f"'{SOLAR.name}' AS feed", "*")
+    return first.unionByName(met.withColumn("feed", F.lit(MET.name)), allowMissingColumns=True)
+
+
 def per_feed(
     solar: DataFrame, met: DataFrame, plan: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:
     """Apply ``plan`` to both histories and stack the results behind a ``feed`` column."""
-    first, second = (
-        plan(history, feed).selectExpr(f"'{feed.name}' AS feed", "*")
-        for history, feed in ((solar, SOLAR), (met, MET))
-    )
-    return first.unionByName(second, allowMissingColumns=True)
+    return stack_feeds(plan(solar, SOLAR), plan(met, MET))
 
 
 def both_feeds(solar: DataFrame, met: DataFrame, *columns: str) -> DataFrame:

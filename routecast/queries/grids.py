@@ -40,6 +40,15 @@ def publish_weather_files(
     return read_weather_files(inputs.routes, build.published_folder(store), clock)
 
 
+def publish_blended_weather_files(
+    spark: SparkSession, folder: str, clock: datetime = SAMPLE_CLOCK, store: str | None = None
+) -> DataFrame:
+    """Publish weather files made from both feeds, and read the latest files back."""
+    inputs, store = Inputs(spark, folder), store or new_folder(spark)
+    build.publish_blended_grids(inputs, store, clock)
+    return read_weather_files(inputs.routes, build.published_folder(store), clock)
+
+
 def forecast_cycle(
     spark: SparkSession,
     folder: str,

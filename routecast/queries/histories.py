@@ -10,12 +10,13 @@ from routecast.cluster import concurrently, new_folder
 from routecast.functions.sun import with_sun_position
 from routecast.functions.times import date_of
 from routecast.jobs import maintenance
-from routecast.jobs.ingest import import_history, open_store
+from routecast.jobs.ingest import import_archive, import_history, open_store
 from routecast.plans import quality, sketches, units
-from routecast.queries import SAMPLE_CLOCK
+from routecast.queries import SAMPLE_CLOCK, SAMPLE_CLOCK_AFTER_FETCHING
 from routecast.schemas import HISTORY_KEYS, SITE, SITE_CELL
 from routecast.settings import DEFAULTS
 from routecast.sources.feeds import FEEDS, SOLAR, Feed
+from routecast.sources.history import History
 from routecast.sources.inputs import Inputs
 
 
@@ -126,7 +127,7 @@ def expire_superseded_rows(
 
     solar, met = concurrently(spark, *(partial(before_and_after, feed) for feed in FEEDS))
     return (
-        units.per_feed(solar, met, lambda rows, _: rows)
+        units.stack_feeds(solar, met)
         .groupBy("feed", *quality.ISSUE)
         .agg(
             F.expr("count_if(is_after) AS n_kept"),
@@ -135,7 +136,36 @@ def expire_superseded_rows(
     )
 
 
+def maintain_histories(
+    spark: SparkSession,
+    folder: str,
+    clock: datetime = SAMPLE_CLOCK_AFTER_FETCHING,
+    store: str | None = None,
+    passes: int = 2,
+) -> DataFrame:
+    """Ingest, compact and expire both histories repeatedly; only the first pass changes them."""
+    inputs, store = Inputs(spark, folder), store or new_folder(spark)
+    for _ in range(passes):
+        maintenance.maintain_histories(inputs, store, clock)
+    rows = _both_histories(*(open_store(spark, store, feed).history for feed in FEEDS))
+    n_merged = "n_merged" if "n_merged" in rows.columns else "1L AS n_merged"
+    return rows.selectExpr("feed", *SITE_CELL, "prediction_date", "period", *SOLAR.fields, n_merged)
+
+
+def import_route_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Append the archived single-route histories of both feeds, and read their rows back."""
+    inputs, store = Inputs(spark, folder), store or new_folder(spark)
+    histories = concurrently(spark, *(partial(import_archive, inputs, store, f) for f in FEEDS))
+    origin = ("feed", "row_id", "ingest_seq", "route_id", "prediction_date", "period_end", "period")
+    imported = _both_histories(*histories).where("row_id IS NOT NULL")
+    return imported.select(*origin, "latitude", "longitude", "location_name", *SOLAR.fields)
+
+
 def approx_history_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Estimate distinct sites and cells per issue day, and their growth, from stored sketches."""
     summaries = maintenance.summarise_histories(Inputs(spark, folder), store or new_folder(spark))
     return sketches.history_profile(summaries.read())
+
+
+def _both_histories(solar: History, met: History) -> DataFrame:
+    return units.stack_feeds(solar.read(), met.read().withColumnRenamed("temperature", "air_temp"))

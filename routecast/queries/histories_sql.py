@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries about the stored histories."""
 
-from routecast.queries.fetching_sql import INGEST_SOLAR_FEED
+from routecast.queries.fetching_sql import INGEST_MET_FEED, INGEST_SOLAR_FEED
 from routecast.queries.shared_sql import (
     BOTH,
     CELL,
@@ -15,6 +15,7 @@ from routecast.queries.shared_sql import (
     VALID_TIME,
     VALUES,
     WIND_FACTOR,
+    WITHOUT_NAN,
     each,
     first_per,
     on_route,
@@ -121,3 +122,35 @@ FROM (SELECT *, prediction_date <= {CUTOFF}
     FROM {BOTH})
 GROUP BY ALL
 """
+
+MAINTAIN_HISTORIES = f"""
+WITH everything AS (
+    SELECT 'solar' AS feed, * FROM {SOLAR}
+    UNION ALL BY NAME SELECT 'solar' AS feed, * FROM ({INGEST_SOLAR_FEED})
+    UNION ALL BY NAME SELECT 'met' AS feed, *, temperature AS air_temp FROM {MET}
+    UNION ALL BY NAME SELECT 'met' AS feed, *, temperature AS air_temp FROM ({INGEST_MET_FEED})),
+compact AS (
+    SELECT *, count(*) OVER (PARTITION BY feed, {CELL}, prediction_date) AS n_merged FROM everything
+    QUALIFY 1 = row_number() OVER (PARTITION BY feed, {CELL}, prediction_date ORDER BY
+        request_id IS NULL, product = 'forecast', request_id DESC, record_no DESC, ingest_seq DESC))
+SELECT feed, {CELL}, prediction_date, period, {VALUES}, n_merged FROM compact
+QUALIFY prediction_date > TIMESTAMPTZ '2026-11-01 00:45:00+00'
+    OR prediction_date = max(prediction_date) OVER (PARTITION BY feed, {CELL})
+"""
+
+# The numbering of imported rows is the library's own choice, so it is left out here.
+IMPORTED_ROWS_WITHOUT_SEQUENCE = rf"""
+WITH archived AS (
+    SELECT 'solar' AS feed, * REPLACE (coalesce(period, 'PT5M') AS period) FROM solar_archive
+    UNION ALL BY NAME SELECT 'met' AS feed, *, temperature AS air_temp FROM met_archive),
+renamed AS (
+    SELECT *, pressureSurfaceLevel AS pressure_surface_level, windSpeed AS wind_speed,
+        windDirection AS wind_direction, replace(folder, '%3A', ':') AS name,
+        timezone('UTC', try_strptime(name[17:], '%Y-%m-%d %H:%M:%S')) AS prediction_date
+    FROM archived JOIN archive_files USING (file_id))
+SELECT feed, row_id, route_id, prediction_date, period_end, period, latitude, longitude,
+    location_name, {each(WITHOUT_NAN, SOLAR_VALUES)}
+FROM renamed
+WHERE regexp_full_match(name, 'prediction_date=\d{{4}}(-\d\d){{2}} \d\d(:\d\d){{2}}')
+    AND prediction_date IS NOT NULL AND period_end IS NOT NULL AND NOT isnan(latitude + longitude)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routecast.cluster import concurrently, new_folder
 from routecast.jobs.backfill import backfill_runs
 from routecast.plans import runs
-from routecast.plans.units import per_feed
+from routecast.plans.units import stack_feeds
 from routecast.schemas import BUILD_RUNS
 from routecast.sources.feeds import FEEDS, Feed
 from routecast.sources.inputs import Inputs
@@ -22,7 +22,7 @@ def replay_run_inputs(spark: SparkSession, folder: str) -> DataFrame:
         return runs.run_inputs(triggered, inputs.history(feed), feed)
 
     solar, met = concurrently(spark, *(partial(seen, feed) for feed in FEEDS))
-    return per_feed(solar, met, lambda rows, _: rows).selectExpr("run_id", "* EXCEPT (run_id)")
+    return stack_feeds(solar, met).selectExpr("run_id", "* EXCEPT (run_id)")
 
 
 def backfill_run_grids(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

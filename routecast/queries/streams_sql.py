@@ -1,15 +1,24 @@
 """DuckDB SQL for the tables that the streams hold once everything has arrived."""
 
 from routecast.queries.fetching_sql import answers, measured
+from routecast.queries.grids_sql import (
+    GRID_HEADER,
+    GRID_MISSING_ROWS,
+    WEATHER_GRID_WITHOUT_SUN,
+    file_lines,
+)
 from routecast.queries.shared_sql import (
+    BOTH,
     CELL,
     CURRENT,
+    CUTOFF,
     MEASURES,
     MET,
     NEWEST_FIRST,
     SOLAR,
     VALUES,
     first_per,
+    nearest,
 )
 from routecast.sources import feeds
 
@@ -67,3 +76,16 @@ SELECT route_id, product, account_no, min(received_at) AS first_at, max(received
     count(*) AS n_refusals
 FROM numbered GROUP BY route_id, product, account_no, episode
 """
+
+_COUNTED = f"(SELECT * FROM {BOTH} WHERE prediction_date > {CUTOFF})"
+
+REPORTED_LINES_WITHOUT_SUN = file_lines(f"""
+WITH dropped AS (
+    SELECT route_id, count(DISTINCT (feed, latitude, longitude)) AS n_sites
+    FROM {_COUNTED} JOIN {nearest(_COUNTED)} USING (route_id, latitude, longitude)
+    WHERE gap IS NULL OR gap >= 0.1e0 GROUP BY route_id)
+SELECT g.*, solar_issue, met_issue, coalesce(n_sites, 0) AS n_dropped_sites, missing_columns
+FROM ({WEATHER_GRID_WITHOUT_SUN}) g JOIN ({GRID_HEADER}) USING (route_id)
+LEFT JOIN dropped USING (route_id)
+LEFT JOIN ({GRID_MISSING_ROWS}) USING (route_id, distance_km, valid_time)
+""")

@@ -85,6 +85,9 @@ MET_HISTORY = {**HISTORY_KEYS, **dict.fromkeys(MET_MEASURES, "double")}
 
 BUILD_RUNS = {"run_id": "bigint", "route_id": "bigint", "as_of": "timestamp"}
 
+ARCHIVE_FILES = {"file_id": "bigint", "route_id": "bigint", "folder": "string"}
+ARCHIVE_ROW = {"file_id": "bigint", "row_id": "bigint"}
+
 WEATHER_GRID = {
     "route_id": "bigint",
     "valid_time": "timestamp",
@@ -109,6 +112,12 @@ class SchemaError(ValueError):
     """An input lacks a required column, or holds it with the wrong type."""
 
 
+def archive_of(history: Schema) -> Schema:
+    """The layout of a history's archived rows, which have their route and issue from their file."""
+    unknown = ("ingest_seq", "route_id", "prediction_date")
+    return ARCHIVE_ROW | {name: kind for name, kind in history.items() if name not in unknown}
+
+
 def ddl(schema: Schema) -> str:
     """The schema as text that Spark's readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())

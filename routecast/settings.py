@@ -16,7 +16,7 @@ class Gaps(Enum):
 
 @dataclass(frozen=True)
 class Settings:
-    """How forecasts are chosen, placed on a route and resampled.
+    """How forecasts are chosen, placed on a route, resampled and published.
 
     Attributes:
         lookback: a build uses the issues newer than its clock minus this.
@@ -26,6 +26,9 @@ class Settings:
         gaps: drop an incomplete time for all sites, or let each site bridge its own gaps.
         wind_height_m: height at which the grid states wind speed.
         roughness_m: roughness length of the ground, for the logarithmic wind profile.
+        colons: whether the time in a weather file's name has colons, which HDFS does not allow.
+        storage_options: how Arrow reaches a remote folder of weather files, as the query of a URI,
+            such as ``endpoint_override=store.example.com&region=eu-west-1``.
     """
 
     lookback: timedelta = timedelta(hours=2)
@@ -35,6 +38,8 @@ class Settings:
     gaps: Gaps = Gaps.DISCARD
     wind_height_m: float = 1.0
     roughness_m: float = 0.03
+    colons: bool = True
+    storage_options: str = ""
 
     def __post_init__(self) -> None:
         if min(self.lookback, self.step, self.span) <= timedelta(0):

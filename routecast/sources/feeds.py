@@ -36,6 +36,11 @@ class Feed:
         """The name of the table that keeps every issue of the feed."""
         return f"{self.name}_history"
 
+    @property
+    def archive(self) -> str:
+        """The name of the table with the feed's rows from single-route histories."""
+        return f"{self.name}_archive"
+
 
 SOLAR = Feed(
     "solar",

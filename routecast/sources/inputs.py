@@ -1,5 +1,6 @@
 """Where the input tables are, and how they are read in batch and as streams."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import cached_property
 
@@ -22,6 +23,9 @@ INPUT_SCHEMAS = {
     "solar_history": schemas.SOLAR_HISTORY,
     "met_history": schemas.MET_HISTORY,
     "build_runs": schemas.BUILD_RUNS,
+    "archive_files": schemas.ARCHIVE_FILES,
+    "solar_archive": schemas.archive_of(schemas.SOLAR_HISTORY),
+    "met_archive": schemas.archive_of(schemas.MET_HISTORY),
 }
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
@@ -116,7 +120,12 @@ class Inputs:
         return self.met_history if feed.name == MET.name else self.solar_history
 
     def recent(self, feed: Feed, cutoff: datetime) -> DataFrame:
-        """The issues of a feed that are newer than ``cutoff``, skipping older partitions."""
+        """The issues of a feed that are newer than ``cutoff``, skipping older partitions.
+
+        The met feed is optional: without its history there are no rows.
+        """
+        if feed is MET and not self.has(feed.history):
+            return self.spark.createDataFrame([], schemas.ddl(feed.schema))
         history = History(self.spark, self.location(feed.history), feed)
         if history.exists:
             return history.read_after(cutoff)
@@ -125,19 +134,30 @@ class Inputs:
         return issued_after(rows, cutoff)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """One input table as a stream of its present and future files, in its declared schema."""
+        """One input as a stream of its present and future files, in its declared schema.
+
+        A table that a job keeps may hold files that were never committed. Its stream therefore has
+        one row per commit, with the folders that it ``added``, for ``read_added``.
+        """
         location, reader = self.location(name), self.spark.readStream
-        table = Table(self.spark, location, schema=INPUT_SCHEMAS[name])
-        if table.exists:
-            # Rewritten partitions deliver their rows again, which every stream here tolerates.
-            location, reader = f"{location}/data", reader.option("recursiveFileLookup", True)
-        elif Storage(self.spark, location).is_file(location):
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.is_kept(name):
+            return reader.schema("added array<string>").json(f"{location}/versions")
+        if Storage(self.spark, location).is_file(location):
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, file_name = location.rpartition("/")
             location = f"{folder}{slash}{{{file_name}}}"
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(schemas.ddl(table.schema)).parquet(location)
+        return reader.schema(schemas.ddl(INPUT_SCHEMAS[name])).parquet(location)
+
+    def is_kept(self, name: str) -> bool:
+        """Whether an input is a table that one of the jobs keeps, as opposed to plain Parquet."""
+        return Table(self.spark, self.location(name)).exists
+
+    def read_added(self, name: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders of a kept table. Replaced ones come with their replacement."""
+        table = Table(self.spark, self.location(name), schema=INPUT_SCHEMAS[name])
+        return table.read(sorted(set(folders) & set(table.folders)))
 
 
 def conform(rows: DataFrame, schema: schemas.Schema) -> DataFrame:

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from routecast.schemas import HISTORY_KEYS, require_columns
+from routecast.functions.numbers import nan_as_null
+from routecast.operators.joins import splittable_join
+from routecast.schemas import ARCHIVE_FILES, HISTORY_KEYS, archive_of, require_columns
 from routecast.sources.feeds import Feed
 from routecast.sources.inputs import conform
 
+# The period of an archived solar row that names none.
+DEFAULT_PERIOD = "PT5M"
+
+_ISSUE_FOLDER = r"\Aprediction_date=(\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d)\z"
+
 
 def read_single_route_history(
     spark: SparkSession, dataset: str, feed: Feed, route_id: int
@@ -32,3 +39,24 @@ def read_single_route_history(
     require_columns(rows, dataset, feed.schema, HISTORY_KEYS.keys() - {"ingest_seq"})
     known = [name for name in feed.schema if name in rows.columns]
     return rows.select("request_id", "record_no", *known)
+
+
+def place_archived_rows(rows: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
+    """Give archived rows the route and issue of their file, or the ``reason`` to reject them."""
+    require_columns(files, "archive_files", ARCHIVE_FILES)
+    absent = {name: F.lit(None).cast("double") for name in feed.fields if name not in rows.columns}
+    rows = rows.withColumns(absent)
+    require_columns(rows, feed.archive, archive_of(feed.schema))
+    if "period" in feed.schema:
+        rows = rows.fillna({"period": DEFAULT_PERIOD})
+
+    stamp = F.regexp_extract(F.replace("folder", F.lit("%3A"), F.lit(":")), _ISSUE_FOLDER, 1)
+    issues = files.withColumn("prediction_date", F.try_to_timestamp(F.concat(stamp, F.lit("Z"))))
+    reason = (
+        F.when(F.col("folder").isNull(), "unknown_file")
+        .when(F.col("prediction_date").isNull(), "bad_folder")
+        .when(F.col("period_end").isNull(), "no_time")
+        .when(F.col("latitude").isNull() | F.col("longitude").isNull(), "no_place")
+    )
+    cleaned = nan_as_null(rows, ["latitude", "longitude", *feed.fields])
+    return splittable_join(cleaned, issues, ["file_id"], "left").withColumn("reason", reason)

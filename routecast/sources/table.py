@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.schemas import Schema, ddl, require_columns
@@ -29,6 +29,7 @@ class Table:
         folders: where the rows are, relative to the table unless the folder was adopted.
         schema: the declared columns and all that were ever written. Files may lack some of them.
         batch_id: the last micro-batch committed, by which a stream recognises a replay.
+        ledgers: the folders of each ``Ledger``, which the next commit records.
     """
 
     def __init__(
@@ -51,6 +52,8 @@ class Table:
         self.folders: list[str] = state["folders"]
         self.schema: dict[str, str] = {**(schema or {}), **state["schema"]}
         self.batch_id: int = state["batch_id"]
+        self.ledgers: dict[str, list[str]] = state.get("ledgers", {})
+        self._committed_ledgers = dict(self.ledgers)
 
     @property
     def exists(self) -> bool:
@@ -78,12 +81,18 @@ class Table:
         covering = {value[:length] for value in values for length in range(len(value) + 1)}
         return [folder for folder in self.folders if partition_value(folder) in covering]
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys the table does not hold. Equal keys must share a partition."""
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
+        """The rows whose keys the table does not hold. Equal keys must share a partition.
+
+        ``among`` is a condition that all of ``rows`` meet; it narrows the scan of the table.
+        """
         folders = self.folders_for(rows) if self.schema.keys() >= set(keys) else []
         if not folders:
             return rows
-        stored = self.read(folders).selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
+        stored = self.read(folders) if among is None else self.read(folders).where(among)
+        stored = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
         same = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
         return rows.join(stored.distinct(), same, "left_anti")
 
@@ -136,15 +145,18 @@ class Table:
         state = {
             "version": self.version + 1,
             "folders": [*(folder for folder in self.folders if folder not in dropped), *add],
+            "added": list(add),
             "schema": self.schema,
             "batch_id": self.batch_id if batch_id is None else batch_id,
+            "ledgers": self.ledgers,
         }
-        if self.exists and (state["folders"], state["batch_id"]) == (self.folders, self.batch_id):
+        before = self.folders, self.batch_id, self._committed_ledgers
+        if self.exists and (state["folders"], state["batch_id"], self.ledgers) == before:
             return
         name = f"{state['version']:08d}.json"
         self._storage.create_text(f"{self.path}/versions", name, json.dumps(state))
         self.version, self.folders = state["version"], state["folders"]
-        self.batch_id = state["batch_id"]
+        self.batch_id, self._committed_ledgers = state["batch_id"], dict(self.ledgers)
 
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which storage may reclaim while no job uses the table."""

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep tables up to date as files land.
 
-Forecast rows may arrive arbitrarily late and none may be dropped for it, so no watermark could ever
-release their state. Most jobs here therefore keep their state in partitioned tables: a micro-batch
-reads and writes only the partitions that its rows fall in, and replaying one changes nothing. Only
-the progress of fetch runs, which do end, lives in Spark's state store behind a watermark.
+Rows may arrive arbitrarily late and none may be dropped for it, so no watermark could ever release
+their state. The jobs here therefore keep their state in partitioned tables, to which a micro-batch
+appends only what it brings. Replaying one changes nothing.
 """

@@ -1,67 +1,31 @@
-"""Keeping the current forecast, the grids and the temperature scores up to date."""
-
-from datetime import datetime, timezone
-from typing import NamedTuple
+"""Keeping the current forecast and the temperature scores up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routecast.cluster import broadcast_if_small, checkpoint
 from routecast.functions.numbers import nan_as_null
-from routecast.jobs.build import check_grids
-from routecast.operators.joins import splittable_join
 from routecast.operators.ordering import latest_per
-from routecast.plans.current import current_on_route
-from routecast.plans.grid import CONTINUOUS, weather_grid
+from routecast.plans.current import build_columns
 from routecast.plans.sites import Placement
 from routecast.plans.units import with_valid_time
 from routecast.plans.verification import newest_entries, temperature_entries
-from routecast.schemas import ROUTE_CELL, SITE_CELL, WEATHER_GRID
+from routecast.schemas import ROUTE_CELL
 from routecast.settings import DEFAULTS, Settings
 from routecast.sources.feeds import MET, SOLAR
-from routecast.sources.history import History, issued_after, recency
+from routecast.sources.history import recency
+from routecast.sources.incremental import ReducedTable
 from routecast.sources.inputs import Inputs
-from routecast.sources.partitions import BY_PERIOD_DAY, Partitioning, partition_value
-from routecast.sources.table import Table
+from routecast.sources.partitions import BY_PERIOD_DAY
 from routecast.streaming.batches import CATCH_UP, Pace, start
 
-_BY_REFRESH = Partitioning("snapshot", lambda: F.col("refresh_id"), arrives_grouped=True)
-
-
-class GridTables(NamedTuple):
-    """The tables that ``refresh_grids`` keeps.
-
-    Attributes:
-        snapshots: the grids of every refresh, under its ``refresh_id``.
-        latest: for each route, the ``refresh_id`` whose grid is its latest.
-    """
-
-    snapshots: Table
-    latest: Table
-
-    def read_latest(self) -> DataFrame:
-        """Each route's latest grid."""
-        pointers = self.latest.read()
-        (oldest,) = pointers.agg(F.min("refresh_id")).first()
-        folders = self.snapshots.folders
-        live = [folder for folder in folders if int(partition_value(folder)) >= (oldest or 0)]
-        rows = self.snapshots.read(live)
-        return rows.join(broadcast_if_small(pointers), pointers.columns).select(*WEATHER_GRID)
 
+def current_table(spark: SparkSession, store: str) -> ReducedTable:
+    """The table that ``track_current`` keeps."""
 
-def grid_tables(spark: SparkSession, store: str) -> GridTables:
-    """Open the tables of ``refresh_grids``."""
-    pointer = {"route_id": "bigint", "refresh_id": "bigint"}
-    return GridTables(
-        Table(spark, f"{store}/grid_snapshots", _BY_REFRESH, WEATHER_GRID | pointer, CONTINUOUS),
-        Table(spark, f"{store}/grid_latest", schema=pointer),
-    )
-
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per(rows, ROUTE_CELL, recency(rows))
 
-def current_table(spark: SparkSession, store: str) -> Table:
-    """The table that ``track_current`` keeps."""
-    return Table(spark, f"{store}/solar_on_route", BY_PERIOD_DAY)
+    return ReducedTable(spark, f"{store}/solar_on_route", BY_PERIOD_DAY, newest)
 
 
 def track_current(
@@ -70,92 +34,32 @@ def track_current(
     """Keep the newest solar row per route distance and period, in whatever order rows arrive."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        table = current_table(inputs.spark, store)
-        if table.batch_id < batch_id:
-            on_route = Placement(rows, inputs.read("route_vertices"), settings).on_route()
-            changes = with_valid_time(nan_as_null(on_route, SOLAR.measures), SOLAR)
-            table.merge(changes, lambda both: latest_per(both, ROUTE_CELL, recency(both)), batch_id)
+        on_route = Placement(rows, inputs.read("route_vertices"), settings).on_route()
+        changes = with_valid_time(nan_as_null(on_route, SOLAR.measures), SOLAR)
+        current_table(inputs.spark, store).update(changes, batch_id)
 
-    return start(_solar_stream(inputs, pace), handle, store, "track_current", pace)
+    solar = {SOLAR.history: lambda rows: rows.select(build_columns(rows, SOLAR))}
+    return start(inputs, solar, handle, f"{store}/progress/track_current", pace)
 
 
-def refresh_grids(
-    inputs: Inputs,
-    store: str,
-    fixed_clock: datetime | None = None,
-    pace: Pace = CATCH_UP,
-    settings: Settings = DEFAULTS,
-) -> StreamingQuery:
-    """Rebuild the grid of each route that receives recent solar rows, from all it has received.
-
-    The lookback counts from ``fixed_clock``, or else from the time of each refresh. Every refresh
-    keeps a snapshot, and only then are its routes pointed to it.
-    """
+def score_table(spark: SparkSession, store: str) -> ReducedTable:
+    """The table that ``verify_temperatures`` keeps. A cell may still await one of its sides."""
 
-    def present_cutoff() -> datetime:
-        return settings.cutoff(fixed_clock or datetime.now(timezone.utc))
+    def scored(entries: DataFrame) -> DataFrame:
+        newest = newest_entries(entries, ["forecast", "estimate"])
+        return newest.selectExpr("*", "forecast.degrees - estimate.degrees AS temp_error")
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        tables = grid_tables(inputs.spark, store)
-        if tables.latest.batch_id >= batch_id:
-            return
-        cutoff = present_cutoff()
-        arrived = issued_after(rows, cutoff)
-        stamp = F.lit(batch_id).cast("bigint")
-        refreshed = checkpoint(arrived.select("route_id", stamp.alias("refresh_id")).distinct())
-        if refreshed.isEmpty():
-            return
-        received = History(inputs.spark, f"{store}/grid_sources", SOLAR)
-        if received.batch_id < batch_id:
-            received.commit(received.stage(arrived), received.folders_until(cutoff), batch_id)
-        if tables.snapshots.batch_id < batch_id:
-            grids = _grids_of(refreshed, received.read_after(cutoff), inputs, settings)
-            staged = tables.snapshots.stage(grids.withColumn("refresh_id", stamp))
-            check_grids(tables.snapshots.read(staged), settings)
-            tables.snapshots.commit(staged, batch_id=batch_id)
-        tables.latest.merge(
-            refreshed, lambda pointers: latest_per(pointers, ["route_id"], ["refresh_id"]), batch_id
-        )
-
-    recent = issued_after(_solar_stream(inputs, pace), present_cutoff())
-    return start(recent, handle, store, "refresh_grids", pace)
-
-
-def score_table(spark: SparkSession, store: str) -> Table:
-    """The table that ``verify_temperatures`` keeps. A cell may still await one of its sides."""
-    return Table(spark, f"{store}/temperature_scores", BY_PERIOD_DAY)
+    return ReducedTable(spark, f"{store}/temperature_scores", BY_PERIOD_DAY, scored)
 
 
 def verify_temperatures(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Score each cell's newest met forecast against its newest solar estimate as both stream in."""
 
-    def scored(entries: DataFrame) -> DataFrame:
-        newest = newest_entries(entries, ["forecast", "estimate"])
-        return newest.selectExpr("*", "forecast.degrees - estimate.degrees AS temp_error")
-
     def handle(entries: DataFrame, batch_id: int) -> None:
-        table = score_table(inputs.spark, store)
-        if table.batch_id < batch_id:
-            table.merge(entries, scored, batch_id)
-
-    met, solar = (inputs.stream(feed.history, pace.files_per_batch) for feed in (MET, SOLAR))
-    entries = temperature_entries(met, "temperature", "forecast", ahead=True).unionByName(
-        temperature_entries(solar, "air_temp", "estimate", ahead=False), allowMissingColumns=True
-    )
-    return start(entries, handle, store, "verify_temperatures", pace)
-
-
-def _solar_stream(inputs: Inputs, pace: Pace) -> DataFrame:
-    rows = inputs.stream(SOLAR.history, pace.files_per_batch)
-    return rows.select(*SITE_CELL, "period", *recency(rows), *SOLAR.measures)
-
-
-def _grids_of(wanted: DataFrame, solar: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
-    """The grids of the ``wanted`` routes, with their settings and roads as they are now."""
-    route_ids = broadcast_if_small(wanted.select("route_id"))
-    solar, routes, vertices = (
-        splittable_join(rows, route_ids, ["route_id"])
-        for rows in (solar, inputs.read("routes"), inputs.read("route_vertices"))
-    )
-    current = current_on_route(solar, vertices, SOLAR, settings)
-    return weather_grid(current, routes, vertices, settings)
+        score_table(inputs.spark, store).update(entries, batch_id)
+
+    both = {
+        MET.history: lambda rows: temperature_entries(rows, "temperature", "forecast", ahead=True),
+        SOLAR.history: lambda rows: temperature_entries(rows, "air_temp", "estimate", ahead=False),
+    }
+    return start(inputs, both, handle, f"{store}/progress/verify_temperatures", pace)

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routecast.cluster import concurrently
+from routecast.cluster import checkpoint, concurrently
 from routecast.functions.numbers import nan_as_null
 from routecast.jobs.ingest import (
     RESPONSE_KEY,
+    answer_ledger,
+    enter_answers,
     history_rows,
     open_store,
     quarantine_rows,
     read_bodies,
 )
+from routecast.operators.intervals import spanned_by
 from routecast.operators.ordering import one_per
-from routecast.plans.fetching import IS_ANSWER
+from routecast.plans.fetching import IS_ANSWER, with_issue_time
 from routecast.sources.feeds import FEEDS, MET, Feed
 from routecast.sources.inputs import Inputs
-from routecast.sources.partitions import BY_ISSUE_DAY
+from routecast.sources.partitions import BY_ISSUE_HOUR
 from routecast.sources.table import Table
 from routecast.streaming.batches import CATCH_UP, Pace, start
 
@@ -35,31 +38,35 @@ def ingest_responses(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> Strea
 
     def ingest(responses: DataFrame, feed: Feed) -> None:
         tables = open_store(inputs.spark, store, feed)
+        ledger = answer_ledger(tables.history)
         own = responses.where(F.col("product").isin(*feed.products))
-        records = read_bodies(one_per(own, ["response_id"]), feed)
-        concurrently(
+        records = read_bodies(one_per(ledger.unseen(own, RESPONSE_KEY), ["response_id"]), feed)
+        staged, *_ = concurrently(
             inputs.spark,
-            lambda: tables.history.append_unseen(history_rows(records, feed), RESPONSE_KEY),
+            lambda: tables.history.stage(history_rows(records, feed)),
             lambda: tables.quarantine.append_unseen(quarantine_rows(records), RESPONSE_KEY),
+            lambda: enter_answers(records, ledger),
         )
+        tables.history.commit(staged)
 
     def handle(responses: DataFrame, _batch_id: int) -> None:
         concurrently(inputs.spark, *(partial(ingest, responses, feed) for feed in FEEDS))
 
-    answers = inputs.stream("responses", pace.files_per_batch).where(IS_ANSWER)
-    return start(answers, handle, store, "ingest_responses", pace)
+    answers = {"responses": lambda responses: with_issue_time(responses.where(IS_ANSWER))}
+    return start(inputs, answers, handle, f"{store}/progress/ingest_responses", pace)
 
 
 def distinct_met_table(spark: SparkSession, store: str) -> Table:
     """The table that ``dedupe_met`` fills."""
-    return Table(spark, f"{store}/met_distinct", BY_ISSUE_DAY, _DISTINCT_MET)
+    return Table(spark, f"{store}/met_distinct", BY_ISSUE_HOUR, _DISTINCT_MET)
 
 
 def dedupe_met(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep one of the identical rows that the met accounts store, however late the others come."""
 
     def handle(rows: DataFrame, _batch_id: int) -> None:
-        distinct_met_table(inputs.spark, store).append_unseen(rows.distinct(), rows.columns)
+        table, rows = distinct_met_table(inputs.spark, store), checkpoint(rows.distinct())
+        table.append(table.unseen(rows, rows.columns, spanned_by(rows, "prediction_date")))
 
-    rows = inputs.stream(MET.history, pace.files_per_batch).select(*_DISTINCT_MET)
-    return start(nan_as_null(rows, MET.measures), handle, store, "dedupe_met", pace)
+    values = {MET.history: lambda rows: nan_as_null(rows.select(*_DISTINCT_MET), MET.measures)}
+    return start(inputs, values, handle, f"{store}/progress/dedupe_met", pace)

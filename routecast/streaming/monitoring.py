@@ -7,85 +7,74 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routecast.cluster import checkpoint
 from routecast.plans import fetching
+from routecast.sources.incremental import Ledger, ReducedTable
 from routecast.sources.inputs import Inputs
-from routecast.sources.partitions import BY_ROUTE_BUCKET, by_day, by_hour
-from routecast.sources.table import Table
+from routecast.sources.partitions import by_day, by_hour
 from routecast.streaming.batches import CATCH_UP, Pace, start
 
 _ATTEMPT = ("response_id", "route_id", "product", "account_no", "received_at", "status")
-_BY_ARRIVAL = by_hour("received_hour", "received_at")
+_COUNTED = {"response_id": "bigint", "received_at": "timestamp"}
 
-Plan = Callable[[DataFrame], DataFrame]
 
-
-def progress_table(spark: SparkSession, store: str) -> Table:
+def progress_table(spark: SparkSession, store: str) -> ReducedTable:
     """The table that ``track_fetch_progress`` keeps, with one row per request."""
-    return Table(spark, f"{store}/fetch_progress", by_hour("batch_hour", "batch_at"))
-
+    by_run = by_hour("batch_hour", "batch_at")
+    return ReducedTable(spark, f"{store}/fetch_progress", by_run, fetching.furthest_states)
 
-def track_fetch_progress(
-    inputs: Inputs, store: str, pace: Pace = CATCH_UP, closed_after: str = "1 day"
-) -> StreamingQuery:
-    """Follow how far every request has come while its fetch run is under way.
 
-    A run is closed, and its state released, once a run has begun ``closed_after`` later. Responses
-    that land after that are still ingested, but no longer change the run's progress.
-    """
+def track_fetch_progress(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Follow how far every request has come, however late or often its responses land."""
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # Spark saves the state only when the whole micro-batch is read, even in a replay.
-        changed, table = checkpoint(changed), progress_table(inputs.spark, store)
-        if table.batch_id < batch_id:
-            table.merge(changed, fetching.furthest_states, batch_id)
+    def handle(states: DataFrame, batch_id: int) -> None:
+        progress_table(inputs.spark, store).update(states, batch_id)
 
-    states = fetching.request_states(inputs.stream("responses", pace.files_per_batch))
-    progress = fetching.furthest_states(states.withWatermark("batch_at", closed_after))
-    return start(progress, handle, store, "fetch_progress", pace)
+    states = {"responses": fetching.request_states}
+    return start(inputs, states, handle, f"{store}/progress/fetch_progress", pace)
 
 
-def health_table(spark: SparkSession, store: str) -> Table:
+def health_table(spark: SparkSession, store: str) -> ReducedTable:
     """The table that ``track_fetch_health`` keeps."""
-    return Table(spark, f"{store}/fetch_health", by_day("window_day", "window_start"))
+    by_window = by_day("window_day", "window_start")
+    return ReducedTable(spark, f"{store}/fetch_health", by_window, fetching.add_health_counts)
 
 
 def track_fetch_health(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Count successes, refusals, timeouts and other failures; a late row joins its own window."""
 
     def handle(attempts: DataFrame, batch_id: int) -> None:
-        table = health_table(inputs.spark, store)
-        _fold_in(table, attempts, batch_id, fetching.health_counts, fetching.add_health_counts)
+        _count_once(health_table(inputs.spark, store), attempts, batch_id, fetching.health_counts)
 
-    attempts = inputs.stream("responses", pace.files_per_batch).select(*_ATTEMPT)
-    return start(attempts, handle, store, "fetch_health", pace)
+    attempts = {"responses": lambda responses: responses.select(*_ATTEMPT)}
+    return start(inputs, attempts, handle, f"{store}/progress/fetch_health", pace)
 
 
-def episode_table(spark: SparkSession, store: str) -> Table:
+def episode_table(spark: SparkSession, store: str) -> ReducedTable:
     """The table that ``track_rate_limits`` keeps."""
-    return Table(spark, f"{store}/rate_limit_episodes", BY_ROUTE_BUCKET)
+    by_start = by_day("first_day", "first_at")
+    return ReducedTable(spark, f"{store}/rate_limit_episodes", by_start, fetching.join_episodes)
 
 
 def track_rate_limits(inputs: Inputs, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Group each fetch job's refusals into episodes; a late refusal may join two of them."""
 
-    def handle(refusals: DataFrame, batch_id: int) -> None:
-        table = episode_table(inputs.spark, store)
-        _fold_in(table, refusals, batch_id, fetching.single_refusals, fetching.join_episodes)
+    def refusals(responses: DataFrame) -> DataFrame:
+        return responses.select(*_ATTEMPT).where(f"status = {fetching.STATUS_RATE_LIMITED}")
 
-    attempts = inputs.stream("responses", pace.files_per_batch).select(*_ATTEMPT)
-    refusals = attempts.where(f"status = {fetching.STATUS_RATE_LIMITED}")
-    return start(refusals, handle, store, "rate_limits", pace)
+    def handle(refused: DataFrame, batch_id: int) -> None:
+        _count_once(episode_table(inputs.spark, store), refused, batch_id, fetching.single_refusals)
 
+    return start(inputs, {"responses": refusals}, handle, f"{store}/progress/rate_limits", pace)
 
-def _fold_in(
-    table: Table, responses: DataFrame, batch_id: int, summarise: Plan, combine: Plan
-) -> None:
-    """Merge a summary of the responses not counted before into ``table``, exactly once.
 
-    A ledger beside the table lists the counted responses. It is written second: a batch replayed in
-    between finds the same new responses, skips the merge by its id and completes the ledger.
-    """
-    ledger = Table(table.spark, f"{table.path}_counted", _BY_ARRIVAL)
-    new = checkpoint(ledger.unseen(responses.distinct(), ["response_id"]))
+def _count_once(
+    table: ReducedTable,
+    responses: DataFrame,
+    batch_id: int,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Add to ``table`` a summary of the responses that it has not counted before."""
     if table.batch_id < batch_id:
-        table.merge(summarise(new), combine, batch_id)
-    ledger.append(new)
+        ledger = Ledger(table, "counted", _COUNTED, by_hour("received_hour", "received_at"))
+        new = checkpoint(ledger.unseen(responses.distinct(), ["response_id"]))
+        ledger.enter(new)
+        table.update(summarise(new), batch_id)

@@ -21,6 +21,16 @@ _ROUTES = [
 # Route 7 has no road and route 8 no settings.
 _WITH_ROAD = (1, 2, 3, -4, 5, 6, 8)
 
+_FOLDERS = [
+    "prediction_date=2026-11-01 00:00:00",
+    "prediction_date=2026-10-31 23%3A05%3A00",
+    "prediction_date=2026-11-01 00:00:00",
+    "prediction_date=2026-02-30 00:00:00",
+    "prediction_date=2026-11-01 00:00:00 ",
+    "prediction_date=2026-11-01",
+    "issued=2026-11-01 00:00:00",
+]
+
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
@@ -44,9 +54,21 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "solar_history": _repeated(rng, _solar(rng, sites), "ingest_seq"),
         "met_history": _met(rng, sites),
         "build_runs": _repeated(rng, runs, "run_id"),
+        "archive_files": [{"route_id": rng.choice(_WITH_ROAD), "folder": f} for f in _FOLDERS],
+        "solar_archive": _archived(rng, _solar(rng, sites[:4])),
+        "met_archive": _archived(rng, _met(rng, sites[:8])),
     }
 
 
+def _archived(rng, rows):
+    """Rows dealt to the archive's files and to one that it lacks, some with a key missing."""
+    holes = [{"period_end": None}, {"latitude": NAN}, {"longitude": None}, {"period": None}]
+    return [
+        {**row, "file_id": rng.randint(0, len(_FOLDERS)), **rng.choice(holes + [{}] * 20)}
+        for row in rows
+    ]
+
+
 def _repeated(rng, rows, identifier):
     rng.shuffle(rows)
     numbered = [{**row, identifier: number - 5} for number, row in enumerate(rows)]

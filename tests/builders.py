@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from routecast.sources.feeds import MET
 from routecast.sources.inputs import INPUT_SCHEMAS
 
 NAN = float("nan")
@@ -47,8 +48,9 @@ _DEFAULTS = {
     "prediction_date": MIDNIGHT,
     "period_end": MIDNIGHT,
     "as_of": CLOCK,
+    "folder": "prediction_date=2026-11-01 00:00:00",
 }
-_NUMBERED = ("vertex_id", "file_id", "response_id", "request_id", "ingest_seq", "run_id")
+_NUMBERED = "vertex_id file_id row_id response_id request_id ingest_seq run_id".split()
 
 
 def at(minutes: float) -> datetime:
@@ -84,7 +86,10 @@ def arrow_table(name: str, rows) -> pa.Table:
         {**_DEFAULTS, **dict.fromkeys(_NUMBERED, number), **row}
         for number, row in enumerate(rows, 1)
     ]
-    return pa.Table.from_pylist(completed, schema)
+    result = pa.Table.from_pylist(completed, schema)
+    if name.endswith("_archive"):
+        return result.rename_columns([MET.fields.get(column, column) for column in schema.names])
+    return result
 
 
 def table(spark, name: str, rows):

@@ -1,11 +1,14 @@
 """Running DuckDB over a folder of tables, and comparing results regardless of row order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from routecast.jobs.build import published_folder
 from routecast.sources.inputs import INPUT_SCHEMAS
 
 ANGLES = ("wind_dir_deg", "heading_deg")
@@ -19,6 +22,12 @@ def duck(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def published(store: str) -> dict[str, str]:
+    """The text of every weather file in a store, by its path."""
+    root = Path(published_folder(store))
+    return {str(path.relative_to(root)): path.read_text() for path in root.glob("route_id=*/*/*")}
+
+
 def frame(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """The rows in pandas, with all instants shown in UTC."""
     if isinstance(rows, DataFrame):

@@ -14,10 +14,13 @@ from routecast.jobs.ingest import import_route_history, ingest_feed
 from routecast.jobs.roads import load_road_files, replace_roads
 from routecast.plans.current import current_on_route
 from routecast.plans.fetching import audit_bodies, issue_records
+from routecast.queries import histories
+from routecast.queries.histories_sql import IMPORTED_ROWS_WITHOUT_SEQUENCE
 from routecast.sources.feeds import MET, SOLAR, SOLAR_LIVE
 from routecast.sources.road_files import parse_road_files
+from routecast.sources.table import Table
 from tests.builders import at, body, place, road, table, write_tables
-from tests.compare import tuples
+from tests.compare import assert_same_rows, duck, tuples
 from tests.stops import run_with_stops
 
 STAMP = "2026-11-01T01:00:00Z"
@@ -88,6 +91,24 @@ def test_a_single_route_history_is_imported_once_and_ready_for_builds(spark, tmp
     ]
 
 
+def test_archives_are_appended_in_file_order_above_the_stored_rows(spark, folder, store):
+    def imported():
+        return histories.import_route_history(spark, folder, store)
+
+    run_with_stops(imported)
+    rows = imported()
+    assert_same_rows(rows.drop("ingest_seq"), duck(folder, IMPORTED_ROWS_WITHOUT_SEQUENCE))
+    for feed in (SOLAR, MET):
+        stored = Table(spark, f"{store}/{feed.history}").read()
+        new = tuples(stored.where("row_id IS NOT NULL"), "file_id", "row_id", "ingest_seq")
+        old = tuples(stored.where("row_id IS NULL"), "ingest_seq")
+        numbers = [old[-1][0], *(number for *_, number in new)]
+        assert numbers == sorted(set(numbers))
+        assert len(old) == len(duck(folder, f"FROM {feed.history}"))
+        rejected = Table(spark, f"{store}/{feed.archive}_quarantine").read().dropna(subset="reason")
+        assert len(new) + rejected.count() == len(duck(folder, f"FROM {feed.archive}"))
+
+
 def test_live_rows_are_stored_without_bands_and_left_untouched_later(spark, tmp_path, store):
     inputs = Inputs(spark, write_tables(tmp_path / "input", responses=ATTEMPTS))
     (live_file,) = ingest_feed(inputs, store, SOLAR_LIVE).history.read().inputFiles()

@@ -2,21 +2,26 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from routecast import Inputs
 from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs, read_snapshot
-from routecast.jobs.ingest import import_history, ingest_feed
+from routecast.jobs.cycle import run_cycle
+from routecast.jobs.ingest import import_history, ingest_feed, open_store
 from routecast.plans.current import current_on_route
+from routecast.plans.runs import run_grids
 from routecast.plans.sketches import history_profile
-from routecast.queries.histories_sql import UPSERT_CURRENT_FORECAST
-from routecast.sources.feeds import SOLAR
+from routecast.queries import histories
+from routecast.queries.histories_sql import MAINTAIN_HISTORIES, UPSERT_CURRENT_FORECAST
+from routecast.sources.feeds import FEEDS, SOLAR
 from routecast.sources.history import History
 from routecast.sources.partitions import partition_value
-from tests.builders import CLOCK, at, reading, table, write_tables
+from routecast.streaming.ingest import ingest_responses
+from tests.builders import CLOCK, arrow_table, at, body, reading, table, write_tables
 from tests.compare import assert_same_rows, duck, tuples
-from tests.stops import run_with_stops
+from tests.stops import Stopped, run_with_stops
 
 
 def history_of(spark, store, *rows):
@@ -98,6 +103,69 @@ def test_summaries_of_later_days_combine_with_stored_ones(spark, tmp_path, store
     assert tuples(profile, "approx_cells_to_date", "approx_cells") == [(3, 3), (4, 2)]
 
 
+def test_a_day_that_arrives_in_parts_is_summarised_whole_and_once(spark, tmp_path, store):
+    morning = [reading(0, 0), reading(0, 0), reading(10, 0)]
+    evening = [reading(km, 0, prediction_date=at(1000)) for km in (10, 20)]
+    for number, solar in enumerate((morning, evening, morning + evening)):
+        inputs = Inputs(spark, write_tables(tmp_path / str(number), solar_history=solar))
+        profile = history_profile(maintenance.summarise_histories(inputs, store).read())
+        assert tuples(profile, "n_rows", "approx_sites") == [(5, 3) if number else (3, 2)]
+
+
+def test_upkeep_survives_stops_and_never_brings_removed_rows_back(spark, awkward, store):
+    inputs = Inputs(spark, awkward)
+    kept = run_with_stops(lambda: maintenance.maintain_histories(inputs, store, at(165)))
+    again = histories.maintain_histories(spark, awkward, store=store, passes=1)
+    assert_same_rows(again, duck(awkward, MAINTAIN_HISTORIES))
+    assert all(History(spark, old.path, old.feed).version == old.version for old in kept)
+
+
+@pytest.mark.parametrize("way", ["cycle", "stream"])
+def test_a_request_whose_rows_are_gone_is_not_ingested_again(spark, tmp_path, store, way):
+    text = body({"period_end": "2026-11-01T00:00:00Z"})
+    responses = [
+        {"product": product, "batch_at": at(minute), "body": text}
+        for product in ("live", "met")
+        for minute in (-300, 0, 0)
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    folder = write_tables(tmp_path / "input")
+    for copy in ("first", "second"):
+        pq.write_table(arrow_table("responses", responses), landing / f"{copy}.parquet")
+        inputs = Inputs(spark, folder, responses=str(landing))
+        if way == "cycle":
+            run_cycle(inputs, store, CLOCK)
+        else:
+            ingest_responses(inputs, store).awaitTermination()
+        if copy == "first":
+            maintenance.compact_store(spark, store)
+            maintenance.expire_store(spark, store, CLOCK)
+    for feed in FEEDS:
+        assert tuples(open_store(spark, store, feed).history.read(), "n_merged") == [(2,)]
+
+
+def test_backfill_keeps_finished_slices_and_reads_only_their_issues(spark, tmp_path, store):
+    days = (0, 10, 20)
+    solar = [reading(0, 0, prediction_date=at(day * 1440), dni=day) for day in days]
+    runs = [{"as_of": at(day * 1440)} for day in (0, 5, 10)]
+    inputs = Inputs(spark, write_tables(tmp_path / "input", solar_history=solar, build_runs=runs))
+    seen = []
+
+    def stop_at_the_third_slice(slice_runs, issues, *others):
+        seen.append((tuples(slice_runs, "run_id"), tuples(issues, "dni")))
+        if len(seen) == 3:
+            raise Stopped
+        return run_grids(slice_runs, issues, *others)
+
+    with patch("routecast.jobs.backfill.run_grids", stop_at_the_third_slice):
+        with pytest.raises(Stopped):
+            backfill_runs(inputs, store)
+        snapshots = [backfill_runs(inputs, store) for _ in range(2)][-1]
+    assert seen == [([(1,)], [(0,)]), ([(2,)], []), ([(3,)], [(10,)]), ([(3,)], [(10,)])]
+    assert tuples(snapshots.read().select("run_id", "dni").distinct()) == [(1, 0), (3, 10)]
+
+
 def test_backfill_adds_only_the_missing_runs(spark, tmp_path, store):
     solar = [reading(0, 0, prediction_date=at(minute), dni=minute) for minute in (0, 100)]
     runs = [{"as_of": at(minute)} for minute in (99, 100, 220, 219.9)]

@@ -18,23 +18,41 @@ from routecast.queries import grids, grids_sql
 from routecast.queries.fetching_sql import INGEST_MET_FEED, INGEST_SOLAR_FEED
 from routecast.sources.table import Table
 from routecast.sources.weather_files import COLUMN_TITLES, read_weather_files, write_weather_files
-from tests.builders import CLOCK, at, reading, setting, write_tables
-from tests.compare import assert_same_rows, duck, tuples
+from tests.builders import CLOCK, at, place, reading, setting, write_tables
+from tests.compare import assert_same_rows, duck, published, tuples
 from tests.stops import run_with_stops
 
 SUN = ("sun_azimuth_deg", "sun_elevation_deg")
 
 
-def published(store: str) -> dict[str, str]:
-    root = Path(published_folder(store))
-    return {str(path.relative_to(root)): path.read_text() for path in root.glob("route_id=*/*/*")}
+def test_files_read_back_as_the_grid_in_order(spark, folder):
+    expected = duck(folder, grids_sql.file_lines(grids_sql.WEATHER_GRID_WITHOUT_SUN))
+    assert_same_rows(grids.publish_weather_files(spark, folder).drop(*SUN), expected)
 
 
-def test_files_read_back_as_the_grid_in_order(spark, folder):
-    expected = f"""SELECT route_id, 'weather_files2026-11/Weather-latest.dat' AS path,
-        3 + row_number() OVER (PARTITION BY route_id ORDER BY distance_km, valid_time) AS line_no,
-        * EXCLUDE (route_id, valid_time) FROM ({grids_sql.WEATHER_GRID_WITHOUT_SUN})"""
-    assert_same_rows(grids.publish_weather_files(spark, folder).drop(*SUN), duck(folder, expected))
+def test_blended_files_read_back_as_the_grid_of_both_feeds(spark, folder):
+    expected = duck(folder, grids_sql.file_lines(grids_sql.FULL_BLENDED_GRID_WITHOUT_SUN))
+    assert_same_rows(grids.publish_blended_weather_files(spark, folder).drop(*SUN), expected)
+
+
+def test_a_met_value_fills_a_solar_gap_in_the_blended_file(spark, tmp_path, store):
+    temperatures = {0: 20, 15: None, 30: 22}
+    solar = [reading(10, t, air_temp=degrees, dni10=t) for t, degrees in temperatures.items()]
+    met = [{**place(10), "period_end": at(t), "temperature": 30} for t in (0, 15, 600)]
+    off_road = {"longitude": 133.0}
+    folder = write_tables(tmp_path / "input", solar_history=solar, met_history=[*met, off_road])
+    lines = grids.publish_blended_weather_files(spark, folder, store=store).where("distance_km = 0")
+    assert lines.columns == ["route_id", "path", "line_no", *COLUMN_TITLES]
+    assert tuples(lines, "line_no", "air_temp_c", "dni10") == [(4, 20, 0), (5, 30, 15), (6, 22, 30)]
+    assert tuples(Table(spark, f"{store}/met_dropped_sites").read(), "gap_deg") == [(2,)]
+
+
+def test_files_can_be_named_without_colons_and_need_no_met_feed(spark, tmp_path, store):
+    folder = write_tables(tmp_path / "input", solar_history=[reading(10, 0)])
+    inputs = Inputs(spark, folder, met_history=str(tmp_path / "nowhere"))
+    publish_grids(inputs, store, CLOCK, Settings(colons=False))
+    names = sorted(name.rpartition("/")[2] for name in published(store))
+    assert names == ["Weather-2026-11-01T010000.000000Z.dat", "Weather-latest.dat"]
 
 
 def test_file_layout_and_reports(spark, tmp_path, caplog):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from routecast import Inputs
 from routecast.cluster import broadcast_if_small, checkpoint, new_folder, shared_folder
+from routecast.jobs.ingest import answer_ledger, ingest_feed, new_answers
+from routecast.jobs.maintenance import upsert_current
 from routecast.operators.joins import counted_join
 from routecast.operators.resampling import resample
 from routecast.plans import revisions
@@ -16,7 +18,7 @@ from routecast.plans.fetching import settle_requests
 from routecast.queries import current, grids, grids_sql, histories
 from routecast.settings import DEFAULTS
 from routecast.sources.feeds import SOLAR
-from tests.builders import CLOCK, at, setting, table
+from tests.builders import CLOCK, at, setting, table, write_tables
 from tests.compare import assert_same_rows, duck
 
 
@@ -129,6 +131,20 @@ def test_copies_are_dropped_before_the_first_shuffle(spark, plan, name, query, s
     assert explained.index("row_number(), 1, Partial") < explained.index(") Exchange")
 
 
+def test_bodies_that_were_ingested_are_dropped_before_any_shuffle(spark, tmp_path, store, plan):
+    responses = [{"batch_at": at(minute), "body": "{}"} for minute in (0, 10, 20)]
+    earlier, later = (
+        Inputs(spark, write_tables(tmp_path / str(count), responses=responses[:count]))
+        for count in (2, 3)
+    )
+    for stored in (ingest_feed(earlier, store, SOLAR).history, upsert_current(earlier, store)):
+        answers = new_answers(later.responses, answer_ledger(stored))
+        explained = plan(answers)
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(batch_at", explained)
+        assert explained.index(") BroadcastHashJoin") < explained.index(") Exchange")
+        assert tuples(answers, "request_id") == [(3,)]
+
+
 def test_one_large_grid_occupies_many_tasks(spark):
     km = (F.col("id") * 1.0).alias("distance_km")
     points = spark.range(200).select(F.lit(1).alias("key"), km, F.lit(at(600)).alias("valid_time"))

@@ -11,15 +11,20 @@ from routecast import Inputs
 from routecast.plans.fetching import run_progress
 from routecast.queries import streams, streams_sql
 from routecast.queries.grids_sql import WEATHER_GRID_WITHOUT_SUN
-from routecast.streaming import forecast, ingest, monitoring
+from routecast.sources.feeds import SOLAR
+from routecast.sources.history import History
+from routecast.streaming import forecast, ingest, monitoring, refresh
 from routecast.streaming.batches import Pace
-from tests.builders import CLOCK, arrow_table, at, body, reading, road, write_tables
-from tests.compare import assert_same_rows, duck, tuples
+from tests.builders import CLOCK, arrow_table, at, body, reading, road, table, write_tables
+from tests.compare import assert_same_rows, duck, published, tuples
 from tests.stops import run_with_stops
 
 STATED = {
     name.lower(): sql for name, sql in vars(streams_sql).items() if name.startswith("STREAM_")
-} | {"stream_refresh_grid": WEATHER_GRID_WITHOUT_SUN}
+} | {
+    "stream_refresh_grid": WEATHER_GRID_WITHOUT_SUN,
+    "stream_publish_weather_files": streams_sql.REPORTED_LINES_WITHOUT_SUN,
+}
 
 
 def land(folder: Path, rows) -> None:
@@ -67,8 +72,8 @@ def test_a_late_refusal_joins_two_episodes(spark, tmp_path, store):
         rows = [{"response_id": int(t * 100), "status": 429, "received_at": at(t)} for t in minutes]
         land(tmp_path / "landing", arrow_table("responses", rows))
         monitoring.track_rate_limits(inputs, store).awaitTermination()
-        table = monitoring.episode_table(spark, store)
-        return tuples(table.read(), "first_at", "last_at", "n_refusals")
+        episodes = monitoring.episode_table(spark, store).read_combined()
+        return tuples(episodes, "first_at", "last_at", "n_refusals")
 
     assert len(episodes_after(0, 4, 6.01)) == 3
     assert episodes_after(2, 4) == [(at(0), at(4), 3), (at(6.01), at(6.01), 1)]
@@ -80,20 +85,63 @@ def test_a_refresh_replaces_only_its_routes_and_keeps_snapshots(spark, tmp_path,
     )
     inputs = Inputs(spark, static, solar_history=str(tmp_path / "landing"))
     late = {"prediction_date": at(-30), "dni": 1}
+    files = []
     for rows in (
         [reading(0, 0, dni=5), reading(0, 0, dni=7, route_id=2)],
-        [reading(0, 0, **late), reading(0, 15, **late), reading(0, 30, prediction_date=at(-60))],
+        [reading(0, 0, **late), reading(0, 30, prediction_date=at(-60)), {"longitude": 140.0}],
+        [reading(0, 15, **late)],
     ):
         land(tmp_path / "landing", arrow_table("solar_history", rows))
-        forecast.refresh_grids(inputs, store, CLOCK).awaitTermination()
-    tables = forecast.grid_tables(spark, store)
-    assert tuples(tables.latest.read()) == [(1, 1), (2, 0)] and len(tables.snapshots.folders) == 2
-    at_start = tables.read_latest().where("distance_km = 0")
-    assert tuples(at_start, "route_id", "time_hhmm", "dni") == [
+        refresh.refresh_grids(inputs, store, CLOCK).awaitTermination()
+        files.append(published(store))
+    tables = refresh.grid_tables(spark, store)
+    assert tuples(tables.latest.read()) == [(1, 2), (2, 0)] and len(tables.snapshots.folders) == 3
+    latest = tables.read_latest(tables.snapshots)
+    assert tuples(latest.where("distance_km = 0"), "route_id", "time_hhmm", "dni") == [
         (1, "0000", 5),
         (1, "0015", 1),
         (2, "0000", 7),
     ]
+    assert not any("snapshot=1" in path for path in latest.inputFiles())
+    dropped = tables.read_latest(tables.dropped_sites)
+    assert tuples(dropped, "route_id", "feed", "gap_deg") == [(1, "solar", 9)]
+
+    # All three refreshes share a clock, and each still keeps its own copy.
+    first, second = (f"route_id={route}/weather_files2026-11/Weather-" for route in (1, 2))
+    assert [len(snapshot) for snapshot in files] == [4, 5, 6]
+    newest = files[2][f"{first}2026-11-01T01:00:00.000000Z_00000002.dat"]
+    assert files[2][f"{first}latest.dat"] == newest != files[0][f"{first}latest.dat"]
+    assert files[2][f"{second}latest.dat"] == files[0][f"{second}latest.dat"]
+
+
+def test_a_batch_writes_only_the_rows_that_it_brings(spark, tmp_path, store):
+    static = write_tables(tmp_path / "static", route_vertices=road() + road(route_id=2))
+    inputs = Inputs(spark, static, solar_history=str(tmp_path / "landing"))
+    many = [reading(km, 0, route_id=route, dni=1) for km in (0, 10, 20) for route in (1, 2)]
+    for rows in (many, [reading(0, 0, prediction_date=at(5), dni=2)]):
+        land(tmp_path / "landing", arrow_table("solar_history", rows))
+        forecast.track_current(inputs, store).awaitTermination()
+    current = forecast.current_table(spark, store)
+    assert tuples(current.read(current.folders[-1:]), "route_id", "dni") == [(1, 2)]
+    combined = tuples(current.read_combined())
+    current.compact()
+    assert len(combined) == 6 and tuples(current.read()) == combined and len(current.folders) == 1
+
+
+def test_a_stream_reads_what_a_table_has_committed_and_nothing_else(spark, tmp_path, store):
+    static = write_tables(tmp_path / "static", solar_history=[reading(10, 0, dni=2)])
+    history = History(spark, f"{store}/solar_history", SOLAR)
+    history.append(table(spark, "solar_history", [reading(0, 0, dni=1)]))
+    history.stage(table(spark, "solar_history", [reading(0, 0, ingest_seq=9, dni=999)]))
+    history.adopt(f"{static}/solar_history.parquet")
+    inputs = Inputs(spark, static, solar_history=history.path)
+    forecast.track_current(inputs, store).awaitTermination()
+    current = forecast.current_table(spark, store).read_combined()
+    assert tuples(current, "distance_km", "dni") == [(0, 1), (10, 2)]
+
+    # A kept table and a plain folder can feed one stream together.
+    forecast.verify_temperatures(inputs, store).awaitTermination()
+    assert forecast.score_table(spark, store).read_combined().isEmpty()
 
 
 def test_one_stream_can_feed_the_next(spark, tmp_path, store):
@@ -109,22 +157,26 @@ def test_one_stream_can_feed_the_next(spark, tmp_path, store):
     )
     ingest.ingest_responses(inputs, store, Pace(files_per_batch=1)).awaitTermination()
     forecast.track_current(inputs, store, Pace(files_per_batch=1)).awaitTermination()
-    assert tuples(forecast.current_table(spark, store).read(), "product", "dni") == [("live", 0)]
-
-
-def test_a_fetch_run_is_closed_once_much_later_runs_have_begun(spark, tmp_path, store):
+    current = forecast.current_table(spark, store).read_combined()
+    assert tuples(current, "product", "dni") == [("live", 0)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (4, 2, 3, 1, 0)])
+def test_fetch_progress_counts_responses_that_land_days_late(spark, tmp_path, store, order):
+    responses = [
+        {"request_id": 1, "status": 429},
+        {"request_id": 2, "route_id": 2, "batch_at": at(5000)},
+        {"request_id": 3, "route_id": 2, "batch_at": at(5000), "status": 500, "attempt": 3},
+        {"request_id": 1, "attempt": 2},
+        {"request_id": 4, "route_id": 3, "status": None},
+    ]
+    for number in order:
+        land(tmp_path / "landing", arrow_table("responses", [responses[number]]))
     inputs = Inputs(spark, responses=str(tmp_path / "landing"))
-
-    def progress_after(*rows):
-        land(tmp_path / "landing", arrow_table("responses", rows))
-        monitoring.track_fetch_progress(inputs, store, closed_after="1 hour").awaitTermination()
-        progress = run_progress(monitoring.progress_table(spark, store).read())
-        return tuples(progress, "batch_at", "n_answered", "n_given_up", "n_open")
-
-    refused = {"response_id": 1, "request_id": 1, "status": 429}
-    retry = {"response_id": 2, "request_id": 1, "attempt": 2}
-    later_run = {"response_id": 3, "request_id": 3, "batch_at": at(120)}
-    assert progress_after(refused) == [(at(0), 0, 0, 1)]
-    both_runs = progress_after(refused, retry, later_run)
-    assert both_runs == [(at(0), 1, 0, 0), (at(120), 1, 0, 0)]
-    assert progress_after({"response_id": 4, "request_id": 4}) == both_runs
+    monitoring.track_fetch_progress(inputs, store, Pace(files_per_batch=1)).awaitTermination()
+    progress = run_progress(monitoring.progress_table(spark, store).read_combined())
+    assert tuples(progress, "route_id", "n_answered", "n_given_up", "n_open") == [
+        (1, 1, 0, 0),
+        (2, 1, 1, 0),
+        (3, 0, 0, 1),
+    ]
