@@ -44,7 +44,7 @@ def dedupe_lines(docs: DataFrame, min_run: RunLength = MIN_RUN) -> DataFrame:
     Returns ``doc_id``, the remaining ``text`` and ``n_deleted_lines``. Earlier means a lower
     ``doc_id``, or higher up in the same document, so the first copy of any line always stays.
     Lines are compared without their outer white space. Blank lines neither count nor interrupt a
-    run, and are deleted only from inside one.
+    run; those between a deleted line and the next line with a word are deleted with it.
 
     Null and empty texts stay as they are. Documents without an id come last, and different texts
     with one id are ordered by their hash. Repeated rows are one document and all get its result.
@@ -151,8 +151,13 @@ def _extensions(outlines: DataFrame, seeds: DataFrame, min_run: RunLength) -> Da
             return (position - reach.back).between(0, F.size(lines) - reach.length)
 
         def extend(reach: Column) -> Column:
-            extended = F.slice(lines, position - reach.back + 1, reach.length)
-            return F.struct(lines[position].hash.alias("fingerprint"), extended.alias("run"))
+            start, end = position - reach.back, position - reach.back + reach.length
+            return F.struct(
+                lines[position].hash.alias("fingerprint"),
+                F.slice(lines, start + 1, reach.length).alias("run"),
+                lines[start].number.alias("first"),
+                F.coalesce(F.get(lines, end).number - 1, lines[end - 1].number).alias("last"),
+            )
 
         return F.transform(F.filter(reaches, fits), extend)
 
@@ -160,13 +165,8 @@ def _extensions(outlines: DataFrame, seeds: DataFrame, min_run: RunLength) -> Da
         splittable_join(outlines, seeds, KEY)
         .select(*KEY, F.inline(F.flatten(F.transform("positions", runs_around))))
         .where(min_run.reached_by(run))
-        .select(
-            *KEY,
-            "fingerprint",
-            F.xxhash64(run.hash, run.check).alias("content"),
-            run[0].number.alias("first"),
-            F.element_at(run, -1).number.alias("last"),
-        )
+        .withColumn("content", F.xxhash64(run.hash, run.check))
+        .drop("run")
     )
 
 

@@ -108,7 +108,7 @@ def similarity_classes(docs, percent=80, width=5):
                 reached |= edge
             ids = [docs[member][0] for member in reached if docs[member][0] is not None]
             lowest |= dict.fromkeys(reached, min(ids, default=None))
-    return [(docs[row][0], len(sets[row]), lowest[row], len(links[row])) for row in range(len(docs))]
+    return [(doc[0], len(sets[row]), lowest[row], len(links[row])) for row, doc in enumerate(docs)]
 
 
 def contained_items(docs, items, percent=80):
@@ -140,7 +140,8 @@ def without_repeated_runs(texts, min_lines=3, min_words=50, longest=12):
             for end in range(start + 1, min(start + longest, len(worded)) + 1):
                 numbers, run, lengths = zip(*worded[start:end], strict=True)
                 if run in seen and (len(run) >= min_lines or sum(lengths) >= min_words):
-                    deleted.update(range(numbers[0], numbers[-1] + 1))
+                    following = worded[end][0] if end < len(worded) else numbers[-1] + 1
+                    deleted.update(range(numbers[0], following))
                 seen.add(run)
         kept = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
         results.append((kept if deleted else text, len(deleted)))
