@@ -7,7 +7,7 @@ import numpy as np
 from routecast.llm.weak_labels import sigmoid
 
 # The penalties on the sum of the feature weights, and on the squares of all weights.
-LASSO, RIDGE = 0.3, 0.01
+LASSO, RIDGE = 0.02, 0.01
 
 _ITERATIONS = 150
 

@@ -20,8 +20,8 @@ MAX_FEATURES = 8_000
 FOLDS = 3
 THRESHOLD = 0.5
 
-# A feature is used if it is in this many positive documents, at this multiple of its rate elsewhere.
-MIN_SUPPORT, MIN_LIFT = 2, 8.0
+# A feature must be in this many positive documents, and at this multiple of its rate elsewhere.
+MIN_SUPPORT, MIN_LIFT = 3, 16.0
 
 STEM_BYTES = 5
 
@@ -101,10 +101,11 @@ def train_toxicity_model(
     vocabulary, usable = _select_features(sample, len(categories), max_features)
 
     @F.arrow_udf("array<bigint>")
-    def known(features: pa.Array) -> pa.Array:
-        return as_lists([locate(row.values.to_numpy(), vocabulary)[1] for row in features])
+    def known(texts: pa.Array) -> pa.Array:
+        return as_lists([locate(features, vocabulary)[1] for features in _features(texts)])
 
-    table = sample.withColumn("features", known("features")).toArrow().sort_by("text_hash")
+    described = sample.select("text_hash", "fold", "labels", known("text").alias("features"))
+    table = checkpoint(described).orderBy("text_hash").limit(sample_rows).toArrow()
     documents = Occurrences.of([row.values.to_numpy() for row in table["features"]])
     targets = np.array(table["labels"].to_pylist(), float).reshape(-1, len(categories))
     links, _ = fit_chain(documents, targets, table["fold"].to_numpy(), usable)
@@ -121,16 +122,11 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
         lower = pc.utf8_lower(texts[start : start + 256])
         both = word_hashes(lower, _CLASSES), word_hashes(lower, _CLASSES, STEM_BYTES)
         for words, stems in zip(*both, strict=True):
-            yield distinct(np.concatenate([words, stems[stems != words]]).view(np.int64))
+            yield distinct(np.concatenate([words, ~stems[stems != words]]).view(np.int64))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int) -> DataFrame:
-    """The ``features``, ``labels`` and ``fold`` of the labelled texts with the lowest id hashes."""
-
-    @F.arrow_udf("array<bigint>")
-    def features(texts: pa.Array) -> pa.Array:
-        return as_lists(list(_features(texts)))
-
+    """The distinct texts of the labelled ids with the lowest hashes, ``labels`` and ``fold``."""
     names = [f"label_{place}" for place in range(len(categories))]
     positive_wins = [F.max(name).alias(name) for name in names]
     chosen = (
@@ -145,15 +141,13 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit
     texts = docs.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
     return checkpoint(
         texts.join(lookup(chosen), "doc_id")
-        .groupBy("doc_id")
-        .agg(F.min("text").alias("text"), *positive_wins)
         .groupBy("text")
         .agg(*positive_wins)
         .select(
             F.xxhash64("text").alias("text_hash"),
             F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
             F.array(*names).alias("labels"),
-            features("text").alias("features"),
+            "text",
         )
     )
 
@@ -167,6 +161,10 @@ def _select_features(
     """
     cases = [(place, fold) for place in range(n_categories) for fold in range(FOLDS + 1)]
 
+    @F.arrow_udf("array<bigint>")
+    def features(texts: pa.Array) -> pa.Array:
+        return as_lists(list(_features(texts)))
+
     def tally(label: int) -> Column:
         labels, folds = F.col("labels"), F.col("fold")
         return F.array(*(F.count_if((labels[p] == label) & (folds != f)) for p, f in cases))
@@ -177,10 +175,12 @@ def _select_features(
     def lift(case: int) -> Column:
         positives, negatives = F.col("positives")[case], F.col("negatives")[case]
         balance = (totals.negatives[case] + 1) / max(totals.positives[case], 1)
-        return F.when(positives >= MIN_SUPPORT, positives / (negatives + 0.5) * balance).otherwise(0)
+        ratio = positives / (negatives + 0.5) * balance
+        return F.when(positives >= MIN_SUPPORT, ratio).otherwise(0)
 
     selected = (
-        sample.select("fold", "labels", F.explode("features").alias("feature"))
+        sample.select("fold", "labels", F.explode_outer(features("text")).alias("feature"))
+        .where("feature IS NOT NULL")
         .groupBy("feature")
         .agg(*tallies)
         .select("feature", F.array(*map(lift, range(len(cases)))).alias("lifts"))
