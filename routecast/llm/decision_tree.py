@@ -44,7 +44,6 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     row, feature = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), impurity.shape)
     threshold = float(values[row : row + 2, feature].mean())
     is_low = features[:, feature] <= threshold
-    low, high = (
-        grow_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
-    )
+    low = grow_tree(features[is_low], labels[is_low], max_depth - 1, min_leaf)
+    high = grow_tree(features[~is_low], labels[~is_low], max_depth - 1, min_leaf)
     return low if low == high else Tree(leaf.verdict, int(feature), threshold, low, high)

@@ -33,10 +33,10 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # Words in a class, id or role that mark the furniture of a page, its header or its article.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright footer menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 _HEADER_NAMES = {"header", "masthead", "topbar"}
 _ARTICLE_NAMES = {"article", "entry", "main", "post", "story"}
@@ -55,17 +55,20 @@ _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\w+|[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True)
 class _Element:
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    ``article_mark`` is 2 inside an article tag, 1 where only a name suggests an article, or else 0.
+    """
 
     tag: str
     in_link: bool = False
     in_heading: bool = False
     in_header: bool = False
-    in_article: bool = False
+    article_mark: int = 0
     furniture: "_Element | None" = None
     is_page_wrapper: bool = False
     container: "_Element | None" = None
-    n_words: int = 0
+    n_words: float = 0
 
 
 @dataclass(slots=True)
@@ -87,24 +90,29 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
             texts.append(" ".join(words))
             elements.append(block.element)
             shallow.append((len(words), min(block.n_linked_words / len(words), 1.0)))
-            block.element.container.n_words += max(len(words) - block.n_linked_words, 0)
     shallow.append((0, 0.0))
 
     in_furniture = [bool(e.furniture and not e.furniture.is_page_wrapper) for e in elements]
-    in_content = [e for e, furniture in zip(elements, in_furniture, strict=True) if not furniture]
-    has_article = any(element.in_article for element in in_content)
-    most_words = max((element.container.n_words for element in in_content), default=0)
+    is_furniture = zip(elements, shallow[1:-1], in_furniture, strict=True)
+    in_content = [(element, block) for element, block, furniture in is_furniture if not furniture]
+    for element, (n_words, link_density) in in_content:
+        element.container.n_words += n_words * (1 - link_density)
+    most_words = max((element.container.n_words for element, _ in in_content), default=0)
+
+    # The strongest mark on a title or on a good part of the text says where the article is.
+    weighty = (e for e, _ in in_content if e.tag == "h1" or 5 * e.container.n_words >= most_words)
+    page_mark = max((element.article_mark for element in weighty), default=0)
     return texts, [
         (
             *shallow[place + 1],
             *shallow[place],
             *shallow[place + 2],
-            min(element.container.n_words / max(most_words, 1), 1.0),
+            0.0 if in_furniture[place] else element.container.n_words / max(most_words, 1),
             element.in_heading,
             in_furniture[place],
             element.in_header,
-            element.in_article,
-            has_article and not element.in_article,
+            element.article_mark >= page_mark > 0,
+            element.article_mark < page_mark,
         )
         for place, element in enumerate(elements)
     ]
@@ -149,17 +157,20 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     names = {tag}
     if attributes and tag not in ("html", "body"):
         names.update(map(str.lower, _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))))
-    is_furniture = tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES)
+    is_header = not names.isdisjoint(_HEADER_NAMES)
+    own_mark = (tag == "article") + (not is_header and not names.isdisjoint(_ARTICLE_NAMES))
     element = _Element(
         tag,
         in_link=parent.in_link or tag == "a",
         in_heading=parent.in_heading or tag in _HEADINGS,
-        in_header=parent.in_header or not names.isdisjoint(_HEADER_NAMES),
-        in_article=parent.in_article or not names.isdisjoint(_ARTICLE_NAMES),
+        in_header=parent.in_header or is_header,
+        article_mark=max(parent.article_mark, own_mark),
+        furniture=parent.furniture,
     )
-    element.furniture = element if is_furniture else parent.furniture
+    if tag in _FURNITURE or names & _FURNITURE_NAMES or (is_header and not element.article_mark):
+        element.furniture = element
     element.container = element if tag in ("div", "td", "article", "main") else parent.container
-    if tag == "h1" and parent.in_article and parent.furniture and not parent.furniture.in_article:
+    if tag == "h1" and parent.furniture and parent.article_mark > parent.furniture.article_mark:
         # Whatever it is called, something that holds the article and its title is not furniture.
         parent.furniture.is_page_wrapper = True
     return element

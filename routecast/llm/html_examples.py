@@ -8,6 +8,8 @@ import random
 
 N_PAGES = 900
 
+_UNMARKED = 2
+
 # The parts around an article: tag, class name, range of words, and whether they are links.
 _MENU = ("nav", "menu", (1, 3), True)
 _BEFORE = (
@@ -35,43 +37,58 @@ class _Page:
         self._chance, self._style, self._main = chance, style, []
 
     def write(self) -> tuple[str, str]:
-        before = [*self._some(_BEFORE, 0.5), self._furniture(*_MENU)]
+        before = [*self._some(_BEFORE, 0.5), *self._some((_MENU,), 0.8)]
         self._chance.shuffle(before)
-        body = "".join([*before, self._article(), *self._some(_AFTER, 0.6)])
+        if self._sometimes(0.05):
+            body = self._furniture(*_MENU)
+        elif self._sometimes(0.15):
+            body = self._article()
+        else:
+            body = "".join([*before, self._article(), *self._some(_AFTER, 0.6)])
         return f"<html><body>{body}</body></html>", " ".join(self._main)
 
     def _article(self) -> str:
-        # An article that only its length gives away cannot be tiny.
-        longest = self._chance.choice([4, 20, 150, 150]) if self._style < 2 else 150
-        title = self._content("h1", 1, 14)
-        if self._style < 2 and self._chance.random() < 0.3:
+        # An article that only its length gives away can be neither tiny nor in several parts.
+        is_marked = self._style != _UNMARKED
+        longest = self._chance.choice([4, 20, 150, 150]) if is_marked else 150
+        title = self._content("h1", 1, 14) if self._sometimes(0.7) else ""
+        if is_marked and self._sometimes(0.3):
             title = self._wrap("header", "header", f"{title}<p>{self._words('by', 2, 6)}</p>")
         parts = [self._content("p", 1, longest) for _ in range(self._chance.randint(0, 7))]
         parts += [self._content("p", longest // 2, longest), *self._some(_INSIDE, 0.3)]
-        if self._chance.random() < 0.4:
+        if self._sometimes(0.4):
             heading = self._content("h2", 1, 8)
             items = "".join(self._content("li", 1, 15) for _ in range(3))
             parts += [heading, f"<ul>{items}</ul>"]
         parts.append(self._content("p", 1, longest))
+        if is_marked and self._sometimes(0.4):
+            parts = [f"<div>{part}</div>" for part in parts]
         return self._wrap("article", "post", title + "".join(parts))
 
     def _content(self, tag: str, fewest: int, most: int) -> str:
         text = markup = self._words("main", fewest, most)
-        if text.count(" ") > 3 and self._chance.random() < 0.3:
+        if text.count(" ") > 3 and self._sometimes(0.3):
             markup = f'{text} <a href="#">main main</a>'
             text += " main main"
         self._main.append(text)
         return f"<{tag}>{markup}</{tag}>"
 
+    def _sometimes(self, share: float) -> bool:
+        return self._chance.random() < share
+
     def _some(self, parts: tuple, share: float) -> list[str]:
-        return [self._furniture(*part) for part in parts if self._chance.random() < share]
+        return [self._furniture(*part) for part in parts if self._sometimes(share)]
 
     def _furniture(self, tag: str, name: str, words: tuple[int, int], linked: bool) -> str:
         item = '<li><a href="#">{}</a></li>' if linked else "<div><p>{}</p></div>"
         n_items = self._chance.randint(2, 6) if linked else self._chance.randint(1, 2)
         content = "".join(item.format(self._words("other", *words)) for _ in range(n_items))
-        unmarked = self._chance.random() < 0.25 and (linked or words != _INSIDE[0][2])
-        return f"<div>{content}</div>" if unmarked else self._wrap(tag, name, content)
+        if linked and self._sometimes(0.25):
+            return f"<ul>{content}</ul>"
+        if self._sometimes(0.4):
+            content = f"<h3>{self._words('other', 1, 5)}</h3>{content}"
+        is_unmarked = (tag, name, words, linked) not in _INSIDE and self._sometimes(0.25)
+        return f"<div>{content}</div>" if is_unmarked else self._wrap(tag, name, content)
 
     def _wrap(self, tag: str, name: str, content: str) -> str:
         opening = (f'{tag} class="{name}"', f'div class="{name}"', "div")[self._style]
