@@ -109,10 +109,8 @@ def _sketches(sets: DataFrame, percent: int) -> DataFrame:
     partition_limit = F.pow(F.lit(2), F.ceil(F.log2("n_shingles")))
     length = F.least(F.floor(partition_limit * (100 - percent) / 100) + 1, F.col("n_shingles"))
     may_lack = F.col("n_shingles") - F.col("n_needed")
-    lowest = F.slice("shingles.hash", 1, length.cast("int"))
-    return lookup(
-        sets.select("item", (length - may_lack).alias("min_hits"), F.explode(lowest).alias("shingle"))
-    )
+    lowest = F.explode(F.slice("shingles.hash", 1, length.cast("int"))).alias("shingle")
+    return lookup(sets.select("item", (length - may_lack).alias("min_hits"), lowest))
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:

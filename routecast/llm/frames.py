@@ -1,6 +1,6 @@
 """Naming documents, and joining results back to them without moving their texts needlessly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.cluster import broadcast_if_small, checkpoint
@@ -15,11 +15,16 @@ NO_ID = 2**63 - 1
 LOOKUP_BYTES = 32 * 2**20
 
 
+def document_id() -> Column:
+    """The ``id`` of a ``KEY``."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each row as its ``KEY``, its ``text`` and ``row``, a struct that shields its columns."""
     text = F.col("text").cast("string")
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"),
+        document_id(),
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
         F.struct("*").alias("row"),

@@ -107,7 +107,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", "prediction.*")
 
 
-def train_language_model(labelled: DataFrame, training: Training = DEFAULT_TRAINING) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, training: Training = DEFAULT_TRAINING
+) -> LanguageModel:
     """Learn from a bounded sample of the rows that have a ``lang`` and a letter in their ``text``.
 
     Repeated texts count once. A fifth of the sample is held out for calibration.
@@ -175,7 +177,7 @@ def _subwords(text: str, n_rows: int) -> np.ndarray:
 def _descend(
     examples: list[tuple[str, int]], languages: list[str], training: Training
 ) -> LanguageModel:
-    """Stochastic gradient descent. Subwords never seen keep a zero embedding and lower the score."""
+    """Stochastic gradient descent. Unseen subwords keep a zero embedding and lower the score."""
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**training.hash_bits, training.dimensions), np.float32)
     weights = random.normal(0, 0.5, (training.dimensions, len(languages))).astype(np.float32)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint, lookup_table
-from routecast.llm.frames import KEY, keyed
+from routecast.llm.frames import KEY, document_id, keyed
 from routecast.llm.tokens import Tokenizer
 from routecast.operators.joins import splittable_join
 
@@ -17,6 +17,9 @@ from routecast.operators.joins import splittable_join
 ROWS_PER_SHARD = 100_000
 _SHARDS_PER_PARTITION = 16
 
+# The sequences of a row that is repeated very often are filled in by this many tasks.
+_COPY_SALTS = 256
+
 
 @dataclass(frozen=True)
 class BatchShape:
@@ -49,8 +52,8 @@ def plan_batches(
     rows and rows without an id are packed like any other. Other columns are ignored, and an empty
     table gives no rows.
     """
-    total = F.col("total")
-    lengths = keyed(docs).select("row.doc_id", "text_hash", tokenizer.count(F.col("text")).alias("total"))
+    total, counted = F.col("total"), tokenizer.count(F.col("text"))
+    lengths = keyed(docs).select("row.doc_id", "text_hash", counted.alias("total"))
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(shape.max_length))
     sequences = (
         checkpoint(lengths)
@@ -67,12 +70,9 @@ def plan_batches(
 
 def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
     """Carry out a plan: per ``batch_id``, its padded ``tokens`` and their ``lengths`` by slot."""
-    placed = plan.where("n_tokens > 0").withColumn("text", F.lit(""))
-    pieces = (
-        keyed(placed)
-        .groupBy("id", F.col("row.text_hash"), F.pmod("row.batch_id", F.lit(256)).alias("salt"))
-        .agg(F.collect_list("row").alias("pieces"))
-    )
+    salt = F.pmod("batch_id", F.lit(_COPY_SALTS))
+    by_document = plan.where("n_tokens > 0").groupBy(document_id(), "text_hash", salt)
+    pieces = by_document.agg(F.collect_list(F.struct(*plan.columns)).alias("pieces"))
     texts = keyed(docs).select(*KEY, "text").dropDuplicates(KEY)
     encoded = texts.select(*KEY, tokenizer.ids(F.col("text")).alias("ids"))
 

@@ -203,7 +203,8 @@ def _check_vote(detector: Detector, match: Column) -> Column:
 
 
 def _glued_vote(_: Detector, match: Column) -> Column:
-    return _vote(F.concat(F.right(match.before, F.lit(1)), F.left(match.after, F.lit(1))), r"\w", -1)
+    neighbours = F.concat(F.right(match.before, F.lit(1)), F.left(match.after, F.lit(1)))
+    return _vote(neighbours, r"\w", -1)
 
 
 # Each labeler votes 1 for a proposed span, -1 against it, or 0 to abstain.

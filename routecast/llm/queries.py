@@ -71,8 +71,8 @@ def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) ->
     kinds, base_kinds = F.lit([rule.kind for rule in RULES]), [rule.kind for rule in BASE_RULES]
 
     def sortable(span: Column) -> Column:
-        rank = F.array_position(kinds, span.kind)
-        return F.struct(span.start.alias("start"), rank, span.end.alias("end"), span.kind.alias("kind"))
+        start, end, kind = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, F.array_position(kinds, span.kind), end, kind)
 
     spans = F.sort_array(F.transform("secrets", sortable))
     base = F.filter(spans, lambda span: span.kind.isin(base_kinds))
@@ -93,8 +93,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probabilities of being spam and of being toxic, and the verdict."""
-    docs = read_table(spark, folder, "documents")
-    return score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")), REJECTING)
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, toxicity_model(docs, labels), REJECTING)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A chain over the two judgements in ``labels``: first spam (low ``quality``), then ``toxic``."""
+    """A chain over the two judgements in ``labels``: spam (low ``quality``), then ``toxic``."""
     categories = labels.select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")
     return train_toxicity_model(docs, categories, ["spam", "toxic"])
 

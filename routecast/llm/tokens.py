@@ -37,7 +37,9 @@ class Tokenizer:
         """The encoder and decoder of this vocabulary, without special tokens."""
         entries = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def ids(self, text: Column) -> Column:
         """The token ids of a whole text; none for a null."""
