@@ -27,19 +27,20 @@ def with_component(
     """
     graph = F.col(key) if key else F.lit(0).cast("bigint")
     edges = _simple_edges(edges.withColumn("graph", graph))
-    least_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    passes = []
+    layout, passes = "graph bigint, member bigint, root bigint", []
     while n_edges := edges.count():
-        tasks = max(least_tasks, math.ceil(n_edges / edges_per_task))
+        if n_edges <= edges_per_task:
+            # A single range leaves no edges for another pass, and needs no sorting.
+            passes.append(checkpoint(edges.coalesce(1).mapInArrow(_merge_range, layout)))
+            break
         merged = checkpoint(
-            edges.repartitionByRange(tasks, "graph", "node", "other")
-            .mapInArrow(_merge_range, "graph bigint, member bigint, root bigint")
+            edges.repartitionByRange(math.ceil(n_edges / edges_per_task), "graph", "node", "other")
+            .mapInArrow(_merge_range, layout)
             .groupBy("graph", "member")
             .agg(F.min("root").alias("root"))
         )
         passes.append(merged)
         edges = _simple_edges(_relabel(_relabel(edges, "node", merged), "other", merged))
-        least_tasks = 1
 
     labelled = rows.withColumns({"graph": graph, "component": F.col("node")})
     if passes:
