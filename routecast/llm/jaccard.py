@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import checkpoint, checkpoint_all
+from routecast.cluster import checkpoint
 from routecast.llm.frames import KEY, NO_ID, keyed, lookup, without
 from routecast.llm.hashing import as_lists, combine, shingle_sets
 from routecast.llm.set_families import BLOCK, Block, form_blocks, prefix_entries, summarise_links
@@ -90,25 +90,25 @@ def _classified(
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     texts = keyed(docs).select(*KEY, "row.doc_id", "text")
-    sketches = checkpoint(
-        texts.withColumn("sketch", _sketch(width)).select(*KEY, "doc_id", "sketch.*")
-    )
-    sets = _sets_with_prospects(sketches, _private_shingles(texts, percent, width), percent)
+    sketched = texts.withColumn("sketch", _sketch(width))
+    sketches = checkpoint(sketched.select(*KEY, "doc_id", "sketch.*"))
+    private = _private_shingles(texts, percent, width)
+    sets = checkpoint(_sets_with_prospects(sketches, private, percent))
 
     # Jaccard distance is a metric: within half the allowed distance of an anchor, all sets link.
     core_percent = (100 + percent) / 2 if count_links else percent
     places = _family_places(sets.where("may_link"), members_per_block)
     blocks = checkpoint(_blocks(texts, places, width, core_percent))
-    compared = _compare(blocks, _meeting_families(_index_entries(blocks, percent)), percent)
-    links = checkpoint(compared.unionByName(_core_links(blocks)))
+    meetings = checkpoint(_meeting_families(checkpoint(_index(blocks, percent))))
+    links = checkpoint(_compare(blocks, meetings, percent).union(_core_links(blocks, count_links)))
 
     nodes = sets.select(F.col("set").alias("node"), "digest", "copies", *KEY)
+    if count_links:
+        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        nodes = nodes.join(degrees, "node", "left")
     labelled = checkpoint(with_component(nodes, links.select("node", "other")))
     firsts = labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = splittable_join(labelled.drop(*KEY), firsts, ["component"])
-    if count_links:
-        classes = classes.join(degrees, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     return splittable_join(sketches.drop("bands"), classes, ["digest"], "left").select(
         *KEY,
@@ -140,8 +140,17 @@ def _sketch(width: int) -> Column:
     return sketch("text")
 
 
+def _holders() -> list[Column]:
+    """Aggregates that tell groups of rows apart, even if an id is missing or used twice."""
+    return [
+        F.min("id").alias("id"),
+        F.count("*").alias("copies"),
+        F.max(F.shiftrightunsigned("text_hash", 32)).alias("mark"),
+    ]
+
+
 def _private_shingles(texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Count shingles by the lowest ``id`` and the number of rows (``copies``) that have them.
+    """Count shingles by their ``_holders``. Those held by just a set's own rows are private to it.
 
     Only one range of hashes is counted, half as wide again as the share of its shingles that a set
     may keep to itself. The counts are thus lower bounds, which can only let more sets go on.
@@ -153,26 +162,25 @@ def _private_shingles(texts: DataFrame, percent: int, width: int) -> DataFrame:
         return as_lists([shingles[shingles <= ceiling] for shingles in shingle_sets(texts, width)])
 
     return (
-        texts.select("id", F.explode_outer(counted("text")).alias("shingle"))
+        texts.select(*KEY, F.explode_outer(counted("text")).alias("shingle"))
         .where("shingle IS NOT NULL")
         .groupBy("shingle")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .groupBy("id", "copies")
+        .agg(*_holders())
+        .groupBy("id", "copies", "mark")
         .agg(F.count("*").alias("n_private"))
     )
 
 
 def _sets_with_prospects(sketches: DataFrame, private: DataFrame, percent: int) -> DataFrame:
     """Number the distinct sets that have several copies or that ``may_link`` with another set."""
-    worded = sketches.where("size > 0")
-    shared_ids = worded.groupBy("id").agg(F.count_distinct("digest").alias("n")).where("n > 1")
-    shareable = F.col("size") - F.coalesce("n_private", F.lit(0))
-    return checkpoint(
-        worded.groupBy("digest", "size")
-        .agg(F.min(F.struct(*KEY, "bands")).alias("first"), F.count("*").alias("copies"))
-        .select("digest", "size", "copies", "first.*")
-        .join(private.join(shared_ids, "id", "left_anti"), ["id", "copies"], "left")
-        .withColumn("may_link", 100 * shareable >= percent * F.col("size"))
+    return (
+        sketches.where("size > 0")
+        .groupBy("digest", "size")
+        .agg(*_holders(), F.min(F.struct(*KEY, "bands")).alias("first"))
+        .select("digest", "size", "copies", "mark", "first.*")
+        .join(private, ["id", "copies", "mark"], "left")
+        .fillna({"n_private": 0})
+        .withColumn("may_link", F.expr(f"100 * (size - n_private) >= {percent} * size"))
         .where("may_link OR copies > 1")
         .withColumn("set", F.monotonically_increasing_id())
     )
@@ -181,34 +189,34 @@ def _sets_with_prospects(sketches: DataFrame, private: DataFrame, percent: int)
 def _family_places(sets: DataFrame, members_per_block: int) -> DataFrame:
     """Where each set's text must go: to one ``slot`` of its ``family``, and to all that it anchors.
 
-    Each band is led by its most typical holder, the one whose bands are most popular. A set joins
-    the other set that leads most of its bands, so even a huge group of copies has few anchors.
+    Each band is led by its most typical holder, the one with the least of its own. A set joins the
+    other set that leads most of its bands, so even a huge group of copies has few anchors. The size
+    of those bands tells over how many slots to spread the family.
     """
-    holders = sets.select("set", F.explode("bands").alias("band"))
-    popular = splittable_join(holders, holders.groupBy("band").count(), ["band"])
-    rated = popular.groupBy("set").agg(F.sum("count").alias("fame"), F.collect_set("band").alias("b"))
-    leaders = (
-        rated.select(F.explode("b").alias("band"), F.struct(-F.col("fame"), "set").alias("leader"))
-        .groupBy("band")
-        .agg(F.min("leader").alias("leader"))
-    )
-    details = ["set", *KEY, "copies", "size"]
-    votes = splittable_join(sets.select(*details, F.explode("bands").alias("band")), leaders, ["band"])
-    other_leader = F.when(F.col("leader.set") != F.col("set"), F.col("leader"))
-    members = checkpoint(
-        votes.groupBy(details)
-        .agg(F.mode(other_leader, deterministic=True).alias("leader"))
-        .select(*details, F.coalesce("leader.set", "set").alias("family"))
-    )
-
+    own = F.struct(*KEY, "set")
+    standing = F.struct(F.expr("n_private / size"), -F.col("size"), own.alias("anchor"))
     load = F.greatest(F.count("*") / members_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
-    families = members.groupBy("family").agg(F.ceil(load).alias("n_slots"))
-    as_members = splittable_join(members, families, ["family"]).select(
-        *KEY, "set", "copies", "family", F.pmod(F.xxhash64("set"), "n_slots").alias("slot")
+    holders = sets.withColumn("band", F.explode("bands"))
+    bands = holders.groupBy("band").agg(F.min(standing).alias("leader"), F.ceil(load).alias("load"))
+
+    anchor, leads_others = F.col("anchor"), F.col("leader.anchor.set") != F.col("set")
+    favourite = F.mode(F.when(leads_others, F.col("leader")), deterministic=True)
+    n_slots = F.array_max(F.filter("loads", lambda band: band.set == anchor.set).load)
+    roles = F.array(own.withField("copies", F.col("copies")), anchor.withField("copies", F.lit(0)))
+    return lookup(
+        splittable_join(holders, bands, ["band"])
+        .groupBy(*KEY, "set", "copies")
+        .agg(
+            F.coalesce(favourite.anchor, own).alias("anchor"),
+            F.collect_list(F.struct("leader.anchor.set", "load")).alias("loads"),
+        )
+        .select(
+            anchor.set.alias("family"),
+            F.pmod(F.xxhash64("set"), n_slots).alias("slot"),
+            F.inline(roles),
+        )
+        .distinct()
     )
-    every_slot = F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1))
-    anchors = members.select(*KEY, "set").join(families, F.col("set") == F.col("family"))
-    return lookup(as_members.union(anchors.select(*KEY, "set", F.lit(0), "family", every_slot)))
 
 
 def _blocks(texts: DataFrame, places: DataFrame, width: int, core_percent: float) -> DataFrame:
@@ -230,8 +238,11 @@ def _blocks(texts: DataFrame, places: DataFrame, width: int, core_percent: float
     return texts.join(places, KEY).groupBy("family", "slot").agg(placed).mapInArrow(form, BLOCK)
 
 
-def _index_entries(blocks: DataFrame, percent: int) -> DataFrame:
-    """For each ``family`` and ``shingle`` of its members' prefixes, a ``size`` and a ``reach``."""
+def _index(blocks: DataFrame, percent: int) -> DataFrame:
+    """The families with a ``shingle`` in a prefix, ``listed`` in salted blocks of one ``size``.
+
+    Within a block an earlier position means a longer ``reach``, so they are sorted by that.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries(row: pa.StructScalar, ranked: pa.ListScalar) -> dict[str, np.ndarray]:
@@ -254,23 +265,23 @@ def _index_entries(blocks: DataFrame, percent: int) -> DataFrame:
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("n_blocks", "shingle"))).shingle.alias("ranked"))
     )
-    return checkpoint(
+    by_position = F.sort_array(F.collect_list(F.struct("reach", "family")), asc=False)
+    return (
         _packed(blocks, "block", "members")
         .join(ranked, "block")
         .select("members", "ranked")
         .mapInArrow(index, "shingle bigint, size bigint, reach bigint, family bigint")
         .groupBy("shingle", "family")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .groupBy("shingle", "size", F.pmod(F.xxhash64("family"), F.lit(_INDEX_SALTS)))
+        .agg(by_position.alias("listed"))
     )
 
 
-def _meeting_families(entries: DataFrame) -> DataFrame:
+def _meeting_families(index: DataFrame) -> DataFrame:
     """The pairs of different families whose sizes are within each other's reach at some shingle."""
-    salt = F.pmod(F.xxhash64("family"), F.lit(_INDEX_SALTS))
-    by_position = F.sort_array(F.collect_list(F.struct("reach", "family")), asc=False)
-    index = entries.groupBy("shingle", F.col("size").alias("listed_size"), salt.alias("salt")).agg(
-        by_position.alias("listed")
-    )
+    probes = index.select("shingle", "size", F.inline("listed"))
+    lists = index.selectExpr("shingle", "size AS listed_size", "listed")
     size, listed = F.col("size"), F.col("listed")
     worth_opening = (F.col("listed_size") <= F.least("size", "reach")) & (listed[0].reach >= size)
 
@@ -281,7 +292,7 @@ def _meeting_families(entries: DataFrame) -> DataFrame:
     steps = F.transform(halvings, lambda power: F.pow(F.lit(2), power).cast("int"))
     before_first_miss = F.slice(listed, 1, F.aggregate(steps, F.lit(0), advance))
     return (
-        splittable_join(entries, index, ["shingle"])
+        splittable_join(probes, lists, ["shingle"])
         .where(worth_opening)
         .select("family", F.explode(before_first_miss.family).alias("other"))
         .where("family <> other")
@@ -295,31 +306,33 @@ def _compare(blocks: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(map(Block.read, batch["left"]), map(Block.read, batch["right"]), strict=True)
+            pairs = zip(*(map(Block.read, side) for side in batch.columns), strict=True)
             yield from _stacked(summarise_links(left, right, percent) for left, right in pairs)
 
-    ours, meetings = checkpoint_all(blocks.select("family", "block", "core"), meetings)
+    ours = blocks.select("family", "block", "core")
     theirs = ours.toDF("other_family", "other_block", "other_core")
     fringe = ours.where("NOT core").withColumn("other_family", F.col("family"))
     seeking = splittable_join(ours, meetings, ["family"]).unionByName(fringe)
     pairs = (
         splittable_join(seeking, theirs, ["other_family"])
-        .where("family <> other_family OR other_core OR block <= other_block")
-        .select("block", "other_block")
+        .where("family <> other_family OR other_core OR block < other_block")
+        .transform(splittable_join, _packed(blocks, "block", "left"), ["block"])
+        .transform(splittable_join, _packed(blocks, "other_block", "right"), ["other_block"])
+        .select("left", "right")
     )
-    pairs = splittable_join(pairs, _packed(blocks, "block", "left"), ["block"])
-    pairs = splittable_join(pairs, _packed(blocks, "other_block", "right"), ["other_block"])
-    schema = "node bigint, other bigint, n_links bigint"
-    return pairs.select("left", "right").mapInArrow(compare, schema)
+    with_themselves = blocks.where("NOT core").selectExpr("struct(*) AS left", "struct(*) AS right")
+    layout = "node bigint, other bigint, n_links bigint"
+    return pairs.union(with_themselves).mapInArrow(compare, layout)
 
 
-def _core_links(blocks: DataFrame) -> DataFrame:
+def _core_links(blocks: DataFrame, count_links: bool) -> DataFrame:
     """Summaries of the links that need no comparison: those within each family's core."""
     members = blocks.where("core").select("family", F.inline(F.arrays_zip("sets", "copies")))
+    if not count_links:
+        return members.selectExpr("sets", "family", "NULL")
     totals = members.groupBy("family").agg(F.sum("copies").alias("total"))
-    return splittable_join(members, totals, ["family"]).selectExpr(
-        "sets AS node", "family AS other", "total - copies AS n_links"
-    )
+    counted = splittable_join(members, totals, ["family"])
+    return counted.selectExpr("sets", "family", "total - copies")
 
 
 def _packed(blocks: DataFrame, key: str, name: str) -> DataFrame:
