@@ -89,15 +89,20 @@ def _contained(docs: DataFrame, items: DataFrame, percent: int, width: int) -> D
 
 
 def _item_sets(texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Each distinct item text's shingles in the order of their hashes, and how many must match."""
+    """Each distinct item text's ``shingles`` in the order of their hashes, and how many must match.
+
+    Shingles that several items share come last. Otherwise the stock phrase of a benchmark's
+    questions would pair every document that uses it with all of them.
+    """
 
     def hashed_phrase(*words: Column) -> Column:
         return F.struct(F.xxhash64(*words).alias("hash"), _phrase(*words).alias("phrase"))
 
+    shingles = _shingles(texts, width, hashed_phrase).select("content", "shingle.*")
     return checkpoint(
-        _shingles(texts, width, hashed_phrase)
+        splittable_join(shingles, shingles.groupBy("hash").count(), ["hash"])
         .groupBy("content")
-        .agg(F.sort_array(F.collect_set("shingle")).alias("shingles"))
+        .agg(F.sort_array(F.collect_set(F.struct("count", "hash", "phrase"))).alias("shingles"))
         .withColumn("n_shingles", F.size("shingles").cast("bigint"))
         .withColumn("n_needed", F.expr(f"(n_shingles * {percent} + 99) div 100"))
         .withColumn("item", F.monotonically_increasing_id())

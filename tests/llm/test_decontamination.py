@@ -17,6 +17,7 @@ ITEM = ("item_id", "text")
 def test_matches_equal_brute_force(spark, percent, threshold):
     chance = random.Random(1)
     items = list(enumerate(prose(chance, n) for n in (3, 5, 6, 9, 12, 14, 20, 37, 68, 300)))
+    items += [(n, f"which of the following is true {prose(chance, n)}") for n in range(10, 16)]
     docs = [(n, text) for n, (_, text) in enumerate(items, -20)]
     for number in range(300):
         quoted = edited(chance, chance.choice(items)[1] + " end", chance.randrange(3))
