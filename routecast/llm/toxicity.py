@@ -23,7 +23,8 @@ THRESHOLD = 0.5
 # A feature must be in this many positive documents, and at this multiple of its rate elsewhere.
 MIN_SUPPORT, MIN_LIFT = 3, 16.0
 
-STEM_BYTES = 5
+# A word also counts as each of its beginnings of these lengths, so that its inflections match.
+STEM_BYTES = 4, 6, 8
 
 # Runs of punctuation are words of their own.
 _CLASSES = BETWEEN_SPACES + np.isin(np.arange(256), list(string.punctuation.encode()))
@@ -120,9 +121,10 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the distinct hashes of its lower-cased words and of their stems."""
     for start in range(0, len(texts), 256):
         lower = pc.utf8_lower(texts[start : start + 256])
-        both = word_hashes(lower, _CLASSES), word_hashes(lower, _CLASSES, STEM_BYTES)
-        for words, stems in zip(*both, strict=True):
-            yield distinct(np.concatenate([words, ~stems[stems != words]]).view(np.int64))
+        by_length = (word_hashes(lower, _CLASSES, length) for length in (None, *STEM_BYTES))
+        for words, *cuts in zip(*by_length, strict=True):
+            stems = (~cut[cut != words] for cut in cuts)
+            yield distinct(np.concatenate([words, *stems]).view(np.int64))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int) -> DataFrame:
