@@ -66,6 +66,24 @@ def matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
+def masked(text: Column, spans: Column, mask: str) -> Column:
+    """A text with ``mask`` in place of each group of overlapping ``start`` and ``end`` spans.
+
+    With starts and ends sorted apart, the text between one end and the next start is in no span.
+    """
+
+    def between(end: Column, start: Column) -> Column:
+        return F.when(end <= start, F.substr(text, end + 1, start - end))
+
+    def join_gaps(found: Column) -> Column:
+        ends = F.array_prepend(F.sort_array(found.end), 0)
+        starts = F.array_append(F.sort_array(found.start), F.length(text))
+        gaps = F.zip_with(ends, starts, between)
+        return F.when(F.size(found) > 0, F.concat_ws(mask, gaps)).otherwise(text)
+
+    return bind(spans, join_gaps)
+
+
 def _running_sums(values: Column) -> Column:
     """Inclusive running sums, taken in blocks because appending to an array copies it."""
 

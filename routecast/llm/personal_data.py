@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint
-from routecast.llm.expressions import matches, text_or_empty
+from routecast.llm.expressions import masked, matches, text_or_empty
 from routecast.llm.personal_data_rules import DETECTORS, KINDS, LABELERS, SHAPES, Detector
 from routecast.llm.weak_labels import estimate_reliabilities, fit_to_soft_labels, posterior
 
 MIN_PROBABILITY = 0.6
+MASK = "[redacted]"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,23 @@ class SpanModel:
         logit = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return 1 / (1 + F.exp(-logit - F.lit(self.kind_weights)[proposal.kind]))
 
+    def spans(self, proposals: Column, min_probability: float) -> Column:
+        """The proposals that are certain, or that both the votes and the classifier support."""
+
+        def has_support(proposal: Column) -> Column:
+            votes = F.slice(proposal.signals, 1, len(LABELERS))
+            return proposal.certain | (F.aggregate(votes, F.lit(0), lambda a, b: a + b) > 0)
+
+        def classify(proposal: Column) -> Column:
+            return F.struct(
+                F.lit(KINDS)[proposal.kind].alias("kind"),
+                *(proposal[name].alias(name) for name in ("start", "end", "certain")),
+                self.probability(proposal).alias("probability"),
+            )
+
+        spans = F.transform(F.sort_array(F.filter(proposals, has_support)), classify)
+        return F.filter(spans, lambda span: span.certain | (span.probability >= min_probability))
+
 
 def find_personal_data(
     docs: DataFrame, model: SpanModel | None = None, min_probability: float = MIN_PROBABILITY
@@ -50,21 +68,16 @@ def find_personal_data(
     if model is None:
         proposals = checkpoint(proposals)
         model = _learn(proposals)
+    spans = model.spans(F.col("proposals"), min_probability)
+    return proposals.select("doc_id", spans.alias("spans"))
 
-    def classify(proposal: Column) -> Column:
-        return F.struct(
-            F.lit(KINDS)[proposal.kind].alias("kind"),
-            *(proposal[name].alias(name) for name in ("start", "end", "certain")),
-            model.probability(proposal).alias("probability"),
-        )
 
-    def has_support(proposal: Column) -> Column:
-        votes = F.slice(proposal.signals, 1, len(LABELERS))
-        return proposal.certain | (F.aggregate(votes, F.lit(0), lambda a, b: a + b) > 0)
-
-    spans = F.transform(F.sort_array(F.filter("proposals", has_support)), classify)
-    accepted = F.filter(spans, lambda span: span.certain | (span.probability >= min_probability))
-    return proposals.select("doc_id", accepted.alias("spans"))
+def redact_personal_data(
+    docs: DataFrame, model: SpanModel, mask: str = MASK, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
+    """``docs`` with ``mask`` in place of what ``find_personal_data`` finds. Nulls stay null."""
+    spans = model.spans(_propose_all(text_or_empty()), min_probability)
+    return docs.withColumn("text", masked(F.col("text"), spans, mask))
 
 
 def learn_span_model(docs: DataFrame) -> SpanModel:
@@ -92,15 +105,16 @@ def _learn(proposals: DataFrame) -> SpanModel:
 
 
 def _proposals(docs: DataFrame) -> DataFrame:
-    text = text_or_empty()
-    needs = list(dict.fromkeys(detector.needs for detector in DETECTORS))
-    groups = (
-        F.when(
-            text.rlike(need), F.concat(*(_propose(d, text) for d in DETECTORS if d.needs == need))
-        ).otherwise(F.array())
-        for need in needs
-    )
-    return docs.select("doc_id", F.concat(*groups).alias("proposals"))
+    return docs.select("doc_id", _propose_all(text_or_empty()).alias("proposals"))
+
+
+def _propose_all(text: Column) -> Column:
+    """Every detector's proposals. Those with the same ``needs`` share one test of the text."""
+    groups = []
+    for needs in dict.fromkeys(detector.needs for detector in DETECTORS):
+        proposed = (_propose(detector, text) for detector in DETECTORS if detector.needs == needs)
+        groups.append(F.when(text.rlike(needs), F.concat(*proposed)).otherwise(F.array()))
+    return F.concat(*groups)
 
 
 def _propose(detector: Detector, text: Column) -> Column:

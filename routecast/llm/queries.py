@@ -107,6 +107,20 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_lines(read_table(spark, folder, "documents"))
 
 
+QUERIES = (
+    personal_data_spans,
+    length_bucketed_batches,
+    near_duplicate_classes,
+    page_main_text,
+    document_languages,
+    secret_spans,
+    benchmark_contamination,
+    toxicity_scores,
+    quality_verdicts,
+    deduplicated_lines,
+)
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A chain over the two judgements in ``labels``: spam (low ``quality``), then ``toxic``."""
     categories = labels.select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")

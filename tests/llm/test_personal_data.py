@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from routecast.llm.personal_data import find_personal_data, learn_span_model
+from routecast.llm.personal_data import find_personal_data, learn_span_model, redact_personal_data
 from routecast.llm.weak_labels import estimate_reliabilities, fit_to_soft_labels, sigmoid
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_DOCS, frame, is_native
+from tests.llm.corpus import ODD_DOCS, bag, frame, is_native
 
 PIECES = [
     *"a@b.c _d@e.f @ . - + ( ) 😀 é 0 7 255 256 0001 1.2.3.4 +49".split(),
@@ -61,6 +61,12 @@ def test_votes_add_spans_and_turn_down_lookalikes(spark):
     }
     assert found == expected
 
+    overlapping = "😀 1.2.3.4@example.org, +1 555 010 4477"
+    docs = frame(spark, [(1, overlapping), (2, "kim@example.org"), *ODD_DOCS])
+    redacted = redact_personal_data(docs, model, "#")
+    assert redacted.dtypes == docs.dtypes
+    assert bag(redacted, "doc_id", "text") == Counter([(1, "😀 #, #"), (2, "#"), *ODD_DOCS])
+
 
 def test_reliabilities_are_recovered_without_the_truth():
     generator, reliabilities = np.random.default_rng(2), np.array([0.95, 0.85, 0.7, 0.55])

@@ -11,29 +11,16 @@ import pytest
 
 import corpus_pipeline
 from routecast.llm import queries
+from routecast.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_DOCS, bag, edited, frame, prose
 
-QUERIES = [
-    queries.personal_data_spans,
-    queries.length_bucketed_batches,
-    queries.near_duplicate_classes,
-    queries.page_main_text,
-    queries.document_languages,
-    queries.secret_spans,
-    queries.benchmark_contamination,
-    queries.toxicity_scores,
-    queries.quality_verdicts,
-    queries.deduplicated_lines,
-    corpus_pipeline.run,
-]
-
 
 def rows_of(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, small_sample, tmp_path, query):
     for name in ("documents", "labels", "benchmark", "pages"):
         schema = pq.read_schema(f"{small_sample}/{name}.parquet")
@@ -65,13 +52,14 @@ def test_held_out_languages_are_recognised(spark, sample):
     assert len(rows) == len(truth) and sum(right) > 0.98 * len(right)
 
 
-def test_sample_pages_give_their_articles(spark, sample):
+def test_sample_pages_give_their_articles_on_the_command_line(spark, sample, store):
     expected = Counter()
     for page in rows_of(sample, "pages"):
         (article,) = re.findall("(?s)<article>(.*)</article>", page["html"])
         text = " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
         expected[page["page_id"], page["url"], text, len(text)] += 1
-    assert bag(queries.page_main_text(spark, sample)) == expected
+    main(["page_main_text", "--input", sample, "--output", store])
+    assert bag(spark.read.parquet(store)) == expected
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
