@@ -64,8 +64,11 @@ def open_store(spark: SparkSession, store: str, feed: Feed) -> FeedStore:
 
 
 def answer_ledger(table: Table) -> Ledger:
-    """The successful responses that a table has taken in."""
-    return Ledger(table, "answers", _ANSWER, by_day("issue_day", "prediction_date"))
+    """The successful responses that a table has taken in, or that it was started with."""
+    ledger = Ledger(table, "answers", _ANSWER, by_day("issue_day", "prediction_date"))
+    if "answers" not in table.ledgers and table.schema.keys() >= _ANSWER.keys():
+        ledger.enter(table.read().select(*_ANSWER).dropna().distinct())
+    return ledger
 
 
 def new_answers(responses: DataFrame, ledger: Ledger) -> DataFrame:

@@ -16,6 +16,8 @@ REGISTER_BITS = 14
 # A percentile's rank is off by at most the inverse of this.
 RANK_ACCURACY = 2000
 
+_DAY = ["feed", "issue_day"]
+
 
 def series_sizes(solar: DataFrame, met: DataFrame) -> DataFrame:
     """``n_rows`` per feed, site and issue: the pieces in which a history grows."""
@@ -24,10 +26,7 @@ def series_sizes(solar: DataFrame, met: DataFrame) -> DataFrame:
 
 
 def daily_summaries(solar: DataFrame, met: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per feed and day of issue, sketches of the distinct sites and cells, and the ``sizes``.
-
-    Sketches and sizes are on rows of their own until ``combine_summaries`` joins them.
-    """
+    """Per feed and day of issue, sketches of the distinct sites and cells, and the summed sizes."""
     day = ["feed", date_of("prediction_date").alias("issue_day")]
     return (
         both_feeds(solar, met, *SITE_CELL, "prediction_date")
@@ -36,16 +35,14 @@ def daily_summaries(solar: DataFrame, met: DataFrame, sizes: DataFrame) -> DataF
             F.hll_sketch_agg(F.xxhash64(*SITE), REGISTER_BITS).alias("sites"),
             F.hll_sketch_agg(F.xxhash64(*SITE_CELL), REGISTER_BITS).alias("cells"),
         )
-        .unionByName(sizes.select(*day, "n_rows"), allowMissingColumns=True)
+        .join(sizes.groupBy(day).agg(F.sum("n_rows").alias("n_rows")), _DAY, "left")
     )
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per feed and day from any number of partial ones."""
     sketches = (F.hll_union_agg(name).alias(name) for name in ("sites", "cells"))
-    day = ["feed", "issue_day"]
-    counts = summaries.groupBy(day).agg(F.sum("n_rows").alias("n_rows"))
-    return counts.join(summaries.where("cells IS NOT NULL").groupBy(day).agg(*sketches), day)
+    return summaries.groupBy(_DAY).agg(F.sum("n_rows").alias("n_rows"), *sketches)
 
 
 def history_profile(summaries: DataFrame) -> DataFrame:
