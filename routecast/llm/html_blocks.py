@@ -51,6 +51,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*+|'[^']*+|\S*+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\w+|[A-Z]?[a-z]+|[A-Z]+")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*+")
 
 
 @dataclass(slots=True)
@@ -86,15 +87,15 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """
     texts, elements, shallow = [], [], [(0, 0.0)]
     for block in _split(page):
-        if words := "".join(map(html.unescape, block.parts)).split():
+        if words := "".join(map(_decode, block.parts)).split():
             texts.append(" ".join(words))
             elements.append(block.element)
             shallow.append((len(words), min(block.n_linked_words / len(words), 1.0)))
     shallow.append((0, 0.0))
 
     in_furniture = [bool(e.furniture and not e.furniture.is_page_wrapper) for e in elements]
-    is_furniture = zip(elements, shallow[1:-1], in_furniture, strict=True)
-    in_content = [(element, block) for element, block, furniture in is_furniture if not furniture]
+    described = zip(elements, shallow[1:-1], in_furniture, strict=True)
+    in_content = [(element, block) for element, block, furniture in described if not furniture]
     for element, (n_words, link_density) in in_content:
         element.container.n_words += n_words * (1 - link_density)
     most_words = max((element.container.n_words for element, _ in in_content), default=0)
@@ -118,6 +119,11 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
     ]
 
 
+def _decode(text: str) -> str:
+    """Decode character references. Python refuses huge numbers, which name no character anyway."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _split(page: str) -> list[_Block]:
     root = _Element("")
     root.container = root
@@ -170,7 +176,8 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     if tag in _FURNITURE or names & _FURNITURE_NAMES or (is_header and not element.article_mark):
         element.furniture = element
     element.container = element if tag in ("div", "td", "article", "main") else parent.container
-    if tag == "h1" and parent.furniture and parent.article_mark > parent.furniture.article_mark:
+    if tag == "h1" and (around := parent.furniture):
         # Whatever it is called, something that holds the article and its title is not furniture.
-        parent.furniture.is_page_wrapper = True
+        is_article = around.tag in ("article", "main")
+        around.is_page_wrapper |= is_article or parent.article_mark > around.article_mark
     return element

@@ -1,14 +1,14 @@
 """The labelled pages that the block classifier learns from unless it is given others.
 
-They combine the usual parts of a page in the three usual styles of markup: meaningful tags,
-meaningful class names, and neither. Their words are fillers, since no feature reads them.
+They combine the usual parts of a page in four styles of markup: meaningful tags, meaningful class
+names, nameless boxes, and no boxes at all. Their words are fillers, since no feature reads them.
 """
 
 import random
 
-N_PAGES = 900
+N_PAGES = 1_600
 
-_UNMARKED = 2
+_TAGGED, _NAMED, _BOXED, _FLAT = _STYLES = range(4)
 
 # The parts around an article: tag, class name, range of words, and whether they are links.
 _MENU = ("nav", "menu", (1, 3), True)
@@ -29,7 +29,7 @@ _AFTER = (
 
 def example_pages(n_pages: int = N_PAGES) -> list[tuple[str, str]]:
     """Pairs of a page and its main text; always the same ones."""
-    return [_Page(random.Random(number), number % 3).write() for number in range(n_pages)]
+    return [_Page(random.Random(seed), seed % len(_STYLES)).write() for seed in range(n_pages)]
 
 
 class _Page:
@@ -49,9 +49,9 @@ class _Page:
 
     def _article(self) -> str:
         # An article that only its length gives away can be neither tiny nor in several parts.
-        is_marked = self._style != _UNMARKED
+        is_marked = self._style in (_TAGGED, _NAMED)
         longest = self._chance.choice([4, 20, 150, 150]) if is_marked else 150
-        title = self._content("h1", 1, 14) if self._sometimes(0.7) else ""
+        title = self._content("h1", 1, 14) if longest < 150 or self._sometimes(0.6) else ""
         if is_marked and self._sometimes(0.3):
             title = self._wrap("header", "header", f"{title}<p>{self._words('by', 2, 6)}</p>")
         parts = [self._content("p", 1, longest) for _ in range(self._chance.randint(0, 7))]
@@ -70,6 +70,8 @@ class _Page:
         if text.count(" ") > 3 and self._sometimes(0.3):
             markup = f'{text} <a href="#">main main</a>'
             text += " main main"
+        elif tag == "h1" and self._sometimes(0.2):
+            markup = f'<a href="#">{text}</a>'
         self._main.append(text)
         return f"<{tag}>{markup}</{tag}>"
 
@@ -81,6 +83,9 @@ class _Page:
 
     def _furniture(self, tag: str, name: str, words: tuple[int, int], linked: bool) -> str:
         item = '<li><a href="#">{}</a></li>' if linked else "<div><p>{}</p></div>"
+        if self._style == _FLAT and not linked:
+            # Only their brevity and their neighbours give such parts away.
+            return f"<p>{self._words('other', 1, 12)}</p>"
         n_items = self._chance.randint(2, 6) if linked else self._chance.randint(1, 2)
         content = "".join(item.format(self._words("other", *words)) for _ in range(n_items))
         if linked and self._sometimes(0.25):
@@ -91,6 +96,8 @@ class _Page:
         return f"<div>{content}</div>" if is_unmarked else self._wrap(tag, name, content)
 
     def _wrap(self, tag: str, name: str, content: str) -> str:
+        if self._style == _FLAT:
+            return content
         opening = (f'{tag} class="{name}"', f'div class="{name}"', "div")[self._style]
         return f"<{opening}>{content}</{opening.split()[0]}>"
 

@@ -18,8 +18,8 @@ from routecast.llm.html_blocks import FEATURES, page_blocks
 from routecast.llm.html_examples import example_pages
 
 SAMPLE_BLOCKS = 100_000
-MAX_DEPTH = 8
-MIN_LEAF = 8
+MAX_DEPTH = 10
+MIN_LEAF = 20
 
 _PAGES_PER_PREDICTION = 256
 

@@ -31,6 +31,9 @@ PAGES = {
     <p>{SECOND}</p></div><div>{MENU}</div><div>Imprint and terms</div>""": (
         f"Plain {FIRST} Short. {SECOND}"
     ),
+    f"<p>Welcome<ul>{MENU}</ul><p>{FIRST}<p>Short.<p>{SECOND}<ul>{MENU}</ul><p>Terms of use": (
+        f"{FIRST} Short. {SECOND}"
+    ),
     f"<form><nav>{MENU}</nav><article><h1>In</h1><p>{FIRST}</article></form>": f"In {FIRST}",
     f"""<div class="main-header"><h2>Site</h2></div>
     <main><article><h1>Own</h1><p>{FIRST}</article><div><p>{OTHER}</div></main>""": f"Own {FIRST}",
@@ -40,6 +43,8 @@ PAGES = {
     "<article>" + f"<div><p>{FIRST}" * 3_000: " ".join([FIRST] * 3_000),
     "<!--" + "<a " * 50_000: "",
     f"<nav>{MENU}</nav>": "",
+    f"<article class='comments-open'><h1><a href=x>Linked</a></h1><p>{FIRST}": f"Linked {FIRST}",
+    f"<article>&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
     FIRST: FIRST,
     "": "",
     None: "",
