@@ -24,8 +24,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null reads as the empty string."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column in which null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def indices(count: Column) -> Column:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routecast.llm.expressions import text_or_empty
+
 UNDETERMINED = "und"
 SUBWORD_LENGTHS = 2, 3, 4
 
@@ -103,7 +105,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array([model.predict(text.as_py()) for text in texts])
 
-    predicted = docs.select("doc_id", predict(F.col("text").cast("string")).alias("prediction"))
+    predicted = docs.select("doc_id", predict(text_or_empty()).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
@@ -144,7 +146,7 @@ def _sample_excerpts(labelled: DataFrame, training: Training) -> list[tuple[str,
         rows.withColumn("place", place)
         .where(F.col("place") < training.sample_rows / len(frequent))
         .where(F.col("text").rlike(r"\p{L}"))
-        .select("place", "lang", excerpts("text").alias("excerpts"))
+        .select("place", "lang", excerpts(text_or_empty()).alias("excerpts"))
         .distinct()
         .orderBy("place", "lang")
         .limit(training.sample_rows)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint
-from routecast.llm.expressions import masked, matches, text_or_empty
+from routecast.llm.expressions import bind, masked, matches, text_or_empty
 from routecast.llm.personal_data_rules import DETECTORS, KINDS, LABELERS, SHAPES, Detector
 from routecast.llm.weak_labels import estimate_reliabilities, fit_to_soft_labels, posterior
 
@@ -76,7 +76,7 @@ def redact_personal_data(
     docs: DataFrame, model: SpanModel, mask: str = MASK, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
     """``docs`` with ``mask`` in place of what ``find_personal_data`` finds. Nulls stay null."""
-    spans = model.spans(_propose_all(text_or_empty()), min_probability)
+    spans = model.spans(bind(text_or_empty(), _propose_all), min_probability)
     return docs.withColumn("text", masked(F.col("text"), spans, mask))
 
 
@@ -105,7 +105,7 @@ def _learn(proposals: DataFrame) -> SpanModel:
 
 
 def _proposals(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", _propose_all(text_or_empty()).alias("proposals"))
+    return docs.select("doc_id", bind(text_or_empty(), _propose_all).alias("proposals"))
 
 
 def _propose_all(text: Column) -> Column:

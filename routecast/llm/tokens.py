@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How such vocabularies split a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How such vocabularies split a text before merging bytes. White space is taken a thousand
+# characters at a time, since a million at once would overflow the stack of the pattern matcher.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,1000}(?!\S)|\s+"
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3"
@@ -51,7 +52,7 @@ class Tokenizer:
                 ids = (encoding.encode_ordinary(text.as_py() or "") for text in texts)
                 yield pa.array([np.array(row, np.int32) for row in ids], pa.list_(pa.int32()))
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
     def count(self, text: Column) -> Column:
         """The number of ``ids``, found faster by encoding each distinct word only once."""
@@ -64,7 +65,7 @@ class Tokenizer:
                 parts = (texts[at : at + step] for at in range(0, len(texts), step))
                 yield pa.array(np.concatenate([_count(part, encoding) for part in parts]))
 
-        return count(text)
+        return count(F.make_valid_utf8(text))
 
 
 def _count(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:

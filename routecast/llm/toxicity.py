@@ -50,7 +50,7 @@ class ToxicityModel:
             columns = predict_chain(self.links, Occurrences.of(known)).T * has_words
             return pa.StructArray.from_arrays(list(columns), list(self.categories))
 
-        return predict(text.cast("string"))
+        return predict(F.make_valid_utf8(text))
 
 
 def score_toxicity(
@@ -140,7 +140,7 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit
         .orderBy(F.xxhash64("doc_id"))
         .limit(limit)
     )
-    texts = docs.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.make_valid_utf8("text").alias("text"))
     return checkpoint(
         texts.join(lookup(chosen), "doc_id")
         .groupBy("text")

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from routecast.llm import queries
@@ -28,6 +29,31 @@ def test_empty_tables_give_no_rows(spark, small_sample, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    """Nulls in every column, repeated rows, endless runs and deliberately corrupted UTF-8."""
+    folder = tmp_path_factory.mktemp("odd")
+    rows = [*ODD_DOCS, (1, " " * 1_100_000 + "x"), (2, "a" * 300_000), (3, "\n" * 200_000), (4, "")]
+    corrupted = F.expr("if(doc_id = 4, string(x'61FF2062C3'), text)")
+    docs = frame(spark, rows).withColumn("text", corrupted).coalesce(1)
+    tables = {
+        "documents": docs.selectExpr("*", "if(doc_id > 3, 'en', NULL) AS lang"),
+        "labels": docs.selectExpr("*", "nullif(doc_id % 2, 0) AS quality", "doc_id % 2 AS toxic"),
+        "benchmark": docs.selectExpr("*", "doc_id AS item_id"),
+        "pages": docs.selectExpr("*", "doc_id AS page_id", "string(NULL) AS url", "text AS html"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_every_odd_row_gets_an_answer(spark, odd_folder, query):
+    result = query(spark, odd_folder)
+    answers = Counter(row[:1] for row in result.collect() if not row.asDict().get("first_token"))
+    assert answers == bag(queries.read_table(spark, odd_folder, "documents"), "doc_id")
+
+
 @pytest.mark.parametrize(
     "query, find, kinds",
     [
