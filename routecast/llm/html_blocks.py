@@ -1,6 +1,7 @@
 """A web page as a flat list of text blocks, and the features by which they are classified."""
 
 import html
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -136,8 +137,8 @@ def _split(page: str) -> list[_Block]:
             if closed == tag:
                 break
 
-    parts = [*_MARKUP.split(page), None, None, None, None]
-    for text, _, end, tag, attributes in zip(*[iter(parts)] * 5, strict=True):
+    parts = _MARKUP.split(page) + [None] * _MARKUP.groups
+    for text, _, end, tag, attributes in itertools.batched(parts, _MARKUP.groups + 1):
         if text and (block or not text.isspace()):
             if not block or block.element.furniture is not stack[-1].furniture:
                 blocks.append(block := _Block(stack[-1]))

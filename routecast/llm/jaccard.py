@@ -63,7 +63,8 @@ def similarity_classes(
     """
     rows = _classified(docs, percent, width, count_links, members_per_block)
     component = F.nullif(F.col("first.id"), F.lit(NO_ID)).alias("component_id")
-    return rows.select("doc_id", "n_shingles", component, *["n_links"] * count_links)
+    classes = rows.select("doc_id", "n_shingles", component, "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -106,6 +107,8 @@ def _classified(
     if count_links:
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = nodes.join(degrees, "node", "left")
+    else:
+        nodes = nodes.withColumn("n_links", F.lit(0))
     labelled = checkpoint(with_component(nodes, links.select("node", "other")))
     firsts = labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
     classes = splittable_join(labelled.drop(*KEY), firsts, ["component"])
@@ -115,7 +118,7 @@ def _classified(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first", F.struct(*KEY)).alias("first"),
-        *[n_links.alias("n_links")] * count_links,
+        n_links.alias("n_links"),
     )
 
 
@@ -288,6 +291,7 @@ def _meeting_families(index: DataFrame) -> DataFrame:
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.get(listed, count + step - 1).reach >= size, count + step).otherwise(count)
 
+    # A binary search finds how many of a block's leading entries reach the probe.
     halvings = F.sequence(F.floor(F.log2(F.size(listed))), F.lit(0))
     steps = F.transform(halvings, lambda power: F.pow(F.lit(2), power).cast("int"))
     before_first_miss = F.slice(listed, 1, F.aggregate(steps, F.lit(0), advance))

@@ -172,7 +172,8 @@ def _subwords(text: str, n_rows: int) -> np.ndarray:
     hashes, by_length = (symbols + 1) * _MULTIPLIER, []
     for length in range(2, max(SUBWORD_LENGTHS) + 1):
         hashes = ((hashes[:-1] >> 7) + hashes[:-1] + symbols[length - 1 :]) * _MULTIPLIER
-        by_length += [hashes] * (length in SUBWORD_LENGTHS)
+        if length in SUBWORD_LENGTHS:
+            by_length.append(hashes)
     return np.concatenate(by_length) >> (33 - n_rows.bit_length())
 
 
@@ -186,7 +187,8 @@ def _descend(
     bags = []
     for text, label in examples:
         rows, counts = np.unique(_subwords(text, len(embeddings)), return_counts=True)
-        bags += [(rows, (counts / counts.sum()).astype(np.float32), label)] * bool(len(rows))
+        if len(rows):
+            bags.append((rows, (counts / counts.sum()).astype(np.float32), label))
 
     epochs = max(training.epochs, math.ceil(_MIN_UPDATES / max(len(bags), 1)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
