@@ -36,8 +36,7 @@ class Training:
     Attributes:
         sample_rows: the most labelled documents to learn from, in equal shares per language.
         max_languages: how many of the most frequent labels are learned.
-        precision: the share of accepted predictions that should be right.
-        min_score: the score below which a prediction is rejected in any case.
+        min_score: the calibrated probability below which a prediction is rejected.
     """
 
     sample_rows: int = 8_000
@@ -46,8 +45,7 @@ class Training:
     dimensions: int = 16
     epochs: int = 3
     learning_rate: float = 0.5
-    precision: float = 0.99
-    min_score: float = 0.6
+    min_score: float = 0.75
 
 
 DEFAULT_TRAINING = Training()
@@ -124,7 +122,7 @@ def train_language_model(
         seen[language] += 1
         part = fitted if seen[language] % _CALIBRATE_ON_EVERY else held_out
         part += [(excerpt, languages.index(language)) for excerpt in excerpts]
-    return _calibrate(_descend(fitted, languages, training), held_out, training)
+    return _calibrate(_descend(fitted, languages, training), held_out)
 
 
 def _sample_excerpts(labelled: DataFrame, training: Training) -> list[tuple[str, list[str]]]:
@@ -204,10 +202,8 @@ def _descend(
     return LanguageModel(languages, embeddings, weights, threshold=training.min_score)
 
 
-def _calibrate(
-    model: LanguageModel, examples: list[tuple[str, int]], training: Training
-) -> LanguageModel:
-    """Choose the temperature with the best likelihood, and the lowest threshold precise enough."""
+def _calibrate(model: LanguageModel, examples: list[tuple[str, int]]) -> LanguageModel:
+    """Choose the temperature under which held-out examples are most likely."""
     scored = [(*model.logits(text), label) for text, label in examples]
     if not (scored := [example for example in scored if example[1]]):
         return model
@@ -220,15 +216,7 @@ def _calibrate(
         return -(truth * np.log(candidate.calibrated(logits, n_subwords[:, None]) + 1e-30)).sum()
 
     grid = itertools.product(np.geomspace(0.01, 4, 27).tolist(), (0.0, 0.25, 0.5, 0.75))
-    model = min((replace(model, sharpness=s, length_power=p) for s, p in grid), key=loss)
-
-    probabilities = model.calibrated(logits, n_subwords[:, None])
-    scores = probabilities.max(axis=1)
-    order = np.argsort(-scores)
-    right = np.cumsum((probabilities.argmax(axis=1) == labels)[order])
-    precise = right >= training.precision * np.arange(1, len(order) + 1)
-    lowest = 0.0 if precise[-1] else scores[order][precise].min(initial=1.0)
-    return replace(model, threshold=max(training.min_score, float(lowest)))
+    return min((replace(model, sharpness=s, length_power=p) for s, p in grid), key=loss)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

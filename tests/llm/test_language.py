@@ -40,6 +40,14 @@ def test_scores_are_calibrated_and_accepted_predictions_are_right(model):
     assert sum(found["score"] for found, _ in results) == pytest.approx(sum(right), rel=0.03)
 
 
+def test_some_wrong_labels_do_not_get_clear_texts_rejected(spark):
+    rows = speeches(4, 900, 30)
+    rows[::25] = [("aa", text) for _, text in rows[::25]]
+    model = train_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    chance = random.Random(5)
+    assert not any(model.predict(speak(chance, name, 60))["rejected"] for name in [*SYLLABLES] * 20)
+
+
 def test_an_unknown_script_is_rejected(model):
     assert model.predict("これは知らない言葉で書かれた文章です")["rejected"]
 
