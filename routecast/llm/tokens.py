@@ -20,8 +20,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b" \t\n\x0b\x0c\r\xc2\xe1\xe2\xe3"
 
-# Words are counted once per so many bytes of text.
-_BYTES_PER_DICTIONARY = 2**24
+# Each distinct word is encoded once per so many bytes of text. More would be faster, but larger.
+_BYTES_PER_DICTIONARY = 2**21
 
 
 class Tokenizer:
