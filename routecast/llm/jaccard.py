@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.cluster import checkpoint
+from routecast.cluster import checkpoint, checkpoint_all
 from routecast.llm.frames import KEY, NO_ID, keyed, lookup, without
 from routecast.llm.hashing import as_lists, combine, shingle_sets
 from routecast.llm.set_families import BLOCK, Block, form_blocks, prefix_entries, summarise_links
@@ -101,7 +101,10 @@ def _classified(
     places = _family_places(sets.where("may_link"), members_per_block)
     blocks = checkpoint(_blocks(texts, places, width, core_percent))
     meetings = checkpoint(_meeting_families(checkpoint(_index(blocks, percent))))
-    links = checkpoint(_compare(blocks, meetings, percent).union(_core_links(blocks, count_links)))
+    compared, proven = checkpoint_all(
+        _compare(blocks, meetings, percent), _core_links(blocks, count_links)
+    )
+    links = compared.union(proven)
 
     nodes = sets.select(F.col("set").alias("node"), "digest", "copies", *KEY)
     if count_links:
