@@ -1,5 +1,8 @@
 """Sites: choosing them along a road, and finding where given ones lie on it."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,12 +132,17 @@ class Placement:
     """
 
     def __init__(
-        self, history: DataFrame, vertices: DataFrame, settings: Settings = DEFAULTS
+        self,
+        history: DataFrame,
+        vertices: DataFrame,
+        settings: Settings = DEFAULTS,
+        snapped: DataFrame | None = None,
     ) -> None:
+        """Search the road for the sites, unless ``place_together`` has ``snapped`` them."""
         self._history, self._vertices = history, vertices
-        require_columns(history, "history", HISTORY_KEYS, ["prediction_date"])
-        newest = F.max("prediction_date").alias("newest_issue")
-        self._issued = snap(distinct_sites(history, newest), vertices, settings)
+        if snapped is None:
+            snapped = snap(_issued_sites(history), vertices, settings)
+        self._issued = snapped
         self._sites = self._issued.drop("newest_issue")
         self.placed_sites = self._sites.where("vertex_id IS NOT NULL").drop("vertex_id", "gap_deg")
 
@@ -156,6 +164,18 @@ class Placement:
         return explain_off_route(self._sites, self._vertices)
 
 
+def place_together(
+    histories: Sequence[DataFrame], vertices: DataFrame, settings: Settings = DEFAULTS
+) -> list[Placement]:
+    """The placements of several histories, from a single search of the road."""
+    sites = (_issued_sites(rows).withColumn("_of", F.lit(n)) for n, rows in enumerate(histories))
+    snapped = snap(reduce(DataFrame.union, sites), vertices, settings)
+    return [
+        Placement(rows, vertices, settings, snapped.where(F.col("_of") == n).drop("_of"))
+        for n, rows in enumerate(histories)
+    ]
+
+
 def shared_clusters(sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Group the places of all routes' sites that chains of near neighbours connect.
 
@@ -177,6 +197,11 @@ def shared_clusters(sites: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return places.join(lookup_table(clusters), "component").drop("component")
 
 
+def _issued_sites(history: DataFrame) -> DataFrame:
+    require_columns(history, "history", HISTORY_KEYS, ["prediction_date"])
+    return distinct_sites(history, F.max("prediction_date").alias("newest_issue"))
+
+
 def _target_km(index: str, count: str) -> str:
     return f"if({count} = 1, 0D, {index} * length_km / ({count} - 1))"
 
