@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from routecast.jobs.build import (
     published_folder,
 )
 from routecast.jobs.cycle import run_cycle
+from routecast.plans.sites import snap
 from routecast.queries import grids, grids_sql
 from routecast.queries.fetching_sql import INGEST_MET_FEED, INGEST_SOLAR_FEED
 from routecast.sources.table import Table
@@ -59,7 +61,9 @@ def test_file_layout_and_reports(spark, tmp_path, caplog):
     solar = [reading(10, 0, dni=1 / 3), reading(10, 15, dni=5), {"longitude": 140.0}]
     inputs = Inputs(spark, write_tables(tmp_path / "input", solar_history=solar))
     store = str(tmp_path / "a store")
-    built = publish_grids(inputs, store, CLOCK)
+    with patch("routecast.plans.sites.snap", wraps=snap) as search:
+        built = publish_grids(inputs, store, CLOCK)
+    search.assert_called_once()
 
     files = published(store)
     month = "route_id=1/weather_files2026-11"

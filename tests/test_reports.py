@@ -1,6 +1,7 @@
 """Hand-worked cases for the reports on grids, fetching and forecast skill."""
 
 from routecast.plans.fetching import retry_waits
+from routecast.plans.learning import direct_sun_bands
 from routecast.plans.verification import skill_against_persistence
 from routecast.queries import current, grids
 from tests.builders import at, reading, table, write_tables
@@ -50,3 +51,14 @@ def test_persistence_knows_only_the_estimates_issued_before_the_forecast(spark):
     today = [row(5, 1440, 0), row(60, 1440, 470), row(1500, 1440, 500)]
     skill = skill_against_persistence(table(spark, "solar_history", yesterday + today))
     assert tuples(skill, "n_pairs", "forecast_rmse", "persistence_rmse") == [(1, 30, 300)]
+
+
+def test_a_class_of_few_rows_still_moves_its_bands(spark):
+    def cell(km, minute, forecast, estimate):
+        issues = ((minute - 60, forecast), (minute + 60, estimate))
+        return [reading(km, minute, prediction_date=at(issued), dni=dni) for issued, dni in issues]
+
+    bright = [row for km in range(30) for row in cell(km, 0, 800, 800)]
+    solar = table(spark, "solar_history", bright + cell(99, 0, 100, 50) + cell(99, 600, 100, 0))
+    # The one dim row halves the gap from 1 to 0.5 for its brightness, and again for its lead time.
+    assert tuples(direct_sun_bands(solar, at(300), prior_rows=1), "dni_low") == [(62.5,)]
