@@ -57,7 +57,7 @@ def matches(text: Column, pattern: str) -> Column:
             )
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(bind(steps, _running_sums), describe)
+        return F.transform(bind(steps, running_sums), describe)
 
     def locate_any(values: Column) -> Column:
         located = bind(F.split(text, pattern), lambda gaps: locate(values, gaps))
@@ -84,8 +84,8 @@ def masked(text: Column, spans: Column, mask: str) -> Column:
     return bind(spans, join_gaps)
 
 
-def _running_sums(values: Column) -> Column:
-    """Inclusive running sums, taken in blocks because appending to an array copies it."""
+def running_sums(values: Column) -> Column:
+    """Inclusive running sums of a non-empty array, taken in blocks because appending copies it."""
 
     def sums_after_zero(numbers: Column) -> Column:
         return F.aggregate(

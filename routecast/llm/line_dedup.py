@@ -1,10 +1,13 @@
 """Deleting runs of lines that a corpus has had before.
 
 The fingerprints come from winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003): of every window
-of lines that is just long enough to be deleted, the line with the lowest hash is selected. Every
-copy of a run selects the same line, so only fingerprints have to be joined. Around those that meet
-another, the match is extended in both directions. Equal extensions are found by grouping instead
-of pair by pair, so a line that occurs a billion times costs no more than a billion others.
+of lines that is just long enough to be deleted, the minimum is selected. Every copy of a run selects
+the same line, so only fingerprints have to be joined. Around those that meet another, the match is
+extended in both directions. Equal extensions are found by grouping instead of pair by pair, so a
+line that occurs a billion times costs no more than a billion others.
+
+Prose often has a whole paragraph on one line, which would hide a passage pasted into it. Each text
+is therefore winnowed in two layouts: as it is written, and wrapped to one sentence per line.
 """
 
 from dataclasses import dataclass
@@ -13,44 +16,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint
-from routecast.llm.expressions import SPACES, WORD, bind, indices
+from routecast.llm.expressions import SPACES, WORD, bind, indices, running_sums
 from routecast.llm.frames import KEY, keyed
 from routecast.operators.joins import splittable_join
 
+# The space between two words that follows an end mark or precedes a capital letter.
+SENTENCE_BREAK = r" (?:(?<=[.!?] )(?=\s*+\S)|(?<=\S )(?=\s*+\p{Lu}))"
+
+_OUTLINE_KEY = [*KEY, "wrapped"]
+
 
 @dataclass(frozen=True)
 class RunLength:
-    """A run is long enough to delete once it has this many ``lines`` or this many ``words``."""
+    """A run is long enough to delete once it has this many whole ``lines`` or this many ``words``.
+
+    With ``within_lines``, a run of enough words may start and end at any sentence of a line.
+    """
 
     lines: int = 3
     words: int = 50
+    within_lines: bool = True
 
     def __post_init__(self) -> None:
         if min(self.lines, self.words) < 1:
             raise ValueError("A run has at least one line and one word")
 
-    def reached_by(self, run: Column) -> Column:
-        """Whether an array of outlined lines is long enough."""
-        n_words = F.aggregate(run, F.lit(0), lambda total, line: total + line.n_words)
-        return (F.size(run) >= self.lines) | (n_words >= self.words)
-
 
 MIN_RUN = RunLength()
 
 
 def dedupe_lines(docs: DataFrame, min_run: RunLength = MIN_RUN) -> DataFrame:
-    """Delete every line of a long enough run that also starts at an earlier place in the corpus.
+    """Delete every long enough run that also starts at an earlier place in the corpus.
 
-    Returns ``doc_id``, the remaining ``text`` and ``n_deleted_lines``. Earlier means a lower
-    ``doc_id``, or higher up in the same document, so the first copy of any line always stays.
-    Lines are compared without their outer white space. Blank lines neither count nor interrupt a
-    run; those between a deleted line and the next line with a word are deleted with it.
+    Returns ``doc_id``, the remaining ``text``, ``n_deleted_lines`` (those of which nothing is left)
+    and ``n_deleted_chars``. Earlier means a lower ``doc_id``, or higher up in the same document, so
+    the first copy of any sentence always stays. Lines and sentences are compared without their
+    outer white space. Blank lines neither count nor interrupt a run. They are deleted if they lie
+    inside it, or between a run of whole lines and the next line with a word.
 
     Null and empty texts stay as they are. Documents without an id come last, and different texts
     with one id are ordered by their hash. Repeated rows are one document and all get its result.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _rewritten(docs, min_run).select("row.doc_id", "text", "n_deleted_lines")
+    rewritten = _rewritten(docs, min_run)
+    return rewritten.select("row.doc_id", "text", "n_deleted_lines", "n_deleted_chars")
 
 
 def drop_repeated_lines(
@@ -60,7 +69,7 @@ def drop_repeated_lines(
 
     If ``docs`` has the ``length_column``, it is set to the new length of each shortened text.
     """
-    row, text, untouched = F.col("row"), F.col("text"), F.col("n_deleted_lines") == 0
+    row, text, untouched = F.col("row"), F.col("text"), F.col("n_deleted_chars") == 0
     shortened = row.withField("text", text)
     if length_column in docs.columns:
         length = F.length(text).cast(docs.schema[length_column].dataType)
@@ -71,103 +80,208 @@ def drop_repeated_lines(
 
 def _rewritten(docs: DataFrame, min_run: RunLength) -> DataFrame:
     rows = keyed(docs)
-    outlines = checkpoint(rows.select(*KEY, _outline(F.col("text"), min_run).alias("lines")))
-    extensions = checkpoint(_extensions(outlines, _seeds(outlines, min_run), min_run))
+    outlines = checkpoint(_outlines(rows, min_run))
+    extensions = checkpoint(_extensions(outlines, _seeds(outlines)))
     deletions = (
         _later_copies(extensions)
-        .select(*KEY, F.explode(F.sequence("first", "last")).alias("number"))
         .groupBy(KEY)
-        .agg(F.collect_set("number").alias("deleted"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("gone"))
     )
+    text, gone = F.col("row.text"), F.col("gone")
+    remainder = bind(_sentences(text, min_run), lambda lines: _remainder(lines, gone))
+    unchanged = F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n_deleted_lines"))
+    n_chars = F.when(gone.isNull(), 0).otherwise(F.length(text) - F.length("text"))
+    return (
+        splittable_join(rows.drop("text"), deletions, KEY, "left")
+        .select("*", F.inline(F.array(F.when(gone.isNull(), unchanged).otherwise(remainder))))
+        .select("row", "text", "n_deleted_lines", n_chars.cast("bigint").alias("n_deleted_chars"))
+    )
+
+
+def _sentences(text: Column, min_run: RunLength) -> Column:
+    """Each line as the array of its sentences, whose numbers in the text say what to delete."""
+
+    def cut(line: Column) -> Column:
+        return F.split(line, SENTENCE_BREAK) if min_run.within_lines else F.array(line)
+
+    return F.transform(F.split(text, "\n"), cut)
+
 
-    def remainder(lines: Column) -> Column:
-        kept = F.array_except(indices(F.size(lines)), F.col("deleted"))
-        return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
+def _remainder(lines: Column, gone: Column) -> Column:
+    """The ``text`` of some ``_sentences`` without those that are gone, and ``n_deleted_lines``."""
 
-    text, untouched = F.col("row.text"), F.col("deleted").isNull()
-    return splittable_join(rows.drop("text"), deletions, KEY, "left").select(
-        "row",
-        F.when(untouched, text).otherwise(bind(F.split(text, "\n"), remainder)).alias("text"),
-        F.when(untouched, 0).otherwise(F.size("deleted")).cast("bigint").alias("n_deleted_lines"),
+    def labelled(line: Column, number: Column) -> Column:
+        return F.transform(line, lambda text: F.struct(number.alias("line"), text.alias("text")))
+
+    def keep(sentences: Column) -> Column:
+        return F.transform(F.array_except(indices(F.size(sentences)), gone), lambda i: sentences[i])
+
+    def join(kept: Column) -> Column:
+        def separated(sentence: Column, i: Column) -> Column:
+            previous = F.get(kept, i - 1).line
+            gap = F.when(previous == sentence.line, " ").when(previous < sentence.line, "\n")
+            return F.concat_ws("", gap, sentence.text)
+
+        n_deleted = (F.size(lines) - F.size(F.array_distinct(kept.line))).cast("bigint")
+        text = F.concat_ws("", F.transform(kept, separated))
+        return F.struct(text.alias("text"), n_deleted.alias("n_deleted_lines"))
+
+    return bind(bind(F.flatten(F.transform(lines, labelled)), keep), join)
+
+
+def _outlines(rows: DataFrame, min_run: RunLength) -> DataFrame:
+    """For each layout of a text, arrays that describe its lines and the window from each line."""
+    lines, n_words = F.col("lines"), F.col("lines.n_words")
+    most_lines = F.when(F.col("wrapped"), min_run.words).otherwise(min_run.lines)
+    ends = bind(n_words, lambda counts: _window_ends(counts, most_lines, min_run.words))
+
+    def check(line: Column) -> Column:
+        """A line that is a run by itself has no neighbour to expose a collision of hashes."""
+        return F.when((line.n_words >= min_run.words) | (most_lines == 1), line.check).otherwise(0)
+
+    return (
+        rows.where("text IS NOT NULL")
+        .select(*KEY, F.inline(_layouts(F.col("text"), min_run)))
+        .where(F.size(lines) > 0)
+        .withColumn("ends", F.explode(F.array(ends)))
+        .where(F.size("ends") > 0)
+        .select(
+            *_OUTLINE_KEY,
+            lines.hash.alias("hashes"),
+            F.transform(lines, check).alias("checks"),
+            lines.first.alias("firsts"),
+            lines.last.alias("lasts"),
+            "ends",
+            _window_minima(lines, F.col("ends")).alias("minima"),
+        )
     )
 
 
-def _outline(text: Column, min_run: RunLength) -> Column:
-    """For each line with a word: two independent hashes, its number and its words up to enough."""
+def _layouts(text: Column, min_run: RunLength) -> Column:
+    """A text's ``lines`` with a word, as written and ``wrapped``.
+
+    Each has two independent hashes, its words up to enough, and its ``first`` and ``last`` sentence.
+    """
+
+    def describe(sentence: Column) -> Column:
+        n_words = F.when(sentence != "", F.size(F.split(sentence, r"\s+", min_run.words)))
+        return _struct(hash=F.xxhash64(sentence), check=F.hash(sentence), n_words=n_words)
 
-    def describe(line: Column, number: Column) -> Column:
-        fields = F.struct(
-            F.xxhash64(line).alias("hash"),
-            F.hash(line).alias("check"),
-            number.alias("number"),
-            F.size(F.split(line, r"\s+", min_run.words)).alias("n_words"),
+    def describe_all(line: Column) -> Column:
+        return F.transform(F.transform(line, lambda s: F.btrim(s, F.lit(SPACES))), describe)
+
+    def whole_line(sentences: Column, end: Column) -> Column:
+        return _struct(
+            hash=F.xxhash64(sentences.hash),
+            check=F.hash(sentences.check),
+            n_words=F.aggregate(sentences.n_words, F.lit(0), lambda total, n: total + n),
+            first=end - F.size(sentences),
+            last=end - 1,
         )
-        return F.when(line != "", fields)
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
-    return F.filter(F.transform(trimmed, describe), lambda line: line.isNotNull())
+    def wrapped_line(s: Column, number: Column) -> Column:
+        return _struct(hash=s.hash, check=s.check, n_words=s.n_words, first=number, last=number)
+
+    def with_blanks(lines: Column) -> Column:
+        def reach(line: Column, i: Column) -> Column:
+            return line.withField("last", F.coalesce(F.get(lines, i + 1).first - 1, line.last))
+
+        return F.transform(lines, reach)
+
+    def worded(lines: Column) -> Column:
+        return F.filter(lines, lambda line: line.n_words.isNotNull())
+
+    def lay_out(lines: Column) -> Column:
+        ends = bind(F.transform(lines, lambda line: F.size(line)), running_sums)
+        written = bind(worded(F.zip_with(lines, ends, whole_line)), with_blanks)
+        layouts = [_struct(wrapped=F.lit(False), lines=written)]
+        if min_run.within_lines:
+            wrapped = worded(F.transform(F.flatten(lines), wrapped_line))
+            layouts.append(_struct(wrapped=F.lit(True), lines=wrapped))
+        return F.array(*layouts)
+
+    return bind(F.transform(_sentences(text, min_run), describe_all), lay_out)
+
 
+def _window_ends(n_words: Column, most_lines: Column, enough_words: int) -> Column:
+    """For each line, where the shortest long enough run from it ends, as far as there is one."""
 
-def _winnow(lines: Column, min_run: RunLength) -> Column:
-    """The distinct window minima, as ``fingerprint`` and ``position``; the leftmost wins a tie."""
+    def ends(line_of_word: Column) -> Column:
+        def end(words_so_far: Column, start: Column) -> Column:
+            last_word = words_so_far - n_words[start] + enough_words - 1
+            return F.least(F.get(line_of_word, last_word), start + most_lines - 1)
+
+        return F.filter(F.transform(running_sums(n_words), end), lambda at: at < F.size(n_words))
+
+    return bind(F.flatten(F.transform(n_words, lambda n, at: F.array_repeat(at, n))), ends)
+
+
+def _window_minima(lines: Column, ends: Column) -> Column:
+    """The position of each window's minimum; the leftmost wins a tie.
+
+    Longer lines rank lower, since short ones repeat by chance. Then the hash decides.
+    """
 
-    def fingerprint(at: Column) -> Column:
-        return F.struct(lines[at].hash.alias("fingerprint"), at.alias("position"))
+    def rank(line: Column) -> Column:
+        return F.shiftrightunsigned(line.hash, 32) - F.shiftleft(line.n_words.cast("bigint"), 32)
 
-    def minimum_from(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.lit(min_run.lines))
-        enough = F.filter(lengths, lambda n: min_run.reached_by(F.slice(lines, start + 1, n)))
-        window = F.sequence(start, start + F.get(enough, 0) - 1)
-        return F.array_min(F.transform(window, fingerprint)).position
+    def minima(ranks: Column) -> Column:
+        def minimum(end: Column, start: Column) -> Column:
+            window = F.slice(ranks, start + 1, end - start + 1)
+            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
-    minima = F.transform(indices(F.size(lines)), minimum_from)
-    return F.transform(F.array_distinct(F.filter(minima, lambda at: at.isNotNull())), fingerprint)
+        return F.transform(ends, minimum)
 
+    return bind(F.transform(lines, rank), minima)
 
-def _seeds(outlines: DataFrame, min_run: RunLength) -> DataFrame:
-    """For each document, the ``positions`` whose fingerprint was also selected elsewhere."""
-    selected = outlines.select(*KEY, F.inline(_winnow(F.col("lines"), min_run)))
+
+def _seeds(outlines: DataFrame) -> DataFrame:
+    """For each outline, the fingerprints that were also selected elsewhere, and by which windows."""
+    minima = F.col("minima")
+
+    def selections(starts: Column) -> Column:
+        def selection(start: Column, i: Column) -> Column:
+            return _struct(
+                fingerprint=F.col("hashes")[minima[start]],
+                first_window=start,
+                last_window=F.coalesce(F.get(starts, i + 1), F.size(minima)) - 1,
+            )
+
+        return F.transform(starts, selection)
+
+    moved = F.filter(indices(F.size(minima)), lambda i: ~minima[i].eqNullSafe(F.get(minima, i - 1)))
+    selected = outlines.select(*_OUTLINE_KEY, F.inline(bind(moved, selections)))
     repeated = selected.groupBy("fingerprint").count().where("count > 1").drop("count")
-    met = splittable_join(selected, repeated, ["fingerprint"])
-    return met.groupBy(KEY).agg(F.collect_set("position").alias("positions"))
+    seeds = F.collect_set(F.struct("fingerprint", "first_window", "last_window")).alias("seeds")
+    return splittable_join(selected, repeated, ["fingerprint"]).groupBy(_OUTLINE_KEY).agg(seeds)
 
 
-def _extensions(outlines: DataFrame, seeds: DataFrame, min_run: RunLength) -> DataFrame:
-    """Every long enough run of at most ``min_run.lines`` lines around a seed.
+def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The runs around each seed: back to each window's start, and on to just before the next's end.
 
     A longer match is a chain of such runs, each with a seed of its own, so it is covered whole.
     """
-    reaches = F.array(
-        *(
-            F.struct(F.lit(back).alias("back"), F.lit(length).alias("length"))
-            for length in range(1, min_run.lines + 1)
-            for back in range(length)
-        )
-    )
-    lines, run = F.col("lines"), F.col("run")
-
-    def runs_around(position: Column) -> Column:
-        def fits(reach: Column) -> Column:
-            return (position - reach.back).between(0, F.size(lines) - reach.length)
-
-        def extend(reach: Column) -> Column:
-            start, end = position - reach.back, position - reach.back + reach.length
-            return F.struct(
-                lines[position].hash.alias("fingerprint"),
-                F.slice(lines, start + 1, reach.length).alias("run"),
-                lines[start].number.alias("first"),
-                F.coalesce(F.get(lines, end).number - 1, lines[end - 1].number).alias("last"),
+    ends = F.col("ends")
+
+    def runs_around(seed: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            parts = (F.slice(name, start + 1, end - start + 1) for name in ("hashes", "checks"))
+            return _struct(
+                fingerprint=seed.fingerprint,
+                content=F.xxhash64(*parts),
+                first=F.col("firsts")[start],
+                last=F.col("lasts")[end],
             )
 
-        return F.transform(F.filter(reaches, fits), extend)
+        def runs_from(start: Column) -> Column:
+            before_next = F.coalesce(F.get(ends, start + 1), F.size("hashes")) - 1
+            reached = F.sequence(ends[start], F.greatest(ends[start], before_next))
+            return F.transform(reached, lambda end: run(start, end))
 
-    return (
-        splittable_join(outlines, seeds, KEY)
-        .select(*KEY, F.inline(F.flatten(F.transform("positions", runs_around))))
-        .where(min_run.reached_by(run))
-        .withColumn("content", F.xxhash64(run.hash, run.check))
-        .drop("run")
-    )
+        return F.flatten(F.transform(F.sequence(seed.first_window, seed.last_window), runs_from))
+
+    seeded = splittable_join(outlines, seeds, _OUTLINE_KEY)
+    return seeded.select(*KEY, F.inline(F.flatten(F.transform("seeds", runs_around))))
 
 
 def _later_copies(extensions: DataFrame) -> DataFrame:
@@ -178,3 +292,7 @@ def _later_copies(extensions: DataFrame) -> DataFrame:
         .where("n_copies > 1")
     )
     return splittable_join(extensions, originals, same).where(place > F.col("original"))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

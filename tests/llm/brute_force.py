@@ -129,20 +129,49 @@ def contained_items(docs, items, percent=80):
     ]
 
 
-def without_repeated_runs(texts, min_lines=3, min_words=50, longest=12):
-    """The texts, given in corpus order, after trying every run of up to ``longest`` lines."""
-    seen, results = set(), []
-    for text in texts:
-        lines = (text or "").split("\n")
-        worded = [(n, line.strip(SPACES), len(words(line))) for n, line in enumerate(lines)]
-        worded, deleted = [line for line in worded if line[1]], set()
-        for start in range(len(worded)):
-            for end in range(start + 1, min(start + longest, len(worded)) + 1):
-                numbers, run, lengths = zip(*worded[start:end], strict=True)
-                if run in seen and (len(run) >= min_lines or sum(lengths) >= min_words):
-                    following = worded[end][0] if end < len(worded) else numbers[-1] + 1
-                    deleted.update(range(numbers[0], following))
+def sentences(line):
+    cuts = [
+        before.end()
+        for before, after in itertools.pairwise(re.finditer(r"[^\x20\x09-\x0D]+", line))
+        if line[before.end()] == " " and (before[0][-1] in ".!?" or after[0][0].isupper())
+    ]
+    return [line[start + 1 : end] for start, end in itertools.pairwise([-1, *cuts, len(line)])]
+
+
+def _repeated_runs(units, seen, min_units, min_words, longest):
+    """The start and end of every long enough run of up to ``longest`` units that was seen before."""
+    totals = [0, *itertools.accumulate(len(words(unit)) for unit in units)]
+    for start in range(len(units)):
+        for end in range(start + 1, min(start + longest, len(units)) + 1):
+            if end - start >= min_units or totals[end] - totals[start] >= min_words:
+                if (run := tuple(units[start:end])) in seen:
+                    yield start, end
                 seen.add(run)
-        kept = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
-        results.append((kept if deleted else text, len(deleted)))
+
+
+def without_repeated_runs(texts, min_lines=3, min_words=50, within_lines=True):
+    """For texts in corpus order: what is left of each, and how many lines and characters went."""
+    seen_lines, seen_sentences, results = set(), set(), []
+    for text in texts:
+        lines = [sentences(line) if within_lines else [line] for line in text.split("\n")]
+        flat = [(n, sentence) for n, line in enumerate(lines) for sentence in line]
+        gone_lines, gone = set(), set()
+
+        numbers = [n for n, line in enumerate(lines) if words(line[0])]
+        units = ["\n".join(sentence.strip(SPACES) for sentence in lines[n]) for n in numbers]
+        for start, end in _repeated_runs(units, seen_lines, min_lines, min_words, 12):
+            following = numbers[end] if end < len(numbers) else numbers[-1] + 1
+            gone_lines.update(range(numbers[start], following))
+
+        numbers = [at for at, (_, sentence) in enumerate(flat) if words(sentence)]
+        units = [flat[at][1].strip(SPACES) for at in numbers]
+        for start, end in _repeated_runs(units, seen_sentences, min_words, min_words, min_words):
+            gone.update(range(numbers[start], numbers[end - 1] + 1))
+
+        kept = defaultdict(list)
+        for at, (n, sentence) in enumerate(flat):
+            if n not in gone_lines and at not in gone:
+                kept[n].append(sentence)
+        left = "\n".join(map(" ".join, kept.values()))
+        results.append((left, len(lines) - len(kept), len(text) - len(left)))
     return results

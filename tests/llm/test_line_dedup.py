@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import astuple
 
 import pytest
 
@@ -32,8 +33,34 @@ def test_winnowing_finds_every_run_that_brute_force_finds(spark, min_run):
     assert bag(result) == Counter((number, *row) for number, row in enumerate(expected))
 
 
+@pytest.mark.parametrize("min_run", [RunLength(), RunLength(2, 9), RunLength(within_lines=False)])
+def test_runs_of_sentences_equal_brute_force(spark, min_run):
+    chance, texts = random.Random(2), []
+    gaps = [". ", ". ", "? ", "!  ", " ", ".\t", ".\n", ". \r\n\n "]
+    for _ in range(150):
+        lengths = chance.choices([1, 2, 5, 12, 25, 50], k=chance.randrange(15))
+        own = "".join(prose(chance, n).capitalize() + chance.choice(gaps) for n in lengths)
+        earlier, at = chance.choice([*texts, own]), chance.randrange(len(own) + 1)
+        texts.append(own[:at] + earlier[chance.randrange(200) : chance.randrange(1500)] + own[at:])
+    texts += ["Again. " * 3_000, "É " * 3_000]
+
+    result = dedupe_lines(frame(spark, list(enumerate(texts))).repartition(3), min_run)
+    expected = brute_force.without_repeated_runs(texts, *astuple(min_run))
+    assert bag(result) == Counter((number, *row) for number, row in enumerate(expected))
+
+
+def test_a_passage_pasted_into_a_line_goes_and_a_shorter_one_stays(spark):
+    chance = random.Random(3)
+    passage = " ".join(f"{prose(chance, 10).capitalize()}." for _ in range(5))
+    first, shorter = f"Intro. {passage}", f"as in {passage[passage.index('. ') + 2 :]} and so on"
+    docs = frame(spark, [(1, first), (2, f"title\nmy own {passage} words"), (3, shorter)])
+    assert bag(dedupe_lines(docs)) == Counter(
+        [(1, first, 0, 0), (2, "title\nmy own words", 0, len(passage) + 1), (3, shorter, 0, 0)]
+    )
+
+
 def test_odd_rows_stay_as_they_are(spark):
-    assert bag(dedupe_lines(frame(spark, ODD_DOCS))) == Counter((*row, 0) for row in ODD_DOCS)
+    assert bag(dedupe_lines(frame(spark, ODD_DOCS))) == Counter((*row, 0, 0) for row in ODD_DOCS)
 
 
 def test_emptied_documents_go_and_other_columns_stay(spark):
