@@ -1,10 +1,10 @@
 """Deleting runs of lines that a corpus has had before.
 
 The fingerprints come from winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003): of every window
-of lines that is just long enough to be deleted, the minimum is selected. Every copy of a run selects
-the same line, so only fingerprints have to be joined. Around those that meet another, the match is
-extended in both directions. Equal extensions are found by grouping instead of pair by pair, so a
-line that occurs a billion times costs no more than a billion others.
+of lines that is just long enough to be deleted, the minimum is selected. Every copy of a run
+selects the same line, so only fingerprints have to be joined. Around those that meet another, the
+match is extended in both directions. Equal extensions are found by grouping instead of pair by
+pair, so a line that occurs a billion times costs no more than a billion others.
 
 Prose often has a whole paragraph on one line, which would hide a passage pasted into it. Each text
 is therefore winnowed in two layouts: as it is written, and wrapped to one sentence per line.
@@ -51,8 +51,8 @@ def dedupe_lines(docs: DataFrame, min_run: RunLength = MIN_RUN) -> DataFrame:
     Returns ``doc_id``, the remaining ``text``, ``n_deleted_lines`` (those of which nothing is left)
     and ``n_deleted_chars``. Earlier means a lower ``doc_id``, or higher up in the same document, so
     the first copy of any sentence always stays. Lines and sentences are compared without their
-    outer white space. Blank lines neither count nor interrupt a run. They are deleted if they lie
-    inside it, or between a run of whole lines and the next line with a word.
+    outer white space. Blank lines neither count nor interrupt a run; those between a deleted
+    sentence and the next word are deleted with it.
 
     Null and empty texts stay as they are. Documents without an id come last, and different texts
     with one id are ordered by their hash. Repeated rows are one document and all get its result.
@@ -160,7 +160,7 @@ def _outlines(rows: DataFrame, min_run: RunLength) -> DataFrame:
 def _layouts(text: Column, min_run: RunLength) -> Column:
     """A text's ``lines`` with a word, as written and ``wrapped``.
 
-    Each has two independent hashes, its words up to enough, and its ``first`` and ``last`` sentence.
+    Each has two hashes, its words up to enough, and its ``first`` and ``last`` sentence.
     """
 
     def describe(sentence: Column) -> Column:
@@ -188,17 +188,15 @@ def _layouts(text: Column, min_run: RunLength) -> Column:
 
         return F.transform(lines, reach)
 
-    def worded(lines: Column) -> Column:
-        return F.filter(lines, lambda line: line.n_words.isNotNull())
+    def layout(lines: Column, wrapped: bool) -> Column:
+        worded = F.filter(lines, lambda line: line.n_words.isNotNull())
+        return _struct(wrapped=F.lit(wrapped), lines=bind(worded, with_blanks))
 
     def lay_out(lines: Column) -> Column:
         ends = bind(F.transform(lines, lambda line: F.size(line)), running_sums)
-        written = bind(worded(F.zip_with(lines, ends, whole_line)), with_blanks)
-        layouts = [_struct(wrapped=F.lit(False), lines=written)]
-        if min_run.within_lines:
-            wrapped = worded(F.transform(F.flatten(lines), wrapped_line))
-            layouts.append(_struct(wrapped=F.lit(True), lines=wrapped))
-        return F.array(*layouts)
+        written = layout(F.zip_with(lines, ends, whole_line), wrapped=False)
+        wrapped = layout(F.transform(F.flatten(lines), wrapped_line), wrapped=True)
+        return F.array(written, wrapped) if min_run.within_lines else F.array(written)
 
     return bind(F.transform(_sentences(text, min_run), describe_all), lay_out)
 
@@ -236,7 +234,7 @@ def _window_minima(lines: Column, ends: Column) -> Column:
 
 
 def _seeds(outlines: DataFrame) -> DataFrame:
-    """For each outline, the fingerprints that were also selected elsewhere, and by which windows."""
+    """Each outline's fingerprints that were also selected elsewhere, and by which windows."""
     minima = F.col("minima")
 
     def selections(starts: Column) -> Column:

@@ -138,15 +138,19 @@ def sentences(line):
     return [line[start + 1 : end] for start, end in itertools.pairwise([-1, *cuts, len(line)])]
 
 
-def _repeated_runs(units, seen, min_units, min_words, longest):
-    """The start and end of every long enough run of up to ``longest`` units that was seen before."""
-    totals = [0, *itertools.accumulate(len(words(unit)) for unit in units)]
-    for start in range(len(units)):
-        for end in range(start + 1, min(start + longest, len(units)) + 1):
-            if end - start >= min_units or totals[end] - totals[start] >= min_words:
-                if (run := tuple(units[start:end])) in seen:
-                    yield start, end
-                seen.add(run)
+def _in_repeated_runs(parts, seen, min_parts, min_words, longest):
+    """The numbers of the parts to delete, after trying every run of up to ``longest`` parts."""
+    numbers, deleted = [n for n, part in enumerate(parts) if words(part)], set()
+    worded = [parts[n].strip(SPACES) for n in numbers]
+    totals = [0, *itertools.accumulate(len(words(part)) for part in worded)]
+    for start in range(len(worded)):
+        for end in range(start + 1, min(start + longest, len(worded)) + 1):
+            run, n_words = tuple(worded[start:end]), totals[end] - totals[start]
+            if run in seen and (len(run) >= min_parts or n_words >= min_words):
+                following = numbers[end] if end < len(worded) else numbers[-1] + 1
+                deleted.update(range(numbers[start], following))
+            seen.add(run)
+    return deleted
 
 
 def without_repeated_runs(texts, min_lines=3, min_words=50, within_lines=True):
@@ -154,24 +158,14 @@ def without_repeated_runs(texts, min_lines=3, min_words=50, within_lines=True):
     seen_lines, seen_sentences, results = set(), set(), []
     for text in texts:
         lines = [sentences(line) if within_lines else [line] for line in text.split("\n")]
-        flat = [(n, sentence) for n, line in enumerate(lines) for sentence in line]
-        gone_lines, gone = set(), set()
-
-        numbers = [n for n, line in enumerate(lines) if words(line[0])]
-        units = ["\n".join(sentence.strip(SPACES) for sentence in lines[n]) for n in numbers]
-        for start, end in _repeated_runs(units, seen_lines, min_lines, min_words, 12):
-            following = numbers[end] if end < len(numbers) else numbers[-1] + 1
-            gone_lines.update(range(numbers[start], following))
-
-        numbers = [at for at, (_, sentence) in enumerate(flat) if words(sentence)]
-        units = [flat[at][1].strip(SPACES) for at in numbers]
-        for start, end in _repeated_runs(units, seen_sentences, min_words, min_words, min_words):
-            gone.update(range(numbers[start], numbers[end - 1] + 1))
-
+        numbers, flat = zip(*((n, s) for n, line in enumerate(lines) for s in line), strict=True)
+        trimmed = ["\n".join(sentence.strip(SPACES) for sentence in line) for line in lines]
+        gone_lines = _in_repeated_runs(trimmed, seen_lines, min_lines, min_words, 12)
+        gone = _in_repeated_runs(flat, seen_sentences, min_words, min_words, min_words)
         kept = defaultdict(list)
-        for at, (n, sentence) in enumerate(flat):
-            if n not in gone_lines and at not in gone:
-                kept[n].append(sentence)
+        for at, sentence in enumerate(flat):
+            if numbers[at] not in gone_lines and at not in gone:
+                kept[numbers[at]].append(sentence)
         left = "\n".join(map(" ".join, kept.values()))
         results.append((left, len(lines) - len(kept), len(text) - len(left)))
     return results
