@@ -12,8 +12,6 @@ WORD = r"\S+"
 # How many characters on either side of a match count as its context.
 CONTEXT_CHARS = 40
 
-_SUMS_PER_BLOCK = 256
-
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once.
@@ -86,6 +84,7 @@ def masked(text: Column, spans: Column, mask: str) -> Column:
 
 def running_sums(values: Column) -> Column:
     """Inclusive running sums of a non-empty array, taken in blocks because appending copies it."""
+    per_block = F.greatest(F.sqrt(F.size(values)).cast("int") * 2, F.lit(32))
 
     def sums_after_zero(numbers: Column) -> Column:
         return F.aggregate(
@@ -96,11 +95,11 @@ def running_sums(values: Column) -> Column:
 
     def join_blocks(blocks: Column) -> Column:
         def shifted(sums: Column, offset: Column) -> Column:
-            return F.transform(F.slice(sums, 2, _SUMS_PER_BLOCK), lambda total: total + offset)
+            return F.transform(F.slice(sums, 2, per_block), lambda total: total + offset)
 
         offsets = sums_after_zero(F.transform(blocks, lambda sums: F.element_at(sums, -1)))
         return F.flatten(F.zip_with(blocks, F.slice(offsets, 1, F.size(blocks)), shifted))
 
-    starts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMS_PER_BLOCK))
-    blocks = F.transform(starts, lambda at: sums_after_zero(F.slice(values, at, _SUMS_PER_BLOCK)))
+    starts = F.sequence(F.lit(1), F.size(values), per_block)
+    blocks = F.transform(starts, lambda at: sums_after_zero(F.slice(values, at, per_block)))
     return bind(blocks, join_blocks)

@@ -11,19 +11,24 @@ is therefore winnowed in two layouts: as it is written, and wrapped to one sente
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint
-from routecast.llm.expressions import SPACES, WORD, bind, indices, running_sums
-from routecast.llm.frames import KEY, keyed
+from routecast.llm.expressions import WORD, bind, indices, running_sums
+from routecast.llm.frames import KEY, keyed, lookup
 from routecast.operators.joins import splittable_join
 
-# The space between two words that follows an end mark or precedes a capital letter.
-SENTENCE_BREAK = r" (?:(?<=[.!?] )(?=\s*+\S)|(?<=\S )(?=\s*+\p{Lu}))"
+# A sentence starts after an end mark, or with a capital letter after a word without one. The first
+# pattern finds that gap in any line, and the second, faster, where there are only single spaces.
+_CAPITAL_AFTER = r"(?=\s*+\p{Lu})(?<=\S\s)(?<!\p{Lu}\S{0,29}\s)"
+_SENTENCE_GAP = rf"\s(?:(?<=[.!?]\s)|{_CAPITAL_AFTER})\s*+(?=\S)"
+_SENTENCE_SPACE = rf" (?:(?<=[.!?] )|(?=\p{{Lu}}){_CAPITAL_AFTER})"
 
-_OUTLINE_KEY = [*KEY, "wrapped"]
+_OUTLINE_KEY = [*KEY, "by_words"]
 
 
 @dataclass(frozen=True)
@@ -50,9 +55,9 @@ def dedupe_lines(docs: DataFrame, min_run: RunLength = MIN_RUN) -> DataFrame:
 
     Returns ``doc_id``, the remaining ``text``, ``n_deleted_lines`` (those of which nothing is left)
     and ``n_deleted_chars``. Earlier means a lower ``doc_id``, or higher up in the same document, so
-    the first copy of any sentence always stays. Lines and sentences are compared without their
-    outer white space. Blank lines neither count nor interrupt a run; those between a deleted
-    sentence and the next word are deleted with it.
+    the first copy of any sentence always stays. Lines and sentences are compared by their words.
+    Blank lines neither count nor interrupt a run; those between a deleted sentence and the next
+    word are deleted with it.
 
     Null and empty texts stay as they are. Documents without an id come last, and different texts
     with one id are ordered by their hash. Repeated rows are one document and all get its result.
@@ -79,217 +84,199 @@ def drop_repeated_lines(
 
 
 def _rewritten(docs: DataFrame, min_run: RunLength) -> DataFrame:
-    rows = keyed(docs)
+    """Each ``row`` with its new text. Only texts that change are shuffled, if they are few."""
+    rows, text, nothing = keyed(docs), F.col("text"), F.lit(0).cast("bigint")
     outlines = checkpoint(_outlines(rows, min_run))
-    extensions = checkpoint(_extensions(outlines, _seeds(outlines)))
-    deletions = (
-        _later_copies(extensions)
-        .groupBy(KEY)
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("gone"))
-    )
-    text, gone = F.col("row.text"), F.col("gone")
-    remainder = bind(_sentences(text, min_run), lambda lines: _remainder(lines, gone))
-    unchanged = F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n_deleted_lines"))
-    n_chars = F.when(gone.isNull(), 0).otherwise(F.length(text) - F.length("text"))
-    return (
-        splittable_join(rows.drop("text"), deletions, KEY, "left")
-        .select("*", F.inline(F.array(F.when(gone.isNull(), unchanged).otherwise(remainder))))
-        .select("row", "text", "n_deleted_lines", n_chars.cast("bigint").alias("n_deleted_chars"))
+    deletions = checkpoint(_deletions(checkpoint(_extensions(outlines, _seeds(outlines)))))
+    changed = lookup(deletions.select(KEY))
+    shortened = (
+        splittable_join(rows.join(changed, KEY, "left_semi").drop("text"), deletions, KEY)
+        .select("row", F.inline(F.array(bind(_sentences(F.col("row.text"), min_run), _remainder))))
+        .withColumn("n_deleted_chars", F.length("row.text") - F.length(text))
     )
+    untouched = rows.join(changed, KEY, "left_anti").select("row", text, nothing, nothing)
+    return shortened.union(untouched)
 
 
-def _sentences(text: Column, min_run: RunLength) -> Column:
-    """Each line as the array of its sentences, whose numbers in the text say what to delete."""
-
-    def cut(line: Column) -> Column:
-        return F.split(line, SENTENCE_BREAK) if min_run.within_lines else F.array(line)
-
-    return F.transform(F.split(text, "\n"), cut)
-
-
-def _remainder(lines: Column, gone: Column) -> Column:
-    """The ``text`` of some ``_sentences`` without those that are gone, and ``n_deleted_lines``."""
-
-    def labelled(line: Column, number: Column) -> Column:
-        return F.transform(line, lambda text: F.struct(number.alias("line"), text.alias("text")))
-
-    def keep(sentences: Column) -> Column:
-        return F.transform(F.array_except(indices(F.size(sentences)), gone), lambda i: sentences[i])
-
-    def join(kept: Column) -> Column:
-        def separated(sentence: Column, i: Column) -> Column:
-            previous = F.get(kept, i - 1).line
-            gap = F.when(previous == sentence.line, " ").when(previous < sentence.line, "\n")
-            return F.concat_ws("", gap, sentence.text)
-
-        n_deleted = (F.size(lines) - F.size(F.array_distinct(kept.line))).cast("bigint")
-        text = F.concat_ws("", F.transform(kept, separated))
-        return F.struct(text.alias("text"), n_deleted.alias("n_deleted_lines"))
-
-    return bind(bind(F.flatten(F.transform(lines, labelled)), keep), join)
+def _outlines(rows: DataFrame, min_run: RunLength) -> DataFrame:
+    """Two rows per text, one for runs of whole lines and one for runs counted ``by_words``.
 
+    Their arrays describe the lines with a word: ``hashes``, ``checks``, the ``ends`` of the windows
+    that start at them, and their ``numbers`` among all lines, followed by the one after the last.
+    """
+    text, lines, by_words = F.col("text"), F.col("lines"), F.col("by_words")
+    wrapped = F.regexp_replace(text, _SENTENCE_SPACE, "\n") if min_run.within_lines else text
+    layouts = F.array(
+        _struct(by_words=F.lit(False), lines=F.split(text, "\n")),
+        _struct(by_words=F.lit(True), lines=F.split(wrapped, "\n")),
+    )
 
-def _outlines(rows: DataFrame, min_run: RunLength) -> DataFrame:
-    """For each layout of a text, arrays that describe its lines and the window from each line."""
-    lines, n_words = F.col("lines"), F.col("lines.n_words")
-    most_lines = F.when(F.col("wrapped"), min_run.words).otherwise(min_run.lines)
-    ends = bind(n_words, lambda counts: _window_ends(counts, most_lines, min_run.words))
+    def n_words(line: Column) -> Column:
+        n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        return F.least(n_spaces + 1, F.lit(min_run.words))
 
-    def check(line: Column) -> Column:
+    def check(line: Column, at: Column) -> Column:
         """A line that is a run by itself has no neighbour to expose a collision of hashes."""
-        return F.when((line.n_words >= min_run.words) | (most_lines == 1), line.check).otherwise(0)
+        return F.when(F.get("ends", at) == at, F.hash(line)).otherwise(0)
 
+    worded = F.array_remove(lines, "")
+    numbers = F.array_compact(F.transform(lines, lambda line, number: F.when(line != "", number)))
+    after_words = bind(F.transform(worded, n_words), lambda n: _window_ends(n, min_run.words))
+    after_lines = F.filter(indices(F.size(worded)), lambda end: end >= min_run.lines - 1)
     return (
-        rows.where("text IS NOT NULL")
-        .select(*KEY, F.inline(_layouts(F.col("text"), min_run)))
-        .where(F.size(lines) > 0)
-        .withColumn("ends", F.explode(F.array(ends)))
+        rows.select(*KEY, _once(_single_spaced(text)).alias("text"))
+        .select(*KEY, F.inline(layouts))
+        .where(F.exists(lines, lambda line: line != ""))
+        .withColumn("ends", _once(F.when(by_words, after_words).otherwise(after_lines)))
         .where(F.size("ends") > 0)
         .select(
             *_OUTLINE_KEY,
-            lines.hash.alias("hashes"),
-            F.transform(lines, check).alias("checks"),
-            lines.first.alias("firsts"),
-            lines.last.alias("lasts"),
+            F.transform(worded, _ranked_hash).alias("hashes"),
+            F.transform(worded, check).alias("checks"),
             "ends",
-            _window_minima(lines, F.col("ends")).alias("minima"),
+            bind(numbers, lambda n: F.array_append(n, F.element_at(n, -1) + 1)).alias("numbers"),
         )
     )
 
 
-def _layouts(text: Column, min_run: RunLength) -> Column:
-    """A text's ``lines`` with a word, as written and ``wrapped``.
+def _single_spaced(text: Column) -> Column:
+    """A text with one space between the words of a line and none at its ends."""
+    flaws = (text.contains(flaw) for flaw in (*"\t\x0b\x0c\r", "  ", " \n", "\n "))
+    mended = F.regexp_replace(F.regexp_replace(text, r"[^\S\n]+", " "), " \n ?|\n ", "\n")
+    return F.trim(F.when(reduce(or_, flaws), mended).otherwise(text))
 
-    Each has two hashes, its words up to enough, and its ``first`` and ``last`` sentence.
-    """
-
-    def describe(sentence: Column) -> Column:
-        n_words = F.when(sentence != "", F.size(F.split(sentence, r"\s+", min_run.words)))
-        return _struct(hash=F.xxhash64(sentence), check=F.hash(sentence), n_words=n_words)
-
-    def describe_all(line: Column) -> Column:
-        return F.transform(F.transform(line, lambda s: F.btrim(s, F.lit(SPACES))), describe)
-
-    def whole_line(sentences: Column, end: Column) -> Column:
-        return _struct(
-            hash=F.xxhash64(sentences.hash),
-            check=F.hash(sentences.check),
-            n_words=F.aggregate(sentences.n_words, F.lit(0), lambda total, n: total + n),
-            first=end - F.size(sentences),
-            last=end - 1,
-        )
 
-    def wrapped_line(s: Column, number: Column) -> Column:
-        return _struct(hash=s.hash, check=s.check, n_words=s.n_words, first=number, last=number)
+def _ranked_hash(line: Column) -> Column:
+    """A hash whose top byte makes longer lines lower, since short ones repeat by chance."""
+    length = F.least(F.shiftright(F.octet_length(line), 2), F.lit(127)).cast("bigint")
+    return F.shiftrightunsigned(F.xxhash64(line), 8) - F.shiftleft(length, 56)
 
-    def with_blanks(lines: Column) -> Column:
-        def reach(line: Column, i: Column) -> Column:
-            return line.withField("last", F.coalesce(F.get(lines, i + 1).first - 1, line.last))
 
-        return F.transform(lines, reach)
+def _window_ends(n_words: Column, enough_words: int) -> Column:
+    """For each line, where the shortest run of enough words from it ends, while there is one."""
 
-    def layout(lines: Column, wrapped: bool) -> Column:
-        worded = F.filter(lines, lambda line: line.n_words.isNotNull())
-        return _struct(wrapped=F.lit(wrapped), lines=bind(worded, with_blanks))
+    def ends(line_of_word: Column) -> Column:
+        def end(words_so_far: Column, own_words: Column) -> Column:
+            return F.get(line_of_word, words_so_far - own_words + (enough_words - 1))
 
-    def lay_out(lines: Column) -> Column:
-        ends = bind(F.transform(lines, lambda line: F.size(line)), running_sums)
-        written = layout(F.zip_with(lines, ends, whole_line), wrapped=False)
-        wrapped = layout(F.transform(F.flatten(lines), wrapped_line), wrapped=True)
-        return F.array(written, wrapped) if min_run.within_lines else F.array(written)
+        return F.array_compact(F.zip_with(running_sums(n_words), n_words, end))
 
-    return bind(F.transform(_sentences(text, min_run), describe_all), lay_out)
+    return bind(F.flatten(F.transform(n_words, lambda n, at: F.array_repeat(at, n))), ends)
 
 
-def _window_ends(n_words: Column, most_lines: Column, enough_words: int) -> Column:
-    """For each line, where the shortest long enough run from it ends, as far as there is one."""
+def _minimum(start: Column) -> Column:
+    """The position of the lowest hash in an outline's window; the leftmost wins a tie."""
+    window = F.slice("hashes", start + 1, F.col("ends")[start] - start + 1)
+    return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
-    def ends(line_of_word: Column) -> Column:
-        def end(words_so_far: Column, start: Column) -> Column:
-            last_word = words_so_far - n_words[start] + enough_words - 1
-            return F.least(F.get(line_of_word, last_word), start + most_lines - 1)
 
-        return F.filter(F.transform(running_sums(n_words), end), lambda at: at < F.size(n_words))
+def _seeds(outlines: DataFrame) -> DataFrame:
+    """Each outline's ``seeds``: the first window to select each fingerprint that occurs twice.
 
-    return bind(F.flatten(F.transform(n_words, lambda n, at: F.array_repeat(at, n))), ends)
+    Windows are rows, here and in ``_extensions``, as a slice in a lambda copies its whole array.
+    """
+    start, position, hashes = map(F.col, ("start", "position", "hashes"))
+    just_entered = position > F.get("ends", start - 1)
+    lower_left = F.get(hashes, start - 1) <= hashes[position]
+    selected = (
+        outlines.withColumn("start", F.explode(indices(F.size("ends"))))
+        .withColumn("position", _once(_minimum(start)))
+        .where((start == 0) | just_entered | lower_left)
+        .select(*_OUTLINE_KEY, start, hashes[position].alias("fingerprint"))
+    )
+    repeated = selected.groupBy("fingerprint").count().where("count > 1").drop("count")
+    met = splittable_join(selected, repeated, ["fingerprint"])
+    return met.groupBy(_OUTLINE_KEY).agg(F.collect_set(start).alias("seeds"))
 
 
-def _window_minima(lines: Column, ends: Column) -> Column:
-    """The position of each window's minimum; the leftmost wins a tie.
+def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The runs around each seed, from the ``first`` to the ``last`` line, and their ``content``.
 
-    Longer lines rank lower, since short ones repeat by chance. Then the hash decides.
+    They reach back to the start of each window that selected it, and on to just before the end of
+    the next window. A longer match is a chain of such runs, so it is covered whole.
     """
+    start, end, ends, numbers = map(F.col, ("start", "end", "ends", "numbers"))
+    before_next = F.coalesce(F.get(ends, start + 1), F.size("hashes")) - 1
+    run = (F.slice(name, start + 1, end - start + 1) for name in ("hashes", "checks"))
+    return (
+        splittable_join(outlines, seeds, _OUTLINE_KEY)
+        .withColumn("seed", F.explode("seeds"))
+        .withColumn("position", _minimum(F.col("seed")))
+        .withColumn("start", F.explode(F.sequence("seed", F.least("position", F.size(ends) - 1))))
+        .where(_minimum(start) == F.col("position"))
+        .withColumn("end", F.explode(F.sequence(ends[start], F.greatest(ends[start], before_next))))
+        .select(
+            *_OUTLINE_KEY,
+            F.col("hashes")[F.col("position")].alias("fingerprint"),
+            F.xxhash64("by_words", *run).alias("content"),
+            numbers[start].alias("first"),
+            (numbers[end + 1] - 1).alias("last"),
+        )
+    )
 
-    def rank(line: Column) -> Column:
-        return F.shiftrightunsigned(line.hash, 32) - F.shiftleft(line.n_words.cast("bigint"), 32)
 
-    def minima(ranks: Column) -> Column:
-        def minimum(end: Column, start: Column) -> Column:
-            window = F.slice(ranks, start + 1, end - start + 1)
-            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+def _deletions(extensions: DataFrame) -> DataFrame:
+    """For each document, the numbers of the lines and of the sentences in later copies of runs."""
+    same, place = ["fingerprint", "content"], F.struct(*KEY, "first")
+    originals = (
+        extensions.groupBy(same)
+        .agg(F.min(place).alias("original"), F.count("*").alias("n_copies"))
+        .where("n_copies > 1")
+    )
 
-        return F.transform(ends, minimum)
+    def covered(layout: Column) -> Column:
+        runs = F.collect_set(F.when(layout, F.struct("first", "last")))
+        return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r.first, r.last))))
 
-    return bind(F.transform(lines, rank), minima)
+    by_words = F.col("by_words")
+    return (
+        splittable_join(extensions, originals, same)
+        .where(place > F.col("original"))
+        .groupBy(KEY)
+        .agg(covered(~by_words).alias("gone_lines"), covered(by_words).alias("gone_sentences"))
+    )
 
 
-def _seeds(outlines: DataFrame) -> DataFrame:
-    """Each outline's fingerprints that were also selected elsewhere, and by which windows."""
-    minima = F.col("minima")
+def _sentences(text: Column, min_run: RunLength) -> Column:
+    """Each line as the array of its sentences, with all their white space and their ``line``."""
 
-    def selections(starts: Column) -> Column:
-        def selection(start: Column, i: Column) -> Column:
-            return _struct(
-                fingerprint=F.col("hashes")[minima[start]],
-                first_window=start,
-                last_window=F.coalesce(F.get(starts, i + 1), F.size(minima)) - 1,
-            )
+    def cut(line: Column, number: Column) -> Column:
+        wrapped = F.regexp_replace(line, _SENTENCE_GAP, "$0\n") if min_run.within_lines else line
+        return F.transform(F.split(wrapped, "\n"), lambda part: _struct(line=number, text=part))
 
-        return F.transform(starts, selection)
+    return F.transform(F.split(text, "\n"), cut)
 
-    moved = F.filter(indices(F.size(minima)), lambda i: ~minima[i].eqNullSafe(F.get(minima, i - 1)))
-    selected = outlines.select(*_OUTLINE_KEY, F.inline(bind(moved, selections)))
-    repeated = selected.groupBy("fingerprint").count().where("count > 1").drop("count")
-    seeds = F.collect_set(F.struct("fingerprint", "first_window", "last_window")).alias("seeds")
-    return splittable_join(selected, repeated, ["fingerprint"]).groupBy(_OUTLINE_KEY).agg(seeds)
 
+def _remainder(lines: Column) -> Column:
+    """The ``text`` that a row of ``_deletions`` leaves of some ``_sentences``."""
 
-def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The runs around each seed: back to each window's start, and on to just before the next's end.
+    def in_gone_lines(ends: Column) -> Column:
+        def in_line(number: Column) -> Column:
+            return F.sequence(ends[number] - F.size(lines[number]), ends[number] - 1)
 
-    A longer match is a chain of such runs, each with a seed of its own, so it is covered whole.
-    """
-    ends = F.col("ends")
+        return F.flatten(F.transform("gone_lines", in_line))
 
-    def runs_around(seed: Column) -> Column:
-        def run(start: Column, end: Column) -> Column:
-            parts = (F.slice(name, start + 1, end - start + 1) for name in ("hashes", "checks"))
-            return _struct(
-                fingerprint=seed.fingerprint,
-                content=F.xxhash64(*parts),
-                first=F.col("firsts")[start],
-                last=F.col("lasts")[end],
-            )
+    def keep(sentences: Column) -> Column:
+        ends = bind(F.transform(lines, lambda line: F.size(line)), running_sums)
+        gone = F.concat(bind(ends, in_gone_lines), "gone_sentences")
+        return F.transform(F.array_except(indices(F.size(sentences)), gone), lambda i: sentences[i])
 
-        def runs_from(start: Column) -> Column:
-            before_next = F.coalesce(F.get(ends, start + 1), F.size("hashes")) - 1
-            reached = F.sequence(ends[start], F.greatest(ends[start], before_next))
-            return F.transform(reached, lambda end: run(start, end))
+    def join(kept: Column) -> Column:
+        def separated(sentence: Column, i: Column) -> Column:
+            opens_line = F.get(kept, i - 1).line < sentence.line
+            return F.concat(F.when(opens_line, "\n").otherwise(""), sentence.text)
 
-        return F.flatten(F.transform(F.sequence(seed.first_window, seed.last_window), runs_from))
+        return _struct(
+            text=F.concat_ws("", F.transform(kept, separated)),
+            n_deleted_lines=F.size(lines) - F.size(F.array_distinct(kept.line)),
+        )
 
-    seeded = splittable_join(outlines, seeds, _OUTLINE_KEY)
-    return seeded.select(*KEY, F.inline(F.flatten(F.transform("seeds", runs_around))))
+    return bind(bind(F.flatten(lines), keep), join)
 
 
-def _later_copies(extensions: DataFrame) -> DataFrame:
-    same, place = ["fingerprint", "content"], F.struct(*KEY, "first")
-    originals = (
-        extensions.groupBy(same)
-        .agg(F.min(place).alias("original"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-    )
-    return splittable_join(extensions, originals, same).where(place > F.col("original"))
+def _once(value: Column) -> Column:
+    """A value as a generator, which later filters cannot duplicate."""
+    return F.explode(F.array(value))
 
 
 def _struct(**fields: Column) -> Column:

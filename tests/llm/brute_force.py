@@ -6,8 +6,6 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
-SPACES = " \t\n\x0b\x0c\r"
-
 
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -131,18 +129,19 @@ def contained_items(docs, items, percent=80):
 
 def sentences(line):
     cuts = [
-        before.end()
+        after.start()
         for before, after in itertools.pairwise(re.finditer(r"[^\x20\x09-\x0D]+", line))
-        if line[before.end()] == " " and (before[0][-1] in ".!?" or after[0][0].isupper())
+        if before[0][-1] in ".!?"
+        or (after[0][0].isupper() and not any(map(str.isupper, before[0][-30:])))
     ]
-    return [line[start + 1 : end] for start, end in itertools.pairwise([-1, *cuts, len(line)])]
+    return [line[start:end] for start, end in itertools.pairwise([0, *cuts, len(line)])]
 
 
 def _in_repeated_runs(parts, seen, min_parts, min_words, longest):
     """The numbers of the parts to delete, after trying every run of up to ``longest`` parts."""
     numbers, deleted = [n for n, part in enumerate(parts) if words(part)], set()
-    worded = [parts[n].strip(SPACES) for n in numbers]
-    totals = [0, *itertools.accumulate(len(words(part)) for part in worded)]
+    worded = [tuple(words(parts[n])) for n in numbers]
+    totals = [0, *itertools.accumulate(map(len, worded))]
     for start in range(len(worded)):
         for end in range(start + 1, min(start + longest, len(worded)) + 1):
             run, n_words = tuple(worded[start:end]), totals[end] - totals[start]
@@ -159,13 +158,12 @@ def without_repeated_runs(texts, min_lines=3, min_words=50, within_lines=True):
     for text in texts:
         lines = [sentences(line) if within_lines else [line] for line in text.split("\n")]
         numbers, flat = zip(*((n, s) for n, line in enumerate(lines) for s in line), strict=True)
-        trimmed = ["\n".join(sentence.strip(SPACES) for sentence in line) for line in lines]
-        gone_lines = _in_repeated_runs(trimmed, seen_lines, min_lines, min_words, 12)
+        gone_lines = _in_repeated_runs(text.split("\n"), seen_lines, min_lines, min_words, 12)
         gone = _in_repeated_runs(flat, seen_sentences, min_words, min_words, min_words)
         kept = defaultdict(list)
         for at, sentence in enumerate(flat):
             if numbers[at] not in gone_lines and at not in gone:
                 kept[numbers[at]].append(sentence)
-        left = "\n".join(map(" ".join, kept.values()))
+        left = "\n".join(map("".join, kept.values()))
         results.append((left, len(lines) - len(kept), len(text) - len(left)))
     return results
