@@ -86,8 +86,8 @@ def drop_repeated_lines(
 def _rewritten(docs: DataFrame, min_run: RunLength) -> DataFrame:
     """Each ``row`` with its new text. Only texts that change are shuffled, if they are few."""
     rows, text, nothing = keyed(docs), F.col("text"), F.lit(0).cast("bigint")
-    outlines = checkpoint(_outlines(rows, min_run))
-    deletions = checkpoint(_deletions(checkpoint(_extensions(outlines, _seeds(outlines)))))
+    extensions = checkpoint(_extensions(checkpoint(_outlines(rows, min_run))))
+    deletions = checkpoint(_deletions(_later_copies(extensions)))
     changed = lookup(deletions.select(KEY))
     shortened = (
         splittable_join(rows.join(changed, KEY, "left_semi").drop("text"), deletions, KEY)
@@ -189,7 +189,7 @@ def _seeds(outlines: DataFrame) -> DataFrame:
     return met.groupBy(_OUTLINE_KEY).agg(F.collect_set(start).alias("seeds"))
 
 
-def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
+def _extensions(outlines: DataFrame) -> DataFrame:
     """The runs around each seed, from the ``first`` to the ``last`` line, and their ``content``.
 
     They reach back to the start of each window that selected it, and on to just before the end of
@@ -199,7 +199,7 @@ def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
     before_next = F.coalesce(F.get(ends, start + 1), F.size("hashes")) - 1
     run = (F.slice(name, start + 1, end - start + 1) for name in ("hashes", "checks"))
     return (
-        splittable_join(outlines, seeds, _OUTLINE_KEY)
+        splittable_join(outlines, _seeds(outlines), _OUTLINE_KEY)
         .withColumn("seed", F.explode("seeds"))
         .withColumn("position", _minimum(F.col("seed")))
         .withColumn("start", F.explode(F.sequence("seed", F.least("position", F.size(ends) - 1))))
@@ -207,7 +207,7 @@ def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
         .withColumn("end", F.explode(F.sequence(ends[start], F.greatest(ends[start], before_next))))
         .select(
             *_OUTLINE_KEY,
-            F.col("hashes")[F.col("position")].alias("fingerprint"),
+            F.hash(F.col("hashes")[F.col("position")]).alias("fingerprint"),
             F.xxhash64("by_words", *run).alias("content"),
             numbers[start].alias("first"),
             (numbers[end + 1] - 1).alias("last"),
@@ -215,23 +215,37 @@ def _extensions(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _deletions(extensions: DataFrame) -> DataFrame:
-    """For each document, the numbers of the lines and of the sentences in later copies of runs."""
+def _later_copies(extensions: DataFrame) -> DataFrame:
     same, place = ["fingerprint", "content"], F.struct(*KEY, "first")
     originals = (
         extensions.groupBy(same)
         .agg(F.min(place).alias("original"), F.count("*").alias("n_copies"))
         .where("n_copies > 1")
     )
+    return splittable_join(extensions, originals, same).where(place > F.col("original"))
+
+
+def _deletions(runs: DataFrame) -> DataFrame:
+    """For each document, the numbers of the lines and of the sentences that some runs cover.
+
+    Runs overlap heavily, so they are first merged as bit masks over blocks of 64 numbers.
+    """
+    first, last, block, by_words = map(F.col, ("first", "last", "block", "by_words"))
+    from_first = F.expr("shiftleft(-1L, greatest(first - block, 0))")
+    to_last = F.expr("shiftrightunsigned(-1L, greatest(block + 63 - last, 0))")
+
+    def set_bits(part: Column) -> Column:
+        numbers = F.sequence(part.block, part.block + 63)
+        return F.filter(numbers, lambda _, bit: F.bit_get(part.mask, bit) == 1)
 
     def covered(layout: Column) -> Column:
-        runs = F.collect_set(F.when(layout, F.struct("first", "last")))
-        return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r.first, r.last))))
+        parts = F.collect_list(F.when(layout, F.struct("block", "mask")))
+        return F.flatten(F.transform(parts, set_bits))
 
-    by_words = F.col("by_words")
     return (
-        splittable_join(extensions, originals, same)
-        .where(place > F.col("original"))
+        runs.withColumn("block", F.explode(F.sequence(first - first % 64, last, F.lit(64))))
+        .groupBy(*_OUTLINE_KEY, "block")
+        .agg(F.bit_or(from_first.bitwiseAND(to_last)).alias("mask"))
         .groupBy(KEY)
         .agg(covered(~by_words).alias("gone_lines"), covered(by_words).alias("gone_sentences"))
     )
