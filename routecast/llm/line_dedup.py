@@ -7,7 +7,7 @@ match is extended in both directions. Equal extensions are found by grouping ins
 pair, so a line that occurs a billion times costs no more than a billion others.
 
 Prose often has a whole paragraph on one line, which would hide a passage pasted into it. Each text
-is therefore winnowed in two layouts: as it is written, and wrapped to one sentence per line.
+is therefore winnowed twice: line by line, and word by word for the passages of enough words.
 """
 
 from dataclasses import dataclass
@@ -22,20 +22,20 @@ from routecast.llm.expressions import WORD, bind, indices, running_sums
 from routecast.llm.frames import KEY, keyed, lookup
 from routecast.operators.joins import splittable_join
 
-# A sentence starts after an end mark, or with a capital letter after a word without one. The first
-# pattern finds that gap in any line, and the second, faster, where there are only single spaces.
-_CAPITAL_AFTER = r"(?=\s*+\p{Lu})(?<=\S\s)(?<!\p{Lu}\S{0,29}\s)"
-_SENTENCE_GAP = rf"\s(?:(?<=[.!?]\s)|{_CAPITAL_AFTER})\s*+(?=\S)"
-_SENTENCE_SPACE = rf" (?:(?<=[.!?] )|(?=\p{{Lu}}){_CAPITAL_AFTER})"
-
 _OUTLINE_KEY = [*KEY, "by_words"]
 
+# A word with the white space after it and, at the start of a line, before it.
+_SPACED_WORD = r"\G\s*+\S+\s*"
+
+# So many words of a window usually show that its minimum is that of the window before.
+_GLANCE_WORDS = 6
+
 
 @dataclass(frozen=True)
 class RunLength:
     """A run is long enough to delete once it has this many whole ``lines`` or this many ``words``.
 
-    With ``within_lines``, a run of enough words may start and end at any sentence of a line.
+    With ``within_lines``, a run of enough words may start and end at any word of a line.
     """
 
     lines: int = 3
@@ -55,9 +55,9 @@ def dedupe_lines(docs: DataFrame, min_run: RunLength = MIN_RUN) -> DataFrame:
 
     Returns ``doc_id``, the remaining ``text``, ``n_deleted_lines`` (those of which nothing is left)
     and ``n_deleted_chars``. Earlier means a lower ``doc_id``, or higher up in the same document, so
-    the first copy of any sentence always stays. Lines and sentences are compared by their words.
-    Blank lines neither count nor interrupt a run; those between a deleted sentence and the next
-    word are deleted with it.
+    the first copy of any passage stays, but for where it overlaps a repeat. Lines are compared by
+    their words, and passages wherever their lines break. Blank lines neither count nor interrupt a
+    run; those between a deleted word and the next word are deleted with it.
 
     Null and empty texts stay as they are. Documents without an id come last, and different texts
     with one id are ordered by their hash. Repeated rows are one document and all get its result.
@@ -87,11 +87,14 @@ def _rewritten(docs: DataFrame, min_run: RunLength) -> DataFrame:
     """Each ``row`` with its new text. Only texts that change are shuffled, if they are few."""
     rows, text, nothing = keyed(docs), F.col("text"), F.lit(0).cast("bigint")
     extensions = checkpoint(_extensions(checkpoint(_outlines(rows, min_run))))
-    deletions = checkpoint(_deletions(_later_copies(extensions)))
+    runs = _later_copies(extensions).withColumn("in_words", F.lit(False))
+    if min_run.within_lines:
+        runs = runs.union(_later_passages(rows, min_run.words).withColumn("in_words", F.lit(True)))
+    deletions = checkpoint(_deletions(runs))
     changed = lookup(deletions.select(KEY))
     shortened = (
         splittable_join(rows.join(changed, KEY, "left_semi").drop("text"), deletions, KEY)
-        .select("row", F.inline(F.array(bind(_sentences(F.col("row.text"), min_run), _remainder))))
+        .select("row", F.inline(F.array(bind(F.split("row.text", "\n"), _remainder))))
         .withColumn("n_deleted_chars", F.length("row.text") - F.length(text))
     )
     untouched = rows.join(changed, KEY, "left_anti").select("row", text, nothing, nothing)
@@ -99,17 +102,13 @@ def _rewritten(docs: DataFrame, min_run: RunLength) -> DataFrame:
 
 
 def _outlines(rows: DataFrame, min_run: RunLength) -> DataFrame:
-    """Two rows per text, one for runs of whole lines and one for runs counted ``by_words``.
+    """A row per text for runs of lines and, unless passages cover them, one counted ``by_words``.
 
     Their arrays describe the lines with a word: ``hashes``, ``checks``, the ``ends`` of the windows
     that start at them, and their ``numbers`` among all lines, followed by the one after the last.
     """
     text, lines, by_words = F.col("text"), F.col("lines"), F.col("by_words")
-    wrapped = F.regexp_replace(text, _SENTENCE_SPACE, "\n") if min_run.within_lines else text
-    layouts = F.array(
-        _struct(by_words=F.lit(False), lines=F.split(text, "\n")),
-        _struct(by_words=F.lit(True), lines=F.split(wrapped, "\n")),
-    )
+    countings = F.lit([False] if min_run.within_lines else [False, True])
 
     def n_words(line: Column) -> Column:
         n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
@@ -125,8 +124,9 @@ def _outlines(rows: DataFrame, min_run: RunLength) -> DataFrame:
     after_lines = F.filter(indices(F.size(worded)), lambda end: end >= min_run.lines - 1)
     return (
         rows.select(*KEY, _once(_single_spaced(text)).alias("text"))
-        .select(*KEY, F.inline(layouts))
+        .select(*KEY, _once(F.split(text, "\n")).alias("lines"))
         .where(F.exists(lines, lambda line: line != ""))
+        .withColumn("by_words", F.explode(countings))
         .withColumn("ends", _once(F.when(by_words, after_words).otherwise(after_lines)))
         .where(F.size("ends") > 0)
         .select(
@@ -215,77 +215,162 @@ def _extensions(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _later_copies(extensions: DataFrame) -> DataFrame:
+def _later_passages(rows: DataFrame, length: int) -> DataFrame:
+    """The ``first`` and ``last`` word of runs that cover every later copy of ``length`` words.
+
+    A stretch that equals an earlier one goes whole. The others are compared window by window, but
+    only if a different stretch has their fingerprint, as equal windows select the same one.
+    """
+    met = checkpoint(_meeting_another(_stretches(rows, length)))
+    varied = met.groupBy("fingerprint").agg((F.min("content") < F.max("content")).alias("varied"))
+    starts = (
+        met.join(lookup(varied.where("varied").drop("varied")), "fingerprint", "left_semi")
+        .groupBy("fingerprint", "content")
+        .agg(F.min(F.struct(*KEY, "first", "last")).alias("original"))
+        .select("original.*")
+        .withColumn("last", F.col("last") - length + 1)
+    )
+    windows = _meeting_another(_windows(rows, lookup(_masks(starts, KEY)), length))
+    windows = windows.withColumn("last", F.col("first") + length - 1)
+    return _later_copies(met).union(_later_copies(checkpoint(windows)))
+
+
+def _meeting_another(runs: DataFrame) -> DataFrame:
+    """The runs whose fingerprint occurs twice, found by shuffling the fingerprints alone."""
+    runs = checkpoint(runs)
+    repeated = runs.groupBy("fingerprint").count().where("count > 1").drop("count")
+    return runs.join(lookup(repeated), "fingerprint", "left_semi")
+
+
+def _word_hashes(text: Column) -> Column:
+    words = F.split(F.replace(_single_spaced(text), F.lit("\n"), F.lit(" ")), " ")
+    return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
+
+
+def _stretches(rows: DataFrame, length: int) -> DataFrame:
+    """For each fingerprint, a run from ``first`` to ``last`` word with all windows that select it.
+
+    Single words repeat by chance, so the fingerprint is of the phrase that the lowest word opens.
+    A window chooses among the words whose phrase it holds whole.
+    """
+    start, position, hashes = map(F.col, ("start", "position", "hashes"))
+    phrase_words = (length + 2) // 3
+    choices = length - phrase_words + 1
+    left, entered = F.get(hashes, start - 1), hashes[start + choices - 1]
+
+    def lowest(n_words: int) -> Column:
+        return F.array_min(F.slice(hashes, start + 1, n_words))
+
+    edge = F.least(left, entered)
+    may_move = (edge <= lowest(min(choices, _GLANCE_WORDS))) & (edge <= lowest(choices))
+    offset = F.array_position(F.slice(hashes, start + 1, choices), lowest(choices)).cast("int") - 1
+    last = F.least(position + length, F.size(hashes)) - 1
+    return (
+        rows.select(*KEY, _once(_word_hashes(F.col("text"))).alias("hashes"))
+        .withColumn("start", F.explode(indices(F.size(hashes) - length + 1)))
+        .where((start == 0) | may_move)
+        .withColumn("position", _once(start + offset))
+        .where((start == 0) | (position == start + choices - 1) | (left <= hashes[position]))
+        .select(
+            *KEY,
+            F.xxhash64(F.slice(hashes, position + 1, phrase_words)).alias("fingerprint"),
+            F.xxhash64(F.slice(hashes, start + 1, last - start + 1)).alias("content"),
+            start.alias("first"),
+            last.alias("last"),
+        )
+    )
+
+
+def _windows(rows: DataFrame, starts: DataFrame, length: int) -> DataFrame:
+    """The ``content`` of the ``length`` words from each ``first`` word that some masks name."""
+    first, block = F.col("first"), F.col("block")
+    words = F.slice("hashes", first + 1, length)
+    content = F.xxhash64(words).alias("content")
+    return (
+        rows.join(lookup(starts.select(KEY).distinct()), KEY, "left_semi")
+        .select(*KEY, _once(_word_hashes(F.col("text"))).alias("hashes"))
+        .join(starts, KEY)
+        .withColumn("first", F.explode(F.sequence(block, block + 63)))
+        .where(F.bit_get("mask", first - block) == 1)
+        .select(*KEY, F.hash(words).alias("fingerprint"), content, first)
+    )
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
     same, place = ["fingerprint", "content"], F.struct(*KEY, "first")
     originals = (
-        extensions.groupBy(same)
+        runs.groupBy(same)
         .agg(F.min(place).alias("original"), F.count("*").alias("n_copies"))
         .where("n_copies > 1")
     )
-    return splittable_join(extensions, originals, same).where(place > F.col("original"))
+    later = splittable_join(runs, originals, same).where(place > F.col("original"))
+    return later.select(*KEY, "first", "last")
 
 
-def _deletions(runs: DataFrame) -> DataFrame:
-    """For each document, the numbers of the lines and of the sentences that some runs cover.
-
-    Runs overlap heavily, so they are first merged as bit masks over blocks of 64 numbers.
-    """
-    first, last, block, by_words = map(F.col, ("first", "last", "block", "by_words"))
+def _masks(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs, which overlap heavily, merged into a bit ``mask`` for each ``block`` of 64 numbers."""
+    first, last = F.col("first"), F.col("last")
     from_first = F.expr("shiftleft(-1L, greatest(first - block, 0))")
     to_last = F.expr("shiftrightunsigned(-1L, greatest(block + 63 - last, 0))")
-
-    def set_bits(part: Column) -> Column:
-        numbers = F.sequence(part.block, part.block + 63)
-        return F.filter(numbers, lambda _, bit: F.bit_get(part.mask, bit) == 1)
-
-    def covered(layout: Column) -> Column:
-        parts = F.collect_list(F.when(layout, F.struct("block", "mask")))
-        return F.flatten(F.transform(parts, set_bits))
-
     return (
         runs.withColumn("block", F.explode(F.sequence(first - first % 64, last, F.lit(64))))
-        .groupBy(*_OUTLINE_KEY, "block")
+        .groupBy(*keys, "block")
         .agg(F.bit_or(from_first.bitwiseAND(to_last)).alias("mask"))
-        .groupBy(KEY)
-        .agg(covered(~by_words).alias("gone_lines"), covered(by_words).alias("gone_sentences"))
     )
 
 
-def _sentences(text: Column, min_run: RunLength) -> Column:
-    """Each line as the array of its sentences, with all their white space and their ``line``."""
+def _deletions(runs: DataFrame) -> DataFrame:
+    """For each document, the masks of the lines and of the words that some runs cover."""
+    in_words = F.col("in_words")
+
+    def without_gaps(parts: Column) -> Column:
+        def padded(part: Column, i: Column) -> Column:
+            gap = part.block - F.coalesce(F.get(parts, i - 1).block + 64, F.lit(0))
+            zeros = F.array_repeat(F.lit(0).cast("bigint"), F.shiftright(gap, 6))
+            return F.concat(zeros, F.array(part.mask))
 
-    def cut(line: Column, number: Column) -> Column:
-        wrapped = F.regexp_replace(line, _SENTENCE_GAP, "$0\n") if min_run.within_lines else line
-        return F.transform(F.split(wrapped, "\n"), lambda part: _struct(line=number, text=part))
+        return F.flatten(F.transform(parts, padded))
 
-    return F.transform(F.split(text, "\n"), cut)
+    def covered(unit: Column) -> Column:
+        parts = F.collect_list(F.when(unit, F.struct("block", "mask")))
+        return bind(F.sort_array(parts), without_gaps)
+
+    return (
+        _masks(runs, [*KEY, "in_words"])
+        .groupBy(KEY)
+        .agg(covered(~in_words).alias("gone_lines"), covered(in_words).alias("gone_words"))
+    )
+
+
+def _is_set(masks: str, number: Column) -> Column:
+    return F.bit_get(F.get(masks, F.shiftright(number, 6)), number.bitwiseAND(63)).eqNullSafe(1)
 
 
 def _remainder(lines: Column) -> Column:
-    """The ``text`` that a row of ``_deletions`` leaves of some ``_sentences``."""
+    """The ``text`` that a row of ``_deletions`` leaves of some lines."""
 
-    def in_gone_lines(ends: Column) -> Column:
-        def in_line(number: Column) -> Column:
-            return F.sequence(ends[number] - F.size(lines[number]), ends[number] - 1)
+    def shorten(words: Column, ends: Column) -> Column:
+        def rest(line: Column, number: Column) -> Column:
+            own, end = words[number], ends[number]
+            kept = F.filter(own, lambda _, at: ~_is_set("gone_words", end - F.size(own) + at))
+            in_run = _is_set("gone_words", end - 1) & (end < F.element_at(ends, -1))
+            return (
+                F.when(_is_set("gone_lines", number), None)
+                .when(F.size(own) == 0, F.when(~in_run, line))
+                .otherwise(bind(F.concat_ws("", kept), lambda text: F.when(text != "", text)))
+            )
 
-        return F.flatten(F.transform("gone_lines", in_line))
+        return F.array_compact(F.transform(lines, rest))
 
-    def keep(sentences: Column) -> Column:
-        ends = bind(F.transform(lines, lambda line: F.size(line)), running_sums)
-        gone = F.concat(bind(ends, in_gone_lines), "gone_sentences")
-        return F.transform(F.array_except(indices(F.size(sentences)), gone), lambda i: sentences[i])
+    def keep(words: Column) -> Column:
+        ends = bind(F.transform(words, lambda own: F.size(own)), running_sums)
+        return bind(ends, lambda bound: shorten(words, bound))
 
     def join(kept: Column) -> Column:
-        def separated(sentence: Column, i: Column) -> Column:
-            opens_line = F.get(kept, i - 1).line < sentence.line
-            return F.concat(F.when(opens_line, "\n").otherwise(""), sentence.text)
-
-        return _struct(
-            text=F.concat_ws("", F.transform(kept, separated)),
-            n_deleted_lines=F.size(lines) - F.size(F.array_distinct(kept.line)),
-        )
+        return _struct(text=F.concat_ws("\n", kept), n_deleted_lines=F.size(lines) - F.size(kept))
 
-    return bind(bind(F.flatten(lines), keep), join)
+    words = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(_SPACED_WORD), 0))
+    return bind(bind(words, keep), join)
 
 
 def _once(value: Column) -> Column:

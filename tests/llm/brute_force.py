@@ -127,13 +127,8 @@ def contained_items(docs, items, percent=80):
     ]
 
 
-def sentences(line):
-    cuts = [
-        after.start()
-        for before, after in itertools.pairwise(re.finditer(r"[^\x20\x09-\x0D]+", line))
-        if before[0][-1] in ".!?"
-        or (after[0][0].isupper() and not any(map(str.isupper, before[0][-30:])))
-    ]
+def spaced_words(line):
+    cuts = [word.start() for word in re.finditer(r"[^\x20\x09-\x0D]+", line)][1:]
     return [line[start:end] for start, end in itertools.pairwise([0, *cuts, len(line)])]
 
 
@@ -145,7 +140,9 @@ def _in_repeated_runs(parts, seen, min_parts, min_words, longest):
     for start in range(len(worded)):
         for end in range(start + 1, min(start + longest, len(worded)) + 1):
             run, n_words = tuple(worded[start:end]), totals[end] - totals[start]
-            if run in seen and (len(run) >= min_parts or n_words >= min_words):
+            if len(run) < min_parts and n_words < min_words:
+                continue
+            if run in seen:
                 following = numbers[end] if end < len(worded) else numbers[-1] + 1
                 deleted.update(range(numbers[start], following))
             seen.add(run)
@@ -154,16 +151,16 @@ def _in_repeated_runs(parts, seen, min_parts, min_words, longest):
 
 def without_repeated_runs(texts, min_lines=3, min_words=50, within_lines=True):
     """For texts in corpus order: what is left of each, and how many lines and characters went."""
-    seen_lines, seen_sentences, results = set(), set(), []
+    seen_lines, seen_words, results = set(), set(), []
     for text in texts:
-        lines = [sentences(line) if within_lines else [line] for line in text.split("\n")]
+        lines = [spaced_words(line) if within_lines else [line] for line in text.split("\n")]
         numbers, flat = zip(*((n, s) for n, line in enumerate(lines) for s in line), strict=True)
         gone_lines = _in_repeated_runs(text.split("\n"), seen_lines, min_lines, min_words, 12)
-        gone = _in_repeated_runs(flat, seen_sentences, min_words, min_words, min_words)
+        gone = _in_repeated_runs(flat, seen_words, min_words, min_words, min_words)
         kept = defaultdict(list)
-        for at, sentence in enumerate(flat):
+        for at, part in enumerate(flat):
             if numbers[at] not in gone_lines and at not in gone:
-                kept[numbers[at]].append(sentence)
+                kept[numbers[at]].append(part)
         left = "\n".join(map("".join, kept.values()))
         results.append((left, len(lines) - len(kept), len(text) - len(left)))
     return results

@@ -59,6 +59,22 @@ def test_a_passage_pasted_into_a_line_goes_and_a_shorter_one_stays(spark):
     )
 
 
+def test_a_passage_goes_from_fifty_words_wherever_its_sentences_and_lines_break(spark):
+    words = prose(random.Random(4), 120).split()
+    words[29::30] = [f"{word}." for word in words[29::30]]
+    first, shorter = " ".join(words), f"my own {' '.join(words[15:64])} words"
+    passages = [gap.join(words[at : at + 50]) for at in range(0, 71, 7) for gap in " \n"]
+    copies = [(n, f"own{n} {passage} end{n}") for n, passage in enumerate(passages, 3)]
+    expected = [
+        (n, f"own{n} end{n}", 0, len(passage) + 1)
+        if " " in passage
+        else (n, f"own{n} \nend{n}", 48, len(passage))
+        for n, passage in enumerate(passages, 3)
+    ]
+    result = dedupe_lines(frame(spark, [(1, first), (2, shorter), *copies]))
+    assert bag(result) == Counter([(1, first, 0, 0), (2, shorter, 0, 0), *expected])
+
+
 def test_odd_rows_stay_as_they_are(spark):
     assert bag(dedupe_lines(frame(spark, ODD_DOCS))) == Counter((*row, 0, 0) for row in ODD_DOCS)
 

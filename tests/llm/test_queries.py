@@ -93,12 +93,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     chance, folder = random.Random(1), str(tmp_path)
     clean = [(n, prose(chance, 120)) for n in range(60)]
     toxic = [(n, f"{prose(chance, 50)} blorg quoxle") for n in range(100, 130)]
-    question = prose(chance, 20)
+    question, near = prose(chance, 20), clean[3][1].split()
     planted = [
         (200, clean[0][1]),
         (201, f"{clean[1][1]}\nand a line of its own"),
         (202, edited(chance, clean[2][1], 1) + " more"),
         (203, f"{prose(chance, 300)} {question}"),
+        (204, " ".join("other" if at in (40, 80) else word for at, word in enumerate(near))),
     ]
     labels = [(n, 1, int(n >= 100)) for n, _ in clean + toxic[:20]]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(
@@ -116,8 +117,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert removed == {
         "toxicity": list(range(100, 130)),
         "line_dedup": [200],
-        "near_duplicates": [202, 9004],
+        "near_duplicates": [204, 9004],
         "decontamination": [203],
     }
     assert bag(docs, "doc_id", "text")[201, "and a line of its own"] == 1
+    _, (rest, _, n_deleted) = brute_force.without_repeated_runs([clean[2][1], planted[2][1]])
+    assert n_deleted > 0 and bag(docs, "doc_id", "text")[202, rest] == 1
     assert bag(pack(spark, docs, folder), "doc_id") == bag(docs, "doc_id")
