@@ -7,9 +7,11 @@ the document has. The share of an item's MinHash sketch that a document has esti
 Items are partitioned by size, in powers of two. Each partition gets a sketch one longer than the
 number of shingles that its largest item may lack, so a document that contains an item cannot miss
 its whole sketch: no match is lost. Candidates are then verified on the shingles' own words.
+
+An item that is shorter than a shingle is sought whole, among the documents' runs of its length.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,16 @@ from routecast.operators.joins import splittable_join
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# Case, spacing and punctuation often change when an item is quoted, so they are ignored.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Myanmar, Khmer, kana and Han have no spaces, so each character counts as a word.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿々-〇぀-ヿㇰ-ㇿ"
+    r"㐀-鿿豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+)
+
+# Case, spacing and punctuation often change when an item is quoted, so they are ignored. Naming
+# a-z first spares most characters the longer test.
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]\p{{M}}*"
 
 
 def find_items(
@@ -34,10 +44,11 @@ def find_items(
     ``containment`` among its matches (0 without any) and ``matches``: an array of ``item_id``,
     ``n_shared`` and ``n_shingles``.
 
-    A text of fewer than ``width`` words is a single shingle, so such an item matches only a
-    document of just those words. Null texts and texts without words match nothing. Repeated items
-    count once, and null ids are reported as they are. Every row of ``docs`` gets a row, and other
-    columns are ignored. Without items, no document is contaminated.
+    An item of fewer than ``width`` words is a single shingle, and matches every document that has
+    those words in a row. In scripts without spaces, each character is a word. Null texts and texts
+    without words match nothing. Repeated items count once, and null ids are reported as they are.
+    Every row of ``docs`` gets a row, and other columns are ignored. Without items, no document is
+    contaminated.
     """
     match = F.struct("item_id", "n_shared", "n_shingles")
     per_document = (
@@ -71,10 +82,11 @@ def _contained(docs: DataFrame, items: DataFrame, percent: int, width: int) -> D
     named = items.select("item_id", "text", F.sha2("text", 256).alias("content")).distinct()
     sets = _item_sets(named.select("content", "text").distinct(), percent, width)
     texts = keyed(docs).select(*KEY, "text")
-    candidates = checkpoint(_candidates(texts, _sketches(sets, percent), width))
+    widths = _widths(sets) or [width]
+    candidates = checkpoint(_candidates(texts, _sketches(sets, percent), widths))
 
     suspects = texts.join(lookup(candidates.select(KEY).distinct()), KEY, "left_semi")
-    present = _shingles(suspects, width, _phrase)
+    present = _shingles(suspects, widths, _phrase)
     sought = splittable_join(candidates, sets, ["item"]).select(
         *KEY, "content", "n_shingles", "n_needed", F.explode("shingles").alias("shingle")
     )
@@ -98,7 +110,7 @@ def _item_sets(texts: DataFrame, percent: int, width: int) -> DataFrame:
     def hashed_phrase(*words: Column) -> Column:
         return F.struct(F.xxhash64(*words).alias("hash"), _phrase(*words).alias("phrase"))
 
-    shingles = _shingles(texts, width, hashed_phrase).select("content", "shingle.*")
+    shingles = _shingles(texts, [width], hashed_phrase).select("content", "shingle.*")
     return checkpoint(
         splittable_join(shingles, shingles.groupBy("hash").count(), ["hash"])
         .groupBy("content")
@@ -109,6 +121,12 @@ def _item_sets(texts: DataFrame, percent: int, width: int) -> DataFrame:
     )
 
 
+def _widths(sets: DataFrame) -> list[int]:
+    """The different numbers of words in the items' shingles."""
+    n_words = F.size(F.split(F.col("shingles")[0].phrase, " "))
+    return sorted(width for (width,) in sets.select(n_words).distinct().collect())
+
+
 def _sketches(sets: DataFrame, percent: int) -> DataFrame:
     """The lowest hashes of each item, as many as its size partition calls for."""
     partition_limit = F.pow(F.lit(2), F.ceil(F.log2("n_shingles")))
@@ -118,25 +136,28 @@ def _sketches(sets: DataFrame, percent: int) -> DataFrame:
     return lookup(sets.select("item", (length - may_lack).alias("min_hits"), lowest))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The documents that have enough of an item's sketch. Only their low hashes can be in one."""
     (ceiling,) = sketches.agg(F.max("shingle")).first()
-    low = _shingles(texts, width, F.xxhash64).where(F.col("shingle") <= F.lit(ceiling))
+    low = _shingles(texts, widths, F.xxhash64).where(F.col("shingle") <= F.lit(ceiling))
     hits = low.join(sketches, "shingle").groupBy(*KEY, "item", "min_hits")
     enough = hits.agg(F.count_distinct("shingle").alias("hits")).where("hits >= min_hits")
     return enough.select(*KEY, "item")
 
 
-def _shingles(rows: DataFrame, width: int, encode: Callable[..., Column]) -> DataFrame:
-    """Replace ``text`` by one row per ``shingle``, which is ``encode`` of its words.
+def _shingles(rows: DataFrame, widths: Sequence[int], encode: Callable[..., Column]) -> DataFrame:
+    """Replace ``text`` by one row per ``shingle`` of each width, which is ``encode`` of its words.
 
     Exploding the positions, instead of mapping over them, keeps the work in generated code.
     """
     others = rows.drop("text").columns
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     n_words = F.size("words")
-    starts = F.when(n_words > 0, F.sequence(F.lit(0), F.greatest(n_words - width, F.lit(0))))
-    shingle = encode(*(F.get("words", F.col("start") + offset) for offset in range(width)))
+    last_start = F.greatest(n_words - min(widths), F.lit(0))
+    starts = F.when(n_words > 0, F.sequence(F.lit(0), last_start))
+    following = [F.get("words", F.col("start") + offset) for offset in range(max(widths))]
+    shingles = [encode(*following[:width]) for width in widths]
+    shingle = F.explode(F.array(*shingles)) if len(shingles) > 1 else shingles[0]
     return (
         rows.select(*others, words.alias("words"))
         .select(*others, "words", F.explode(starts).alias("start"))

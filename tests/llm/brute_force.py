@@ -111,19 +111,30 @@ def similarity_classes(docs, percent=80, width=5):
 
 def contained_items(docs, items, percent=80):
     """For each (id, text): the sorted (item id, shared shingles, shingles) that it contains."""
+    unspaced = ("THAI", "LAO", "MYANMAR", "KHMER", "HIRAGANA", "KATAKANA", "CJK")
 
     def normalised(text):
-        kept = (c if unicodedata.category(c)[0] in "LMN" else " " for c in (text or "").lower())
-        return shingles("".join(kept).split())
-
-    wanted = [(item_id, normalised(text)) for item_id, text in set(items)]
+        spaced, alone = [], False
+        for c in (text or "").lower():
+            kind = unicodedata.category(c)[0]
+            if kind != "M":
+                was_alone = alone
+                alone = kind in "LN" and unicodedata.name(c, "").startswith(unspaced)
+                spaced.append(" " if alone or was_alone else "")
+            spaced.append(c if kind in "LMN" else " ")
+        return "".join(spaced).split()
+
+    def runs(tokens):
+        return frozenset().union(*(shingles(tokens, width) for width in range(1, 6)))
+
+    wanted = [(item_id, shingles(normalised(text))) for item_id, text in set(items)]
     return [
         sorted(
             (item_id, len(own & item), len(item))
             for item_id, item in wanted
             if item and 100 * len(own & item) >= percent * len(item)
         )
-        for own in (normalised(text) for _, text in docs)
+        for own in (runs(normalised(text)) for _, text in docs)
     ]
 
 

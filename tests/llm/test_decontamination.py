@@ -44,3 +44,14 @@ def test_only_contaminated_rows_are_dropped(spark, items):
     kept = drop_contaminated(docs, frame(spark, items, ITEM))
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text") == Counter(ODD_DOCS if items else [leak, *ODD_DOCS])
+
+
+def test_short_and_unspaced_items_are_found_inside_longer_documents(spark):
+    # The items and documents are made up for the test.
+    texts = ["kalo", "mi ru", "pa si to", "la ni so tu", "月球的首都是哪里", "火星", "ดวงจันทร์"]
+    docs = [(n, f"one two three four five {text} six") for n, text in enumerate(texts[:4])]
+    docs += [(4, "他问月球的首都是哪里呢"), (5, "我们明天去火星旅行"), (6, "ฉันเห็นดวงจันทร์แล้ว")]
+    docs += [(7, "one two three four five Mi, ru"), (8, "kalos ru mi pa si la ni so 火车星")]
+    found = find_items(frame(spark, docs), frame(spark, list(enumerate(texts)), ITEM))
+    matches = dict(found.select("doc_id", "matches.item_id").collect())
+    assert matches == {n: [n] for n in range(7)} | {7: [1], 8: []}
