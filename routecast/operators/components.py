@@ -23,18 +23,21 @@ def with_component(
 
     Each pass cuts the sorted edges into ranges of bounded size, which splits even a hub's edges.
     Tasks merge what their range connects, and only the edges between the merged groups go on to
-    the next pass. A long chain therefore needs a few passes, not one for each link.
+    the next pass. A long chain therefore needs a few passes, not one for each link. The first pass
+    is always spread over several tasks; a single one only finishes a small remainder.
     """
     graph = F.col(key) if key else F.lit(0).cast("bigint")
     edges = _simple_edges(edges.withColumn("graph", graph))
     layout, passes = "graph bigint, member bigint, root bigint", []
+    first_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 2)
     while n_edges := edges.count():
-        if n_edges <= edges_per_task:
+        if passes and n_edges <= edges_per_task:
             # A single range leaves no edges for another pass, and needs no sorting.
             passes.append(checkpoint(edges.coalesce(1).mapInArrow(_merge_range, layout)))
             break
+        tasks = max(math.ceil(n_edges / edges_per_task), 1 if passes else first_tasks)
         merged = checkpoint(
-            edges.repartitionByRange(math.ceil(n_edges / edges_per_task), "graph", "node", "other")
+            edges.repartitionByRange(tasks, "graph", "node", "other")
             .mapInArrow(_merge_range, layout)
             .groupBy("graph", "member")
             .agg(F.min("root").alias("root"))

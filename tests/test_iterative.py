@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from routecast import Inputs
+from routecast.operators import components
 from routecast.operators.components import with_component
 from routecast.operators.proximity import with_cluster
 from routecast.plans import coverage
@@ -100,6 +101,21 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     )
 
 
+def test_no_task_merges_all_edges_of_a_small_graph(spark, monkeypatch):
+    merge_range, n_edges = components._merge_range, 1_000
+
+    def merge_a_part(batches):
+        received = list(batches)
+        if sum(batch.num_rows for batch in received) == n_edges:
+            raise RuntimeError("One task received every edge")
+        yield from merge_range(received)
+
+    monkeypatch.setattr(components, "_merge_range", merge_a_part)
+    rows = spark.range(n_edges + 1).toDF("node")
+    edges = spark.range(n_edges).selectExpr("id AS node", "id + 1 AS other")
+    assert tuples(with_component(rows, edges)) == [(node, 0) for node in range(n_edges + 1)]
+
+
 @pytest.mark.parametrize("few_places", [1, 32])
 def test_crowded_places_cluster_exactly(spark, few_places):
     rng = np.random.default_rng(8)
