@@ -61,7 +61,7 @@ def fits_broadcast(rows: DataFrame, worth_bytes: int = 0) -> bool:
     if unbounded := [name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES]:
         raise TypeError(f"Cannot bound the size of {', '.join(unbounded)}")
     row_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
-    threshold = _broadcast_threshold(rows.sparkSession)
+    threshold = byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return threshold >= 0 and rows.count() * row_bytes <= max(threshold, worth_bytes)
 
 
@@ -86,8 +86,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """The session's limit in bytes, from text such as ``10485760b``, ``64MB`` or ``-1``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session's setting in bytes, from text such as ``10485760b``, ``64MB`` or ``-1``."""
+    setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

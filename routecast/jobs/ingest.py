@@ -131,7 +131,7 @@ def ingest_feed(inputs: Inputs, store: str, feed: Feed) -> FeedStore:
     )
     staged, *_ = concurrently(
         inputs.spark,
-        lambda: tables.history.stage(history_rows(records, feed)),
+        lambda: tables.history.stage_stored(history_rows(records, feed)),
         lambda: tables.quarantine.append_unseen(quarantine_rows(records), RESPONSE_KEY),
         lambda: enter_answers(records, ledger),
         lambda: _log_outcome(records, feed),
@@ -144,7 +144,7 @@ def import_history(inputs: Inputs, store: str, feed: Feed) -> History:
     """Start a feed's history in ``store`` as a copy of the input's, unless it has been started."""
     history = open_store(inputs.spark, store, feed).history
     if not history.exists and inputs.has(feed.history):
-        history.append(inputs.history(feed))
+        history.commit(history.stage_stored(inputs.history(feed)))
     return history
 
 

@@ -1,15 +1,17 @@
 """Keeping the stored histories small and clean, and the tables derived from them up to date."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.cluster import checkpoint, concurrently
 from routecast.functions.numbers import nan_as_null
+from routecast.functions.times import DEFAULT_PERIOD_MINUTES, micros
 from routecast.jobs import ingest
+from routecast.operators.marking import Axis, overtaken_masks, split_repeats, unmarked_rows
 from routecast.operators.ordering import latest_per
 from routecast.plans.fetching import issue_records
 from routecast.plans.quality import screen_values
@@ -80,7 +82,8 @@ def compact_history(history: History) -> None:
 
     The row that was stored last stays, which is the one that builds use. ``n_merged`` tells how
     many rows it stands for; the old partitions are replaced only if those counts add up. Days that
-    are compact already and have received nothing since are not touched.
+    are compact already and have received nothing since are not touched. Only rows that may share
+    their key with another are shuffled.
     """
     loose = [folder for folder in history.folders if not history.is_daily(folder)]
     if not loose:
@@ -91,15 +94,21 @@ def compact_history(history: History) -> None:
     rows = history.read(folders)
     weight = F.expr("coalesce(n_merged, 1L)" if "n_merged" in rows.columns else "1L")
     payload = [name for name in rows.columns if name not in (*_ISSUED_CELL, "n_merged")]
-    compact = (
-        rows.groupBy(*_ISSUED_CELL)
+    stored, series = history.read(folders, file_names=True), [*SITE, "prediction_date"]
+    singles, repeats = split_repeats(stored, series, _periods(), history.scratch_folder())
+    merged = (
+        repeats.groupBy(*_ISSUED_CELL)
         .agg(
             F.max_by(F.struct(*payload), F.struct(*storing_order(rows))).alias("stored_last"),
             F.sum(weight).alias("n_merged"),
         )
         .select(*_ISSUED_CELL, "stored_last.*", "n_merged")
     )
-    staged = history.stage(nan_as_null(compact, history.feed.fields), BY_ISSUE_DAY)
+    staged, layout = [], BY_ISSUE_DAY.fitted_to(rows)
+    for part in singles:
+        counted = part.select(*_ISSUED_CELL, *payload, weight.alias("n_merged"))
+        staged += history.stage(nan_as_null(counted, history.feed.fields), layout)
+    staged += history.stage(nan_as_null(merged, history.feed.fields), BY_ISSUE_DAY)
     (n_before,) = rows.agg(F.sum(weight)).first()
     n_after, n_rows = history.read(staged).agg(F.sum("n_merged"), F.count("*")).first()
     if n_after != n_before:
@@ -113,22 +122,17 @@ def expire_superseded(history: History, clock: datetime, settings: Settings = DE
 
     Only partitions that hold such a row are rewritten, and all of them change in one step.
     """
-    newest = F.max("prediction_date").over(Window.partitionBy(*SITE_CELL))
-    expired = checkpoint(
-        history.read()
-        .select(*_ISSUED_CELL)
-        .distinct()
-        .withColumn("newest", newest)
-        .where(F.col("prediction_date") <= F.lit(settings.cutoff(clock)))
-        .where("prediction_date < newest")
-        .drop("newest")
-    )
+    is_old = F.col("prediction_date") <= F.lit(settings.cutoff(clock))
+    stored, scratch = history.read(file_names=True), history.scratch_folder()
+    expired = overtaken_masks(stored, SITE, _periods(), "prediction_date", is_old, scratch)
     affected = history.folders_for(expired)
     staged = []
     for daily in (False, True):
         if folders := [folder for folder in affected if history.is_daily(folder) == daily]:
-            kept = history.read(folders).join(expired.hint("merge"), _ISSUED_CELL, "left_anti")
-            staged += history.stage(kept, BY_ISSUE_DAY if daily else None)
+            rows = history.read(folders, file_names=True)
+            layout = (BY_ISSUE_DAY if daily else history.partitioning).fitted_to(rows)
+            for kept in unmarked_rows(rows, _periods(), expired):
+                staged += history.stage(kept, layout)
     history.commit(staged, drop=affected)
     log.info("Expired rows from %d partitions of %s", len(affected), history.path)
 
@@ -194,6 +198,10 @@ def summarise_histories(inputs: Inputs, store: str) -> Table:
     return table
 
 
+def _periods() -> Axis:
+    return Axis(F.unix_micros("period_end"), micros(timedelta(minutes=DEFAULT_PERIOD_MINUTES)))
+
+
 def _newest_with_outcome(rows: DataFrame) -> DataFrame:
     payload = [name for name in rows.columns if name not in (*SITE_CELL, "outcome")]
     outcome = """CASE WHEN is_new THEN 'inserted' WHEN newest.request_id IS NULL THEN 'kept'

@@ -38,6 +38,8 @@ def issued_after(history: DataFrame, cutoff: datetime) -> DataFrame:
 class History(Table):
     """The stored history of one feed: hourly partitions as appended, daily ones once compacted."""
 
+    holds_series = True
+
     def __init__(self, spark: SparkSession, path: str, feed: Feed) -> None:
         super().__init__(spark, path, BY_ISSUE_HOUR, feed.schema)
         self.feed = feed
@@ -58,6 +60,10 @@ class History(Table):
         """Whether a folder is one of the daily partitions that compaction makes."""
         return f"/{BY_ISSUE_DAY.name}=" in folder
 
+    def stage_stored(self, rows: DataFrame) -> list[str]:
+        """``stage`` rows from files or a checkpoint, without a shuffle if their order allows."""
+        return self.stage(rows, self.partitioning.fitted_to(rows))
+
     def append_by_kind(self, rows: DataFrame) -> None:
         """Append solar rows as their feed delivers them: estimates without the band columns."""
         has_bands = F.coalesce(*BANDS).isNotNull()

@@ -11,6 +11,9 @@ from routecast.functions.times import date_of
 # How an hourly partition's value reads. A day's value is the start of those of its hours.
 HOUR_DIGITS = "%Y%m%d%H"
 
+# Gathering files that would be smaller than this on average is worth a shuffle.
+FEW_ROWS_PER_FILE = 5_000
+
 
 class Partitioning(NamedTuple):
     """The layout of a table's partition folders.
@@ -41,6 +44,22 @@ class Partitioning(NamedTuple):
         balanced = labelled.withColumn("_share", share).hint("rebalance", self.name, "_share")
         return balanced.drop("_share").sortWithinPartitions(self.name, *self.order)
 
+    def in_place(self) -> "Partitioning":
+        """The same folders, written by the tasks that hold the rows."""
+        return self._replace(arrives_grouped=True)
+
+    def fitted_to(self, rows: DataFrame) -> "Partitioning":
+        """``in_place``, unless these stored or checkpointed rows would scatter into tiny files."""
+        n_rows, n_files, n_partitions = (
+            rows.select(F.spark_partition_id().alias("task"), self.value().alias("value"))
+            .groupBy("task", "value")
+            .count()
+            .agg(F.sum("count"), F.count("*"), F.size(F.collect_set("value")))
+            .first()
+        )
+        allowed = max(n_partitions, (n_rows or 0) / FEW_ROWS_PER_FILE)
+        return self.in_place() if n_files <= allowed else self
+
 
 def by_hour(name: str, instant: str, shares: int = 1) -> Partitioning:
     """One partition for each UTC hour of a timestamp column, such as 2026110109."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from routecast.schemas import Schema, ddl, require_columns
 from routecast.sources.partitions import Partitioning, partition_value
+from routecast.sources.scans import SPLIT_BYTES, in_small_splits, with_file_name
 from routecast.sources.storage import Storage
 
 
@@ -32,6 +33,9 @@ class Table:
         ledgers: the folders of each ``Ledger``, which the next commit records.
     """
 
+    # Whether the rows compress so well that they must be read in small splits.
+    holds_series = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -42,6 +46,8 @@ class Table:
     ) -> None:
         """Open a table. Columns named in ``continuous`` rarely repeat and get no dictionary."""
         self._options = {f"parquet.enable.dictionary#{name}": "false" for name in continuous}
+        if self.holds_series:
+            self._options["parquet.block.size"] = str(SPLIT_BYTES)
         self.spark, self.path, self.partitioning = spark, path, partitioning
         self._storage = Storage(spark, path)
         versions = self._storage.names(f"{path}/versions")
@@ -60,16 +66,22 @@ class Table:
         """Whether anything has been committed, be it only an empty table."""
         return self.version > 0
 
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given folders; by default of the whole table."""
+    def read(self, folders: Iterable[str] | None = None, file_names: bool = False) -> DataFrame:
+        """The rows of the given folders, by default of all; on request ``with_file_name``."""
         if not self.schema:
             raise FileNotFoundError(f"There is no table at {self.path}")
         paths = [
             f"{self.path}/{folder}" if folder.startswith("data/") else folder
             for folder in (self.folders if folders is None else folders)
         ]
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
-        return rows if paths else rows.where(F.lit(False))
+
+        def scan(spark: SparkSession) -> DataFrame:
+            rows = spark.read.schema(ddl(self.schema)).parquet(*paths)
+            return with_file_name(rows) if file_names else rows
+
+        if not paths:
+            return scan(self.spark).where(F.lit(False))
+        return in_small_splits(self.spark, scan) if self.holds_series else scan(self.spark)
 
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The folders that share a partition with ``rows``."""
@@ -158,6 +170,10 @@ class Table:
         self.version, self.folders = state["version"], state["folders"]
         self.batch_id, self._committed_ledgers = state["batch_id"], dict(self.ledgers)
 
+    def scratch_folder(self) -> str:
+        """A new place for a rewrite's working files, which ``unused_folders`` will name."""
+        return f"{self.path}/data/{uuid.uuid4().hex}"
+
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which storage may reclaim while no job uses the table."""
         used, unused = set(self.folders), []
