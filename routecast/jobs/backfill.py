@@ -24,7 +24,8 @@ _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 # Each snapshot is a stretch of its own within sorted files. A folder for every run would mean
 # millions of small files, which take several times as long to write as their grids to compute.
-_BY_RUN = by_hash("run_bucket", "run_id", buckets=32)
+# The tasks that compute the grids also write them, since grids are far larger than their sources.
+_BY_RUN = by_hash("run_bucket", "run_id", buckets=32).in_place()
 
 
 def snapshot_table(spark: SparkSession, store: str) -> Table:

@@ -1,10 +1,13 @@
 """Order-dependent operators that stay parallel when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+GATHERED_ROWS_PER_TASK = 1_000_000
+
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's whole row that is highest in ``order``; nulls rank lowest.
@@ -23,6 +26,20 @@ def one_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per(rows, keys, keys[:1])
 
 
+def gather_if_small(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Bring each key's rows into one task, so that all windows within a key share one shuffle.
+
+    ``sizes`` has the key and ``n_rows``, in any number of parts. If a key has too many rows for one
+    task, the rows stay as they are and each window spreads them by its own, finer keys.
+    """
+    per_key = sizes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"))
+    largest, total = per_key.agg(F.max("n_rows"), F.sum("n_rows")).first()
+    if not total or largest > GATHERED_ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(total / (cores * GATHERED_ROWS_PER_TASK)), key)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,6 +6,7 @@ the arithmetic inside a tile is NumPy's: window functions need four columns per
 along either axis for it, and take several times as long.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -20,6 +21,7 @@ from routecast.schemas import ddl
 from routecast.settings import Gaps
 
 ROWS_PER_TILE = 100_000
+TILES_PER_TASK = 15
 
 _INSTANT = pa.timestamp("us", "UTC")
 
@@ -78,7 +80,7 @@ def resample(
     sources = _source_series(points, keys, patchy, sets_horizon)
     targets = checkpoint(_plan_tiles(sites, sources, keys, patchy, step, rows_per_tile))
 
-    tile = [*keys, "_tile"]
+    tile, n_tasks = [*keys, "_tile"], _count_tasks(targets, rows_per_tile)
     last_step = F.col("_start") + (F.col("_n_steps") - 1) * micros(step)
     members = targets.withColumn("_end", last_step).select(
         *tile, "_n_sources", "_start", "_end", F.explode("_new_sources").alias("distance_km")
@@ -95,10 +97,11 @@ def resample(
     carried = {name: kind for name, kind in sites.dtypes if name not in ("start_time", "end_time")}
     layout = {**carried, "valid_time": "timestamp", **dict.fromkeys(measures, "double")}
     # Both sides descend from the targets; renaming gives one of them columns of its own.
-    targets = targets.drop("_new_sources")
+    targets = targets.drop("_new_sources", "_n_rows")
     return (
-        values.groupBy(*tile)
-        .cogroup(targets.toDF(*targets.columns).groupBy(*tile))
+        values.repartition(n_tasks, *tile)
+        .groupBy(*tile)
+        .cogroup(targets.toDF(*targets.columns).repartition(n_tasks, *tile).groupBy(*tile))
         .applyInArrow(
             lambda known, wanted: _interpolate_tile(known, wanted, list(carried), measures, step),
             ddl(layout),
@@ -195,6 +198,7 @@ def _plan_tiles(
                 "_horizon": F.max("_last_time").over(whole_grid),
                 "_n_sources": F.count("_n_points").over(whole_grid),
                 "_tile": F.floor(work / rows_per_tile),
+                "_longest": F.max("_n_points").over(whole_grid),
                 "_sources": F.array(*neighbours),
             }
         )
@@ -211,9 +215,18 @@ def _plan_tiles(
         F.unix_micros("start_time").alias("_start"),
         steps_until(F.least("_horizon", "end_time")).alias("_n_steps"),
         F.array_compact(F.array_except("_sources", brought)).alias("_new_sources"),
+        (F.col("_n_steps") + F.size("_new_sources") * F.col("_longest")).alias("_n_rows"),
     )
 
 
+def _count_tasks(targets: DataFrame, rows_per_tile: int) -> int:
+    """How many tasks share the tiles. Spark would go by the points and overlook the cells."""
+    (n_rows,) = targets.agg(F.sum("_n_rows")).first()
+    n_tiles = math.ceil((n_rows or 1) / rows_per_tile)
+    cores = targets.sparkSession.sparkContext.defaultParallelism
+    return min(n_tiles, cores * math.ceil(n_tiles / (cores * TILES_PER_TASK)))
+
+
 def _interpolate_tile(
     points: pa.Table, sites: pa.Table, carried: list[str], measures: Sequence[str], step: timedelta
 ) -> pa.Table:

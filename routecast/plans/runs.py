@@ -10,7 +10,7 @@ from routecast.functions.numbers import zero_noise
 from routecast.functions.times import DAY, add_micros, floor_time, micros
 from routecast.operators.intervals import interval_join
 from routecast.operators.joins import repeat_for
-from routecast.operators.ordering import latest_per, with_previous
+from routecast.operators.ordering import gather_if_small, latest_per, with_previous
 from routecast.plans.current import newest_by_distance
 from routecast.plans.grid import RESAMPLED, SCALARS, padded_sites, resample_current
 from routecast.plans.sites import Placement
@@ -29,6 +29,9 @@ RUN_GRID |= {name: WEATHER_GRID[name] for name in (*GRID_CELL, *SCALARS, "wind_d
 _VIEW_STRUCT = "struct(oldest_issue, newest_issue) AS view"
 _ISSUE = ["route_id", "prediction_date"]
 
+# A run or an issue meets thousands of rows, which a broadcast of this size spares a shuffle.
+_WORTH_BYTES = 32 * 2**20
+
 
 class Views(NamedTuple):
     """Which issues past runs could see.
@@ -109,12 +112,14 @@ def view_grids(
 ) -> tuple[Views, DataFrame]:
     """The runs' views, and their grids, all built in one pass with the view as part of the key."""
     require_columns(solar, SOLAR.history, SOLAR.schema, _ISSUE)
+    issues = checkpoint(solar.groupBy(*_ISSUE).agg(F.count("*").alias("n_rows")))
     seen, on_route = concurrently(
         solar.sparkSession,
-        lambda: views(runs, solar, settings),
+        lambda: views(runs, issues, settings),
         lambda: Placement(solar, vertices, settings).on_route(),
     )
-    visible = on_route.join(broadcast_if_small(seen.issues), _ISSUE)
+    visible = on_route.join(broadcast_if_small(seen.issues, _WORTH_BYTES), _ISSUE)
+    visible = gather_if_small(visible, "route_id", issues.join(seen.issues, _ISSUE))
     current = newest_by_distance(visible, SOLAR, "oldest_issue", "newest_issue")
     sites = (
         padded_sites(routes, vertices, settings)
@@ -133,7 +138,7 @@ def run_grids(
 ) -> DataFrame:
     """The measures of the grid that each distinct run would have built at its clock."""
     seen, cells = view_grids(runs, solar, routes, vertices, settings=settings)
-    per_run = cells.join(broadcast_if_small(seen.runs), VIEW)
+    per_run = cells.join(broadcast_if_small(seen.runs, _WORTH_BYTES), VIEW)
     return per_run.select(*RUN_GRID)
 
 

@@ -38,7 +38,7 @@ class Partitioning(NamedTuple):
         """Add the partition column, and distribute the rows for writing."""
         labelled = rows.withColumn(self.name, self.value())
         if self.arrives_grouped:
-            return labelled
+            return labelled.sortWithinPartitions(self.name, *self.order) if self.order else labelled
         share = F.pmod(F.xxhash64("route_id"), F.lit(self.shares)) if self.shares > 1 else F.lit(0)
         # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
         balanced = labelled.withColumn("_share", share).hint("rebalance", self.name, "_share")

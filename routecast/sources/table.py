@@ -46,6 +46,9 @@ class Table:
     ) -> None:
         """Open a table. Columns named in ``continuous`` rarely repeat and get no dictionary."""
         self._options = {f"parquet.enable.dictionary#{name}": "false" for name in continuous}
+        if self._options:
+            # Snappy gains next to nothing on numbers without a dictionary.
+            self._options["compression"] = "zstd"
         if self.holds_series:
             self._options["parquet.block.size"] = str(SPLIT_BYTES)
         self.spark, self.path, self.partitioning = spark, path, partitioning

@@ -6,9 +6,12 @@ import pytest
 
 from routecast import Inputs
 from routecast.jobs import maintenance
+from routecast.jobs.backfill import backfill_runs
+from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small
 from routecast.sources.partitions import BY_ISSUE_HOUR
 from tests.builders import CLOCK, at, body, reading, write_tables
-from tests.traffic import staged_writes
+from tests.compare import tuples
+from tests.traffic import shuffles_of, staged_writes
 
 
 @pytest.fixture
@@ -32,3 +35,15 @@ def test_upkeep_shuffles_only_the_rows_that_it_merges(spark, overlapping, store)
 def test_rows_that_would_scatter_into_tiny_files_are_gathered(spark):
     rows = spark.range(40, numPartitions=4).selectExpr("timestamp_seconds(id) AS prediction_date")
     assert not BY_ISSUE_HOUR.fitted_to(rows).arrives_grouped
+
+
+def test_backfill_shuffles_the_sources_of_its_grids_but_not_the_grids(spark, overlapping, store):
+    with staged_writes("run_grids", "run_id") as writes:
+        snapshots = backfill_runs(Inputs(spark, overlapping), store)
+    assert writes == [(35, 0)] and tuples(snapshots.read().select("dni").distinct()) == [(2,)]
+
+
+@pytest.mark.parametrize("n_rows, n_shuffles", [(10, 1), (GATHERED_ROWS_PER_TASK, 0)])
+def test_only_keys_that_fit_a_task_are_gathered(spark, n_rows, n_shuffles):
+    rows = spark.range(4).selectExpr("id % 2 AS key", f"{n_rows} AS n_rows")
+    assert shuffles_of(gather_if_small(rows, "key", rows), "key") == n_shuffles
