@@ -1,8 +1,10 @@
 """Keeping the stored histories small and clean, and the tables derived from them up to date."""
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,11 +141,26 @@ def expire_superseded(history: History, clock: datetime, settings: Settings = DE
 
 def quarantine_impossible(inputs: Inputs, store: str) -> tuple[Table, Table]:
     """Split the solar history into a clean table and a quarantine that names each row's faults."""
-    plausible, impossible = screen_values(inputs.solar_history)
     clean = Table(inputs.spark, f"{store}/solar_plausible", BY_ISSUE_DAY)
     quarantine = Table(inputs.spark, f"{store}/solar_impossible", BY_ISSUE_DAY)
+    solar = inputs.read(SOLAR.history, file_names=True)
+    identity = storing_order(solar)
+    counters = [name for name in identity if name in ("record_no", "ingest_seq")]
+    series = [name for name in identity if name not in counters]
+    axis = Axis(F.coalesce(*counters))
+    singles, repeats = split_repeats(solar, series, axis, clean.scratch_folder())
+
+    screened = [screen_values(part, has_copies=False) for part in singles]
+    layouts = [BY_ISSUE_DAY.fitted_to(solar)] * len(singles) + [BY_ISSUE_DAY]
+    plausible, impossible = zip(*screened, screen_values(repeats))
+
+    def replace(table: Table, staged: Iterable[list[str]]) -> None:
+        table.commit(list(chain.from_iterable(staged)), drop=table.folders)
+
     concurrently(
-        inputs.spark, lambda: clean.replace(plausible), lambda: quarantine.replace(impossible)
+        inputs.spark,
+        lambda: replace(clean, map(clean.stage, plausible, layouts)),
+        lambda: replace(quarantine, map(quarantine.stage, impossible)),
     )
     return clean, quarantine
 

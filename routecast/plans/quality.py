@@ -130,13 +130,18 @@ def series_gaps(solar: DataFrame) -> DataFrame:
     )
 
 
-def screen_values(solar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the distinct rows into plausible ones, and impossible ones with their ``faults``."""
+def screen_values(solar: DataFrame, has_copies: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Split the distinct rows into plausible ones, and impossible ones with their ``faults``.
+
+    Rows that are known to have no copies need no shuffle.
+    """
     require_columns(solar, SOLAR.history, SOLAR.schema, SOLAR.measures)
-    identity = storing_order(solar)
     has_fault = F.expr(" OR ".join(FAULTS.values())).eqNullSafe(True)
-    impossible = one_per(solar.where(has_fault), identity).withColumn("faults", names_where(FAULTS))
-    return one_per(solar.where(~has_fault), identity), impossible
+    sides = solar.where(~has_fault), solar.where(has_fault)
+    if has_copies:
+        sides = (one_per(rows, storing_order(solar)) for rows in sides)
+    plausible, impossible = sides
+    return plausible, impossible.withColumn("faults", names_where(FAULTS))
 
 
 def sun_angle_gaps(solar: DataFrame) -> DataFrame:

@@ -47,3 +47,12 @@ def test_backfill_shuffles_the_sources_of_its_grids_but_not_the_grids(spark, ove
 def test_only_keys_that_fit_a_task_are_gathered(spark, n_rows, n_shuffles):
     rows = spark.range(4).selectExpr("id % 2 AS key", f"{n_rows} AS n_rows")
     assert shuffles_of(gather_if_small(rows, "key", rows), "key") == n_shuffles
+
+
+def test_screening_shuffles_only_the_rows_that_have_copies(spark, tmp_path, store):
+    solar = [{"ingest_seq": number, "dni": number - 2} for number in (1, 1, 2, 3, 4, 5, 5)]
+    inputs = Inputs(spark, write_tables(tmp_path / "input", solar_history=solar))
+    with staged_writes("solar_plausible") as writes:
+        _, quarantine = maintenance.quarantine_impossible(inputs, store)
+    assert writes == [(3, 0), (1, 2)]
+    assert tuples(quarantine.read(), "ingest_seq", "faults") == [(1, "negative_irradiance")]
