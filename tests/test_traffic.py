@@ -8,6 +8,7 @@ from routecast import Inputs
 from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs
 from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small
+from routecast.queries import histories
 from routecast.sources.partitions import BY_ISSUE_HOUR
 from tests.builders import CLOCK, at, body, reading, write_tables
 from tests.compare import tuples
@@ -56,3 +57,10 @@ def test_screening_shuffles_only_the_rows_that_have_copies(spark, tmp_path, stor
         _, quarantine = maintenance.quarantine_impossible(inputs, store)
     assert writes == [(3, 0), (1, 2)]
     assert tuples(quarantine.read(), "ingest_seq", "faults") == [(1, "negative_irradiance")]
+
+
+def test_compaction_copies_single_rows_without_a_shuffle(spark, overlapping, store):
+    with staged_writes("solar_history") as writes:
+        compact = histories.compact_history(spark, overlapping, store)
+    assert writes == [(5, 0), (1, 1)]
+    assert tuples(compact.where("n_merged > 1"), "ingest_seq", "n_merged") == [(7, 2)]
