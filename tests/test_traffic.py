@@ -64,3 +64,10 @@ def test_compaction_copies_single_rows_without_a_shuffle(spark, overlapping, sto
         compact = histories.compact_history(spark, overlapping, store)
     assert writes == [(5, 0), (1, 1)]
     assert tuples(compact.where("n_merged > 1"), "ingest_seq", "n_merged") == [(7, 2)]
+
+
+def test_expiry_shuffles_no_stored_row(spark, overlapping, store):
+    with staged_writes("solar_history") as writes:
+        counts = histories.expire_superseded_rows(spark, overlapping, store=store)
+    assert writes == [(7, 0), (1, 0)]
+    assert tuples(counts, "n_kept", "n_deleted") == [(1, 1), (5, 0)]
