@@ -39,6 +39,8 @@ class ReducedTable(Table):
     An update writes only its own combined rows, and reading combines the rest.
     """
 
+    holds_series = True
+
     def __init__(
         self,
         spark: SparkSession,

@@ -145,16 +145,19 @@ class Inputs:
         A table that a job keeps may hold files that were never committed. Its stream therefore has
         one row per commit, with the folders that it ``added``, for ``read_added``.
         """
-        location, reader = self.location(name), self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        location = self.location(name)
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         if self.is_kept(name):
+            reader = self.spark.readStream.options(**options)
             return reader.schema("added array<string>").json(f"{location}/versions")
         if Storage(self.spark, location).is_file(location):
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, file_name = location.rpartition("/")
             location = f"{folder}{slash}{{{file_name}}}"
-        return reader.schema(schemas.ddl(INPUT_SCHEMAS[name])).parquet(location)
+        schema = schemas.ddl(INPUT_SCHEMAS[name])
+        return self._open(
+            name, lambda spark: spark.readStream.options(**options).schema(schema).parquet(location)
+        )
 
     def is_kept(self, name: str) -> bool:
         """Whether an input is a table that one of the jobs keeps, as opposed to plain Parquet."""

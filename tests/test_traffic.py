@@ -2,6 +2,7 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from routecast import Inputs
@@ -9,8 +10,11 @@ from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs
 from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small
 from routecast.queries import histories
+from routecast.sources.feeds import SOLAR
 from routecast.sources.partitions import BY_ISSUE_HOUR
-from tests.builders import CLOCK, at, body, reading, write_tables
+from routecast.sources.scans import SPLIT_BYTES
+from routecast.streaming.batches import CATCH_UP, start
+from tests.builders import CLOCK, arrow_table, at, body, reading, setting, write_tables
 from tests.compare import tuples
 from tests.traffic import shuffles_of, staged_writes
 
@@ -71,3 +75,29 @@ def test_expiry_shuffles_no_stored_row(spark, overlapping, store):
         counts = histories.expire_superseded_rows(spark, overlapping, store=store)
     assert writes == [(7, 0), (1, 0)]
     assert tuples(counts, "n_kept", "n_deleted") == [(1, 1), (5, 0)]
+
+
+@pytest.fixture
+def long_history(spark, tmp_path):
+    """A history of just over two splits, which Spark would read as one on a single core."""
+    folder, n_rows = write_tables(tmp_path / "input"), 2 * SPLIT_BYTES // 8 // len(SOLAR.fields)
+    rows = arrow_table("solar_history", [reading(0, 0)]).take(np.zeros(n_rows, int)).to_pandas()
+    rows[list(SOLAR.fields)] = np.random.default_rng(1).random((n_rows, len(SOLAR.fields)))
+    rows["ingest_seq"] = rows.index
+    rows.to_parquet(f"{folder}/solar_history.parquet", row_group_size=10_000, use_dictionary=False)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield folder
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_micro_batch_is_read_in_small_splits(spark, long_history, store):
+    n_tasks = []
+
+    def handle(rows, _):
+        n_tasks.append(rows.rdd.getNumPartitions())
+
+    everything = {SOLAR.history: lambda rows: rows}
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1g"):
+        start(Inputs(spark, long_history), everything, handle, store, CATCH_UP).awaitTermination()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert n_tasks == [3]
