@@ -9,12 +9,12 @@ from routecast import Inputs
 from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs
 from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small
-from routecast.queries import histories
+from routecast.queries import histories, streams
 from routecast.sources.feeds import SOLAR
 from routecast.sources.partitions import BY_ISSUE_HOUR
 from routecast.sources.scans import SPLIT_BYTES
 from routecast.streaming.batches import CATCH_UP, start
-from tests.builders import CLOCK, arrow_table, at, body, reading, setting, write_tables
+from tests.builders import CLOCK, arrow_table, at, body, reading, road, setting, write_tables
 from tests.compare import tuples
 from tests.traffic import shuffles_of, staged_writes
 
@@ -101,3 +101,14 @@ def test_a_micro_batch_is_read_in_small_splits(spark, long_history, store):
         start(Inputs(spark, long_history), everything, handle, store, CATCH_UP).awaitTermination()
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert n_tasks == [3]
+
+
+def test_lines_of_complete_grids_bypass_the_report_of_missing_values(spark, tmp_path, store):
+    solar = [reading(0, 0, **dict.fromkeys(SOLAR.measures, 1)), reading(0, 0, route_id=2, dni=1)]
+    roads = {"routes": [{}, {"route_id": 2}], "route_vertices": road() + road(route_id=2)}
+    folder = write_tables(tmp_path / "input", solar_history=solar, **roads)
+    with patch.object(streams, "read_weather_files", wraps=streams.read_weather_files) as reads:
+        lines = streams.stream_publish_weather_files(spark, folder, store=store)
+    assert [tuples(call.args[0]) for call in reads.call_args_list] == [[(2,)], [(1,)]]
+    flags = lines.selectExpr("route_id", "missing_columns IS NULL")
+    assert tuples(flags) == [(1, True)] * 5 + [(2, False)] * 5
