@@ -8,8 +8,8 @@ import pytest
 from routecast import Inputs
 from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs
-from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small
-from routecast.queries import histories, streams
+from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small, latest_per
+from routecast.queries import current, histories, streams
 from routecast.sources.feeds import SOLAR
 from routecast.sources.partitions import BY_ISSUE_HOUR
 from routecast.sources.scans import SPLIT_BYTES
@@ -112,3 +112,14 @@ def test_lines_of_complete_grids_bypass_the_report_of_missing_values(spark, tmp_
     assert [tuples(call.args[0]) for call in reads.call_args_list] == [[(2,)], [(1,)]]
     flags = lines.selectExpr("route_id", "missing_columns IS NULL")
     assert tuples(flags) == [(1, True)] * 5 + [(2, False)] * 5
+
+
+def ranking_tasks(query, spark, folder) -> int:
+    """Among how many tasks a query divides the history to pick the newest rows."""
+    with patch("routecast.plans.current.latest_per", side_effect=latest_per) as ranking:
+        assert not query(spark, folder).isEmpty()
+    return ranking.call_args.args[0].rdd.getNumPartitions()
+
+
+def test_the_current_forecast_sorts_small_splits(spark, long_history):
+    assert ranking_tasks(current.current_on_route, spark, long_history) == 3
