@@ -8,7 +8,9 @@ import pytest
 from routecast import Inputs
 from routecast.jobs import maintenance
 from routecast.jobs.backfill import backfill_runs
+from routecast.jobs.cycle import run_cycle
 from routecast.operators.ordering import GATHERED_ROWS_PER_TASK, gather_if_small, latest_per
+from routecast.operators.resampling import resample
 from routecast.queries import current, histories, streams
 from routecast.sources.feeds import SOLAR
 from routecast.sources.partitions import BY_ISSUE_HOUR
@@ -123,3 +125,14 @@ def ranking_tasks(query, spark, folder) -> int:
 
 def test_the_current_forecast_sorts_small_splits(spark, long_history):
     assert ranking_tasks(current.current_on_route, spark, long_history) == 3
+
+
+def test_a_cycle_stores_its_history_unshuffled_and_ranks_it_in_one_shuffle(
+    spark, overlapping, store
+):
+    with (
+        staged_writes("solar_history") as writes,
+        patch("routecast.plans.grid.resample", side_effect=resample) as resampling,
+    ):
+        run_cycle(Inputs(spark, overlapping), store, CLOCK)
+    assert writes == [(7, 0), (1, 0)] and shuffles_of(resampling.call_args.args[0], "dni") == 1
