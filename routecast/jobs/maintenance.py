@@ -97,20 +97,21 @@ def compact_history(history: History) -> None:
     weight = F.expr("coalesce(n_merged, 1L)" if "n_merged" in rows.columns else "1L")
     payload = [name for name in rows.columns if name not in (*_ISSUED_CELL, "n_merged")]
     stored, series = history.read(folders, file_names=True), [*SITE, "prediction_date"]
-    singles, repeats = split_repeats(stored, series, _periods(), history.scratch_folder())
-    merged = (
-        repeats.groupBy(*_ISSUED_CELL)
-        .agg(
-            F.max_by(F.struct(*payload), F.struct(*storing_order(rows))).alias("stored_last"),
-            F.sum(weight).alias("n_merged"),
+    with Storage.working_folder(history.spark) as scratch:
+        singles, repeats = split_repeats(stored, series, _periods(), scratch)
+        merged = (
+            repeats.groupBy(*_ISSUED_CELL)
+            .agg(
+                F.max_by(F.struct(*payload), F.struct(*storing_order(rows))).alias("stored_last"),
+                F.sum(weight).alias("n_merged"),
+            )
+            .select(*_ISSUED_CELL, "stored_last.*", "n_merged")
         )
-        .select(*_ISSUED_CELL, "stored_last.*", "n_merged")
-    )
-    staged, layout = [], BY_ISSUE_DAY.fitted_to(rows)
-    for part in singles:
-        counted = part.select(*_ISSUED_CELL, *payload, weight.alias("n_merged"))
-        staged += history.stage(nan_as_null(counted, history.feed.fields), layout)
-    staged += history.stage(nan_as_null(merged, history.feed.fields), BY_ISSUE_DAY)
+        staged, layout = [], BY_ISSUE_DAY.fitted_to(rows)
+        for part in singles:
+            counted = part.select(*_ISSUED_CELL, *payload, weight.alias("n_merged"))
+            staged += history.stage(nan_as_null(counted, history.feed.fields), layout)
+        staged += history.stage(nan_as_null(merged, history.feed.fields), BY_ISSUE_DAY)
     (n_before,) = rows.agg(F.sum(weight)).first()
     n_after, n_rows = history.read(staged).agg(F.sum("n_merged"), F.count("*")).first()
     if n_after != n_before:
@@ -125,16 +126,17 @@ def expire_superseded(history: History, clock: datetime, settings: Settings = DE
     Only partitions that hold such a row are rewritten, and all of them change in one step.
     """
     is_old = F.col("prediction_date") <= F.lit(settings.cutoff(clock))
-    stored, scratch = history.read(file_names=True), history.scratch_folder()
-    expired = overtaken_masks(stored, SITE, _periods(), "prediction_date", is_old, scratch)
-    affected = history.folders_for(expired)
-    staged = []
-    for daily in (False, True):
-        if folders := [folder for folder in affected if history.is_daily(folder) == daily]:
-            rows = history.read(folders, file_names=True)
-            layout = (BY_ISSUE_DAY if daily else history.partitioning).fitted_to(rows)
-            for kept in unmarked_rows(rows, _periods(), expired):
-                staged += history.stage(kept, layout)
+    stored = history.read(file_names=True)
+    with Storage.working_folder(history.spark) as scratch:
+        expired = overtaken_masks(stored, SITE, _periods(), "prediction_date", is_old, scratch)
+        affected = history.folders_for(expired)
+        staged = []
+        for daily in (False, True):
+            if folders := [folder for folder in affected if history.is_daily(folder) == daily]:
+                rows = history.read(folders, file_names=True)
+                layout = (BY_ISSUE_DAY if daily else history.partitioning).fitted_to(rows)
+                for kept in unmarked_rows(rows, _periods(), expired):
+                    staged += history.stage(kept, layout)
     history.commit(staged, drop=affected)
     log.info("Expired rows from %d partitions of %s", len(affected), history.path)
 
@@ -148,20 +150,20 @@ def quarantine_impossible(inputs: Inputs, store: str) -> tuple[Table, Table]:
     counters = [name for name in identity if name in ("record_no", "ingest_seq")]
     series = [name for name in identity if name not in counters]
     axis = Axis(F.coalesce(*counters))
-    singles, repeats = split_repeats(solar, series, axis, clean.scratch_folder())
-
-    screened = [screen_values(part, has_copies=False) for part in singles]
-    layouts = [BY_ISSUE_DAY.fitted_to(solar)] * len(singles) + [BY_ISSUE_DAY]
-    plausible, impossible = zip(*screened, screen_values(repeats))
 
     def replace(table: Table, staged: Iterable[list[str]]) -> None:
         table.commit(list(chain.from_iterable(staged)), drop=table.folders)
 
-    concurrently(
-        inputs.spark,
-        lambda: replace(clean, map(clean.stage, plausible, layouts)),
-        lambda: replace(quarantine, map(quarantine.stage, impossible)),
-    )
+    with Storage.working_folder(inputs.spark) as scratch:
+        singles, repeats = split_repeats(solar, series, axis, scratch)
+        screened = [screen_values(part, has_copies=False) for part in singles]
+        layouts = [BY_ISSUE_DAY.fitted_to(solar)] * len(singles) + [BY_ISSUE_DAY]
+        plausible, impossible = zip(*screened, screen_values(repeats))
+        concurrently(
+            inputs.spark,
+            lambda: replace(clean, map(clean.stage, plausible, layouts)),
+            lambda: replace(quarantine, map(quarantine.stage, impossible)),
+        )
     return clean, quarantine
 
 

@@ -1,9 +1,13 @@
 """The few file operations that tables need, on any file system that Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from routecast.cluster import new_folder
+
 
 class Storage:
     """Lists folders and reads and creates small text files below or beside ``location``."""
@@ -12,6 +16,18 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def working_folder(cls, spark: SparkSession) -> Iterator[str]:
+        """Make a new shared folder for working files, and remove it when the block ends."""
+        folder = new_folder(spark)
+        storage = cls(spark, folder)
+        storage._files.mkdirs(made := storage._path(folder))
+        try:
+            yield folder
+        finally:
+            storage._files.delete(made, True)
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, so that it means the same on every machine."""
         return self._files.makeQualified(self._path(path)).toString()

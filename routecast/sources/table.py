@@ -173,10 +173,6 @@ class Table:
         self.version, self.folders = state["version"], state["folders"]
         self.batch_id, self._committed_ledgers = state["batch_id"], dict(self.ledgers)
 
-    def scratch_folder(self) -> str:
-        """A new place for a rewrite's working files, which ``unused_folders`` will name."""
-        return f"{self.path}/data/{uuid.uuid4().hex}"
-
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which storage may reclaim while no job uses the table."""
         used, unused = set(self.folders), []
