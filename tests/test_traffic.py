@@ -136,3 +136,9 @@ def test_a_cycle_stores_its_history_unshuffled_and_ranks_it_in_one_shuffle(
     ):
         run_cycle(Inputs(spark, overlapping), store, CLOCK)
     assert writes == [(7, 0), (1, 0)] and shuffles_of(resampling.call_args.args[0], "dni") == 1
+
+
+def test_a_refresh_stores_what_it_receives_without_a_shuffle(spark, overlapping, store):
+    with staged_writes("refresh_solar_history") as writes:
+        grid = streams.stream_refresh_grid(spark, overlapping, store=store)
+    assert writes == [(5, 0)] and grid.count() == 35
