@@ -53,11 +53,18 @@ def complete_times(current: DataFrame, distances: DataFrame) -> DataFrame:
         F.min("distance_km").alias("min_km"),
         F.max("distance_km").alias("max_km"),
     )
+    # One bit per measure keeps the rows narrow. Periods that share a centre count once together.
+    bits = list(enumerate(SOLAR_MEASURES))
+    present = " + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in bits)
+    in_cell = Window.partitionBy("route_id", "valid_time", "distance_km").orderBy("present")
+    counted = F.bit_or("present").over(in_cell.rowsBetween(Window.unboundedPreceding, -1))
+    uncounted = F.bitwise_not(F.coalesce(counted, F.lit(0)))
     return (
-        current.groupBy(*GRID_CELL)
-        .agg(*(F.expr(f"bool_or({name} IS NOT NULL) AS {name}") for name in SOLAR_MEASURES))
+        current.select(*GRID_CELL, F.expr(present).alias("present"))
+        .repartition("route_id", "valid_time")
+        .withColumn("new", F.col("present").bitwiseAND(uncounted))
         .groupBy("route_id", "valid_time")
-        .agg(*(F.count_if(name).alias(name) for name in SOLAR_MEASURES))
+        .agg(*(F.expr(f"sum(getbit(new, {bit})) AS {name}") for bit, name in bits))
         .join(extents, "route_id")
         .unpivot([*extents.columns, "valid_time"], list(SOLAR_MEASURES), "measure", "n_values")
         .withColumn("complete_time", F.expr("if(n_values = n_distances, valid_time, NULL)"))

@@ -142,3 +142,7 @@ def test_a_refresh_stores_what_it_receives_without_a_shuffle(spark, overlapping,
     with staged_writes("refresh_solar_history") as writes:
         grid = streams.stream_refresh_grid(spark, overlapping, store=store)
     assert writes == [(5, 0)] and grid.count() == 35
+
+
+def test_counting_complete_times_sorts_small_splits(spark, long_history):
+    assert ranking_tasks(current.complete_timestamps, spark, long_history) == 3
