@@ -146,3 +146,7 @@ def test_a_refresh_stores_what_it_receives_without_a_shuffle(spark, overlapping,
 
 def test_counting_complete_times_sorts_small_splits(spark, long_history):
     assert ranking_tasks(current.complete_timestamps, spark, long_history) == 3
+
+
+def test_padding_route_ends_sorts_small_splits(spark, long_history):
+    assert ranking_tasks(current.pad_route_ends, spark, long_history) == 3
