@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from routecast.schemas import Schema, ddl, require_columns
 from routecast.sources.partitions import Partitioning, partition_value
-from routecast.sources.scans import SPLIT_BYTES, in_small_splits, with_file_name
+from routecast.sources.scans import SPLIT_BYTES, in_small_splits, unsorted_writer, with_file_name
 from routecast.sources.storage import Storage
 
 
@@ -149,7 +149,10 @@ class Table:
         if not layout:
             rows.write.options(**self._options).parquet(target)
             return [folder]
-        layout.arrange(rows).write.options(**self._options).partitionBy(layout.name).parquet(target)
+        arranged = layout.arrange(rows)
+        as_they_come = layout.arrives_grouped and not layout.order
+        writer = unsorted_writer(arranged) if as_they_come else arranged.write
+        writer.options(**self._options).partitionBy(layout.name).parquet(target)
         return [f"{folder}/{name}" for name in self._storage.names(target)]
 
     def commit(
