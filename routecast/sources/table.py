@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from routecast.schemas import Schema, ddl, require_columns
 from routecast.sources.partitions import Partitioning, partition_value
-from routecast.sources.scans import SPLIT_BYTES, in_small_splits, unsorted_writer, with_file_name
+from routecast.sources.scans import (
+    ROWS_PER_FILE,
+    SPLIT_BYTES,
+    in_small_splits,
+    unsorted_writer,
+    with_file_name,
+)
 from routecast.sources.storage import Storage
 
 
@@ -51,6 +57,7 @@ class Table:
             self._options["compression"] = "zstd"
         if self.holds_series:
             self._options["parquet.block.size"] = str(SPLIT_BYTES)
+            self._options["maxRecordsPerFile"] = str(ROWS_PER_FILE)
         self.spark, self.path, self.partitioning = spark, path, partitioning
         self._storage = Storage(spark, path)
         versions = self._storage.names(f"{path}/versions")

@@ -2,11 +2,17 @@
 
 import time
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
+
+from routecast.queries import histories
 from routecast.sources.feeds import SOLAR
 from routecast.sources.history import History
 from routecast.sources.partitions import BY_ISSUE_DAY
+from tests.builders import at, reading, setting, write_tables
 from tests.compare import tuples
+from tests.traffic import staged_writes
 
 
 def test_a_task_writes_its_days_before_it_has_read_all_rows(spark, store):
@@ -25,3 +31,25 @@ def test_a_task_writes_its_days_before_it_has_read_all_rows(spark, store):
     stored = [history.read([day]).selectExpr("count(*)", "max(ingest_seq)") for day in days]
     assert list(map(tuples, stored)) == [[(50_000, 99_998)], [(50_000, 99_999)]]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@patch("routecast.operators.marking.MASKS_PER_PART", 2)
+@patch("routecast.sources.table.ROWS_PER_FILE", 2)
+@patch("routecast.sources.partitions.FEW_ROWS_PER_FILE", 1)
+@pytest.mark.parametrize("issues", [(-300, -300, -300), (-300, -360, -420)], ids=["hour", "hours"])
+def test_expiry_shuffles_no_row_however_many_one_task_stored(spark, tmp_path, store, issues):
+    old = [
+        reading(km, minute, prediction_date=at(issue))
+        for km, issue in enumerate(issues)
+        for minute in (0, 30)
+    ]
+    recent = [reading(km, 30, prediction_date=at(50)) for km in range(len(issues))]
+    folder = write_tables(tmp_path / "input", solar_history=old + recent)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1b"),
+        staged_writes("solar_history") as writes,
+    ):
+        counts = histories.expire_superseded_rows(spark, folder, store=f"{store}/a b%20ü")
+    assert sum(n_rows for n_rows, _ in writes) == 9 + 3
+    assert {n_shuffles for _, n_shuffles in writes} == {0}
+    assert tuples(counts.selectExpr("sum(n_kept)", "sum(n_deleted)")) == [(6, 3)]
