@@ -52,7 +52,7 @@ def grid_with_dark_nights(
     is down is then removed. Rows, other measures and missing values are those of the plain grid.
     """
     placement = Placement(solar, vertices, settings)
-    current = newest_by_distance(placement.on_route(), SOLAR)
+    current = newest_by_distance(placement.for_ranking(), SOLAR)
     sources = (
         placement.placed_sites.groupBy("route_id", "distance_km")
         .agg(F.min(F.struct("latitude", "longitude")).alias("place"))

@@ -17,7 +17,7 @@ _ORIGIN = ("prediction_date", "ingest_seq", "latitude", "longitude")
 def placed(inputs: Inputs, feed: Feed = SOLAR) -> tuple[DataFrame, DataFrame]:
     """A feed's current forecast over all its issues, and the route distances that it covers."""
     placement = sites.Placement(inputs.history(feed), inputs.route_vertices)
-    return current.newest_by_distance(placement.on_route(), feed), placement.distances()
+    return current.newest_by_distance(placement.for_ranking(), feed), placement.distances()
 
 
 def newest(inputs: Inputs, feed: Feed = SOLAR) -> DataFrame:
@@ -46,7 +46,7 @@ def restore_hidden_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the irradiance bands that newer live estimates hide."""
     inputs = Inputs(spark, folder)
     placement = sites.Placement(inputs.solar_history, inputs.route_vertices)
-    return current.restore_bands(placement.on_route())
+    return current.restore_bands(placement.for_ranking())
 
 
 def pad_route_ends(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def grid_held_values(spark: SparkSession, folder: str, clock: datetime = SAMPLE_
     """Tell how much of each grid lies outside its forecasts and so only repeats an edge value."""
     inputs = Inputs(spark, folder)
     placement = Placement(inputs.recent(SOLAR, DEFAULTS.cutoff(clock)), inputs.route_vertices)
-    current = newest_by_distance(placement.on_route(), SOLAR)
+    current = newest_by_distance(placement.for_ranking(), SOLAR)
     complete = checkpoint(coverage.complete_times(current, placement.distances()))
     return grid.held_cells(complete, inputs.routes, inputs.route_vertices)
 

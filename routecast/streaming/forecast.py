@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routecast.functions.numbers import nan_as_null
 from routecast.operators.ordering import latest_per
 from routecast.plans.current import build_columns
-from routecast.plans.sites import Placement
+from routecast.plans.sites import SERIES_HASH, Placement
 from routecast.plans.units import with_valid_time
 from routecast.plans.verification import newest_entries, temperature_entries
 from routecast.schemas import ROUTE_CELL
@@ -34,8 +34,8 @@ def track_current(
     """Keep the newest solar row per route distance and period, in whatever order rows arrive."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        on_route = Placement(rows, inputs.read("route_vertices"), settings).on_route()
-        changes = with_valid_time(nan_as_null(on_route, SOLAR.measures), SOLAR)
+        on_route = Placement(rows, inputs.read("route_vertices"), settings).for_ranking()
+        changes = with_valid_time(nan_as_null(on_route.drop(SERIES_HASH), SOLAR.measures), SOLAR)
         current_table(inputs.spark, store).update(changes, batch_id)
 
     solar = {SOLAR.history: lambda rows: rows.select(build_columns(rows, SOLAR))}

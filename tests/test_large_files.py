@@ -5,14 +5,16 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from routecast.queries import histories
+from routecast.operators.ordering import latest_per
+from routecast.queries import current, current_sql, histories
 from routecast.sources.feeds import SOLAR
 from routecast.sources.history import History
 from routecast.sources.partitions import BY_ISSUE_DAY
-from tests.builders import at, reading, setting, write_tables
-from tests.compare import tuples
-from tests.traffic import staged_writes
+from tests.builders import at, reading, road, setting, write_tables
+from tests.compare import assert_same_rows, duck, tuples
+from tests.traffic import shuffles_of, staged_writes
 
 
 def test_a_task_writes_its_days_before_it_has_read_all_rows(spark, store):
@@ -53,3 +55,21 @@ def test_expiry_shuffles_no_row_however_many_one_task_stored(spark, tmp_path, st
     assert sum(n_rows for n_rows, _ in writes) == 9 + 3
     assert {n_shuffles for _, n_shuffles in writes} == {0}
     assert tuples(counts.selectExpr("sum(n_kept)", "sum(n_deleted)")) == [(6, 3)]
+
+
+@patch("routecast.operators.ordering.SORTED_ROWS_PER_TASK", 200)
+@patch("routecast.operators.ordering.GATHERED_ROWS_PER_TASK", 50)
+@pytest.mark.parametrize("n_sites, n_shuffles", [(40, 1), (1, 2)], ids=["even", "one_site"])
+def test_no_task_ranks_a_whole_row_group(spark, tmp_path, n_sites, n_shuffles):
+    solar = [
+        reading(cell % n_sites, cell // n_sites * 30, prediction_date=at(issue), dni=issue)
+        for cell in range(200)
+        for issue in (10, 30, 20)
+    ]
+    folder = write_tables(tmp_path, solar_history=solar, route_vertices=road(*range(40)))
+    with patch("routecast.plans.current.latest_per", side_effect=latest_per) as ranking:
+        newest = current.current_on_route(spark, folder)
+    tasks = ranking.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) <= 200
+    assert shuffles_of(newest, "dni") == n_shuffles
+    assert_same_rows(newest, duck(folder, current_sql.CURRENT_ON_ROUTE))
