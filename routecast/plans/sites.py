@@ -77,14 +77,27 @@ def pad_ends(sites: DataFrame) -> DataFrame:
 
 
 def pad_series(rows: DataFrame, distances: DataFrame, routes: DataFrame) -> DataFrame:
-    """``pad_ends`` for rows that are many at each of ``distances``. Unknown routes are dropped."""
+    """``pad_ends`` for rows that are many at each of ``distances``. Unknown routes are dropped.
+
+    The rows look up only the distances that are copied or dropped, which are few even where the
+    sites are too many to broadcast.
+    """
     require_columns(routes, "routes", ROUTES, ["route_id", "length_km"])
     sites = distances.join(routes.select("route_id", "length_km"), "route_id")
     labels = pad_ends(sites.withColumn("source_km", F.col("distance_km"))).drop("length_km")
+    source = ["route_id", "source_km"]
+    changed = (
+        distances.selectExpr("route_id", "distance_km AS source_km")
+        .join(labels, source, "left")
+        .withColumn("_n_labels", F.count("distance_km").over(Window.partitionBy(*source)))
+        .where("_n_labels <> 1")
+    )
     return (
         rows.withColumnRenamed("distance_km", "source_km")
-        .join(lookup_table(labels), ["route_id", "source_km"])
-        .drop("source_km")
+        .join(lookup_table(changed), source, "left")
+        .where("_n_labels IS DISTINCT FROM 0")
+        .withColumn("distance_km", F.coalesce("distance_km", "source_km"))
+        .drop("source_km", "_n_labels")
     )
 
 

@@ -73,3 +73,18 @@ def test_no_task_ranks_a_whole_row_group(spark, tmp_path, n_sites, n_shuffles):
     assert max(task["count"] for task in tasks) <= 200
     assert shuffles_of(newest, "dni") == n_shuffles
     assert_same_rows(newest, duck(folder, current_sql.CURRENT_ON_ROUTE))
+
+
+def test_padding_adds_no_shuffle_when_the_sites_are_too_many_to_broadcast(spark, tmp_path):
+    spans = {1: range(1, 40), 2: range(41), 3: range(7, 8), 4: range(3)}
+    folder = write_tables(
+        tmp_path,
+        solar_history=[reading(km, 0, route_id=n, dni=km) for n in spans for km in spans[n]],
+        route_vertices=[vertex for n in spans for vertex in road(*range(41), route_id=n)],
+        routes=[{"route_id": n, "length_km": 40} for n in (1, 2, 3)],
+    )
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        newest = current.current_on_route(spark, folder)
+        padded = current.pad_route_ends(spark, folder)
+        assert shuffles_of(padded, "dni") == shuffles_of(newest, "dni")
+        assert_same_rows(padded, duck(folder, current_sql.PAD_ROUTE_ENDS))
